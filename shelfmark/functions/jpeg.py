@@ -1,0 +1,200 @@
+"""Reads Huffman-coded JPEG files (ITU-T T.81), sequential and progressive, where Pillow is not installed."""
+
+from __future__ import annotations
+
+import re
+import struct
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+
+import numpy as np
+
+_SEQUENTIAL, _EXTENDED, _PROGRESSIVE, _HUFFMAN = 0xC0, 0xC1, 0xC2, 0xC4
+_END, _SCAN, _QUANTIZATION, _RESTART_INTERVAL, _ADOBE = 0xD9, 0xDA, 0xDB, 0xDD, 0xEE
+_MARKER = re.compile(rb"\xff([^\x00\xd0-\xd8\xff])")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+
+# The inverse cosine transform as one matrix, from 64 coefficients in zigzag order to 64 samples.
+_ZIGZAG = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[1 - sum(at) % 2]))
+_WAVES = np.cos(np.outer(range(8), np.arange(8) + 0.5) * np.pi / 8) / np.sqrt([[8]] + [[4]] * 7)
+_INVERSE_DCT = np.array([np.outer(_WAVES[down], _WAVES[across]).ravel() for down, across in _ZIGZAG], np.float32)
+# JFIF's weights of Y, Cb and Cr in red, green and blue.
+_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]], np.float32)
+
+
+@dataclass
+class _Plane:
+    """One channel: its blocks in each coding unit, its blocks within the picture, and their coefficients."""
+
+    per_unit: tuple[int, int]
+    visible: tuple[int, int]
+    quantizer: int
+    blocks: np.ndarray
+
+
+class _Bits:
+    """The coded data between two restarts. Reading past its end raises IndexError."""
+
+    def __init__(self, data: bytes) -> None:
+        octets = np.frombuffer(data.replace(b"\xff\x00", b"\xff") + b"\xff\xff", np.uint8).astype(np.uint32)
+        triples = octets[:-2, None] << 16 | octets[1:-1, None] << 8 | octets[2:, None]
+        self.next_16 = (triples >> np.arange(8, 0, -1, np.uint32)).astype(np.uint16).ravel().data
+        self.position = 0
+        self.finished_blocks = 0
+        self.last_dc = [0] * 4
+
+    def take(self, count: int) -> int:
+        self.position += count
+        return count and self.next_16[self.position - count] >> 16 - count
+
+    def signed(self, count: int) -> int:
+        value = self.take(count)
+        return value if 2 * value >> count else value + 1 - (1 << count)
+
+    def symbol(self, table: memoryview) -> int:
+        length, symbol = divmod(table[self.next_16[self.position]], 256)
+        self.position += length
+        return symbol
+
+    def read_band(self, block: memoryview, table: memoryview, at: int, last: int, shift: int) -> None:
+        """The first, or only, bits of the coefficients ``at`` to ``last``."""
+        while at <= last and not self.finished_blocks:
+            zeros, size = divmod(self.symbol(table), 16)
+            if size:
+                block[at + zeros] = self.signed(size) << shift
+            elif zeros < 15:
+                self.finished_blocks = (1 << zeros) + self.take(zeros)
+            at += zeros + 1
+        self.finished_blocks -= bool(self.finished_blocks)
+
+    def refine_band(self, block: memoryview, table: memoryview, first: int, last: int, shift: int) -> None:
+        """One more bit of those coefficients."""
+        zeros, new = -1, 0
+        for at in range(first, last + 1):
+            if zeros < 0 and not self.finished_blocks:
+                zeros, size = divmod(self.symbol(table), 16)
+                new = self.signed(size) << shift
+                if not size and zeros < 15:
+                    zeros, self.finished_blocks = -1, (1 << zeros) + self.take(zeros)
+            if block[at]:
+                block[at] += (self.take(1) << shift) * (1 if block[at] > 0 else -1)
+            else:
+                block[at], zeros = (0 if zeros else new), zeros - 1
+        self.finished_blocks -= bool(self.finished_blocks)
+
+
+def read_jpeg(data: bytes, max_pixels: int) -> np.ndarray:
+    """The picture in a JPEG file. A broken one raises ValueError, LookupError or the like."""
+    planes: dict[int, _Plane] = {}
+    codes: dict[int, memoryview] = {}
+    quantizers: dict[int, np.ndarray] = {}
+    height = width = interval = scans = 0
+    holds_rgb = False
+    for marker, body, coded in _segments(data):
+        if marker in (_SEQUENTIAL, _EXTENDED, _PROGRESSIVE):
+            depth, height, width, count = struct.unpack_from(">BHHB", body)
+            if depth != 8 or count not in (1, 3, 4) or not 0 < height * width <= max_pixels:
+                raise ValueError("unsupported frame")
+            planes = _planes(body[6:], height, width)
+        elif marker == _QUANTIZATION:
+            while body:
+                size = 1 + (body[0] >= 16)
+                quantizers[body[0] % 16], body = np.frombuffer(body, f">u{size}", 64, 1), body[1 + 64 * size :]
+        elif marker == _HUFFMAN:
+            while body:
+                end = 17 + sum(body[1:17])
+                codes[body[0]], body = _code_table(body[1:17], body[17:end]), body[end:]
+        elif marker == _RESTART_INTERVAL:
+            interval = int.from_bytes(body)
+        elif marker == _ADOBE and body.startswith(b"Adobe"):
+            holds_rgb = body[11] == 0
+        elif marker == _SCAN:
+            _read_scan(body, coded, planes, codes, interval)
+            scans += 1
+    if not scans:
+        raise ValueError("no picture data")
+    unit = np.max([plane.per_unit for plane in planes.values()], axis=0)
+    samples = np.dstack([_samples(plane, quantizers, unit, height, width) for plane in planes.values()])
+    if len(planes) == 3 and not holds_rgb:
+        samples = samples @ _TO_RGB
+    return (samples + 128.5).clip(0, 255).astype(np.uint8)
+
+
+def _segments(data: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each marker before the end marker, with its body and the coded data that follows it."""
+    found = _MARKER.search(data)
+    while found and found[1][0] != _END:
+        start = found.end()
+        end = start + int.from_bytes(data[start : start + 2])
+        marker, found = found[1][0], _MARKER.search(data, end)
+        if found:
+            yield marker, data[start + 2 : end], data[end : found.start()]
+    if not found:
+        raise ValueError("the file is cut off")
+
+
+def _planes(specification: bytes, height: int, width: int) -> dict[int, _Plane]:
+    fields = [(name, *divmod(sampling, 16), table) for name, sampling, table in struct.iter_unpack("3B", specification)]
+    unit_width, unit_height = (8 * max(field[axis] for field in fields) for axis in (1, 2))
+    return {
+        name: _Plane(
+            (down, across),
+            (-(-height * down // unit_height), -(-width * across // unit_width)),
+            table,
+            np.zeros((-(-height // unit_height) * down, -(-width // unit_width) * across, 64), np.int16),
+        )
+        for name, across, down, table in fields
+    }
+
+
+@lru_cache(maxsize=64)
+def _code_table(counts: bytes, symbols: bytes) -> memoryview:
+    """For any next 16 bits, 256 times the length of the code that they start with, plus its symbol."""
+    lengths = np.repeat(np.arange(1, 17), list(counts))
+    entries = 256 * lengths + np.frombuffer(symbols, np.uint8)
+    return np.repeat(entries.astype(np.uint16), 1 << 16 - lengths).data
+
+
+def _units(planes: list[_Plane]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """The blocks of each coding unit of a scan, with the number of their plane."""
+    if len(planes) == 1:
+        return ([(0, planes[0].blocks[at])] for at in np.ndindex(planes[0].visible))
+    layout = [(index, plane, *at) for index, plane in enumerate(planes) for at in np.ndindex(plane.per_unit)]
+    return (
+        [
+            (index, plane.blocks[row * plane.per_unit[0] + down, column * plane.per_unit[1] + across])
+            for index, plane, down, across in layout
+        ]
+        for row in range(planes[0].blocks.shape[0] // planes[0].per_unit[0])
+        for column in range(planes[0].blocks.shape[1] // planes[0].per_unit[1])
+    )
+
+
+def _read_scan(header: bytes, coded: bytes, planes: dict[int, _Plane], codes: dict[int, memoryview], interval: int) -> None:
+    names, tables = header[1:-3:2], header[2:-3:2]
+    first, last, (refining, shift) = header[-3], header[-2], divmod(header[-1], 16)
+    read_band = _Bits.refine_band if refining else _Bits.read_band
+    stretches = _RESTART.split(coded)
+    bits = _Bits(stretches[0])
+    for number, unit in enumerate(_units([planes[name] for name in names])):
+        if interval and number and number % interval == 0:
+            bits = _Bits(stretches[number // interval])
+        for index, coefficients in unit:
+            block = coefficients.data
+            if first == 0 and refining:
+                block[0] |= bits.take(1) << shift
+            elif first == 0:
+                bits.last_dc[index] += bits.signed(bits.symbol(codes[tables[index] // 16]))
+                block[0] = bits.last_dc[index] << shift
+            if last:
+                read_band(bits, block, codes[16 + tables[index] % 16], first or 1, last, shift)
+
+
+def _samples(plane: _Plane, quantizers: dict[int, np.ndarray], unit: np.ndarray, height: int, width: int) -> np.ndarray:
+    """The plane at the size of the picture, centred on 0."""
+    rows, columns, _ = plane.blocks.shape
+    blocks = (plane.blocks * quantizers[plane.quantizer].astype(np.float32)) @ _INVERSE_DCT
+    samples = np.rint(blocks).clip(-128, 127).reshape(rows, columns, 8, 8).swapaxes(1, 2).reshape(8 * rows, -1)
+    down, across = (np.arange(size) * own // most for size, own, most in zip((height, width), plane.per_unit, unit))
+    return samples[down][:, across]

@@ -1,0 +1,84 @@
+"""Reads PNG files (ISO/IEC 15948) where Pillow is not installed."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections import defaultdict
+
+import numpy as np
+
+# Samples in a pixel, by colour type.
+_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+# First row, first column, row step and column step of each pass of an interlaced file.
+_ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+
+
+def read_png(data: bytes, max_pixels: int) -> np.ndarray:
+    """The picture in a PNG file, at 8 bits. A broken one raises ValueError, LookupError or the like."""
+    chunks = _chunks(data)
+    width, height, depth, colour_type, _, _, interlaced = struct.unpack(">II5B", chunks[b"IHDR"])
+    if depth not in (1, 2, 4, 8, 16) or not 0 < height * width <= max_pixels:
+        raise ValueError("unsupported header")
+    picture = np.empty((height, width, _SAMPLES[colour_type]), np.uint8)
+    stream, compressed = zlib.decompressobj(), chunks[b"IDAT"]
+    for top, left, down, across in _ADAM7 if interlaced else [(0, 0, 1, 1)]:
+        part = picture[top::down, left::across]
+        if part.size:
+            line_length = 1 + (part[0].size * depth + 7) // 8
+            raw, compressed = stream.decompress(compressed, len(part) * line_length), stream.unconsumed_tail
+            lines = np.frombuffer(raw, np.uint8).reshape(len(part), line_length)
+            samples = _unpack(_unfilter(lines, max(1, part.shape[2] * depth // 8)), depth)
+            part[:] = samples[:, : part[0].size].reshape(part.shape)
+    if colour_type != _PALETTE:
+        return picture * (255 // (2 ** min(depth, 8) - 1))
+    palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)
+    if chunks[b"tRNS"]:
+        palette = np.column_stack([palette, np.frombuffer(chunks[b"tRNS"].ljust(len(palette), b"\xff"), np.uint8)])
+    return palette[picture[..., 0]]
+
+
+def _chunks(data: bytes) -> dict[bytes, bytearray]:
+    """The joined content of each kind of chunk."""
+    chunks: dict[bytes, bytearray] = defaultdict(bytearray)
+    position = 8
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", data, position)
+        end = position + 8 + length
+        if (zlib.crc32(data[position + 4 : end]),) != struct.unpack_from(">I", data, end):
+            raise ValueError("wrong checksum")
+        chunks[kind] += data[position + 8 : end]
+        position = end + 4
+    return chunks
+
+
+def _unfilter(lines: np.ndarray, stride: int) -> np.ndarray:
+    """Undo the prediction that the first byte of each line names; a pixel has ``stride`` bytes."""
+    result = np.pad(lines[:, 1:], ((1, 0), (stride, 0)))
+    for method, above, line in zip(lines[:, 0].tolist(), result, result[1:]):
+        if method == _SUB:
+            line[:] = line.reshape(-1, stride).cumsum(axis=0, dtype=np.uint8).ravel()
+        elif method == _UP:
+            line += above
+        elif method in (_AVERAGE, _PAETH):
+            own, upper = line.data, above.data
+            for at in range(stride, len(own)):
+                left, up, corner = own[at - stride], upper[at], upper[at - stride]
+                own[at] = (own[at] + ((left + up) // 2 if method == _AVERAGE else _paeth(left, up, corner))) % 256
+        elif method != _NONE:
+            raise ValueError("unknown filter")
+    return result[1:, stride:]
+
+
+def _paeth(left: int, up: int, corner: int) -> int:
+    return min((left, up, corner), key=lambda neighbour: abs(left + up - corner - neighbour))
+
+
+def _unpack(lines: np.ndarray, depth: int) -> np.ndarray:
+    """One byte for each sample; of 16 bits, the upper 8."""
+    if depth >= 8:
+        return lines[:, :: depth // 8]
+    bits = np.unpackbits(lines, axis=1).reshape(len(lines), -1, depth)
+    return np.packbits(bits, axis=2)[..., 0] >> 8 - depth
