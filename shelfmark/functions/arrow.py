@@ -17,8 +17,13 @@ Batches = Iterator[pa.RecordBatch]
 
 def batch_column(function: Callable[..., pa.Array], data_type: str, *arguments: Column) -> Column:
     """The column that ``function`` computes from whole Arrow arrays of the arguments."""
+
+    def on_arrays(*arrays: pa.Array) -> pa.Array:
+        return function(*arrays)
+
+    on_arrays.__name__ = function.__name__
     ship_package(SparkSession.active())
-    return F.arrow_udf(function, data_type, F.ArrowUDFType.SCALAR)(*arguments)
+    return F.arrow_udf(on_arrays, data_type)(*arguments)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

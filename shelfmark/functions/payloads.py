@@ -20,11 +20,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 
 def parse_object(payload: Column, *keys: str) -> Column:
-    """A struct of the given keys' values, or null unless the payload is exactly one well-formed JSON object."""
-    fields = ", ".join(f"{key} variant" for key in keys)
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    parsed = F.from_json(sealed, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, broken string", _STRICT)
-    return F.when(parsed["broken"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL], F.get(parsed[_SEAL], 0))
+    """A struct of the given keys' values, or null unless the payload is exactly one well-formed JSON object.
+
+    A variant cannot hold an object with a repeated key. No field takes an object anyway, so a body with such
+    a value comes out with an empty object for every key.
+    """
+    placeholder = F.struct(*(F.parse_json(F.lit("{}")).alias(key) for key in (*keys, _SEAL)))
+    return F.coalesce(_parse(payload, keys), F.when(_parse(payload, ()).isNotNull(), placeholder))
 
 
 def is_given(value: Column) -> Column:
@@ -51,3 +53,11 @@ def as_id(value: Column) -> Column:
 def as_email(value: Column) -> Column:
     """A JSON string without white space that has text on both sides of its only '@'; null for anything else."""
     return F.regexp_substr(as_text(value), F.lit(rf"\A[^@{SPACE}]++@[^@{SPACE}]++\z"))
+
+
+def _parse(payload: Column, keys: tuple[str, ...]) -> Column:
+    fields = ", ".join(f"{key} variant" for key in (*keys, _SEAL))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":0}}]}}'))
+    parsed = F.from_json(sealed, f"{_SEAL} array<struct<{fields}>>, broken string", _STRICT)
+    is_whole = parsed["broken"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL].isNotNull()
+    return F.when(is_whole, F.get(parsed[_SEAL], 0))

@@ -1,12 +1,24 @@
-"""The jobs restated in DuckDB's SQL over the same tables, as an independent check of their results."""
+"""The jobs restated in DuckDB's SQL over the same tables, as an independent check of their results.
+
+Each lies in ``sql/NAME.sql`` beside its job. There, ``${part}`` stands for the common table expressions in
+``plans/sql/shared/part.sql``.
+"""
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 def sql_versions() -> dict[str, str]:
-    """The statement in each ``sql/NAME.sql`` beside the jobs, by the name of its job."""
+    """One whole statement for each job that has one, by the name of the job."""
     folders = (files(package) / "sql" for package in ("shelfmark.plans", "shelfmark.streaming"))
     found = {file.name: file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")}
-    return {name.removesuffix(".sql"): found[name].read_text(encoding="utf-8") for name in sorted(found)}
+    return {name.removesuffix(".sql"): _statement(found[name]) for name in sorted(found)}
+
+
+def _statement(file: Traversable) -> str:
+    shared = files("shelfmark.plans") / "sql" / "shared"
+    text = file.read_text(encoding="utf-8").rstrip()
+    return re.sub(r"\$\{(\w+)\}", lambda part: _statement(shared / f"{part[1]}.sql"), text)
