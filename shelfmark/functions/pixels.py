@@ -84,11 +84,10 @@ def channel_means(picture: np.ndarray) -> list[float]:
 
 def resize_bicubic(picture: np.ndarray, height: int, width: int) -> np.ndarray:
     """Resize with smoothing; width goes first, and each pass rounds to whole bytes."""
-    wide = _resize_width(picture, _bicubic_weights(picture.shape[1], width))
-    # The weights sum to 1, so a half added here rounds the larger, second pass.
-    wide = np.floor(wide + 0.5).clip(0, WHITE).astype(np.float32) + 0.5
-    resized = _bicubic_weights(picture.shape[0], height).astype(np.float32) @ wide
-    return resized.clip(0, WHITE, out=resized).astype(np.uint8).reshape(height, width, -1)
+    wide = _to_bytes(_resize_width(picture, _bicubic_weights(picture.shape[1], width)) + 0.5)
+    # The weights sum to 1, so a half added beforehand rounds the larger, second pass.
+    resized = _bicubic_weights(picture.shape[0], height).astype(np.float32) @ (wide + np.float32(0.5))
+    return _to_bytes(resized).reshape(height, width, -1)
 
 
 def resize_bilinear(picture: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -126,11 +125,16 @@ def _neighbours(from_centre: np.ndarray, size: int) -> tuple[np.ndarray, np.ndar
     return mirrored.take(first, mode="wrap"), mirrored.take(first + 1, mode="wrap"), share
 
 
+def _to_bytes(values: np.ndarray) -> np.ndarray:
+    """Round down and clip."""
+    whole = values.astype(np.int16)
+    return whole.clip(0, WHITE, out=whole).astype(np.uint8)
+
+
 def _resize_width(picture: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The picture's rows at their new width, each flattened."""
-    height, width, channels = picture.shape
-    by_column = weights @ picture.transpose(1, 0, 2).reshape(width, -1)
-    return by_column.reshape(-1, height, channels).transpose(1, 0, 2).reshape(height, -1)
+    planes = np.moveaxis(picture, 2, 0).astype(np.float64, order="C") @ weights.T
+    return np.stack(list(planes), axis=2).reshape(len(picture), -1)
 
 
 def _source_positions(source: int, target: int) -> np.ndarray:

@@ -17,7 +17,7 @@ PATCH_VALUES = PATCH_SIDE * PATCH_SIDE * 3
 
 ALL_ROWS = slice(None)
 
-_FORWARD_ROWS = 128
+_FORWARD_ROWS = 48
 
 
 class Inputs(ABC):
@@ -38,7 +38,7 @@ class Inputs(ABC):
         for start in range(0, self.count, _FORWARD_ROWS):
             rows = np.arange(start, min(start + _FORWARD_ROWS, self.count))
             values, used = self.minibatch(rows, len(matrices[0]) - 1)
-            results.append(function([matrices[0][used], *matrices[1:]], values.astype(matrices[0].dtype)))
+            results.append(function([matrices[0][used], *matrices[1:]], np.asarray(values, matrices[0].dtype)))
         return np.concatenate(results)
 
 
@@ -70,9 +70,9 @@ class TermInputs(Inputs):
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         entries = np.arange(lengths.sum()) + np.repeat(self.offsets[rows + 1] - lengths.cumsum(), lengths)
         used, columns = np.unique(self.indices[entries] % max(n_inputs, 1), return_inverse=True)
-        values = np.zeros((len(rows), len(used)))
-        np.add.at(values, (np.repeat(np.arange(len(rows)), lengths), columns), self.weights[entries])
-        return values, np.append(used, n_inputs)
+        cells = np.repeat(np.arange(len(rows)), lengths) * len(used) + columns
+        values = np.bincount(cells, self.weights[entries], len(rows) * len(used))
+        return values.reshape(len(rows), len(used)), np.append(used, n_inputs)
 
 
 class PictureInputs(Inputs):

@@ -16,6 +16,8 @@ Layers = dict[str, np.ndarray]
 DROPOUT = 0.2
 LABEL_SMOOTHING = 0.1
 
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+
 
 def new_layers(n_inputs: int, units: Mapping[str, int], seed: int) -> Layers:
     """Glorot-uniform weights and zero biases for layers of the given names and sizes."""
@@ -32,7 +34,7 @@ def new_layers(n_inputs: int, units: Mapping[str, int], seed: int) -> Layers:
 def hidden_values(matrices: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
     """The values after the given hidden layers."""
     for matrix in matrices:
-        values = _pool(np.maximum(_apply(matrix, values), 0))
+        values = _pool(_activate(matrix, values))
     return values
 
 
@@ -54,7 +56,7 @@ def gradients(
     """The gradient of the mean cross-entropy for each layer, with dropout after the hidden ones."""
     fed, gates = [values], []
     for matrix in matrices[:-1]:
-        active = np.maximum(_apply(matrix, fed[-1]), 0)
+        active = _activate(matrix, fed[-1])
         pooled = _pool(active)
         kept = (random.random(pooled.shape, np.float32) >= DROPOUT) / np.float32(1 - DROPOUT)
         fed.append(pooled * kept)
@@ -64,7 +66,10 @@ def gradients(
     result = []
     for matrix in reversed(matrices):
         inputs, errors = _as_rows(fed.pop()), _as_rows(error)
-        result.append(np.vstack([inputs.T @ errors, errors.sum(axis=0)]))
+        gradient = np.empty_like(matrix)
+        np.matmul(inputs.T, errors, out=gradient[:-1])
+        gradient[-1] = errors.sum(axis=0)
+        result.append(gradient)
         if gates:
             is_active, kept = gates.pop()
             error = error @ matrix[:-1].T * kept
@@ -80,16 +85,36 @@ class Adam:
         self.mean, self.square = np.zeros_like(matrix), np.zeros_like(matrix)
 
     def step(self, gradient: np.ndarray, rows: np.ndarray | slice) -> None:
-        """Move the given rows of the layer against their gradient, in place."""
+        """Move the given rows of the layer against their gradient, whose memory is reused."""
         self.steps += 1
-        self.mean[rows] = mean = 0.9 * self.mean[rows] + 0.1 * gradient
-        self.square[rows] = square = 0.999 * self.square[rows] + 0.001 * gradient * gradient
-        rate = self.learning_rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self.matrix[rows] -= rate * mean / (np.sqrt(square) + 1e-7)
+        mean = _blend(self.mean, rows, gradient, _MEAN_DECAY)
+        square = _blend(self.square, rows, np.square(gradient, out=gradient), _SQUARE_DECAY)
+        move = np.sqrt(square, out=gradient)
+        move += _EPSILON
+        np.divide(mean, move, out=move)
+        move *= self.learning_rate * (1 - _SQUARE_DECAY**self.steps) ** 0.5 / (1 - _MEAN_DECAY**self.steps)
+        self.matrix[rows] -= move
+
+
+def _blend(averages: np.ndarray, rows: np.ndarray | slice, latest: np.ndarray, decay: float) -> np.ndarray:
+    """Take the latest values into the running averages of some rows, and give those."""
+    blended = averages[rows]
+    blended -= latest
+    blended *= decay
+    blended += latest
+    averages[rows] = blended
+    return blended
+
+
+def _activate(matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
+    outputs = _apply(matrix, values)
+    return np.maximum(outputs, 0, out=outputs)
 
 
 def _apply(matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return (_as_rows(values) @ matrix[:-1] + matrix[-1]).reshape(*values.shape[:-1], matrix.shape[1])
+    outputs = _as_rows(values) @ matrix[:-1]
+    outputs += matrix[-1]
+    return outputs.reshape(*values.shape[:-1], matrix.shape[1])
 
 
 def _as_rows(values: np.ndarray) -> np.ndarray:

@@ -57,16 +57,16 @@ def hops_from(start: DataFrame, edges: DataFrame, max_depth: int | None = None)
     """
     both_ways = edges.where("source != target").selectExpr("stack(2, source, target, target, source) AS (node, other)")
     neighbours = materialize(both_ways.distinct())
-    level = materialize(start.select("node").distinct())
-    before, bytes_before, found = level, 0, [level.withColumn("hops", F.lit(0))]
+    before = level = materialize(start.select("node").distinct().withColumn("hops", F.lit(0)))
+    found = [level]
     for hops in count(1) if max_depth is None else range(1, max_depth + 1):
         n_nodes, n_bytes = measure_keys(level, "node")
         if not n_nodes:
             break
-        reached = neighbours.join(broadcast_if_small(level, n_bytes), "node", "semi").selectExpr("other AS node")
-        seen = broadcast_if_small(before.union(level), 2 * max(bytes_before, n_bytes))
-        before, bytes_before, level = level, n_bytes, materialize(reached.distinct().join(seen, "node", "anti"))
-        found.append(level.withColumn("hops", F.lit(hops)))
+        reached = neighbours.join(broadcast_if_small(level, n_bytes), "node", "semi").select("other", F.lit(hops))
+        nearest = before.union(level).union(reached).groupBy("node").agg(F.min("hops").alias("hops"))
+        before, level = level, materialize(nearest.where(F.col("hops") == hops))
+        found.append(level)
         if len(found) == _LEVELS_APART:
             found = [materialize(reduce(DataFrame.union, found).hint("rebalance"))]
     degrees = neighbours.groupBy("node").agg(F.count("*").alias("n_neighbours"))

@@ -83,8 +83,8 @@ def map_pictures(
 
 
 def as_fields(picture: np.ndarray) -> Fields:
-    """A picture as the four fields of a result."""
-    return dict(zip(PICTURE_COLUMNS, (*picture.shape, picture.ravel().data)))
+    """A picture as the four fields of a result. Its pixels are copied, as Arrow would never free a view."""
+    return dict(zip(PICTURE_COLUMNS, (*picture.shape, picture.tobytes())))
 
 
 def trim(images: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def _chunks_by_size(rows: Iterator[Fields]) -> Iterator[list[Fields]]:
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)
-        size += sum(getattr(value, "nbytes", 8) for value in row.values())
+        size += sum(len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 8) for value in row.values())
         if size >= _BATCH_BYTES:
             yield chunk
             chunk, size = [], 0

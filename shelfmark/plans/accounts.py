@@ -45,7 +45,5 @@ def audit_call_rights(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _publish(users: DataFrame, refused: DataFrame, output: Output) -> DataFrame:
     """Write the resulting table as ``api_users.parquet``, and the ``refused`` calls beside it."""
-    with output.commit() as folder:
-        users.write.parquet(f"{folder}/api_users.parquet")
-        refused.write.parquet(f"{folder}/refused")
+    output.publish({"api_users.parquet": users, "refused": refused})
     return output.read_latest("api_users.parquet", users.schema)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfmark.operators import listings, pictures
 from shelfmark.operators.pictures import Preparation
 from shelfmark.operators.split import DEFAULT_SEED, REMAINING, TEST, TRAIN, draw_split
-from shelfmark.sources.datasets import Dataset, first_complete, write_product_files
-from shelfmark.sources.pictures import write_pictures
+from shelfmark.sources.datasets import Dataset, first_complete, product_files
+from shelfmark.sources.pictures import as_pictures
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import spread
 
@@ -37,14 +37,17 @@ def create_datasets(
     taken = materialize(split.assign(labelled).where(F.col("split_name") != REMAINING))
     folders = ("split_name", "prdtypecode") if by_category else ()
     files = listings.first_listing_of_each_file(taken, *folders) if folders else listings.listed_files(taken)
-    prepared = pictures.prepare(spread(dataset.images.join(files, "file_name"), "file_name"), preparation)
-    with output.commit() as folder:
-        for name in (TRAIN, TEST):
-            part = taken.where(F.col("split_name") == name)
-            write_product_files(part, part, folder, f"_{name}")
-        write_pictures(prepared, f"{folder}/images", "outcome", *folders)
-        listings.unlabelled(dataset.features, dataset.targets, dataset.categories).write.parquet(f"{folder}/unlabelled")
-        dataset.categories.table(spark).write.parquet(f"{folder}/categories.parquet")
+    prepared = pictures.prepare(spread(dataset.images.join(files, "file_name")), preparation)
+    train, test = (taken.where(F.col("split_name") == name) for name in (TRAIN, TEST))
+    output.publish(
+        {
+            **product_files(train, train, "_train"),
+            **product_files(test, test, "_test"),
+            "images": as_pictures(prepared, "outcome", *folders),
+            "unlabelled": listings.unlabelled(dataset.features, dataset.targets, dataset.categories),
+            "categories.parquet": dataset.categories.table(spark),
+        }
+    )
     outcomes = output.read_latest("images", "file_name string, outcome string").select("file_name", "outcome")
     return (
         listings.with_image(taken, outcomes, "left")
@@ -63,8 +66,7 @@ def create_datasets(
 def load_products_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand a dataset over as ``X.csv`` and ``y.csv``, and load the two side by side with missing text filled."""
     dataset, output = Dataset.open(spark, input_dir), Output.at(spark, output_dir)
-    with output.commit() as folder:
-        write_product_files(dataset.features, dataset.targets, folder)
+    output.publish(product_files(dataset.features, dataset.targets))
     files = Dataset.open(spark, output.folder)
     return files.features.join(files.targets, "row_id", "full").fillna("")
 
@@ -109,8 +111,7 @@ def stratified_subset(
     labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
     split = draw_split(labelled, dataset.categories, train_size, test_size, seed)
     assigned = split.assign(labelled)
-    with output.commit() as folder:
-        assigned.write.partitionBy("split_name").parquet(f"{folder}/listings")
+    output.publish({"listings": assigned.write.partitionBy("split_name").parquet})
     written = output.read_latest("listings", assigned.schema)
     return split.with_places(written.select("row_id", "prdtypecode", "split_name"))
 
@@ -118,7 +119,6 @@ def stratified_subset(
 def encode_targets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn category codes into ordinals and target vectors; write the other targets to ``bad_codes``."""
     dataset = Dataset.open(spark, input_dir)
-    with Output.at(spark, output_dir).commit() as folder:
-        bad = dataset.targets.where(~dataset.categories.contains(F.col("prdtypecode")))
-        bad.write.parquet(f"{folder}/bad_codes")
+    bad = dataset.targets.where(~dataset.categories.contains(F.col("prdtypecode")))
+    Output.at(spark, output_dir).publish({"bad_codes": bad})
     return listings.encode_targets(dataset.targets, dataset.categories)

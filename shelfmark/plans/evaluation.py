@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.categories import Categories
 from shelfmark.functions.columns import folder_name
 from shelfmark.operators import evaluation, scoring
-from shelfmark.sources.csv import write_csv
+from shelfmark.sources.csv import as_csv
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_categories, read_table
 
@@ -21,8 +21,8 @@ def model_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report precision, recall and F1 by category and overall, and write one of ``reports`` for each version."""
     report = materialize(evaluation.classification_report(_cells(spark, input_dir)))
-    with Output.at(spark, output_dir).commit() as folder:
-        write_csv(report.withColumn("version", folder_name(F.col("model_version"))), f"{folder}/reports", "version")
+    filed = report.withColumn("version", folder_name(F.col("model_version")))
+    Output.at(spark, output_dir).publish({"reports": as_csv(filed, "version")})
     return report
 
 

@@ -16,8 +16,7 @@ from shelfmark.sources.tables import read_categories, read_table, spread
 def parse_feedback_posts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each posted body against its schema, and write the bad ones to ``refused`` with their payload."""
     posts = materialize(feedback.distinct_posts(_calls(spark, input_dir)))
-    with Output.at(spark, output_dir).commit() as folder:
-        feedback.bad_posts(posts).write.parquet(f"{folder}/refused")
+    Output.at(spark, output_dir).publish({"refused": feedback.bad_posts(posts)})
     return posts.drop("payload")
 
 
@@ -38,8 +37,7 @@ def ingest_feedback(
     if store.output.numbers():
         posts = posts.join(_outcomes(store), "call_id", "anti")
     added, refused = feedback.ingest(materialize(posts), store.rows(), model_version, by_posted_version=by_posted_version)
-    with store.output.commit() as folder:
-        store.write(folder, added, refused)
+    store.output.publish(store.contents(added, refused))
     return _outcomes(store)
 
 
@@ -48,9 +46,7 @@ def merge_feedback_changes(spark: SparkSession, input_dir: str, output_dir: str
     stored, output = _stored(spark, input_dir), Output.at(spark, output_dir)
     judged = materialize(feedback.judge_changes(read_table(spark, input_dir, "api_calls"), stored))
     merged = feedback.apply_changes(stored, judged)
-    with output.commit() as folder:
-        merged.write.parquet(f"{folder}/prediction_feedback.parquet")
-        changes.refused_calls(judged, "feedback_id").write.parquet(f"{folder}/refused")
+    output.publish({"prediction_feedback.parquet": merged, "refused": changes.refused_calls(judged, "feedback_id")})
     return output.read_latest("prediction_feedback.parquet", merged.schema)
 
 

@@ -14,7 +14,7 @@ from shelfmark.operators import listings, pictures, requests
 from shelfmark.operators.pictures import MODEL_SIDE, PICTURE_COLUMNS, Preparation
 from shelfmark.operators.split import DEFAULT_SEED
 from shelfmark.sources.datasets import Dataset
-from shelfmark.sources.pictures import write_pictures
+from shelfmark.sources.pictures import as_pictures
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_table, spread
 
@@ -71,7 +71,7 @@ def pixel_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     dataset = Dataset.open(spark, input_dir)
     labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
     pictured = listings.with_image(labelled, dataset.images).select("row_id", "prdtypecode", *PICTURE_COLUMNS)
-    return pictures.flatten(spread(pictured, "row_id"))
+    return pictures.flatten(spread(pictured))
 
 
 def augment_images(spark: SparkSession, input_dir: str, epochs: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -111,10 +111,9 @@ def prepare_missing_images(
     missing = materialize(present.join(_progress(output), "file_name", "anti"))
     if missing.isEmpty():
         return
-    sources = spread(dataset.images.drop("backbone").join(missing, "file_name"), "file_name")
+    sources = spread(dataset.images.drop("backbone").join(missing, "file_name"))
     prepared = pictures.prepare(sources, preparation).withColumn("written_in_run", F.lit(run))
-    with output.commit(run) as folder:
-        write_pictures(prepared, f"{folder}/images", "outcome", "prdtypecode")
+    output.publish({"images": as_pictures(prepared, "outcome", "prdtypecode")}, run)
 
 
 def _progress(output: Output) -> DataFrame:
@@ -130,7 +129,5 @@ def _with_hash(rows: DataFrame) -> DataFrame:
 
 
 def _publish(rows: DataFrame, output_dir: str | None, *folders: str) -> DataFrame:
-    output = Output.at(rows.sparkSession, output_dir)
-    with output.commit() as folder:
-        write_pictures(rows, f"{folder}/images", *folders)
+    output = Output.at(rows.sparkSession, output_dir).publish({"images": as_pictures(rows, *folders)})
     return output.read_latest("images", rows.schema)

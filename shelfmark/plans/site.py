@@ -36,9 +36,7 @@ def build_content_index(
         "sitemap": index.selectExpr("slug", "created AS date"),
         "feed": site.newest(index.select("file_path", "slug", "title", "description", "created"), feed_size),
     }
-    with Output.at(spark, output_dir).commit() as folder:
-        for name, rows in files.items():
-            rows.write.option("timeZone", "UTC").json(f"{folder}/{name}")
+    Output.at(spark, output_dir).publish({name: rows.write.option("timeZone", "UTC").json for name, rows in files.items()})
     return index.drop("description")
 
 

@@ -84,7 +84,7 @@ def approx_vocabulary_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct words of each category and of all, to size the text model before fitting it."""
     dataset = Dataset.open(spark, input_dir)
     labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
-    return word_stats.vocabulary_sizes(spread(labelled, "row_id"))
+    return word_stats.vocabulary_sizes(spread(labelled))
 
 
 def approx_frequent_words(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,9 +15,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
-    """Write CSV parts, one for each task and with empty cells for nulls, in folders by the named columns."""
-    rows.write.options(**_DIALECT).partitionBy(*folders).csv(path)
+def as_csv(rows: DataFrame, *folders: str) -> Callable[[str], None]:
+    """A writer of CSV parts, one for each task and with empty cells for nulls, in folders by the named columns."""
+    return rows.write.options(**_DIALECT).partitionBy(*folders).csv
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:

@@ -20,7 +20,7 @@ from shelfmark.errors import MissingDataError
 from shelfmark.functions.columns import or_empty
 from shelfmark.operators.split import TEST, TRAIN
 from shelfmark.sources import storage
-from shelfmark.sources.csv import read_csv, write_csv
+from shelfmark.sources.csv import as_csv, read_csv
 from shelfmark.sources.pictures import read_pictures
 from shelfmark.sources.tables import TABLES, ddl, read_categories, read_table
 
@@ -136,7 +136,9 @@ def fill_missing_text(listings: DataFrame) -> DataFrame:
     return listings.withColumns({name: filled(F.col(name)) for name in ("designation", "description")})
 
 
-def write_product_files(features: DataFrame, targets: DataFrame, folder: str, suffix: str = "") -> None:
-    """Write ``X{suffix}.csv`` and ``y{suffix}.csv``, each with the row index as an unnamed first column."""
-    for rows, table, name in ((features, "product_features", "X"), (targets, "product_targets", "y")):
-        write_csv(rows.select(*TABLES[table]).withColumnRenamed("row_id", ""), f"{folder}/{name}{suffix}.csv")
+def product_files(features: DataFrame, targets: DataFrame, suffix: str = "") -> storage.Contents:
+    """``X{suffix}.csv`` and ``y{suffix}.csv``, each with the row index as an unnamed first column."""
+    return {
+        f"{name}{suffix}.csv": as_csv(rows.select(*TABLES[table]).withColumnRenamed("row_id", ""))
+        for name, rows, table in (("X", features, "product_features"), ("y", targets, "product_targets"))
+    }

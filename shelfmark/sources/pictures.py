@@ -6,6 +6,8 @@ a shared file system. A folder of JPEG files can be read all the same.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +22,24 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary#pixels": "false",
     "parquet.column.statistics.enabled#pixels": "false",
     "parquet.page.size.row.check.min": "4",
-    "parquet.block.row.count.limit": "512",
+    "parquet.block.row.count.limit": "128",
 }
 # With a writer open for each folder, a task need not sort its pictures by folder first.
 _WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
 
 
-def write_pictures(pictures: DataFrame, path: str, *folders: str) -> None:
-    """Write pictures, in nested folders by the named columns."""
-    with session_defaults(pictures.sparkSession, _WITHOUT_SORT):
-        pictures.write.options(**_PARQUET_OPTIONS).partitionBy(*folders).format("parquet").save(path)
+def as_pictures(pictures: DataFrame, *folders: str) -> Callable[[str], None]:
+    """A writer of pictures, in nested folders by the named columns."""
+
+    def write(path: str) -> None:
+        with session_defaults(pictures.sparkSession, _WITHOUT_SORT):
+            pictures.write.options(**_PARQUET_OPTIONS).partitionBy(*folders).parquet(path)
+
+    return write
 
 
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
-    """The pictures in a folder at any depth, be it what ``write_pictures`` wrote or JPEG files."""
+    """The pictures in a folder at any depth, be it what ``as_pictures`` wrote or JPEG files."""
     stored = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     table = stored.schema(f"file_name string, {PICTURE_FIELDS}, backbone array<float>").parquet(folder)
     if table.inputFiles():

@@ -9,11 +9,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +25,9 @@ from shelfmark.errors import MissingDataError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What to write under each name: rows, which become Parquet, or a function that writes to the path it is given.
+Contents = Mapping[str, DataFrame | Callable[[str], None]]
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -118,6 +125,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions as concurrent Spark jobs, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def write_all(spark: SparkSession, folder: str, contents: Contents) -> None:
+    """Write all contents into a folder, side by side."""
+    writers = {name: what.write.parquet if isinstance(what, DataFrame) else what for name, what in contents.items()}
+    run_together(spark, *(partial(write, f"{folder}/{name}") for name, write in writers.items()))
+
+
 @dataclass(frozen=True)
 class Output:
     """An output folder: numbered commits that appear whole or not at all, and never change.
@@ -148,6 +168,12 @@ class Output:
             number = max(self.numbers(), default=-1) + 1
         return publishing(self.spark, self._path(number))
 
+    def publish(self, contents: Contents, number: int | None = None) -> Output:
+        """Make a commit of the given contents."""
+        with self.commit(number) as folder:
+            write_all(self.spark, folder, contents)
+        return self
+
     def latest(self) -> str:
         """The folder of the newest commit."""
         numbers = self.numbers()

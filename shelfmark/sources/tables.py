@@ -137,11 +137,12 @@ def read_categories(spark: SparkSession, folder: str) -> Categories:
     return Categories(tuple(row.category_id for row in rows), tuple(row.category_name for row in rows))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of work that is heavy for each row.
 
     A few small files are scanned by as few tasks. Larger inputs are left alone, so this never shuffles more
-    than one scan task's worth of data for each core.
+    than one scan task's worth of data for each core. Dealt out by ``keys``, it needs no second shuffle to be
+    grouped by them.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -149,4 +150,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if not 0 < len(files) < cores:
         return rows
     small = sum(storage.file_size(spark, file) for file in files) < cores * _SCAN_BYTES_PER_CORE
-    return rows.repartition(cores, key) if small else rows
+    return rows.repartition(cores, *keys) if small else rows

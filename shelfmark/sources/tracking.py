@@ -29,8 +29,7 @@ class Tracking:
         """Append the entries of the runs that have not been logged before."""
         if self._log.numbers():
             entries = entries.join(self.logged().where("kind = 'tag'"), "run_id", "anti")
-        with self._log.commit() as folder:
-            entries.write.parquet(f"{folder}/entries")
+        self._log.publish({"entries": entries})
 
     def logged(self) -> DataFrame:
         """The whole run log."""

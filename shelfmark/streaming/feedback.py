@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.operators import feedback
 from shelfmark.operators.feedback import CODES, PAIR
 from shelfmark.sources.feedback_store import FeedbackStore
-from shelfmark.sources.storage import Output, materialize
+from shelfmark.sources.storage import Contents, Output, materialize
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming.micro_batches import Inbox, replay
 
@@ -22,18 +22,18 @@ def start_ingesting(inbox: Inbox, store: FeedbackStore) -> StreamingQuery:
     The table itself is the state, so a post that comes again, in any batch, changes nothing.
     """
 
-    def write(arrived: DataFrame, folder: str) -> None:
+    def take_in(arrived: DataFrame) -> Contents:
         posts = materialize(feedback.distinct_posts(arrived))
         newly_refused = feedback.bad_posts(posts).join(store.refused(), "call_id", "anti")
-        store.write(folder, feedback.merge_posts(posts, store.rows()), newly_refused)
+        return store.contents(feedback.merge_posts(posts, store.rows()), newly_refused)
 
-    return inbox.start(inbox.read(store.output.spark, "api_calls"), store.output, write)
+    return inbox.start(inbox.read(store.output.spark, "api_calls"), store.output, take_in)
 
 
 def start_measuring(inbox: Inbox, output: Output) -> StreamingQuery:
     """Append to ``counts`` the new totals of each day and model version that a micro-batch touches."""
     totals = feedback.daily_counts(inbox.read(output.spark, "api_calls"))
-    return inbox.start(totals, output, lambda changed, folder: changed.write.parquet(f"{folder}/counts"), "update")
+    return inbox.start(totals, output, lambda changed: {"counts": changed}, "update")
 
 
 def accuracy_so_far(output: Output) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.session import session_defaults
 from shelfmark.sources import storage
-from shelfmark.sources.storage import Output
-from shelfmark.sources.tables import TABLES, ddl
+from shelfmark.sources.storage import Contents, Output
+from shelfmark.sources.tables import TABLES, ddl, spread
 
 # No row is ever too late, so the ids seen are kept for good: on disk, and saved as changes only.
 _STATE_SETTINGS = {
@@ -41,9 +41,9 @@ class Inbox:
         return reader.schema(ddl(TABLES[table])).parquet(self.folder)
 
     def start(
-        self, stream: DataFrame, output: Output, write: Callable[[DataFrame, str], None], mode: str = "append"
+        self, stream: DataFrame, output: Output, contents: Callable[[DataFrame], Contents], mode: str = "append"
     ) -> StreamingQuery:
-        """Have ``write(batch, folder)`` fill one commit for each micro-batch, numbered as the batch is.
+        """Publish the ``contents`` of each micro-batch as the commit with the batch's number.
 
         After a failure Spark repeats the last batch. If its commit was made, it is run only for its state.
         """
@@ -51,9 +51,8 @@ class Inbox:
         def commit(batch: DataFrame, number: int) -> None:
             if output.has(number):
                 batch.write.format("noop").mode("append").save()
-                return
-            with output.commit(number) as folder:
-                write(batch, folder)
+            else:
+                output.publish(contents(batch), number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(commit)
@@ -72,7 +71,7 @@ def replay(log: DataFrame, output: Output, start: Callable[[Inbox], StreamingQue
     spark, inbox, name = output.spark, Inbox(f"{output.folder}/inbox"), uuid.uuid4().hex
     waiting = f"{output.folder}/_waiting-{name}"
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
-    log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    spread(log).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     for number in storage.numbers_in(spark, waiting, "delivery="):
         storage.move(spark, f"{waiting}/delivery={number}", f"{inbox.folder}/{name}-{number}")
         start(inbox).awaitTermination()

@@ -20,11 +20,8 @@ _MIX_SCHEMA = "sent_day date, route string, n_requests bigint, upload_bytes bigi
 
 def start_answering(inbox: Inbox, output: Output, model: Model, categories: Categories) -> StreamingQuery:
     """Append one answer or refusal to ``answers`` for each request, at its first delivery."""
-
-    def write(screened: DataFrame, folder: str) -> None:
-        requests.answer(screened, model, categories).write.parquet(f"{folder}/answers")
-
-    return inbox.start(requests.screen(inbox.read(output.spark, "predict_requests")), output, write)
+    screened = requests.screen(inbox.read(output.spark, "predict_requests"))
+    return inbox.start(screened, output, lambda batch: {"answers": requests.answer(batch, model, categories)})
 
 
 def answers_so_far(output: Output) -> DataFrame:
@@ -35,7 +32,7 @@ def answers_so_far(output: Output) -> DataFrame:
 def start_counting(inbox: Inbox, output: Output) -> StreamingQuery:
     """Append to ``counts`` the new totals of each day and route that a micro-batch touches."""
     totals = requests.daily_mix(inbox.read(output.spark, "predict_requests"))
-    return inbox.start(totals, output, lambda changed, folder: changed.write.parquet(f"{folder}/counts"), "update")
+    return inbox.start(totals, output, lambda changed: {"counts": changed}, "update")
 
 
 def counts_so_far(output: Output) -> DataFrame:

@@ -1,12 +1,13 @@
 """The shapes of plans that the jobs rely on at scale."""
 
 import re
+import resource
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.jobs import all_jobs
-from shelfmark.operators import listings
+from shelfmark.operators import listings, pictures
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.skew import join_summary, with_group_figures
 from shelfmark.session import session_defaults
@@ -57,6 +58,17 @@ def test_listings_without_a_picture_do_not_meet_in_one_task(spark, hot_rows):
     assert "skew=true" not in plan_of(joined) and largest_task_share(joined) < 0.15
 
 
+def test_a_task_does_not_hold_on_to_the_pictures_that_it_has_made(spark):
+    def enlarge(picture):
+        peak_mb = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10
+        return {**pictures.as_fields(picture.repeat(1 << 20, axis=0)), "peak_mb": peak_mb}
+
+    dots = spark.range(400, numPartitions=1).selectExpr("1 AS height", "1 AS width", "3 AS channels", "X'010203' AS pixels")
+    enlarged = pictures.map_pictures(dots, enlarge, f"{pictures.PICTURE_FIELDS}, peak_mb int")
+    made_mb, growth_mb = enlarged.selectExpr("sum(length(pixels)) >> 20", "max(peak_mb) - min(peak_mb)").first()
+    assert made_mb == 1200 and growth_mb < 200
+
+
 def test_numbering_is_consecutive_and_spread(hot_rows):
     numbered = number_rows(hot_rows.withColumn("key", F.zeroifnull("key") > 0), ["key", "id"], "number", first=5)
     ordered = numbered.toPandas().sort_values(["key", "id"])
