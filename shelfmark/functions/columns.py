@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Distinct-count sketches have 2^14 registers, for a standard error of 0.8%.
@@ -19,6 +19,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def single_row(spark: SparkSession, record: dict[str, object], schema: str) -> DataFrame:
+    """A table of one record. Unlike ``createDataFrame``, it needs no Python task."""
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(constant(record, schema))))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop over a list."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

@@ -171,7 +171,10 @@ def _units(planes: list[_Plane]) -> Iterator[list[tuple[int, np.ndarray]]]:
     )
 
 
-def _read_scan(header: bytes, coded: bytes, planes: dict[int, _Plane], codes: dict[int, memoryview], interval: int) -> None:
+def _read_scan(
+    header: bytes, coded: bytes, planes: dict[int, _Plane], codes: dict[int, memoryview], interval: int
+) -> None:
+    """Read one scan's share of the coefficients into the planes that its header names."""
     names, tables = header[1:-3:2], header[2:-3:2]
     first, last, (refining, shift) = header[-3], header[-2], divmod(header[-1], 16)
     read_band = _Bits.refine_band if refining else _Bits.read_band
@@ -197,4 +200,4 @@ def _samples(plane: _Plane, quantizers: dict[int, np.ndarray], unit: np.ndarray,
     blocks = (plane.blocks * quantizers[plane.quantizer].astype(np.float32)) @ _INVERSE_DCT
     samples = np.rint(blocks).clip(-128, 127).reshape(rows, columns, 8, 8).swapaxes(1, 2).reshape(8 * rows, -1)
     down, across = (np.arange(size) * own // most for size, own, most in zip((height, width), plane.per_unit, unit))
-    return samples[down][:, across]
+    return samples.take(down, axis=0).take(across, axis=1)

@@ -10,6 +10,7 @@ from shelfmark.functions.text import SPACE, strip_space
 
 DESCRIPTION_LENGTH = 150
 
+_OPENING_SENTENCES = rf"(?s)\A(?!\.)(?>{SPACE}+|.){{0,{DESCRIPTION_LENGTH - 1}}}[^.]*+\."
 _TYPED_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)?\z"
 _ATTRIBUTE = r"""[^\s=>]++(?:\s*+=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>]*+))?+\s*+"""
 _HREF = rf'(?i)<a\s++(?:{_ATTRIBUTE})*?href\s*+=\s*+"([^"]*+)"'
@@ -31,9 +32,9 @@ def is_published() -> Column:
 def slug(path: Column) -> Column:
     """The address of a path: without '.md', with white space, '%' and '?' spelt out, and '_index' as 'index'."""
     bare = F.regexp_replace(_without_ending(path), r"(?<![^/])_index\z", "index")
-    for pattern, spelling in ((SPACE, "-"), ("%", "-percent"), (r"\?", "-q")):
-        bare = F.regexp_replace(bare, pattern, spelling)
-    return bare
+    for sign, spelling in (("%", "-percent"), ("?", "-q")):
+        bare = F.replace(bare, F.lit(sign), F.lit(spelling))
+    return F.regexp_replace(bare, SPACE, "-")
 
 
 def last_segment(path: Column) -> Column:
@@ -71,11 +72,15 @@ def page_text() -> Column:
     return F.regexp_replace(or_empty(F.col("html")), "<[^>]*+>", "")
 
 
-def description() -> Column:
-    """The first whole sentences that reach 150 characters, ending early at an empty one."""
-    source = F.regexp_replace(F.coalesce("front.description", page_text()), f"{SPACE}+", " ")
-    sentences = F.concat(F.substring_index(F.concat(source, F.lit("..")), "..", 1), F.lit("."))
-    return F.regexp_extract(sentences, rf"(?s)\A(?!\.).{{0,{DESCRIPTION_LENGTH - 1}}}[^.]*+\.", 0)
+def description(text: Column) -> Column:
+    """The first whole sentences that reach 150 characters, ending early at an empty one.
+
+    They come from ``front.description`` or else from the page's ``text``. A run of white space counts as, and
+    becomes, one space.
+    """
+    source = F.concat(F.coalesce("front.description", text), F.lit(".."))
+    sentences = F.concat(F.substring_index(source, "..", 1), F.lit("."))
+    return F.regexp_replace(F.regexp_extract(sentences, _OPENING_SENTENCES, 0), f"{SPACE}+", " ")
 
 
 def created(build_time: Column) -> Column:
@@ -107,7 +112,8 @@ def with_parent_tags(tags: Column) -> Column:
     """The distinct tags together with those that they are nested in, such as 'a' for 'a/b'."""
 
     def lineage(tag: Column) -> Column:
-        return F.transform(F.split(tag, "/"), lambda _, depth: F.call_function("substring_index", tag, F.lit("/"), depth + 1))
+        parts = F.split(tag, "/")
+        return F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth + 1), "/"))
 
     return F.array_distinct(F.array_remove(F.flatten(F.transform(tags, lineage)), ""))
 

@@ -78,8 +78,7 @@ def to_rgb(picture: np.ndarray) -> np.ndarray:
 def channel_means(picture: np.ndarray) -> list[float]:
     """The mean of each channel."""
     height, width, _ = picture.shape
-    by_column = picture.sum(axis=0, dtype=np.uint32 if picture.dtype == np.uint8 else None)
-    return (by_column.sum(axis=0) / (height * width)).tolist()
+    return (picture.sum(axis=0, dtype=np.uint32).sum(axis=0) / (height * width)).tolist()
 
 
 def resize_bicubic(picture: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -96,6 +95,13 @@ def resize_bilinear(picture: np.ndarray, height: int, width: int) -> np.ndarray:
     return (_bilinear_weights(picture.shape[0], height) @ wide).reshape(height, width, -1)
 
 
+def bilinear_profile(picture: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The channel means and the first channel's diagonal of a square ``resize_bilinear``, without building it."""
+    down, across = (_bilinear_weights(size, side) for size in picture.shape[:2])
+    means = across.mean(axis=0) @ np.tensordot(down.mean(axis=0), picture, axes=1)
+    return means, (down @ picture[..., 0].astype(np.float64) * across).sum(axis=1)
+
+
 def vary(pictures: np.ndarray, variation: Variation) -> np.ndarray:
     """Flip, turn counter-clockwise and shift a stack of pictures in one bilinear, mirrored sampling."""
     count, height, width, channels = pictures.shape

@@ -20,7 +20,7 @@ from shelfmark.models.architectures import FUSION, IMAGE, TEXT, Architecture
 from shelfmark.models.network import Layers, hidden_values, log_probabilities
 from shelfmark.operators.tfidf import Vocabulary
 
-TERM_LAYER, TEXT_OUTPUT = TEXT.layer_names
+TERM_LAYER = TEXT.layer_names[0]
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,6 +39,10 @@ class Model:
         """This model with layers added or replaced."""
         return replace(self, layers={**self.layers, **layers})
 
+    def has(self, architecture: Architecture) -> bool:
+        """Whether the model holds a whole network of this kind."""
+        return all(name in self.layers for name in architecture.layer_names)
+
     def require(self, names: Sequence[str]) -> Layers:
         """The named layers, which the model must have."""
         missing = [name for name in names if name not in self.layers]
@@ -94,19 +98,23 @@ class Model:
         )
         return documents.drop("terms").join(sums, key, "left").withColumn("text_features", active)
 
-    def percents(self, text_features: Column | None = None, backbone: Column | None = None) -> Column:
-        """The 27 percentages by ordinal, at two decimals, from the network that a row's inputs call for.
-
-        That is the text or the image network where one of the two is null, and the fusion network where
-        neither is. A row with neither input gets null.
-        """
-        given = [column for column in (text_features, backbone) if column is not None]
-        if len(given) == 2:
-            names = {(True, False): [TEXT_OUTPUT], (False, True): IMAGE.layer_names, (True, True): FUSION.layer_names}
-        else:
-            names = {(True,): [TEXT_OUTPUT] if backbone is None else IMAGE.layer_names}
-        routes = {present: self._for_tasks(layer_names) for present, layer_names in names.items()}
-        return batch_column(lambda *columns: _route_and_score(columns, routes), "array<double>", *given)
+    def output_percents(self, architecture: Architecture, features: Column) -> Column:
+        """The 27 percentages by ordinal, at two decimals, from what a network's last layer gets; null for null."""
+        return self._percents({(True,): architecture.layer_names[-1:]}, features)
+
+    def routed_percents(self, text_features: Column, backbone: Column) -> Column:
+        """The same from the text or the image network where the other input is null, and else from fusion."""
+        routes = {
+            (True, False): TEXT.layer_names[-1:],
+            (False, True): IMAGE.layer_names,
+            (True, True): FUSION.layer_names,
+        }
+        return self._percents(routes, text_features, backbone)
+
+    def _percents(self, routes: dict[tuple[bool, ...], list[str]], *inputs: Column) -> Column:
+        """``routes`` gives the layers to apply by which of the inputs a row has."""
+        layers = {present: self._for_tasks(names) for present, names in routes.items()}
+        return batch_column(lambda *columns: _route_and_score(columns, layers), "array<double>", *inputs)
 
     @cached_property
     def _shared(self) -> Broadcast[Layers]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import single_row
 from shelfmark.functions.payloads import as_email, as_flag, is_given
-from shelfmark.operators.changes import apply_updates, calls_with_body, setting
+from shelfmark.operators.changes import apply_updates, calls_with_body, flaw, sets_null, setting
 from shelfmark.operators.numbering import next_id, number_rows
 from shelfmark.operators.skew import with_group_figures
 from shelfmark.sources.storage import materialize
@@ -16,49 +17,48 @@ FIRST_ADMINISTRATOR = "admin@service.example"
 _FIELDS = ("email", "is_active", "is_admin")
 
 
-def create(users: DataFrame, calls: DataFrame, administrator: str = FIRST_ADMINISTRATOR) -> tuple[DataFrame, DataFrame]:
+def create(
+    users: DataFrame, calls: DataFrame, administrator: str = FIRST_ADMINISTRATOR
+) -> tuple[DataFrame, DataFrame]:
     """The accounts that the first administrator and the 'create_user' calls add, and the refused calls.
 
     An address goes to the earliest claim on it. The administrator's has no call id, which sorts first.
     """
     wants_admin = F.col("body.is_admin")
+    values = {
+        "email": as_email(F.col("body.email")),
+        "is_admin": F.when(wants_admin.isNull(), False).otherwise(as_flag(wants_admin)),
+    }
     requests = materialize(
-        calls_with_body(calls, ["create_user"], ["email", "is_admin"])
-        .select(
-            "call_id",
-            as_email(F.col("body.email")).alias("email"),
-            F.when(wants_admin.isNull(), False).otherwise(as_flag(wants_admin)).alias("is_admin"),
-            F.isnotnull("body").alias("is_object"),
-        )
+        calls_with_body(calls, ["create_user"], list(values))
+        .withColumns(values)
+        .select("call_id", *values, flaw(F.isnull("email") | F.isnull("is_admin")).alias("flaw"))
         .distinct()
     )
-    first = users.sparkSession.range(1, numPartitions=1).select(F.lit(administrator).alias("email"), F.lit(True).alias("is_admin"))
-    claims = requests.dropna().unionByName(first, allowMissingColumns=True)
+    first = single_row(users.sparkSession, {"email": administrator, "is_admin": True}, "email string, is_admin boolean")
+    claims = requests.where("flaw IS NULL").unionByName(first, allowMissingColumns=True)
     earliest = claims.groupBy("email").agg(F.min(F.struct("call_id", "is_admin")).alias("claim"))
     granted = earliest.join(users, "email", "anti").select("email", "claim.*")
     added = number_rows(granted, ["call_id"], "user_id", next_id(users, "user_id"))
-    reason = "CASE WHEN NOT is_object THEN 'bad_json' WHEN email IS NULL OR is_admin IS NULL THEN 'bad_field' ELSE 'email_taken' END"
-    refused = requests.join(added, "call_id", "anti").select("call_id", F.expr(reason).alias("reason"))
-    return added.select("user_id", "email", F.lit(True).alias("is_active"), "is_admin"), refused
+    refused = requests.join(added, "call_id", "anti").selectExpr("call_id", "coalesce(flaw, 'email_taken') AS reason")
+    return added.selectExpr("user_id", "email", "true AS is_active", "is_admin"), refused
 
 
 def judge_updates(users: DataFrame, calls: DataFrame) -> DataFrame:
     """Distinct 'update_user' calls, each with the fields that it sets and the ``reason`` if it is refused."""
     readers = zip(_FIELDS, (as_email, as_flag, as_flag))
     settings = {name: setting(name, read(F.col(f"body.{name}"))) for name, read in readers}
-    is_bad = F.expr("email IS NOT NULL AND email.value IS NULL OR is_admin IS NOT NULL AND is_admin.value IS NULL")
-    is_bad |= is_given(F.col("body.is_active")) & F.isnull("is_active.value")
-    flaw = F.when(F.isnull("body"), "bad_json").when(is_bad, "bad_field")
+    is_bad = sets_null("email") | sets_null("is_admin") | (sets_null("is_active") & is_given(F.col("body.is_active")))
     updates = materialize(
         calls_with_body(calls, ["update_user"], _FIELDS)
         .withColumns(settings)
-        .select("call_id", "user_id", *_FIELDS, flaw.alias("flaw"))
+        .select("call_id", "user_id", *_FIELDS, flaw(is_bad).alias("flaw"))
         .distinct()
-        .join(users.select("user_id", F.lit(True).alias("is_stored")), "user_id", "left")
-        .select("call_id", "user_id", *_FIELDS, F.expr("nvl2(is_stored, flaw, 'unknown_user')").alias("reason"))
+        .join(users.selectExpr("user_id", "true AS is_stored"), "user_id", "left")
+        .selectExpr("call_id", "user_id", *_FIELDS, "IF(is_stored, flaw, 'unknown_user') AS reason")
     )
-    claims = updates.where("reason IS NULL AND email IS NOT NULL").selectExpr("email.value AS email", "user_id", "call_id")
-    late = _late_claims(claims, users).withColumn("clash", F.lit("email_taken"))
+    claims = updates.where("reason IS NULL AND email IS NOT NULL").withColumn("email", F.col("email.value"))
+    late = _late_claims(claims.select("email", "user_id", "call_id"), users).withColumn("clash", F.lit("email_taken"))
     return updates.join(late, "call_id", "left").withColumn("reason", F.coalesce("reason", "clash")).drop("clash")
 
 

@@ -34,6 +34,16 @@ def setting(key: str, value: Column) -> Column:
     return F.when(F.col(f"body.{key}").isNotNull(), F.struct(value.alias("value")))
 
 
+def sets_null(field: str) -> Column:
+    """Whether a ``setting`` is there but has no value, be it null or of the wrong type."""
+    return F.isnotnull(field) & F.isnull(f"{field}.value")
+
+
+def flaw(has_bad_field: Column) -> Column:
+    """What is wrong with a call's ``body``: 'bad_json', 'bad_field', or null for nothing."""
+    return F.when(F.isnull("body"), "bad_json").when(has_bad_field, "bad_field")
+
+
 def apply_updates(table: DataFrame, updates: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Give each field the value of the last call that sets it, and count each row's ``n_updates``.
 
@@ -43,7 +53,8 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, fields: Sequen
     last = (F.max_by(name, F.when(F.isnotnull(name), F.col("call_id"))).alias(f"new_{name}") for name in fields)
     net = updates.groupBy(key).agg(F.count("*").alias("n_updates"), *last)
     final = {name: F.expr(f"nvl2(new_{name}, new_{name}.value, {name})") for name in fields}
-    return table.join(net, key, "left").withColumns(final).select(*table.columns, F.zeroifnull("n_updates").alias("n_updates"))
+    updated = table.join(net, key, "left").withColumns(final)
+    return updated.select(*table.columns, F.zeroifnull("n_updates").alias("n_updates"))
 
 
 def refused_calls(judged: DataFrame, key: str) -> DataFrame:

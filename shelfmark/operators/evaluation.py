@@ -13,6 +13,7 @@ from shelfmark.categories import N_CATEGORIES, Categories
 from shelfmark.functions import scores
 from shelfmark.functions.columns import ratio_or_zero
 
+_CODES = ("real_category_id", "pred_category_id")
 _MEASURES = ("precision", "recall", "f1")
 
 
@@ -26,8 +27,7 @@ def scored_cases(logged: DataFrame, targets: DataFrame, categories: Categories)
 
 def count_cells(cases: DataFrame) -> DataFrame:
     """Count the cases that have both categories."""
-    complete = cases.where("real_category_id IS NOT NULL AND pred_category_id IS NOT NULL")
-    return complete.groupBy("model_version", "real_category_id", "pred_category_id").agg(F.count("*").alias("n_cases"))
+    return cases.dropna(subset=_CODES).groupBy("model_version", *_CODES).agg(F.count("*").alias("n_cases"))
 
 
 def accuracy(cases: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def accuracy(cases: DataFrame) -> DataFrame:
 
 def class_measures(cells: DataFrame) -> DataFrame:
     """For each version and ``category_id`` that is real or predicted: counts, measures and commonest mistake."""
-    sides = cells.withColumn("category_id", F.explode(F.array_distinct(F.array("real_category_id", "pred_category_id"))))
-    is_real, is_predicted = (F.col("category_id") == F.col(name) for name in ("real_category_id", "pred_category_id"))
+    sides = cells.withColumn("category_id", F.explode(F.array_distinct(F.array(*_CODES))))
+    is_real, is_predicted = (F.col("category_id") == F.col(name) for name in _CODES)
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_cases")).otherwise(0))
@@ -72,16 +72,16 @@ def classification_report(cells: DataFrame) -> DataFrame:
         named = (value.cast("double").alias(measure) for measure, value in zip(_MEASURES, measures))
         return F.struct(name.alias("report_line"), *named, n_cases.alias("support"))
 
-    weighted = {name: F.sum(F.col(name) * F.col("support")) / support for name in _MEASURES}
+    weighted = [F.sum(F.col(name) * F.col("support")) / support for name in _MEASURES]
     share_right = F.sum(F.rint(F.col("recall") * F.col("support"))) / support
     by_code = line(F.col("category_id").cast("string"), [F.col(name) for name in _MEASURES], F.col("support"))
     overall = F.array(
         line(F.lit("macro avg"), [F.avg(name) for name in _MEASURES], support),
-        line(F.lit("weighted avg"), list(weighted.values()), support),
+        line(F.lit("weighted avg"), weighted, support),
         line(F.lit("accuracy"), [F.lit(None), F.lit(None), share_right], support),
     )
-    reports = class_measures(cells).groupBy("model_version").agg(F.concat(F.collect_list(by_code), overall).alias("lines"))
-    return reports.select("model_version", F.inline("lines"))
+    lines = F.concat(F.collect_list(by_code), overall).alias("lines")
+    return class_measures(cells).groupBy("model_version").agg(lines).select("model_version", F.inline("lines"))
 
 
 def confusion_matrix(cells: DataFrame) -> DataFrame:
@@ -89,16 +89,16 @@ def confusion_matrix(cells: DataFrame) -> DataFrame:
 
     The cells must be of known categories, so that a version has at most 27 by 27 to gather.
     """
-    matrices = cells.groupBy("model_version").agg(
-        F.collect_list(F.expr("named_struct('real', real_category_id, 'pred', pred_category_id, 'n', n_cases)")).alias("cells")
-    )
+    cell = F.expr("named_struct('real', real_category_id, 'pred', pred_category_id, 'n', n_cases)")
     return (
-        matrices.withColumn("codes", F.array_union("cells.real", "cells.pred"))
+        cells.groupBy("model_version")
+        .agg(F.collect_list(cell).alias("cells"))
+        .withColumn("codes", F.array_union("cells.real", "cells.pred"))
         .withColumn("real_category_id", F.explode("codes"))
         .withColumn("cells", F.expr("filter(cells, cell -> cell.real = real_category_id)"))
         .withColumn("n_real", F.expr("aggregate(cells.n, 0L, (total, n) -> total + n)"))
         .withColumn("pred_category_id", F.explode("codes"))
-        .withColumn("n_cases", F.expr("zeroifnull(get(cells.n, int(array_position(cells.pred, pred_category_id)) - 1))"))
+        .withColumn("n_cases", F.expr("zeroifnull(map_from_arrays(cells.pred, cells.n)[pred_category_id])"))
         .withColumn("share", _rounded_share(F.col("n_cases"), F.greatest("n_real", F.lit(1))))
         .select("model_version", "real_category_id", "pred_category_id", "n_cases", "share")
     )
@@ -127,10 +127,12 @@ def compare_versions(predictions: DataFrame, targets: DataFrame, categories: Cat
     """
     verdict = F.expr("named_struct('version', model_version, 'guess', pred_category_id)")
     by_listing = predictions.groupBy("row_id").agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
-    mistakes = "transform(verdicts.guess, guess -> IF(guess = real_category_id, 0, array_position(verdicts.guess, guess)))"
+    guesses, real = F.col("verdicts.guess"), F.col("real_category_id")
+    # A right guess is 0, and a mistake is the position of the first version that made it.
+    mistakes = F.transform(guesses, lambda guess: F.when(guess == real, 0).otherwise(F.array_position(guesses, guess)))
     patterns = (
         by_listing.join(_known_targets(targets, categories), "row_id")
-        .groupBy(F.col("verdicts.version").alias("versions"), F.expr(mistakes).alias("mistakes"))
+        .groupBy(F.col("verdicts.version").alias("versions"), mistakes.alias("mistakes"))
         .count()
     )
     pairs = (

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.skew import broadcast_if_small, measure_keys, with_group_figures
@@ -21,28 +21,27 @@ def local_graph_sizes(centres: DataFrame, edges: DataFrame) -> DataFrame:
     An edge between two neighbours of a node closes a triangle with it, so this counts triangles rather than
     pairing up the neighbours of each node.
     """
-    pairs = materialize(
-        edges.groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).agg(
-            F.expr("max(int(source <= target)) + max(int(source > target)) AS n_edges")
-        )
-    )
+    ends = F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
+    directions = F.expr("max(int(source <= target)) + max(int(source > target))")
+    pairs = materialize(edges.groupBy(*ends).agg(directions.alias("n_edges")))
     uphill = materialize(_uphill_neighbours(pairs))
-    along_edges = uphill.selectExpr("low", "inline(higher)").selectExpr(
-        "stack(2, low.node, 1, n_edges + n_loops, node, 1, n_edges + low.n_loops)"
+    # A neighbour brings itself, the edges between the two, and its own loop.
+    neighbours = uphill.selectExpr("low", "inline(higher)").selectExpr(
+        "stack(2, low.node, n_edges + n_loops, node, n_edges + low.n_loops) AS (node, n_edges)", "true AS is_neighbour"
     )
     parts = [
-        centres.selectExpr("node", "0 AS n_nodes", "int(NULL) AS n_edges"),
-        pairs.where("a = b").selectExpr("a", "0", "n_edges"),
-        along_edges,
-        _across_triangles(uphill).selectExpr("node", "0", "n_edges"),
+        centres.selectExpr("node", "true AS is_centre"),
+        pairs.where("a = b").selectExpr("a AS node", "n_edges"),
+        neighbours,
+        _across_triangles(uphill),
     ]
     sizes = (
-        reduce(DataFrame.union, parts)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("node")
         .agg(
-            (F.sum("n_nodes") + 1).alias("n_nodes"),
+            (F.count("is_neighbour") + 1).alias("n_nodes"),
             F.zeroifnull(F.sum("n_edges")).alias("n_edges"),
-            F.bool_or(F.isnull("n_edges")).alias("is_centre"),
+            F.bool_or("is_centre").alias("is_centre"),
         )
     )
     return sizes.where("is_centre").drop("is_centre")
@@ -73,6 +72,12 @@ def hops_from(start: DataFrame, edges: DataFrame, max_depth: int | None = None)
     return reduce(DataFrame.union, found).join(degrees, "node", "left").fillna({"n_neighbours": 0})
 
 
+def edges_among(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that have a ``node`` of the given ones at both ends."""
+    members = materialize(nodes.select("node"))
+    return edges.join(members.toDF("source"), "source", "semi").join(members.toDF("target"), "target", "semi")
+
+
 def _uphill_neighbours(pairs: DataFrame) -> DataFrame:
     """For each node ``low``, its ``higher`` neighbours by degree, ascending.
 
@@ -96,13 +101,18 @@ def _across_triangles(uphill: DataFrame) -> DataFrame:
 
     A triangle is found once, as a top that its lowest and its middle corner both have above them.
     """
-    tops = "{0}.node AS {1}_tops, filter({0}, top -> top.n_edges = 2).node AS {1}_mutual"
+
+    def tops_of(corner: str, neighbours: Column) -> dict[str, Column]:
+        """The nodes above a corner, and those of them that it has edges with in both directions."""
+        mutual = F.filter(neighbours, lambda top: top["n_edges"] == 2)
+        return {f"{corner}_tops": neighbours["node"], f"{corner}_mutual": mutual["node"]}
+
     from_low = (
-        uphill.selectExpr("low.node AS low", "higher", "posexplode(slice(higher, 1, size(higher) - 1)) AS (place, mid)")
-        .withColumn("above", F.expr("slice(higher, place + 2, size(higher))"))
-        .selectExpr("low", "mid.node AS mid", "mid.n_edges", f"inline(array(struct({tops.format('above', 'low')})))")
+        uphill.selectExpr("low.node AS low", "higher", "posexplode(slice(higher, 1, size(higher) - 1)) AS (place, up)")
+        .withColumns({"mid": F.col("up.node"), "n_edges": F.col("up.n_edges")})
+        .withColumns(tops_of("low", F.expr("slice(higher, place + 2, size(higher))")))
     )
-    from_mid = uphill.selectExpr("low.node AS mid", f"inline(array(struct({tops.format('higher', 'mid')})))")
+    from_mid = uphill.selectExpr("low.node AS mid", "higher").withColumns(tops_of("mid", F.col("higher")))
     closed = from_low.join(from_mid, "mid").withColumn("tops", F.array_intersect("low_tops", "mid_tops"))
     corners = """concat(
         array(named_struct('node', low, 'n_edges', size(tops) + size(array_intersect(tops, mid_mutual))),

@@ -125,10 +125,11 @@ def prepare(images: DataFrame, preparation: Preparation = Preparation()) -> Data
         if not kept.size:
             return {"outcome": "empty"}
         result = preparation.resize(kept)
-        return {"outcome": "ok", **as_fields(result), **_profile(result, preparation.mean_names)}
+        means = dict(zip(preparation.mean_names, pixels.channel_means(result)))
+        return {"outcome": "ok", **as_fields(result), **means, "diagonal": result[..., 0].diagonal().astype(np.int32)}
 
-    means = ", ".join(f"{name} double" for name in preparation.mean_names)
-    return map_pictures(images, work, f"outcome string, {PICTURE_FIELDS}, {means}, diagonal array<int>")
+    profile = ", ".join(f"{name} double" for name in preparation.mean_names) + ", diagonal array<int>"
+    return map_pictures(images, work, f"outcome string, {PICTURE_FIELDS}, {profile}")
 
 
 def grayscale(images: DataFrame) -> DataFrame:
@@ -150,9 +151,12 @@ def to_tensors(images: DataFrame, side: int = MODEL_SIDE, *, keep_values: bool =
     mean_names = Preparation().mean_names
 
     def work(picture: np.ndarray) -> Fields:
-        tensor = pixels.resize_bilinear(pixels.to_rgb(picture) / pixels.WHITE, side, side)
-        profile = _profile(np.minimum(tensor, 1.0, out=tensor), mean_names)
-        return {**profile, "tensor": tensor.astype(np.float32).ravel()} if keep_values else profile
+        colour = pixels.to_rgb(picture)
+        means, diagonal = (np.minimum(values / pixels.WHITE, 1) for values in pixels.bilinear_profile(colour, side))
+        result = {**dict(zip(mean_names, means)), "diagonal": diagonal}
+        if keep_values:
+            result["tensor"] = pixels.resize_bilinear(colour / pixels.WHITE, side, side).astype(np.float32).ravel()
+        return result
 
     fields = ", ".join(f"{name} double" for name in mean_names) + ", diagonal array<double>"
     complete = is_complete(1, 3, 4)
@@ -214,8 +218,3 @@ def _chunks_by_size(rows: Iterator[Fields]) -> Iterator[list[Fields]]:
             chunk, size = [], 0
     if chunk:
         yield chunk
-
-
-def _profile(picture: np.ndarray, mean_names: Sequence[str]) -> Fields:
-    diagonal = picture[..., 0].diagonal().astype(np.result_type(picture, np.int32))
-    return {**dict(zip(mean_names, pixels.channel_means(picture))), "diagonal": diagonal}

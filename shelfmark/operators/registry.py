@@ -61,6 +61,9 @@ def model_names(versions: DataFrame) -> DataFrame:
 def serving_versions(versions: DataFrame) -> DataFrame:
     """The highest version of each name in Staging and in Production, with its rivals there and newer ones."""
 
+    def highest_in(name: str) -> Column:
+        return F.expr(f"max(registry_version) FILTER (WHERE registry_stage = '{name}')").alias(name)
+
     def summary(name: str) -> Column:
         return F.expr(
             f"""named_struct(
@@ -71,8 +74,7 @@ def serving_versions(versions: DataFrame) -> DataFrame:
                 'n_newer', count_if(registry_version > {name}))"""
         )
 
-    highest = (F.expr(f"max(registry_version) FILTER (WHERE registry_stage = '{name}') AS {name}") for name in SERVING_STAGES)
-    compared = with_group_figures(versions, ["model_name"], *highest, salt_by="run_id")
+    compared = with_group_figures(versions, ["model_name"], *map(highest_in, SERVING_STAGES), salt_by="run_id")
     by_name = compared.groupBy("model_name").agg(F.array(*map(summary, SERVING_STAGES)).alias("stages"))
     return by_name.select("model_name", F.inline("stages")).where("n_in_stage > 0")
 

@@ -37,7 +37,7 @@ def with_progress(entries: DataFrame) -> DataFrame:
 
 def early_stops(runs: DataFrame) -> DataFrame:
     """The entry at which each run has gone ``patience`` entries without a gain, and the entries after it."""
-    patience = F.greatest(_argument("train_patience"), F.lit(1))
+    patience = F.greatest(F.coalesce("args.train_patience", F.lit(DEFAULT_ARGUMENTS["train_patience"])), F.lit(1))
     measured = runs.withColumns(
         {"patience": patience, "n_entries": F.zeroifnull(F.array_size("history")), "gains": _gains(F.lit(None))}
     )
@@ -86,22 +86,18 @@ def log_entries(runs: DataFrame, more_metrics: Sequence[str] = ()) -> DataFrame:
     return long.where("text_value IS NOT NULL OR number_value IS NOT NULL")
 
 
-def _argument(name: str) -> Column:
-    return F.coalesce(f"args.{name}", F.lit(DEFAULT_ARGUMENTS[name]))
-
-
 def _gains(bar: Column) -> Column:
     """The positions, from 1, of the entries whose test accuracy exceeds ``bar`` and all earlier ones."""
 
-    def visit(state: Column, accuracy: Column) -> Column:
-        position = state["position"] + 1
-        gained = F.coalesce(accuracy > state["best"], accuracy.isNotNull())
-        return F.struct(
-            position.alias("position"),
-            F.greatest(state["best"], accuracy).alias("best"),
-            F.when(gained, F.concat(state["gains"], F.array(position))).otherwise(state["gains"]).alias("gains"),
-        )
+    def state(position: Column, best: Column, gains: Column) -> Column:
+        return F.struct(position.alias("position"), best.alias("best"), gains.alias("gains"))
+
+    def visit(so_far: Column, accuracy: Column) -> Column:
+        position, best, gains = so_far["position"] + 1, so_far["best"], so_far["gains"]
+        gained = F.coalesce(accuracy > best, accuracy.isNotNull())
+        gains = F.when(gained, F.concat(gains, F.array(position))).otherwise(gains)
+        return state(position, F.greatest(best, accuracy), gains)
 
-    start = F.struct(F.lit(0).alias("position"), bar.cast("double").alias("best"), F.array().cast("array<int>").alias("gains"))
+    start = state(F.lit(0), bar.cast("double"), F.array().cast("array<int>"))
     accuracies = F.transform(F.coalesce("history.val_accuracy", F.array()), nan_to_null)
     return F.aggregate(accuracies, start, visit)["gains"]

@@ -9,6 +9,8 @@ from shelfmark.categories import Categories
 from shelfmark.functions import scores
 from shelfmark.functions.images import is_usable
 from shelfmark.functions.text import has_text, is_filled
+from shelfmark.models.architectures import IMAGE, PIXEL, TEXT
+from shelfmark.models.backbones import thumbnails
 from shelfmark.models.model import Model
 from shelfmark.operators.listings import usable_backbones, with_image
 from shelfmark.operators.tfidf import with_terms
@@ -19,20 +21,32 @@ ROUTES = ("text", "image", "fusion", "error")
 
 def route(with_text: Column, with_picture: Column) -> Column:
     """The network that a product's content calls for, or 'error' if it has none."""
-    return F.when(with_text & with_picture, "fusion").when(with_text, "text").when(with_picture, "image").otherwise("error")
+    return (
+        F.when(with_text & with_picture, "fusion")
+        .when(with_text, "text")
+        .when(with_picture, "image")
+        .otherwise("error")
+    )
 
 
 def score_text(listings: DataFrame, model: Model) -> DataFrame:
     """``row_id``, ``productid`` and the text network's ``percents``, also for a listing without known terms."""
     documents = with_terms(listings).select("row_id", "productid", "terms")
     featured = model.with_text_features(documents, "row_id")
-    return featured.select("row_id", "productid", model.percents(F.col("text_features")).alias("percents"))
+    percents = model.output_percents(TEXT, F.col("text_features"))
+    return featured.select("row_id", "productid", percents.alias("percents"))
 
 
 def score_images(images: DataFrame, model: Model) -> DataFrame:
     """``file_name`` and the image network's ``percents``, which are null without a usable backbone."""
     backbone = F.when(is_usable(F.col("backbone"), model.backbone_width), F.col("backbone"))
-    return images.select("file_name", model.percents(backbone=backbone).alias("percents"))
+    return images.select("file_name", model.output_percents(IMAGE, backbone).alias("percents"))
+
+
+def score_pixels(images: DataFrame, model: Model) -> DataFrame:
+    """``file_name`` and a pixel network's ``percents``, for each sound picture."""
+    percents = model.output_percents(PIXEL, model.features(PIXEL, F.col("inputs")))
+    return thumbnails(images.drop("backbone")).select("file_name", percents.alias("percents"))
 
 
 def with_fusion_features(documents: DataFrame, model: Model) -> DataFrame:
@@ -56,7 +70,7 @@ def score_listings(listings: DataFrame, images: DataFrame, model: Model, *, excl
     scored = with_image(featured, usable_backbones(images, model.backbone_width), "left").withColumns(
         {
             "route": route(F.col("has_text"), F.isnotnull("backbone")),
-            "percents": model.percents(F.when(F.col("has_text"), F.col("text_features")), F.col("backbone")),
+            "percents": model.routed_percents(F.when(F.col("has_text"), F.col("text_features")), F.col("backbone")),
         }
     )
     if not exclusive:

@@ -54,9 +54,8 @@ def tag_index(published: DataFrame, build_time: Column, n_newest: int) -> DataFr
 def folder_listing(published: DataFrame) -> DataFrame:
     """The direct children of each folder that holds a page. An index page stands for its folder, one level up."""
     place = F.regexp_replace("slug", r"/index\z", "")
-    children = published.select(
-        "file_path", page.parent(place).alias("folder"), "slug", "title", F.col("slug").endswith("/index").alias("is_folder")
-    )
+    is_folder = F.col("slug").endswith("/index").alias("is_folder")
+    children = published.select("file_path", page.parent(place).alias("folder"), "slug", "title", is_folder)
     folders = published.select(page.parent(F.col("slug")).alias("folder"))
     listed = with_group_figures(
         children.unionByName(folders, allowMissingColumns=True).where("folder != 'tags'"),
@@ -103,5 +102,5 @@ def content_index(published: DataFrame, links: DataFrame, build_time: Column) ->
         F.coalesce("links", F.array()).alias("links"),
         page.page_text().alias("content"),
         page.created(build_time).alias("created"),
-        page.description().alias("description"),
+        page.description(page.page_text()).alias("description"),
     )

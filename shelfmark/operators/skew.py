@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.sources.storage import materialize
 
 SALTS = 32
@@ -41,6 +43,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left
     return rows.join(materialize(summary), key, how)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows that share an id.
+
+    In a batch, Spark thins the copies out in each task before it shuffles them. In a stream it does not, and
+    would send every copy of a hot row to one task, so there each Arrow batch is thinned first.
+    """
+
+    def thin(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return (map_batches(rows, thin, rows.schema) if rows.isStreaming else rows).dropDuplicates([key])
+
+
 def measure_keys(rows: DataFrame, key: str) -> tuple[int, int]:
     """The number of rows, and an upper estimate of the bytes that a broadcast of them by ``key`` takes."""
     n_rows, key_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(F.col(key).cast("string")))).first()

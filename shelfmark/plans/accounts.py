@@ -16,18 +16,23 @@ def create_users(
     output_dir: str | None = None,
     administrator: str = accounts.FIRST_ADMINISTRATOR,
 ) -> DataFrame:
-    """Add the first administrator and every requested account whose address is free."""
-    users = read_table(spark, input_dir, "api_users")
+    """Add the first administrator and every requested account whose address is free.
+
+    A later run goes on from the table in its output, so that accounts keep the ids they were given.
+    """
+    output = Output.at(spark, output_dir)
+    users = read_table(spark, output.latest() if output.numbers() else input_dir, "api_users")
     added, refused = accounts.create(users, read_table(spark, input_dir, "api_calls"), administrator)
     everyone = users.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-    return _publish(everyone, refused, Output.at(spark, output_dir))
+    return _publish(everyone, refused, output)
 
 
 def update_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the logged partial updates to the accounts, keeping their addresses unique."""
     users = read_table(spark, input_dir, "api_users")
     judged = materialize(accounts.judge_updates(users, read_table(spark, input_dir, "api_calls")))
-    return _publish(accounts.update(users, judged), changes.refused_calls(judged, "user_id"), Output.at(spark, output_dir))
+    refused = changes.refused_calls(judged, "user_id")
+    return _publish(accounts.update(users, judged), refused, Output.at(spark, output_dir))
 
 
 def user_page(

@@ -11,7 +11,7 @@ from shelfmark.operators.split import DEFAULT_SEED, REMAINING, TEST, TRAIN, draw
 from shelfmark.sources.datasets import Dataset, first_complete, product_files
 from shelfmark.sources.pictures import as_pictures
 from shelfmark.sources.storage import Output, materialize
-from shelfmark.sources.tables import spread
+from shelfmark.sources.tables import TABLES, spread
 
 
 def create_datasets(
@@ -21,17 +21,20 @@ def create_datasets(
     train_size: float = 0.8,
     test_size: float | None = None,
     by_category: bool = False,
+    images_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Build a dataset to train on: split the labelled listings, write them as CSV and prepare their pictures.
 
     A size with a decimal point is a share and one without is a number of rows; test takes the rest by default.
+    ``images_dir`` names another dataset folder to take the pictures from.
+
     The build is a commit of its own, which replaces earlier ones for every reader. Beside the four CSV files
     it holds ``unlabelled`` row ids and ``images``, where failed files lie apart by ``outcome`` and
     ``by_category`` adds folders by split and code. Returns what became of each category's listings.
     """
-    dataset, output = first_complete(spark, input_dir), Output.at(spark, output_dir)
+    dataset, output = first_complete(Dataset.open(spark, input_dir, images_dir)), Output.at(spark, output_dir)
     labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
     split = draw_split(labelled, dataset.categories, train_size, test_size, seed)
     taken = materialize(split.assign(labelled).where(F.col("split_name") != REMAINING))
@@ -66,7 +69,7 @@ def create_datasets(
 def load_products_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand a dataset over as ``X.csv`` and ``y.csv``, and load the two side by side with missing text filled."""
     dataset, output = Dataset.open(spark, input_dir), Output.at(spark, output_dir)
-    output.publish(product_files(dataset.features, dataset.targets))
+    output.publish(product_files(spread(dataset.features, "row_id"), dataset.targets))
     files = Dataset.open(spark, output.folder)
     return files.features.join(files.targets, "row_id", "full").fillna("")
 
@@ -77,7 +80,7 @@ def audit_dataset(spark: SparkSession, input_dir: str, remaining_dir: str | None
     The dataset is the one in ``remaining_dir`` if that is complete, and else the one in ``input_dir``. If
     neither is, the error says what each lacks.
     """
-    dataset = first_complete(spark, *filter(None, (remaining_dir, input_dir)))
+    dataset = first_complete(*(Dataset.open(spark, folder) for folder in (remaining_dir, input_dir) if folder))
     return listings.find_problems(dataset.features, dataset.targets, dataset.images, dataset.categories)
 
 
@@ -106,14 +109,22 @@ def stratified_subset(
     test_size: float = 0.05,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Draw a small train and test set, and write them and the remaining ``listings`` to a folder each."""
-    dataset, output = Dataset.open(spark, input_dir), Output.at(spark, output_dir)
-    labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
+    """Draw a small train and test set, and keep the remaining listings for later datasets.
+
+    ``train``, ``test`` and ``remaining`` are written as dataset folders of their own, without the pictures.
+    """
+    dataset = Dataset.open(spark, input_dir)
+    labelled = materialize(listings.labelled(dataset.features, dataset.targets, dataset.categories))
     split = draw_split(labelled, dataset.categories, train_size, test_size, seed)
     assigned = split.assign(labelled)
-    output.publish({"listings": assigned.write.partitionBy("split_name").parquet})
-    written = output.read_latest("listings", assigned.schema)
-    return split.with_places(written.select("row_id", "prdtypecode", "split_name"))
+    Output.at(spark, output_dir).publish(
+        {
+            f"{name}/{table}.parquet": assigned.where(F.col("split_name") == name).select(*TABLES[table])
+            for name in (TRAIN, TEST, REMAINING)
+            for table in ("product_features", "product_targets")
+        }
+    )
+    return split.with_places(assigned.select("row_id", "prdtypecode", "split_name"))
 
 
 def encode_targets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

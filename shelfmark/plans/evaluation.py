@@ -10,7 +10,7 @@ from shelfmark.functions.columns import folder_name
 from shelfmark.operators import evaluation, scoring
 from shelfmark.sources.csv import as_csv
 from shelfmark.sources.storage import Output, materialize
-from shelfmark.sources.tables import read_categories, read_table
+from shelfmark.sources.tables import read_categories, read_table, spread
 
 
 def model_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def top_k_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how often the true category is among the first suggestions, for every limit a caller can set."""
-    return evaluation.top_k_accuracy(*_inputs(spark, input_dir))
+    logged, targets, categories = _inputs(spark, input_dir)
+    return evaluation.top_k_accuracy(spread(logged, "score_id"), targets, categories)
 
 
 def compare_model_versions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ def ingest_feedback(
     posts = feedback.distinct_posts(_calls(spark, input_dir), model_version)
     if store.output.numbers():
         posts = posts.join(_outcomes(store), "call_id", "anti")
-    added, refused = feedback.ingest(materialize(posts), store.rows(), model_version, by_posted_version=by_posted_version)
+    added, refused = feedback.ingest(
+        materialize(posts), store.rows(), model_version, by_posted_version=by_posted_version
+    )
     store.output.publish(store.contents(added, refused))
     return _outcomes(store)
 
@@ -100,4 +102,5 @@ def _calls(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _outcomes(store: FeedbackStore) -> DataFrame:
     created = store.added().selectExpr("call_id", "'created' AS outcome", "feedback_id", *PAIR)
-    return created.union(store.refused().selectExpr("call_id", "IF(reason = 'duplicate', reason, 'invalid')", "NULL", *PAIR))
+    refused = store.refused().selectExpr("call_id", "IF(reason = 'duplicate', reason, 'invalid') AS outcome", *PAIR)
+    return created.unionByName(refused, allowMissingColumns=True)

@@ -28,7 +28,7 @@ def build_content_index(
     feed_size: int = 10,
 ) -> DataFrame:
     """Build the site's index by slug, and write ``content_index``, ``sitemap`` and ``feed`` as JSON lines."""
-    pages = _pages(spark, input_dir)
+    pages = _page_bodies(spark, input_dir)
     published = site.published_pages(pages.where(page.page_text() != "") if skip_empty else pages)
     index = materialize(site.content_index(published, links.resolve_links(pages), _instant(build_time)))
     files = {
@@ -36,7 +36,8 @@ def build_content_index(
         "sitemap": index.selectExpr("slug", "created AS date"),
         "feed": site.newest(index.select("file_path", "slug", "title", "description", "created"), feed_size),
     }
-    Output.at(spark, output_dir).publish({name: rows.write.option("timeZone", "UTC").json for name, rows in files.items()})
+    as_json = {name: rows.write.option("timeZone", "UTC").json for name, rows in files.items()}
+    Output.at(spark, output_dir).publish(as_json)
     return index.drop("description")
 
 
@@ -58,8 +59,7 @@ def page_dates(spark: SparkSession, input_dir: str, build_time: str = BUILD_TIME
 
 def page_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each page by its first whole sentences."""
-    pages = spread(_pages(spark, input_dir), "file_path")
-    return pages.select("file_path", page.description().alias("description"))
+    return _page_bodies(spark, input_dir).select("file_path", page.description(page.page_text()).alias("description"))
 
 
 def tag_index(spark: SparkSession, input_dir: str, build_time: str = BUILD_TIME, n_newest: int = 10) -> DataFrame:
@@ -88,18 +88,18 @@ def resolve_page_links(spark: SparkSession, input_dir: str, strategy: str = "sho
 
     ``strategy`` is 'shortest', 'absolute' or 'relative'.
     """
-    return links.resolve_links(_pages(spark, input_dir), strategy)
+    return links.resolve_links(_page_bodies(spark, input_dir), strategy)
 
 
 def backlinks(spark: SparkSession, input_dir: str) -> DataFrame:
     """List for every page the pages that link to it."""
-    pages = _pages(spark, input_dir)
+    pages = _page_bodies(spark, input_dir)
     return links.backlinks(site.published_pages(pages), links.resolve_links(pages))
 
 
 def local_graphs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the pages and tags next to every page, and the links among them."""
-    pages = _pages(spark, input_dir)
+    pages = _page_bodies(spark, input_dir)
     published = site.published_pages(pages)
     tagged = published.select("slug", F.explode(page.own_tags()).alias("tag")).selectExpr("slug", "'tags/' || tag")
     sizes = graph.local_graph_sizes(published.selectExpr("slug AS node"), _link_edges(pages).union(tagged))
@@ -110,31 +110,46 @@ def page_neighbourhood(
     spark: SparkSession, input_dir: str, start: str = "index", max_depth: int | None = None
 ) -> DataFrame:
     """Find the pages that links connect with the ``start`` page, and how many links away each one is."""
-    pages = _pages(spark, input_dir)
-    origin = site.published_pages(pages).where(F.col("slug") == start).selectExpr("slug AS node")
-    return graph.hops_from(origin, _link_edges(pages), max_depth).withColumnRenamed("node", "slug")
+    pages = _page_bodies(spark, input_dir)
+    return graph.hops_from(_node(pages, start), _link_edges(pages), max_depth).withColumnRenamed("node", "slug")
+
+
+def neighbourhood_links(spark: SparkSession, input_dir: str, start: str = "index", max_depth: int = 1) -> DataFrame:
+    """List the links that a page's graph view draws: all those among the pages within ``max_depth`` of it."""
+    pages = _page_bodies(spark, input_dir)
+    edges = materialize(_link_edges(pages).distinct())
+    inside = graph.edges_among(graph.hops_from(_node(pages, start), edges, max_depth), edges)
+    return inside.selectExpr("source AS source_slug", "target AS target_slug")
 
 
 def search_pages(
     spark: SparkSession, input_dir: str, searches: tuple[str, ...] = ("image", "modèle", "#guide"), per_field: int = 5
 ) -> DataFrame:
     """Search the published pages by title and text, title hits first, or by tag after a '#'."""
-    return search.search(spread(_published(spark, input_dir), "file_path"), searches, per_field)
+    return search.search(site.published_pages(_page_bodies(spark, input_dir)), searches, per_field)
 
 
 def search_excerpts(spark: SparkSession, input_dir: str, search_text: str = "image") -> DataFrame:
     """Cut from each matching page the passage around its densest stretch of hits."""
-    return search.excerpts(spread(_published(spark, input_dir), "file_path"), search_text)
+    return search.excerpts(site.published_pages(_page_bodies(spark, input_dir)), search_text)
 
 
 def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "doc_pages")
 
 
+def _page_bodies(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spread(_pages(spark, input_dir), "file_path")
+
+
 def _published(spark: SparkSession, input_dir: str) -> DataFrame:
     return site.published_pages(_pages(spark, input_dir))
 
 
+def _node(pages: DataFrame, slug: str) -> DataFrame:
+    return site.published_pages(pages).where(F.col("slug") == slug).selectExpr("slug AS node")
+
+
 def _link_edges(pages: DataFrame) -> DataFrame:
     return links.resolve_links(pages).where("is_valid").selectExpr("source_slug AS source", "target_slug AS target")
 

@@ -25,4 +25,6 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
 
     Cells may span lines, so a single file cannot be split: large inputs should come as many parts.
     """
-    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST")
+    # Left at its default of NUL, this character would be dropped from quoted cells.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(path, schema, multiLine=True, mode="FAILFAST")

@@ -59,11 +59,16 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    images_folder: str
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Dataset:
-        """The dataset in a folder, or in its newest commit if it is a job's output."""
-        return cls(spark, storage.current_folder(spark, folder))
+    def open(cls, spark: SparkSession, folder: str, images_folder: str | None = None) -> Dataset:
+        """The dataset in a folder, or in its newest commit if it is a job's output.
+
+        Its pictures may be those of another dataset folder.
+        """
+        current = storage.current_folder(spark, folder)
+        return cls(spark, current, storage.current_folder(spark, images_folder) if images_folder else current)
 
     def missing_parts(self) -> list[str]:
         """Which of 'features', 'targets' and 'images' the folder lacks."""
@@ -89,15 +94,15 @@ class Dataset:
     def images(self) -> DataFrame:
         """The pictures and their features, by ``file_name``."""
         if self._require("images") == ["images"]:
-            return read_pictures(self.spark, f"{self.folder}/images")
-        return read_table(self.spark, self.folder, "product_images")
-
-    @cached_property
-    def _names(self) -> set[str]:
-        return set(storage.child_names(self.spark, self.folder))
+            return read_pictures(self.spark, f"{self.images_folder}/images")
+        return read_table(self.spark, self.images_folder, "product_images")
 
     def _files_of(self, part: str) -> list[str] | None:
-        return next((names for names in _LAYOUTS[part] if self._names.issuperset(names)), None)
+        folder = self.images_folder if part == "images" else self.folder
+        for names in _LAYOUTS[part]:
+            if all(storage.exists(self.spark, f"{folder}/{name}") for name in names):
+                return names
+        return None
 
     def _require(self, part: str) -> list[str]:
         names = self._files_of(part)
@@ -116,14 +121,14 @@ class Dataset:
         return reduce(DataFrame.unionByName, named)
 
 
-def first_complete(spark: SparkSession, *folders: str) -> Dataset:
-    """The first of the folders that lacks no part, such as the remaining data before the original."""
+def first_complete(*datasets: Dataset) -> Dataset:
+    """The first dataset that lacks no part, such as the remaining data before the original."""
     lacks = []
-    for folder in folders:
-        dataset = Dataset.open(spark, folder)
-        if not dataset.missing_parts():
+    for dataset in datasets:
+        missing = dataset.missing_parts()
+        if not missing:
             return dataset
-        lacks.append(f"{folder} lacks {', '.join(dataset.missing_parts())}")
+        lacks.append(f"{dataset.folder} lacks {', '.join(missing)}")
     raise MissingDataError("; ".join(lacks))
 
 

@@ -52,18 +52,14 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return files.getFileStatus(location).getLen()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of commits or checkpoints; none if it does not exist."""
+def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The distinct numbers, ascending, that follow ``prefix`` in the names of a folder, if it exists."""
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
-
-
-def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The distinct numbers, ascending, that follow ``prefix`` in the names of a folder."""
-    matches = (re.match(rf"{re.escape(prefix)}(\d+)", name) for name in child_names(spark, folder))
-    return sorted({int(match[1]) for match in matches if match})
+    numbered = files.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}[0-9]*"))
+    names = (status.getPath().getName().removeprefix(prefix) for status in numbered)
+    return sorted({int(re.match("[0-9]+", name)[0]) for name in names})
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
@@ -127,6 +123,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions as concurrent Spark jobs, so that small ones do not leave the cluster idle."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

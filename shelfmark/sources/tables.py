@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from statistics import mean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -98,6 +99,7 @@ TABLES: dict[str, dict[str, str]] = {
 
 # Inputs with more bytes per core than this give every core a share of the scan by themselves.
 _SCAN_BYTES_PER_CORE = 128 << 20
+_FILES_MEASURED = 16
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -149,5 +151,5 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) < cores:
         return rows
-    small = sum(storage.file_size(spark, file) for file in files) < cores * _SCAN_BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if small else rows
+    n_bytes = len(files) * mean(storage.file_size(spark, file) for file in files[:_FILES_MEASURED])
+    return rows.repartition(cores, *keys) if n_bytes < cores * _SCAN_BYTES_PER_CORE else rows

@@ -11,7 +11,7 @@ from shelfmark.operators.feedback import CODES, PAIR
 from shelfmark.sources.feedback_store import FeedbackStore
 from shelfmark.sources.storage import Contents, Output, materialize
 from shelfmark.sources.tables import read_table
-from shelfmark.streaming.micro_batches import Inbox, replay
+from shelfmark.streaming.micro_batches import Feed, Inbox
 
 _COUNT_SCHEMA = "sent_day date, model_version string, n_posts bigint, n_correct bigint"
 
@@ -44,19 +44,19 @@ def accuracy_so_far(output: Output) -> DataFrame:
 
 
 def stream_ingest_feedback(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Replay the call log through the stream that takes in feedback, and give the rows that it added."""
-    output, log = Output.at(spark, output_dir), read_table(spark, input_dir, "api_calls")
+    """Take in feedback as it arrives, one row for each product and version, and give the rows added."""
+    output = Output.at(spark, output_dir)
     store = FeedbackStore.starting_from(read_table(spark, input_dir, "prediction_feedback"), output)
-    replay(log, output, lambda inbox: start_ingesting(inbox, store), deliveries)
+    feed.run(lambda inbox: start_ingesting(inbox, store), output, input_dir, "api_calls")
     return feedback.current_rows(store.added()).select(*PAIR, "call_id", *CODES)
 
 
 def stream_daily_accuracy(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Replay the call log through the stream that keeps each model version's daily accuracy."""
-    output, log = Output.at(spark, output_dir), read_table(spark, input_dir, "api_calls")
-    replay(log, output, lambda inbox: start_measuring(inbox, output), deliveries)
+    """Keep each model version's daily accuracy up to date as posts arrive, and give the figures so far."""
+    output = Output.at(spark, output_dir)
+    feed.run(lambda inbox: start_measuring(inbox, output), output, input_dir, "api_calls")
     return accuracy_so_far(output)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.session import session_defaults
 from shelfmark.sources import storage
 from shelfmark.sources.storage import Contents, Output
-from shelfmark.sources.tables import TABLES, ddl, spread
+from shelfmark.sources.tables import TABLES, ddl, read_table, spread
 
 # No row is ever too late, so the ids seen are kept for good: on disk, and saved as changes only.
 _STATE_SETTINGS = {
@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -60,18 +61,35 @@ class Inbox:
             return writer.start(checkpointLocation=f"{output.folder}/stream")
 
 
-def replay(log: DataFrame, output: Output, start: Callable[[Inbox], StreamingQuery], deliveries: int) -> None:
-    """Backfill a stream from a stored log, which arrives in the output's ``inbox`` in several deliveries.
+@dataclass(frozen=True)
+class Feed:
+    """What a streaming job is fed with.
 
-    The stream is started for each delivery and stops after it. Rows are dealt to the deliveries by their
-    place in the log, whatever their time or id.
+    With an ``inbox_dir`` it handles the files there, and with an ``interval`` too it keeps watching for more.
+    Otherwise it is backfilled from the stored log, which arrives in ``deliveries`` parts.
     """
-    if deliveries < 1:
-        raise ValueError("deliveries must be at least 1")
-    spark, inbox, name = output.spark, Inbox(f"{output.folder}/inbox"), uuid.uuid4().hex
-    waiting = f"{output.folder}/_waiting-{name}"
-    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
-    spread(log).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    for number in storage.numbers_in(spark, waiting, "delivery="):
-        storage.move(spark, f"{waiting}/delivery={number}", f"{inbox.folder}/{name}-{number}")
-        start(inbox).awaitTermination()
+
+    inbox_dir: str | None = None
+    interval: str | None = None
+    deliveries: int = 3
+
+    def __post_init__(self) -> None:
+        if self.deliveries < 1 or (self.interval and not self.inbox_dir):
+            raise ValueError("deliveries must be at least 1, and an interval needs an inbox_dir")
+
+    def run(self, start: Callable[[Inbox], StreamingQuery], output: Output, input_dir: str, table: str) -> None:
+        """Feed the stream that ``start`` starts until it ends. A backfill restarts it for every delivery."""
+        if self.inbox_dir:
+            start(Inbox(self.inbox_dir, self.interval)).awaitTermination()
+            return
+        inbox = Inbox(f"{output.folder}/inbox")
+        for delivery in self._deal(read_table(output.spark, input_dir, table), output):
+            storage.move(output.spark, delivery, f"{inbox.folder}/{uuid.uuid4().hex}")
+            start(inbox).awaitTermination()
+
+    def _deal(self, log: DataFrame, output: Output) -> list[str]:
+        """Write the log as one folder for each delivery. A row's place decides which, not its time or id."""
+        waiting = f"{output.folder}/_waiting-{uuid.uuid4().hex}"
+        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(self.deliveries))
+        spread(log).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        return [f"{waiting}/delivery={number}" for number in storage.numbers_in(output.spark, waiting, "delivery=")]

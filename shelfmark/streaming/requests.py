@@ -11,8 +11,8 @@ from shelfmark.models.model import Model
 from shelfmark.operators import requests
 from shelfmark.sources.saved_models import load_model
 from shelfmark.sources.storage import Output
-from shelfmark.sources.tables import read_categories, read_table
-from shelfmark.streaming.micro_batches import Inbox, replay
+from shelfmark.sources.tables import read_categories
+from shelfmark.streaming.micro_batches import Feed, Inbox
 
 _ANSWER_SCHEMA = "request_id bigint, outcome string, route string, category_ids array<bigint>, percents array<double>"
 _MIX_SCHEMA = "sent_day date, route string, n_requests bigint, upload_bytes bigint"
@@ -46,19 +46,19 @@ def stream_answer_requests(
     input_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    deliveries: int = 3,
+    feed: Feed = Feed(),
 ) -> DataFrame:
-    """Replay the request log through the answering stream, which answers as the batch job does, once each."""
+    """Answer requests as they arrive, once each and as the batch job does, and give all answers so far."""
     model, categories = load_model(spark, model_dir or input_dir), read_categories(spark, input_dir)
-    output, log = Output.at(spark, output_dir), read_table(spark, input_dir, "predict_requests")
-    replay(log, output, lambda inbox: start_answering(inbox, output, model, categories), deliveries)
+    output = Output.at(spark, output_dir)
+    feed.run(lambda inbox: start_answering(inbox, output, model, categories), output, input_dir, "predict_requests")
     return answers_so_far(output)
 
 
 def stream_request_mix(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Replay the request log through the stream that counts each day's load on each model."""
-    output, log = Output.at(spark, output_dir), read_table(spark, input_dir, "predict_requests")
-    replay(log, output, lambda inbox: start_counting(inbox, output), deliveries)
+    """Count each day's requests for each model as they arrive, and give the counts so far."""
+    output = Output.at(spark, output_dir)
+    feed.run(lambda inbox: start_counting(inbox, output), output, input_dir, "predict_requests")
     return counts_so_far(output)

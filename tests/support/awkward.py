@@ -22,9 +22,10 @@ VERSIONS = ["1.0", "1.0", "2.0", "", "V1.0 ", "é/=%\n", "__HIVE_DEFAULT_PARTITI
 _NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 _PIECES = [
     *"chevaux cheval Continuation continuer les LIVRES livre piscines jouet l'été a b _ ref_a m² ½ 12 3x4".split(),
-    *"été ŒUVRE größe жолмар ミロカ 🙂 𝒜𝒜 ｚｚ ٣٤ N/A , \" \"\" \\ \\\" ' #".split(),
+    *"e\u0301te\u0301 ŒUVRE größe жолмар ミロカ 🙂 𝒜𝒜 ｚｚ ٣٤ N/A , \" \"\" \\ \\\" ' #".split(),
     *"<p> </p> <br/> < > <3 <!-- --> &amp; &lt;b&gt; &amp;lt; &#233; &#x2013; &nbsp; & &bogus;".split(),
-    *['<a title="x y">', "<!-- a > b -->", " ", "  ", "\n", "\r\n", "\r", "\t", " ", "　", "\x1c", "\x85"],
+    *['<a title="x y">', "<!-- a > b -->", " ", "  ", "\n", "\r\n", "\r", "\t", "\u00a0", "\u3000", "\x1c", "\x85"],
+    *["\0", "\ufeff"],
 ]
 _WHOLE_TEXTS = [None, None, "", " ", "N/A", "n/a ", "null", "NULL", "Null", "<NA>", '"', '""', "\\", "a 1 2 b", "7"]
 _BAD_BODIES = [None, "", " ", "null", "[]", "7", '"x"', "{", "product_id=4", "{'email': 'a@b'}", "{,}"]
@@ -108,7 +109,9 @@ def _targets(random: Random) -> list[dict]:
 
 def _backbone(random: Random) -> list[float | None] | None:
     values = [random.randrange(-8, 24) / 8 for _ in range(64)]
-    spoilt = [None, [], values[1:], [*values, 0.0], *([odd, *values[1:]] for odd in (None, math.nan, math.inf, -math.inf))]
+    spoilt = [
+        None, [], values[1:], [*values, 0.0], *([odd, *values[1:]] for odd in (None, math.nan, math.inf, -math.inf))
+    ]
     return random.choice(spoilt) if random.random() < 0.2 else values
 
 
@@ -212,7 +215,12 @@ def _feedback(random: Random) -> list[dict]:
 def _users(random: Random) -> list[dict]:
     flags = [True, True, False, None]
     return [
-        {"user_id": 2 * at, "email": f"u{at}@shop.example", "is_active": random.choice(flags), "is_admin": random.choice(flags)}
+        {
+            "user_id": 2 * at,
+            "email": f"u{at}@shop.example",
+            "is_active": random.choice(flags),
+            "is_admin": random.choice(flags),
+        }
         for at in range(25)
     ]
 
@@ -232,7 +240,8 @@ def _payload(random: Random, fields: dict[str, tuple[list[str], list[str]]], pre
 
 
 def _calls(random: Random) -> list[dict]:
-    operations = ["create_feedback"] * 4 + ["update_feedback", "update_user"] * 2 + ["remove_feedback", "create_user", "?"]
+    operations = ["create_feedback"] * 4 + ["update_feedback", "update_user"] * 2
+    operations += ["remove_feedback", "create_user", "?"]
     code = (["10", "40", '"40"', '"0040"', "-5", "9223372036854775807"], _BAD_IDS)
     version = (['"1.0"', '""', "null", *['"2.0"', '"V1.0 "', '"\\u00e9"'] * 5], ["2.0", "true", "[]", '{"a":1,"a":2}'])
     bad_addresses = ["null", "7", '""', '"a@"', '"@b"', '"a@b@c"', '"a b@c"', '"a@b\\n"', '"a\\u00a0@b"']
@@ -297,7 +306,9 @@ def _runs(random: Random) -> list[dict]:
                 "initial_val_accuracy": metric(),
                 "history": random.choice([None, [], *[[entry() for _ in range(random.randrange(1, 25))]] * 8]),
                 "registry_version": random.choice([None, random.randrange(-2, 9)]),
-                "registry_stage": random.choice([None, "None", "Staging", "Staging", "staging", "Production", "Archived"]),
+                "registry_stage": random.choice(
+                    [None, "None", "Staging", "Staging", "staging", "Production", "Archived"]
+                ),
             }
         )
     return rows
@@ -305,20 +316,29 @@ def _runs(random: Random) -> list[dict]:
 
 def _pages(random: Random) -> list[dict]:
     folders = ["", "", "a/", "a/b c/", "a/b c/d/", "tags/", "é?/", "x/y/"]
-    names = ["index.md", "_index.md", "my_index.md", "faq.md", "b c.md", "b-c.md", "5%.md", "c++.md", "n.md.md", "guide"]
+    names = [
+        "index.md", "_index.md", "my_index.md", "faq.md", "b c.md", "b-c.md", "5%.md", "c++.md", "n.md.md", "guide"
+    ]
     paths = {"index.md", "tags/guide.md", *(random.choice(folders) + random.choice(names) for _ in range(45))}
-    paths |= {f"{random.choice(folders)}page {number}.md" for number in range(40)}
+    paths |= {f"{random.choice(folders)}page\u00a0{number}.md" for number in range(40)}
     hrefs = ["/", "", ".", "..", "#top", "https://x.example", "mailto:a@x.example", "a/", "/a/b%20c/#x", "faq", "c++"]
-    hrefs += ["5%", "5%25", "%zz", "%C3", "%FF%41", "%C3%A9%3F/faq.md", "%ED%A0%80", "%F0%9F%99%82", "x%23y", "a//./../faq"]
+    hrefs += [
+        "5%", "5%25", "%zz", "%C3", "%FF%41", "%C3%A9%3F/faq.md", "%ED%A0%80", "%F0%9F%99%82", "x%23y", "a//./../faq"
+    ]
     dates = [None, None, "", "2024-02-29", "2023-02-29", "2024-01-05T10:20:30Z", "2024-01-05T24:00:00Z", "2024-1-5"]
-    dates += ["1970-01-01", "1970-01-01T00:00:00Z", "1969-12-31", "2024-01-05 ", "2024-01-05\n", "bientôt", "0000-01-01"]
-    tags = ["Guide", "guide/a/b", "/x", "y/", "a//b", "C++ api", " pad ", "!!", "", "É́²", None]
+    dates += [
+        "1970-01-01", "1970-01-01T00:00:00Z", "1969-12-31", "2024-01-05 ", "2024-01-05\n", "bientôt", "0000-01-01"
+    ]
+    tags = ["Guide", "guide/a/b", "/x", "y/", "a//b", "C++ api", " pad ", "!!", "", "É\u0301²", None]
     aliases = ["old", "../up", "../../../out/", "./a//b", "/rooted", "p q/", "..", "", None]
-    words = ["image", "Images,", "l'image", "Modèle", "mot", "mot", "mot", "🙂", "fin.", "...", ". .", "　", "&lt;", "<br>"]
+    words = ["image", "Images,", "l'image", "Modèle", "mot", "mot", "mot", "🙂"]
+    words += ["fin.", "...", ". .", "\u3000", "&lt;", "<br>"]
 
     def link() -> str:
         target = random.choice(["index", random.choice(hrefs), *random.sample(sorted(paths), 2)])
-        form = random.choice([*['<a href="{}">'] * 6, '<A class="k" HREF="{}">', '<a data-href="{}">', '<abbr href="{}">'])
+        form = random.choice(
+            [*['<a href="{}">'] * 6, '<A class="k" HREF="{}">', '<a data-href="{}">', '<abbr href="{}">']
+        )
         return form.format(random.choice([target, target, target.rpartition("/")[2]]))
 
     def prose() -> str:
@@ -330,7 +350,7 @@ def _pages(random: Random) -> list[dict]:
             "title": random.choice([None, "", "Une IMAGE", "modèle"]),
             "description": random.choice([None, None, "", ".a", "a" * 149 + ".b.c", "🙂" * 148 + ".b.c", prose()]),
             "tags": random.choice([None, random.sample(tags, 3)]),
-            "tag": random.choice([None, None, "", " Guide , a/b,, guide"]),
+            "tag": random.choice([None, None, "", " Guide ,\u00a0a/b,, guide"]),
             "aliases": random.choice([None, random.sample(aliases, 3)]),
             "permalink": random.choice([None, None, "", "old", "p/3/"]),
             "draft": path != "index.md" and random.choice([None, False, False, False, True]),

@@ -18,10 +18,13 @@ def channel_mixer(weights: np.ndarray) -> bytes:
 
 
 def _message(*fields: tuple[int, int | bytes]) -> bytes:
-    return b"".join(
-        _varint(number << 3) + _varint(value) if isinstance(value, int) else _varint(number << 3 | 2) + _varint(len(value)) + value
-        for number, value in fields
-    )
+    return b"".join(_field(number, value) for number, value in fields)
+
+
+def _field(number: int, value: int | bytes) -> bytes:
+    if isinstance(value, int):
+        return _varint(number << 3) + _varint(value)
+    return _varint(number << 3 | 2) + _varint(len(value)) + value
 
 
 def _varint(value: int) -> bytes:

@@ -96,7 +96,9 @@ def picture_of(row: dict, channels: tuple[int, ...] = (3,)) -> np.ndarray | None
 def trimmed(picture: np.ndarray) -> np.ndarray:
     height, width, _ = picture.shape
     rows, columns = np.nonzero((picture != 255).any(axis=2))
-    if not len(rows) or max(min(rows) + 1, height - max(rows), min(columns) + 1, width - max(columns)) > max(1, height - 1):
+    if not len(rows) or max(
+        min(rows) + 1, height - max(rows), min(columns) + 1, width - max(columns)
+    ) > max(1, height - 1):
         return picture
     return picture[min(rows) + 1 : max(rows), min(columns) + 1 : max(columns)]
 
@@ -141,5 +143,7 @@ def varied(picture: np.ndarray, draws: dict) -> np.ndarray:
         x, y = back @ ([column, row] - centre - shift) + centre
         for down, across in np.ndindex(2, 2):
             weight = abs(1 - down - y % 1) * abs(1 - across - x % 1)
-            result[row, column] += weight * tile[(math.floor(y) + down) % (2 * height), (math.floor(x) + across) % (2 * width)]
+            result[row, column] += weight * tile[
+                (math.floor(y) + down) % (2 * height), (math.floor(x) + across) % (2 * width)
+            ]
     return result

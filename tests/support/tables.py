@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow as pa
@@ -36,6 +37,12 @@ def written(output_dir: str, name: str) -> list[dict]:
     return pq.read_table(commits(output_dir)[-1] / name).to_pylist()
 
 
+def json_lines(output_dir: str, name: str) -> list[dict]:
+    """The objects in a folder of JSON lines in the newest commit."""
+    parts = (commits(output_dir)[-1] / name).glob("part-*")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def file_contents(folder: str | Path) -> dict[Path, bytes]:
     """Every file below a folder, to tell later whether any was touched."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -10,7 +10,7 @@ from shelfmark.operators import changes
 from shelfmark.plans import accounts, feedback
 from tests.support import plain
 from tests.support.compare import assert_rows, by_key, records
-from tests.support.tables import commits, load, write_tables, written
+from tests.support.tables import commits, json_lines, load, write_tables, written
 
 CODES = ("real_category_id", "pred_category_id")
 
@@ -92,7 +92,9 @@ def test_ingest(spark, input_dir, output_dir, version, by_posted_version):
 
 def test_ingest_applies_no_call_twice_as_the_log_grows(spark, awkward_dir, tmp_path, output_dir):
     early_calls = [call for call in load(awkward_dir, "api_calls") if call["call_id"] < 400]
-    early = write_tables(tmp_path / "early", api_calls=early_calls, prediction_feedback=load(awkward_dir, "prediction_feedback"))
+    early = write_tables(
+        tmp_path / "early", api_calls=early_calls, prediction_feedback=load(awkward_dir, "prediction_feedback")
+    )
     at_once = by_key(feedback.ingest_feedback(spark, awkward_dir), "call_id")
     feedback.ingest_feedback(spark, early, output_dir)
     for _ in range(2):
@@ -107,6 +109,22 @@ def test_bad_posts_are_written_apart_with_their_payload(spark, awkward_dir, outp
     assert_rows(written(output_dir, "refused"), bad)
 
 
+def test_reach_is_within_five_percent(spark, input_dir):
+    posts = defaultdict(list)
+
+    def post(call):
+        body = body_of(call)
+        product, *_ = (as_id(body.get(name)) for name in ("product_id", *CODES))
+        posts[as_version(body.get("model_version"))].append((product, call["caller_id"]))
+
+    handle(input_dir, ["create_feedback"], post)
+    estimated = {version: figures for version, *figures in feedback.approx_feedback_reach(spark, input_dir).collect()}
+    assert estimated.keys() == posts.keys()
+    for version, (n_posts, *distinct) in estimated.items():
+        assert n_posts == len(posts[version])
+        assert distinct == pytest.approx([len(set(values)) for values in zip(*posts[version])], rel=0.05, abs=2)
+
+
 def test_changes_to_feedback(spark, input_dir, output_dir, tmp_path):
     table, removed, n_updates = by_key(load(input_dir, "prediction_feedback"), "feedback_id"), set(), Counter()
 
@@ -124,13 +142,16 @@ def test_changes_to_feedback(spark, input_dir, output_dir, tmp_path):
     expected = [(*row.values(), n_updates[row_id]) for row_id, row in table.items()]
     assert_rows(feedback.merge_feedback_changes(spark, input_dir, output_dir), expected)
     assert reasons(output_dir) == refused
-    assert_rows(feedback.merge_feedback_changes(spark, as_input(tmp_path, input_dir, output_dir, "prediction_feedback")), expected)
+    assert_rows(
+        feedback.merge_feedback_changes(spark, as_input(tmp_path, input_dir, output_dir, "prediction_feedback")),
+        expected,
+    )
 
 
 def test_export_has_one_folder_for_each_version(spark, awkward_dir, output_dir):
     feedback.export_feedback_json(spark, awkward_dir, output_dir)
     folders = {
-        folder.name: {json.loads(line)["model_version"] for part in folder.glob("part-*") for line in part.read_bytes().splitlines()}
+        folder.name: {line["model_version"] for line in json_lines(output_dir, f"feedback/{folder.name}")}
         for folder in commits(output_dir)[0].glob("feedback/version=*")
     }
     assert folders["version=1.0"] == {"1.0"}
@@ -140,7 +161,9 @@ def test_export_has_one_folder_for_each_version(spark, awkward_dir, output_dir):
 
 def test_pages_without_a_version_cover_the_table_once(spark, awkward_dir):
     pages = [records(feedback.feedback_page(spark, awkward_dir, None, skip, 300)) for skip in (0, 300, 600, 900)]
-    assert [row for page in pages for row in page] == plain.distinct(load(awkward_dir, "prediction_feedback"), "feedback_id")
+    assert [row for page in pages for row in page] == plain.distinct(
+        load(awkward_dir, "prediction_feedback"), "feedback_id"
+    )
 
 
 def test_deep_page(spark):
@@ -153,7 +176,7 @@ def test_account_is_looked_up_by_its_exact_address(spark, awkward_dir):
     assert accounts.user_page(spark, awkward_dir, "U3@shop.example").isEmpty()
 
 
-def test_creating_accounts(spark, input_dir, output_dir, tmp_path):
+def test_creating_accounts(spark, input_dir, output_dir):
     users = {row["email"]: (*row.values(), False) for row in load(input_dir, "api_users")}
 
     def add(email, is_admin):
@@ -169,7 +192,7 @@ def test_creating_accounts(spark, input_dir, output_dir, tmp_path):
     refused = handle(input_dir, ["create_user"], create)
     assert_rows(accounts.create_users(spark, input_dir, output_dir), users.values())
     assert reasons(output_dir) == refused
-    again = accounts.create_users(spark, as_input(tmp_path, input_dir, output_dir, "api_users"))
+    again = accounts.create_users(spark, input_dir, output_dir)
     assert_rows(again, [(*user[:-1], False) for user in users.values()])
 
 
@@ -190,5 +213,8 @@ def test_updating_accounts(spark, input_dir, output_dir):
         n_updates[user_id] += 1
 
     refused = handle(input_dir, ["update_user"], update)
-    assert_rows(accounts.update_users(spark, input_dir, output_dir), [(*row.values(), n_updates[at]) for at, row in users.items()])
+    assert_rows(
+        accounts.update_users(spark, input_dir, output_dir),
+        [(*row.values(), n_updates[at]) for at, row in users.items()],
+    )
     assert reasons(output_dir) == refused

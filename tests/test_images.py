@@ -1,5 +1,7 @@
 """Resizing, varying and resuming pictures against plain versions of the rules."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -87,14 +89,16 @@ def test_a_quarter_turn_is_counter_clockwise_and_a_shift_goes_right():
 def test_varied_pictures_follow_their_own_draws(spark, awkward_dir):
     sound = {name: picture for name, picture in pictures(awkward_dir).items() if picture is not None}
     rows = records(images.augment_images(spark, awkward_dir))
-    assert sorted((row["file_name"], row["epoch"]) for row in rows) == [(name, at) for name in sorted(sound) for at in (1, 2)]
+    assert sorted((row["file_name"], row["epoch"]) for row in rows) == sorted(product(sound, (1, 2)))
     for row in rows:
         result = plain.picture_of({**row, "channels": 3})
         assert np.abs(result - plain.varied(sound[row["file_name"]], row)).max() <= 0.501
 
 
 def test_draws_are_uniform_independent_and_blind_to_row_order(spark, tmp_path):
-    rows = [{"file_name": f"{at}.jpg", "height": 1, "width": 1, "channels": 3, "pixels": b"abc"} for at in range(15_000)]
+    rows = [
+        {"file_name": f"{at}.jpg", "height": 1, "width": 1, "channels": 3, "pixels": b"abc"} for at in range(15_000)
+    ]
 
     def draws(name, stored, seed=1):
         varied = images.augment_images(spark, write_tables(tmp_path / name, product_images=stored), seed=seed)

@@ -28,14 +28,18 @@ def plan_of(result):
 
 
 def largest_task_share(result):
-    return max(row["count"] for row in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()) / N_ROWS
+    return max(
+        row["count"] for row in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    ) / N_ROWS
 
 
 @pytest.fixture
 def hot_rows(spark):
     """A third of the rows have the key 0, and a third none."""
     with session_defaults(spark, AS_IF_LARGE):
-        yield spark.range(N_ROWS, numPartitions=16).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+        yield spark.range(N_ROWS, numPartitions=16).selectExpr(
+            "id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+        )
 
 
 def test_group_figures_do_not_gather_a_hot_group(hot_rows):
@@ -63,7 +67,9 @@ def test_a_task_does_not_hold_on_to_the_pictures_that_it_has_made(spark):
         peak_mb = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10
         return {**pictures.as_fields(picture.repeat(1 << 20, axis=0)), "peak_mb": peak_mb}
 
-    dots = spark.range(400, numPartitions=1).selectExpr("1 AS height", "1 AS width", "3 AS channels", "X'010203' AS pixels")
+    dots = spark.range(400, numPartitions=1).selectExpr(
+        "1 AS height", "1 AS width", "3 AS channels", "X'010203' AS pixels"
+    )
     enlarged = pictures.map_pictures(dots, enlarge, f"{pictures.PICTURE_FIELDS}, peak_mb int")
     made_mb, growth_mb = enlarged.selectExpr("sum(length(pixels)) >> 20", "max(peak_mb) - min(peak_mb)").first()
     assert made_mb == 1200 and growth_mb < 200

@@ -1,6 +1,5 @@
 """Scoring listings and answering requests against the networks applied one row at a time."""
 
-import json
 import re
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from shelfmark.sources.saved_models import load_model, save_model
 from shelfmark.streaming.requests import stream_answer_requests
 from tests.support import awkward, plain
 from tests.support.compare import assert_rows, by_key, records
-from tests.support.tables import commits, load, write_tables, written
+from tests.support.tables import json_lines, load, write_tables, written
 
 UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
@@ -44,9 +43,11 @@ def answers(folder):
         if outcome != "ok":
             yield request["request_id"], outcome, None, None, None
             continue
-        route = "text" if not request["upload"] else "fusion" if request["designation"] or request["description"] else "image"
+        has_text = request["designation"] or request["description"]
+        route = "text" if not request["upload"] else "fusion" if has_text else "image"
         scored = zip(awkward.CODES, model.percents(route, request, request["backbone"]))
-        yield request["request_id"], "ok", route, *zip(*sorted(scored, key=lambda pair: -pair[1])[: request["result_limit"]])
+        best = sorted(scored, key=lambda pair: -pair[1])[: request["result_limit"]]
+        yield request["request_id"], "ok", route, *zip(*best)
 
 
 def mixed_scores(folder):
@@ -127,14 +128,14 @@ def test_answers_are_ranked_and_written_as_json(spark, input_dir, output_dir):
     for request_id, outcome, route, codes, percents in answers(input_dir):
         if outcome == "ok":
             rows += [(request_id, rank, "ok", route, *pair) for rank, pair in enumerate(zip(codes, percents), 1)]
-            responses[request_id] = [{"category_id": code, "probabilities": value} for code, value in zip(codes, percents)]
+            responses[request_id] = [
+                {"category_id": code, "probabilities": value} for code, value in zip(codes, percents)
+            ]
         else:
             rows.append((request_id, 0, outcome, None, None, None))
             refused.add(request_id)
     assert_rows(scoring.answer_requests(spark, input_dir, output_dir), rows)
-    parts = commits(output_dir)[0].glob("answers/*.json")
-    lines = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
-    assert {line["request_id"]: line["response"] for line in lines} == responses
+    assert {line["request_id"]: line["response"] for line in json_lines(output_dir, "answers")} == responses
     assert by_key(written(output_dir, "refused"), "request_id").keys() == refused
 
 

@@ -1,6 +1,5 @@
 """The documentation site's options and written files, and its graph operators on graphs of other shapes."""
 
-import json
 from collections import defaultdict
 from datetime import UTC, datetime
 from random import Random
@@ -10,11 +9,7 @@ import pytest
 from shelfmark.operators import graph, skew
 from shelfmark.plans import site
 from tests.support.compare import assert_rows, by_key, records
-from tests.support.tables import commits, write_tables
-
-
-def json_lines(output_dir, name):
-    return [json.loads(line) for part in commits(output_dir)[-1].glob(f"{name}/*.json") for line in part.read_bytes().splitlines()]
+from tests.support.tables import json_lines, write_tables
 
 
 def neighbours_of(edges):
@@ -34,7 +29,9 @@ def test_index_site_map_and_feed_are_written(spark, awkward_dir, output_dir):
     index = by_key(site.build_content_index(spark, awkward_dir, output_dir, "2030-05-06T07:08:09"), "slug")
     descriptions = dict(site.page_descriptions(spark, awkward_dir).collect())
     fields = ("slug", "title", "links", "tags", "content")
-    assert_rows(json_lines(output_dir, "content_index"), [tuple(row[name] for name in fields) for row in index.values()])
+    assert_rows(
+        json_lines(output_dir, "content_index"), [tuple(row[name] for name in fields) for row in index.values()]
+    )
     dates = {line["slug"]: datetime.fromisoformat(line["date"]) for line in json_lines(output_dir, "sitemap")}
     assert {slug: date.replace(microsecond=0) for slug, date in dates.items()} == {
         slug: row["created"].replace(microsecond=0) for slug, row in index.items()
@@ -71,9 +68,13 @@ def test_link_strategies(spark, tmp_path, strategy, expected):
 
 
 def test_neighbourhood_takes_a_start_and_a_depth(spark, tmp_path):
-    pages = [{"file_path": f"p{at}.md", "html": f'<a href="p{at + 1}">'} for at in range(6)] + [{"file_path": "alone.md"}]
+    pages = [
+        {"file_path": f"p{at}.md", "html": f'<a href="p{at + 1}">'} for at in range(6)
+    ] + [{"file_path": "alone.md"}]
     folder = write_tables(tmp_path, doc_pages=pages)
-    assert_rows(site.page_neighbourhood(spark, folder, "p4", 2), [("p4", 0, 2), ("p5", 1, 1), ("p3", 1, 2), ("p2", 2, 2)])
+    assert_rows(
+        site.page_neighbourhood(spark, folder, "p4", 2), [("p4", 0, 2), ("p5", 1, 1), ("p3", 1, 2), ("p2", 2, 2)]
+    )
     assert_rows(site.page_neighbourhood(spark, folder, "p4", 0), [("p4", 0, 2)])
     assert_rows(site.page_neighbourhood(spark, folder, "alone"), [("alone", 0, 0)])
     assert_rows(site.page_neighbourhood(spark, folder), [])

@@ -1,7 +1,6 @@
 """Cleaning, stems and TF-IDF against plain Python."""
 
 import html
-import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -14,7 +13,7 @@ from shelfmark.sources.storage import materialize
 from shelfmark.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_rows, by_key, records
-from tests.support.tables import commits, load, write_tables
+from tests.support.tables import json_lines, load, write_tables
 
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 
@@ -28,7 +27,7 @@ def requests(folder):
 
 
 def test_numbers_take_one_space_on_each_side(spark, tmp_path):
-    rows = [{"row_id": 1, "designation": "a 1 2 b", "description": "4m² 12　x"}, {"row_id": 2}]
+    rows = [{"row_id": 1, "designation": "a 1 2 b", "description": "4m² 12\u3000x"}, {"row_id": 2}]
     cleaned = text.clean_product_text(spark, write_tables(tmp_path, product_features=rows))
     assert_rows(cleaned.drop("combined"), [(1, "a  b m² x"), (2, " ")])
 
@@ -43,7 +42,7 @@ def test_html_is_stripped_piece_by_piece(spark, input_dir):
 
 
 def test_entities_are_decoded_once_whatever_their_length(spark, tmp_path):
-    cases = {"&lt;b&gt;": "<b>", "&amp;lt;": "&lt;", "&#" + "0" * 5000 + "233;": "é", "&#" + "9" * 5000 + ";": "�"}
+    cases = {"&lt;b&gt;": "<b>", "&amp;lt;": "&lt;", "&#" + "0" * 5000 + "233;": "é", "&#" + "9" * 5000 + ";": "\ufffd"}
     rows = [{"row_id": at, "description": description} for at, description in enumerate(cases)]
     result = text.strip_product_html(spark, write_tables(tmp_path, product_features=rows))
     assert_rows(result, enumerate(cases.values()))
@@ -72,9 +71,7 @@ def test_fitted_vocabulary_is_saved_as_json_and_comes_back_unchanged(spark, inpu
     expected = [(term, at, held[term], idf) for at, (term, idf) in enumerate(plain.idf(documents).items())]
     fitted = records(text.tfidf_fit(spark, input_dir, output_dir))
     assert_rows(fitted, expected)
-    parts = commits(output_dir)[0].glob("vocabulary/*.json")
-    saved = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
-    assert by_key(saved, "term") == by_key(fitted, "term")
+    assert by_key(json_lines(output_dir, "vocabulary"), "term") == by_key(fitted, "term")
 
 
 def test_tfidf_of_three_documents_by_hand(spark, tmp_path):
@@ -88,7 +85,9 @@ def test_tfidf_of_three_documents_by_hand(spark, tmp_path):
 def test_tfidf_vectors(spark, input_dir):
     documents = catalogue(input_dir)
     idf = plain.idf(list(documents.values()))
-    expected = [(row_id, *pair) for row_id, terms in documents.items() for pair in plain.unit_vector(terms, idf).items()]
+    expected = [
+        (row_id, *pair) for row_id, terms in documents.items() for pair in plain.unit_vector(terms, idf).items()
+    ]
     assert_rows(text.tfidf_vectors(spark, input_dir), expected)
 
 
@@ -97,7 +96,9 @@ def test_requests_are_vectorised_with_the_stored_vocabulary(spark, input_dir):
     for request in requests(input_dir):
         vector = plain.unit_vector(plain.terms(request), model.idf)
         ordered = sorted(vector, key=model.index.get)
-        expected.append((request["request_id"], [model.index[term] for term in ordered], [vector[term] for term in ordered]))
+        expected.append(
+            (request["request_id"], [model.index[term] for term in ordered], [vector[term] for term in ordered])
+        )
     assert_rows(text.tfidf_restored(spark, input_dir), expected)
 
 
@@ -118,7 +119,9 @@ def test_vocabulary_coverage(spark, input_dir):
     for request in requests(input_dir):
         terms = plain.terms(request)
         unknown = sum(count for term, count in terms.items() if term not in known)
-        days[request["sent_at"].date()].update(requests=1, terms=terms.total(), unknown=unknown, blind=unknown == terms.total())
+        days[request["sent_at"].date()].update(
+            requests=1, terms=terms.total(), unknown=unknown, blind=unknown == terms.total()
+        )
     expected = [
         (day, n["requests"], n["terms"], n["unknown"], n["unknown"] / n["terms"] if n["terms"] else None, n["blind"])
         for day, n in days.items()

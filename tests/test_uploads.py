@@ -43,7 +43,9 @@ def png_file(width, height, depth, colour_type, lines, **extra):
 
 def test_jpeg_files_decode_as_in_java(spark, tmp_path):
     files = {
-        f"{height}-{channels}-{progressive}.jpg": encode(spark, photo(height, width, channels), "jpeg", progressive=progressive)
+        f"{height}-{channels}-{progressive}.jpg": encode(
+            spark, photo(height, width, channels), "jpeg", progressive=progressive
+        )
         for height, width in SHAPES
         for channels in (1, 3)
         for progressive in (False, True)
@@ -74,7 +76,9 @@ def test_every_png_filter_decodes_as_in_java(spark, tmp_path):
 def test_png_palettes_and_other_depths():
     palette = bytes([1, 2, 3, 4, 5, 6, 7, 8, 9])
     assert decode(png_file(3, 1, 2, 3, b"\0\x90", PLTE=palette))[1].tolist() == [[[7, 8, 9], [4, 5, 6], [1, 2, 3]]]
-    assert decode(png_file(2, 1, 8, 3, b"\0\0\1", PLTE=palette, tRNS=b"\7"))[1].tolist() == [[[1, 2, 3, 7], [4, 5, 6, 255]]]
+    assert decode(
+        png_file(2, 1, 8, 3, b"\0\0\1", PLTE=palette, tRNS=b"\7")
+    )[1].tolist() == [[[1, 2, 3, 7], [4, 5, 6, 255]]]
     assert decode(png_file(3, 1, 1, 0, b"\0\xa0"))[1].tolist() == [[[255], [0], [255]]]
     assert decode(png_file(1, 1, 16, 4, b"\0\x12\x34\x56\x78"))[1].tolist() == [[[0x12, 0x56]]]
 
@@ -104,7 +108,11 @@ def test_a_damaged_file_never_raises(sample_files, which, damage):
 
 
 def test_uploads_are_described_as_java_sees_them(spark, input_dir, tmp_path):
-    uploads = {str(row["request_id"]): row["upload"] for row in load(input_dir, "predict_requests") if row["upload"] is not None}
+    uploads = {
+        str(row["request_id"]): row["upload"]
+        for row in load(input_dir, "predict_requests")
+        if row["upload"] is not None
+    }
     pictures = as_java_reads(spark, tmp_path, uploads)
     described = by_key(images.decode_uploads(spark, input_dir), "request_id")
     assert set(map(str, described)) == uploads.keys()
