@@ -33,12 +33,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, described by the job's docstring."""
+    """A subcommand for each job, described by the docstrings of the job and its module."""
     parser = argparse.ArgumentParser("shelfmark", description="Spark jobs that sort shop products into categories.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=inspect.getdoc(inspect.getmodule(job)).partition("\n\n")[2],
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
         running = command.add_argument_group("running")
         running.add_argument("--master", help="Spark's master address, unless spark-submit sets it")

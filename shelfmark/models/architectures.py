@@ -33,5 +33,5 @@ FUSION = Architecture(
     "fusion", DenseInputs, {"fusion_hidden1": 512, "fusion_hidden2": 128, "fusion_output": N_CATEGORIES}, 0.002
 )
 PIXEL = Architecture(
-    "pixel", PictureInputs, {"pixel_patches": 64, "pixel_features": 1280, "pixel_output": N_CATEGORIES}, 0.01
+    "pixel", PictureInputs, {"pixel_patches": 32, "pixel_features": 1280, "pixel_output": N_CATEGORIES}, 0.01
 )

@@ -51,9 +51,9 @@ def smoothed_targets(labels: np.ndarray, n_classes: int) -> np.ndarray:
 
 
 def gradients(
-    matrices: Sequence[np.ndarray], values: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    matrices: Sequence[np.ndarray], values: np.ndarray, labels: np.ndarray, random: np.random.Generator, first: int = 0
 ) -> list[np.ndarray]:
-    """The gradient of the mean cross-entropy for each layer, with dropout after the hidden ones."""
+    """The gradient of the mean cross-entropy for each layer from ``first`` on, with dropout after the hidden ones."""
     fed, gates = [values], []
     for matrix in matrices[:-1]:
         active = _activate(matrix, fed[-1])
@@ -64,13 +64,13 @@ def gradients(
     predicted = np.exp(log_probabilities(matrices[-1:], fed[-1]))
     error = (predicted - smoothed_targets(labels, predicted.shape[1])) / len(labels)
     result = []
-    for matrix in reversed(matrices):
+    for matrix in reversed(matrices[first:]):
         inputs, errors = _as_rows(fed.pop()), _as_rows(error)
         gradient = np.empty_like(matrix)
         np.matmul(inputs.T, errors, out=gradient[:-1])
         gradient[-1] = errors.sum(axis=0)
         result.append(gradient)
-        if gates:
+        if len(gates) > first:
             is_active, kept = gates.pop()
             error = error @ matrix[:-1].T * kept
             error = is_active * (error[:, None] / is_active.shape[1] if is_active.ndim == 3 else error)

@@ -9,8 +9,8 @@ from shelfmark.operators import listings, pictures
 from shelfmark.operators.pictures import Preparation
 from shelfmark.operators.split import DEFAULT_SEED, REMAINING, TEST, TRAIN, draw_split
 from shelfmark.sources.datasets import Dataset, first_complete, product_files
-from shelfmark.sources.pictures import as_pictures
-from shelfmark.sources.storage import Output, materialize
+from shelfmark.sources.pictures import write_pictures
+from shelfmark.sources.storage import Output, materialize, run_together, write_all
 from shelfmark.sources.tables import TABLES, spread
 
 
@@ -31,8 +31,8 @@ def create_datasets(
     ``images_dir`` names another dataset folder to take the pictures from.
 
     The build is a commit of its own, which replaces earlier ones for every reader. Beside the four CSV files
-    it holds ``unlabelled`` row ids and ``images``, where failed files lie apart by ``outcome`` and
-    ``by_category`` adds folders by split and code. Returns what became of each category's listings.
+    it holds ``images``, with ``by_category`` in folders by split and code, and lists of the ``unlabelled`` rows
+    and ``failed`` pictures. Returns what became of each category's listings.
     """
     dataset, output = first_complete(Dataset.open(spark, input_dir, images_dir)), Output.at(spark, output_dir)
     labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
@@ -42,16 +42,15 @@ def create_datasets(
     files = listings.first_listing_of_each_file(taken, *folders) if folders else listings.listed_files(taken)
     prepared = pictures.prepare(spread(dataset.images.join(files, "file_name")), preparation)
     train, test = (taken.where(F.col("split_name") == name) for name in (TRAIN, TEST))
-    output.publish(
-        {
-            **product_files(train, train, "_train"),
-            **product_files(test, test, "_test"),
-            "images": as_pictures(prepared, "outcome", *folders),
-            "unlabelled": listings.unlabelled(dataset.features, dataset.targets, dataset.categories),
-            "categories.parquet": dataset.categories.table(spark),
-        }
-    )
-    outcomes = output.read_latest("images", "file_name string, outcome string").select("file_name", "outcome")
+    tables = {
+        **product_files(train, train, "_train"),
+        **product_files(test, test, "_test"),
+        "unlabelled": listings.unlabelled(dataset.features, dataset.targets, dataset.categories),
+        "categories.parquet": dataset.categories.table(spark),
+    }
+    with output.commit() as build:
+        run_together(spark, lambda: write_pictures(prepared, build, folders), lambda: write_all(spark, build, tables))
+    outcomes = output.read_latest("images", prepared.schema).select("file_name", "outcome")
     return (
         listings.with_image(taken, outcomes, "left")
         .groupBy("prdtypecode")

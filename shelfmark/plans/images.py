@@ -14,7 +14,7 @@ from shelfmark.operators import listings, pictures, requests
 from shelfmark.operators.pictures import MODEL_SIDE, PICTURE_COLUMNS, Preparation
 from shelfmark.operators.split import DEFAULT_SEED
 from shelfmark.sources.datasets import Dataset
-from shelfmark.sources.pictures import as_pictures
+from shelfmark.sources.pictures import write_pictures
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_table, spread
 
@@ -42,8 +42,8 @@ def pad_images(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 def prepare_images(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, preparation: Preparation = Preparation()
 ) -> DataFrame:
-    """Trim, pad and resize every picture for the image model; failed files go to a folder for their reason."""
-    written = _publish(pictures.prepare(_pictures(spark, input_dir), preparation), output_dir, "outcome")
+    """Trim, pad and resize every picture for the image model; list the ``failed`` files with their reason."""
+    written = _publish(pictures.prepare(_pictures(spark, input_dir), preparation), output_dir)
     return written.select("file_name", "outcome", "height", "width", *preparation.mean_names, "diagonal")
 
 
@@ -113,7 +113,8 @@ def prepare_missing_images(
         return
     sources = spread(dataset.images.drop("backbone").join(missing, "file_name"))
     prepared = pictures.prepare(sources, preparation).withColumn("written_in_run", F.lit(run))
-    output.publish({"images": as_pictures(prepared, "outcome", "prdtypecode")}, run)
+    with output.commit(run) as folder:
+        write_pictures(prepared, folder, by=["prdtypecode"])
 
 
 def _progress(output: Output) -> DataFrame:
@@ -128,6 +129,8 @@ def _with_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pixels_sha256", F.sha2("pixels", 256))
 
 
-def _publish(rows: DataFrame, output_dir: str | None, *folders: str) -> DataFrame:
-    output = Output.at(rows.sparkSession, output_dir).publish({"images": as_pictures(rows, *folders)})
+def _publish(rows: DataFrame, output_dir: str | None) -> DataFrame:
+    output = Output.at(rows.sparkSession, output_dir)
+    with output.commit() as folder:
+        write_pictures(rows, folder)
     return output.read_latest("images", rows.schema)

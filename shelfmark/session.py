@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from weakref import WeakSet
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from shelfmark.sources import storage
@@ -25,7 +24,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_contexts_with_package: WeakSet[SparkContext] = WeakSet()
+_changing_session = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,29 +35,36 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the user has not chosen a value for."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    """Apply, for the length of a block, those of ``settings`` that the user has not chosen a value for.
+
+    Other threads see them meanwhile, so the block should be short and the settings harmless to other jobs.
+    """
+    with _changing_session:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where it is not installed on the executors."""
     package = Path(__file__).parent
-    context = spark.sparkContext
-    submitted_as_archive = not package.is_dir()
-    if context in _contexts_with_package or submitted_as_archive:
-        return
+    name, submitted_as_archive = f"{package.name}-tasks.zip", not package.is_dir()
+    with _changing_session:
+        if submitted_as_archive or name in spark._jsc.sc().listFiles().mkString(" "):
+            return
+        path = f"{storage.scratch_folder(spark, 'package')}/{name}"
+        storage.write_file(spark, path, _zipped(package))
+        spark.sparkContext.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{storage.scratch_folder(spark, 'package')}/{package.name}-tasks.zip"
-    storage.write_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _contexts_with_package.add(context)
+    return content.getvalue()

@@ -9,8 +9,9 @@ Three layouts are read:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,13 +83,12 @@ class Dataset:
     @cached_property
     def features(self) -> DataFrame:
         """One row for each listing."""
-        table = self._read("features", "product_features")
-        return table if self._require("features") == ["product_features.parquet"] else fill_missing_text(table)
+        return self._read("features", _read_feature_file)
 
     @cached_property
     def targets(self) -> DataFrame:
-        """The category codes chosen by hand, by ``row_id``."""
-        return self._read("targets", "product_targets")
+        """The category codes chosen by hand, by ``row_id``; in a built dataset, with their ``split_name``."""
+        return self._read("targets", _read_target_file)
 
     @cached_property
     def images(self) -> DataFrame:
@@ -97,6 +97,12 @@ class Dataset:
             return read_pictures(self.spark, f"{self.images_folder}/images")
         return read_table(self.spark, self.images_folder, "product_images")
 
+    def backbones(self, extracted_folder: str | None = None) -> DataFrame:
+        """``file_name`` and ``backbone``: the pictures' own features, or those extracted into another folder."""
+        if extracted_folder is None:
+            return self.images.select("file_name", "backbone")
+        return read_table(self.spark, storage.current_folder(self.spark, extracted_folder), "image_backbones")
+
     def _files_of(self, part: str) -> list[str] | None:
         folder = self.images_folder if part == "images" else self.folder
         for names in _LAYOUTS[part]:
@@ -110,15 +116,15 @@ class Dataset:
             raise MissingDataError(f"{self.folder} lacks {part}")
         return names
 
-    def _read(self, part: str, table: str) -> DataFrame:
+    def _read(self, part: str, read_file: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         names = self._require(part)
-        if names == [f"{table}.parquet"]:
-            return read_table(self.spark, self.folder, table)
-        files = [read_csv(self.spark, f"{self.folder}/{name}", ddl(TABLES[table])) for name in names]
+        if names[0].endswith(".parquet"):
+            return read_table(self.spark, self.folder, names[0].removesuffix(".parquet"))
+        files = [read_file(self.spark, f"{self.folder}/{name}") for name in names]
         if len(files) == 1:
             return files[0]
-        named = (rows.withColumn("split_name", F.lit(name)) for rows, name in zip(files, (TRAIN, TEST)))
-        return reduce(DataFrame.unionByName, named)
+        train, test = (rows.withColumn("split_name", F.lit(name)) for rows, name in zip(files, (TRAIN, TEST)))
+        return train.union(test)
 
 
 def first_complete(*datasets: Dataset) -> Dataset:
@@ -132,18 +138,32 @@ def first_complete(*datasets: Dataset) -> Dataset:
     raise MissingDataError("; ".join(lacks))
 
 
-def fill_missing_text(listings: DataFrame) -> DataFrame:
-    """Make ``designation`` and ``description`` empty where they are null or spell a missing value."""
-
-    def filled(text: Column) -> Column:
-        return F.when(text.isin(*MISSING_SPELLINGS), "").otherwise(or_empty(text))
-
-    return listings.withColumns({name: filled(F.col(name)) for name in ("designation", "description")})
-
-
 def product_files(features: DataFrame, targets: DataFrame, suffix: str = "") -> storage.Contents:
     """``X{suffix}.csv`` and ``y{suffix}.csv``, each with the row index as an unnamed first column."""
     return {
         f"{name}{suffix}.csv": as_csv(rows.select(*TABLES[table]).withColumnRenamed("row_id", ""))
         for name, rows, table in (("X", features, "product_features"), ("y", targets, "product_targets"))
     }
+
+
+def _read_indexed(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    return read_csv(spark, path, ddl({"``": "bigint", **columns})).toDF("row_id", *columns)
+
+
+def _read_target_file(spark: SparkSession, path: str) -> DataFrame:
+    return _read_indexed(spark, path, {"prdtypecode": "bigint"})
+
+
+def _read_feature_file(spark: SparkSession, path: str) -> DataFrame:
+    """Missing text becomes empty. Ids may end in '.0', which is how pandas writes a column that has gaps."""
+
+    def as_text(cell: Column) -> Column:
+        return F.when(cell.isin(*MISSING_SPELLINGS), "").otherwise(or_empty(cell))
+
+    def as_id(cell: Column) -> Column:
+        whole = F.regexp_replace(cell, r"\.0\z", "").try_cast("bigint")
+        return F.when(as_text(cell) != "", F.coalesce(whole, F.raise_error(F.concat(F.lit("not an id: "), cell))))
+
+    readers = {"designation": as_text, "description": as_text, "productid": as_id, "imageid": as_id}
+    cells = _read_indexed(spark, path, dict.fromkeys(readers, "string"))
+    return cells.withColumns({name: read(F.col(name)) for name, read in readers.items()})

@@ -6,14 +6,13 @@ a shared file system. A folder of JPEG files can be read all the same.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.pictures import PICTURE_FIELDS, Fields, as_fields, map_pictures
-from shelfmark.session import session_defaults
 
 # Pixels never repeat whole and have no useful order; short row groups keep a reader's batches small.
 _PARQUET_OPTIONS = {
@@ -24,22 +23,22 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "4",
     "parquet.block.row.count.limit": "128",
 }
-# With a writer open for each folder, a task need not sort its pictures by folder first.
-_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
 
 
-def as_pictures(pictures: DataFrame, *folders: str) -> Callable[[str], None]:
-    """A writer of pictures, in nested folders by the named columns."""
+def write_pictures(pictures: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write ``images`` into a folder, in nested folders ``by`` some columns.
 
-    def write(path: str) -> None:
-        with session_defaults(pictures.sparkSession, _WITHOUT_SORT):
-            pictures.write.options(**_PARQUET_OPTIONS).partitionBy(*folders).parquet(path)
-
-    return write
+    A file that failed stays among them as a row without pixels, since a folder of its own would make every
+    task sort all its pictures. Such files are listed apart afterwards, in ``failed``, with their ``outcome``.
+    """
+    pictures.write.options(**_PARQUET_OPTIONS).partitionBy(*by).parquet(f"{folder}/images")
+    if "outcome" in pictures.columns:
+        written = pictures.sparkSession.read.schema(pictures.schema).parquet(f"{folder}/images")
+        written.where("height IS NULL").select("file_name", "outcome").write.parquet(f"{folder}/failed")
 
 
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
-    """The pictures in a folder at any depth, be it what ``as_pictures`` wrote or JPEG files."""
+    """The pictures in a folder at any depth, be it what ``write_pictures`` wrote or JPEG files."""
     stored = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     table = stored.schema(f"file_name string, {PICTURE_FIELDS}, backbone array<float>").parquet(folder)
     if table.inputFiles():

@@ -30,6 +30,7 @@ TABLES: dict[str, dict[str, str]] = {
         "pixels": "binary",
         "backbone": "array<float>",
     },
+    "image_backbones": {"file_name": "string", "backbone": "array<float>"},
     "model_weights": {
         "layer": "string",
         "input_index": "int",

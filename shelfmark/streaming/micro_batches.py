@@ -57,7 +57,7 @@ class Inbox:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(commit)
-        with session_defaults(stream.sparkSession, _STATE_SETTINGS):
+        with session_defaults(stream.sparkSession, _STATE_SETTINGS | _state_partitions(stream.sparkSession)):
             return writer.start(checkpointLocation=f"{output.folder}/stream")
 
 
@@ -93,3 +93,12 @@ class Feed:
         delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(self.deliveries))
         spread(log).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
         return [f"{waiting}/delivery={number}" for number in storage.numbers_in(output.spark, waiting, "delivery=")]
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """A stream keeps the partitions that it first starts with, and each costs time in every batch.
+
+    It gets one for each core, but on a cluster, which may grow, no fewer than Spark's usual 200.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores if storage.is_local(spark) else max(cores, 200))}

@@ -40,7 +40,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.all_tables(spark))
 
 
-@pytest.fixture(params=["supplied_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["supplied_dir", "awkward_dir"])
 def input_dir(request) -> str:
     """The supplied tables, and then made-up ones that are full of odd rows."""
     return request.getfixturevalue(request.param)

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfmark.sources.tables import TABLES
-
 
 def records(result: DataFrame) -> list[dict]:
     """The rows of a result as dictionaries."""
@@ -34,14 +34,14 @@ def assert_rows(result: DataFrame | list[dict], expected: Iterable[tuple]) -> No
     assert len(actual) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, folder: str) -> None:
     """The result has the columns and rows that DuckDB finds in the same tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         expected = database.sql(statement).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_rows(result, (tuple(row.values()) for row in expected.to_pylist()))
+    assert result.column_names == expected.column_names
+    assert_rows(result.to_pylist(), (tuple(row.values()) for row in expected.to_pylist()))
 
 
 def _order(value: object) -> str:

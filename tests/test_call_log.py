@@ -161,9 +161,8 @@ def test_export_has_one_folder_for_each_version(spark, awkward_dir, output_dir):
 
 def test_pages_without_a_version_cover_the_table_once(spark, awkward_dir):
     pages = [records(feedback.feedback_page(spark, awkward_dir, None, skip, 300)) for skip in (0, 300, 600, 900)]
-    assert [row for page in pages for row in page] == plain.distinct(
-        load(awkward_dir, "prediction_feedback"), "feedback_id"
-    )
+    in_order = plain.distinct(load(awkward_dir, "prediction_feedback"), "feedback_id")
+    assert [row for page in pages for row in page] == in_order
 
 
 def test_deep_page(spark):

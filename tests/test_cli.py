@@ -24,9 +24,8 @@ def test_options_reach_the_job_with_their_types(awkward_dir, output_dir, tmp_pat
     assert cli.main(["create_datasets", *folders, *options]) == 0
     summary = pq.read_table(tmp_path / "result").to_pandas().sum()
     assert summary["n_train"] == 10 and summary["n_test"] > 80
-    assert {
-        (row["height"], row["width"], row["channels"]) for row in written(output_dir, "images/outcome=ok")
-    } == {(6, 4, 1)}
+    prepared = [row for row in written(output_dir, "images") if row["outcome"] == "ok"]
+    assert {(row["height"], row["width"], row["channels"]) for row in prepared} == {(6, 4, 1)}
 
 
 def test_result_is_shown(awkward_dir, capsys):

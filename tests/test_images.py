@@ -11,7 +11,7 @@ from shelfmark.plans import images
 from shelfmark.sources.datasets import Dataset
 from shelfmark.sources.storage import Output
 from tests.support import plain
-from tests.support.compare import by_key, records
+from tests.support.compare import assert_rows, by_key, records
 from tests.support.tables import commits, file_contents, load, write_tables, written
 
 
@@ -32,6 +32,8 @@ def test_prepared_pictures_and_their_descriptions(spark, awkward_dir, output_dir
     described = by_key(images.prepare_images(spark, awkward_dir, output_dir), "file_name")
     stored = by_key(written(output_dir, "images"), "file_name")
     assert {row["outcome"] for row in stored.values()} == {"ok", "empty", "unusable"}
+    failures = [(name, row["outcome"]) for name, row in stored.items() if row["outcome"] != "ok"]
+    assert_rows(written(output_dir, "failed"), failures)
     for name, picture in pictures(awkward_dir).items():
         row = described.pop(name)
         if picture is None or not plain.trimmed(picture).size:

@@ -28,9 +28,8 @@ def plan_of(result):
 
 
 def largest_task_share(result):
-    return max(
-        row["count"] for row in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
-    ) / N_ROWS
+    sizes = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return sizes.agg(F.max("count")).first()[0] / N_ROWS
 
 
 @pytest.fixture

@@ -76,9 +76,8 @@ def test_every_png_filter_decodes_as_in_java(spark, tmp_path):
 def test_png_palettes_and_other_depths():
     palette = bytes([1, 2, 3, 4, 5, 6, 7, 8, 9])
     assert decode(png_file(3, 1, 2, 3, b"\0\x90", PLTE=palette))[1].tolist() == [[[7, 8, 9], [4, 5, 6], [1, 2, 3]]]
-    assert decode(
-        png_file(2, 1, 8, 3, b"\0\0\1", PLTE=palette, tRNS=b"\7")
-    )[1].tolist() == [[[1, 2, 3, 7], [4, 5, 6, 255]]]
+    transparent = png_file(2, 1, 8, 3, b"\0\0\1", PLTE=palette, tRNS=b"\7")
+    assert decode(transparent)[1].tolist() == [[[1, 2, 3, 7], [4, 5, 6, 255]]]
     assert decode(png_file(3, 1, 1, 0, b"\0\xa0"))[1].tolist() == [[[255], [0], [255]]]
     assert decode(png_file(1, 1, 16, 4, b"\0\x12\x34\x56\x78"))[1].tolist() == [[[0x12, 0x56]]]
 
