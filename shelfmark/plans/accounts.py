@@ -21,7 +21,7 @@ def create_users(
     A later run goes on from the table in its output, so that accounts keep the ids they were given.
     """
     output = Output.at(spark, output_dir)
-    users = read_table(spark, output.latest() if output.numbers() else input_dir, "api_users")
+    users = read_table(spark, output.folder if output.numbers() else input_dir, "api_users")
     added, refused = accounts.create(users, read_table(spark, input_dir, "api_calls"), administrator)
     everyone = users.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
     return _publish(everyone, refused, output)

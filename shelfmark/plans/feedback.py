@@ -1,4 +1,7 @@
-"""Jobs that take in, change, export and sum up the sellers' feedback."""
+"""Jobs that take in, change, export and sum up the sellers' feedback.
+
+A job that needs only the feedback also takes as ``input_dir`` the output of a job that takes it in or changes it.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import changes, evaluation, feedback
 from shelfmark.operators.feedback import DEFAULT_VERSION, PAIR
-from shelfmark.sources import feedback_store
-from shelfmark.sources.feedback_store import FeedbackStore
+from shelfmark.sources.feedback_store import FeedbackStore, read_feedback, read_json, write_json
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_categories, read_table, spread
 
@@ -32,7 +34,7 @@ def ingest_feedback(
     A post is a duplicate if its product has feedback for the configured ``model_version``, whichever version
     it names, or with ``by_posted_version`` for its own. Calls that the output has seen before are skipped.
     """
-    store = FeedbackStore.starting_from(_stored(spark, input_dir), Output.at(spark, output_dir))
+    store = FeedbackStore.starting_from(read_feedback(spark, input_dir), Output.at(spark, output_dir))
     posts = feedback.distinct_posts(_calls(spark, input_dir), model_version)
     if store.output.numbers():
         posts = posts.join(_outcomes(store), "call_id", "anti")
@@ -45,7 +47,7 @@ def ingest_feedback(
 
 def merge_feedback_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the logged updates and removals to the feedback table; write it, and the ``refused`` calls."""
-    stored, output = _stored(spark, input_dir), Output.at(spark, output_dir)
+    stored, output = read_feedback(spark, input_dir), Output.at(spark, output_dir)
     judged = materialize(feedback.judge_changes(read_table(spark, input_dir, "api_calls"), stored))
     merged = feedback.apply_changes(stored, judged)
     output.publish({"prediction_feedback.parquet": merged, "refused": changes.refused_calls(judged, "feedback_id")})
@@ -56,33 +58,35 @@ def export_feedback_json(spark: SparkSession, input_dir: str, output_dir: str |
     """Export the feedback as JSON lines in folders by model version, and read it back."""
     output = Output.at(spark, output_dir)
     with output.commit() as folder:
-        feedback_store.write_json(feedback.with_default_version(_stored(spark, input_dir)), f"{folder}/feedback")
-    return feedback_store.read_json(spark, f"{output.latest()}/feedback")
+        write_json(feedback.with_default_version(read_feedback(spark, input_dir)), f"{folder}/feedback")
+    return read_json(spark, f"{output.latest()}/feedback")
 
 
 def feedback_page(
     spark: SparkSession, input_dir: str, model_version: str | None = DEFAULT_VERSION, skip: int = 50, limit: int = 100
 ) -> DataFrame:
     """List one page of the feedback in the order of its ids: that of one version, or without one all of it."""
-    stored = _stored(spark, input_dir)
+    stored = read_feedback(spark, input_dir)
     chosen = stored.where(F.col("model_version") == model_version) if model_version else stored
     return changes.page(chosen, "feedback_id", skip, limit)
 
 
 def feedback_first_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """Look up the first feedback of every product and model version, and count how often the pair is stored."""
-    return feedback.first_matches(_stored(spark, input_dir))
+    return feedback.first_matches(read_feedback(spark, input_dir))
 
 
 def feedback_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monitor each model version's accuracy in service."""
-    return feedback.accuracy_by_version(_stored(spark, input_dir), read_categories(spark, input_dir))
+    return feedback.accuracy_by_version(read_feedback(spark, input_dir), read_categories(spark, input_dir))
 
 
 def feedback_class_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each version's weak categories and what they are mistaken for, counting each product once."""
     categories = read_categories(spark, input_dir)
-    measures = evaluation.class_measures(evaluation.count_cells(feedback.first_matches(_stored(spark, input_dir))))
+    measures = evaluation.class_measures(
+        evaluation.count_cells(feedback.first_matches(read_feedback(spark, input_dir)))
+    )
     name = categories.name_at(categories.ordinal_of(F.col("category_id"))).alias("category_name")
     return measures.select(*measures.columns[:2], name, *measures.columns[2:])
 
@@ -92,10 +96,6 @@ def approx_feedback_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     return feedback.reach(_calls(spark, input_dir))
 
 
-def _stored(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "prediction_feedback")
-
-
 def _calls(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_table(spark, input_dir, "api_calls"), "call_id")
 

@@ -101,7 +101,7 @@ class Dataset:
         """``file_name`` and ``backbone``: the pictures' own features, or those extracted into another folder."""
         if extracted_folder is None:
             return self.images.select("file_name", "backbone")
-        return read_table(self.spark, storage.current_folder(self.spark, extracted_folder), "image_backbones")
+        return read_table(self.spark, extracted_folder, "image_backbones")
 
     def _files_of(self, part: str) -> list[str] | None:
         folder = self.images_folder if part == "images" else self.folder

@@ -123,7 +123,8 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the declared tables."""
+    """Read one of the declared tables from a folder, or from its newest commit if it is a job's output."""
+    folder = storage.current_folder(spark, folder)
     if not has_table(spark, folder, name):
         raise MissingDataError(f"{folder} lacks {name}.parquet")
     return conform(spark.read.parquet(f"{folder}/{name}.parquet"), TABLES[name], name)

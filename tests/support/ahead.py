@@ -10,9 +10,8 @@ import pytest
 
 def run_ahead(request: pytest.FixtureRequest, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """Start ``check(name)`` for each ``name`` that the selected tests of the requesting module have."""
-    names = dict.fromkeys(
-        test.callspec.params["name"] for test in request.session.items if test.module is request.module
-    )
+    tests = (test for test in request.session.items if test.module is request.module and "name" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     threads = ThreadPoolExecutor(4)
     yield {name: threads.submit(check, name) for name in names}
     threads.shutdown(cancel_futures=True)

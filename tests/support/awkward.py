@@ -33,9 +33,9 @@ _SPOILERS = ["{} x", "{}{{}}", "[{}]", "{},", "{}]", '{},{{"a":1}}', "{}]}}", "/
 _BAD_IDS = '1.0 1e3 "-5" "+5" "" "12b" "٣" null true [3] {"a":1} 9223372036854775808 "9223372036854775808"'.split()
 
 
-def all_tables(spark: SparkSession) -> dict[str, list[dict]]:
+def all_tables(spark: SparkSession, seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every table, by its name."""
-    random = Random(7)
+    random = Random(seed)
     features = _features(random)
     return {
         "categories": categories(),

@@ -100,6 +100,9 @@ def test_ingest_applies_no_call_twice_as_the_log_grows(spark, awkward_dir, tmp_p
     for _ in range(2):
         assert by_key(feedback.ingest_feedback(spark, awkward_dir, output_dir), "call_id") == at_once
     assert written(output_dir, "added") == written(output_dir, "refused") == []
+    n_created = sum(row["outcome"] == "created" for row in at_once.values())
+    monitored = records(feedback.feedback_accuracy(spark, output_dir))
+    assert sum(row["n_rows"] for row in monitored) == len(load(awkward_dir, "prediction_feedback")) + n_created
 
 
 def test_bad_posts_are_written_apart_with_their_payload(spark, awkward_dir, output_dir):
