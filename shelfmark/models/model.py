@@ -18,7 +18,9 @@ from shelfmark.functions.arrow import batch_column, to_lists, to_matrix
 from shelfmark.functions.columns import constant
 from shelfmark.models.architectures import FUSION, IMAGE, TEXT, Architecture
 from shelfmark.models.network import Layers, hidden_values, log_probabilities
+from shelfmark.operators.skew import join_salted
 from shelfmark.operators.tfidf import Vocabulary
+from shelfmark.sources.storage import materialize
 
 TERM_LAYER = TEXT.layer_names[0]
 
@@ -83,11 +85,11 @@ class Model:
         vectors = self.vocabulary.vectorize(documents, key)
         if self.term_weights is None:
             return vectors.withColumn("text_features", self.features(TEXT, F.col("vector"))).drop("vector")
-        entries = vectors.select(key, F.inline(F.arrays_zip("vector.indices", "vector.weights")))
+        entry = F.inline(F.arrays_zip("vector.indices", "vector.weights")).alias("input_index", "value")
+        entries = materialize(vectors.select(key, "vector")).select(key, entry)
         totals = ", ".join(f"sum(value * weights[{unit}])" for unit in range(len(bias)))
         sums = (
-            entries.toDF(key, "input_index", "value")
-            .join(self.term_weights, "input_index")
+            join_salted(entries, self.term_weights, "input_index", "inner", salt_by=key)
             .groupBy(key)
             .agg(F.expr(f"array({totals})").alias("text_features"))
         )

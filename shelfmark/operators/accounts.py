@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import single_row
 from shelfmark.functions.payloads import as_email, as_flag, is_given
 from shelfmark.operators.changes import apply_updates, calls_with_body, flaw, sets_null, setting
 from shelfmark.operators.numbering import next_id, number_rows
-from shelfmark.operators.skew import with_group_figures
+from shelfmark.operators.skew import join_salted
 from shelfmark.sources.storage import materialize
 
 FIRST_ADMINISTRATOR = "admin@service.example"
@@ -49,14 +49,14 @@ def judge_updates(users: DataFrame, calls: DataFrame) -> DataFrame:
     readers = zip(_FIELDS, (as_email, as_flag, as_flag))
     settings = {name: setting(name, read(F.col(f"body.{name}"))) for name, read in readers}
     is_bad = sets_null("email") | sets_null("is_admin") | (sets_null("is_active") & is_given(F.col("body.is_active")))
-    updates = materialize(
+    parsed = materialize(
         calls_with_body(calls, ["update_user"], _FIELDS)
         .withColumns(settings)
         .select("call_id", "user_id", *_FIELDS, flaw(is_bad).alias("flaw"))
         .distinct()
-        .join(users.selectExpr("user_id", "true AS is_stored"), "user_id", "left")
-        .selectExpr("call_id", "user_id", *_FIELDS, "IF(is_stored, flaw, 'unknown_user') AS reason")
     )
+    known = join_salted(parsed, users.selectExpr("user_id", "true AS is_stored"), "user_id", "left", salt_by="call_id")
+    updates = known.selectExpr("call_id", "user_id", *_FIELDS, "IF(is_stored, flaw, 'unknown_user') AS reason")
     claims = updates.where("reason IS NULL AND email IS NOT NULL").withColumn("email", F.col("email.value"))
     late = _late_claims(claims.select("email", "user_id", "call_id"), users).withColumn("clash", F.lit("email_taken"))
     return updates.join(late, "call_id", "left").withColumn("reason", F.coalesce("reason", "clash")).drop("clash")
@@ -93,12 +93,11 @@ def _late_claims(claims: DataFrame, users: DataFrame) -> DataFrame:
     """The ``call_id`` of each claim on an address that another account holds or claimed earlier.
 
     A stored address is a claim without a call id, which sorts first. Every claim from the first one by a
-    second account onwards has such an earlier rival.
+    second account onwards has such an earlier rival. Each task passes on only an address's first two claimants.
     """
-    stored = users.join(claims.select("email").distinct(), "email", "semi").select("email", "user_id")
-    everyone = claims.unionByName(stored, allowMissingColumns=True)
-    holder = F.min(F.struct("call_id", "user_id"))["user_id"].alias("holder")
-    with_holder = with_group_figures(everyone, ["email"], holder, salt_by="call_id").where("call_id IS NOT NULL")
-    first_rival = F.min(F.expr("IF(user_id != holder, call_id, NULL)")).alias("first_rival")
-    contested = with_group_figures(with_holder, ["email"], first_rival, salt_by="call_id")
-    return contested.where("call_id >= first_rival").select("call_id")
+    every_claim = claims.unionByName(users.select("email", "user_id"), allowMissingColumns=True)
+    claimants = every_claim.groupBy("email", "user_id").agg(F.min(F.struct("call_id"))["call_id"].alias("call_id"))
+    place = F.row_number().over(Window.partitionBy("email").orderBy("call_id"))
+    second = claimants.withColumn("place", place).where("place = 2").selectExpr("email", "call_id AS contested_from")
+    contested = join_salted(claims, second, "email", "inner", salt_by="call_id")
+    return contested.where("call_id >= contested_from").select("call_id")

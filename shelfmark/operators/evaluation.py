@@ -12,32 +12,39 @@ from pyspark.sql import functions as F
 from shelfmark.categories import N_CATEGORIES, Categories
 from shelfmark.functions import scores
 from shelfmark.functions.columns import ratio_or_zero
+from shelfmark.operators.skew import join_salted
 
 _CODES = ("real_category_id", "pred_category_id")
 _MEASURES = ("precision", "recall", "f1")
 
 
 def scored_cases(logged: DataFrame, targets: DataFrame, categories: Categories) -> DataFrame:
-    """Each score's ``pred_category_id`` and ``real_category_id``; null if it is invalid, or has no known target."""
+    """The ``n_scores`` with each ``pred_category_id`` and ``real_category_id``, by version and listing.
+
+    The first is null for invalid scores and the second without a known target. Scores are counted before the
+    join, so a listing that was scored very often brings no more rows to it than any other.
+    """
     probabilities = F.col("probabilities")
     predicted = F.when(scores.is_valid(probabilities), categories.code_at(scores.best_ordinal(probabilities)))
-    predictions = logged.select("model_version", "row_id", predicted.alias("pred_category_id"))
-    return predictions.join(_known_targets(targets, categories), "row_id", "left")
+    counted = logged.groupBy("model_version", "row_id", predicted.alias("pred_category_id"))
+    return counted.agg(F.count("*").alias("n_scores")).join(_known_targets(targets, categories), "row_id", "left")
 
 
-def count_cells(cases: DataFrame) -> DataFrame:
-    """Count the cases that have both categories."""
-    return cases.dropna(subset=_CODES).groupBy("model_version", *_CODES).agg(F.count("*").alias("n_cases"))
+def count_cells(cases: DataFrame, weight: str | None = None) -> DataFrame:
+    """Count the cases that have both categories; a row stands for as many as its ``weight`` column says."""
+    n_cases = F.sum(weight) if weight else F.count("*")
+    return cases.dropna(subset=_CODES).groupBy("model_version", *_CODES).agg(n_cases.alias("n_cases"))
 
 
-def accuracy(cases: DataFrame) -> DataFrame:
-    """Each version's cases, skipped rows, hits and accuracy, which is null without cases."""
+def accuracy(scored: DataFrame) -> DataFrame:
+    """Each version's cases, skipped scores, hits and accuracy, which is null without cases."""
     is_right = F.col("real_category_id") == F.col("pred_category_id")
-    return cases.groupBy("model_version").agg(
-        F.count(is_right).alias("n_cases"),
-        F.count_if(is_right.isNull()).alias("n_skipped"),
-        F.count_if(is_right).alias("n_correct"),
-        F.try_divide(F.count_if(is_right), F.count(is_right)).alias("accuracy"),
+    n_cases, n_correct = _total("n_scores", is_right.isNotNull()), _total("n_scores", is_right)
+    return scored.groupBy("model_version").agg(
+        n_cases.alias("n_cases"),
+        _total("n_scores", is_right.isNull()).alias("n_skipped"),
+        n_correct.alias("n_correct"),
+        F.try_divide(n_correct, n_cases).alias("accuracy"),
     )
 
 
@@ -45,11 +52,8 @@ def class_measures(cells: DataFrame) -> DataFrame:
     """For each version and ``category_id`` that is real or predicted: counts, measures and commonest mistake."""
     sides = cells.withColumn("category_id", F.explode(F.array_distinct(F.array(*_CODES))))
     is_real, is_predicted = (F.col("category_id") == F.col(name) for name in _CODES)
-
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_cases")).otherwise(0))
-
-    support, predicted, hits = total(is_real), total(is_predicted), total(is_real & is_predicted)
+    support, predicted = _total("n_cases", is_real), _total("n_cases", is_predicted)
+    hits = _total("n_cases", is_real & is_predicted)
     mistake = F.when(~is_predicted, F.struct(-F.col("n_cases"), "pred_category_id"))
     return sides.groupBy("model_version", "category_id").agg(
         support.alias("support"),
@@ -106,11 +110,12 @@ def confusion_matrix(cells: DataFrame) -> DataFrame:
 
 def top_k_accuracy(logged: DataFrame, targets: DataFrame, categories: Categories) -> DataFrame:
     """For each version and ``k`` from 1 to 27, how often the target is among the first ``k`` suggestions."""
-    cases = logged.where(scores.is_valid(F.col("probabilities"))).join(_known_targets(targets, categories), "row_id")
+    with_targets = join_salted(logged, _known_targets(targets, categories), "row_id", "inner", salt_by="score_id")
+    cases = with_targets.where(scores.is_valid(F.col("probabilities")))
     suggestions = scores.ranking(F.transform("probabilities", scores.percentage))
     rank = F.array_position(suggestions, categories.ordinal_of(F.col("real_category_id")))
     by_rank = cases.groupBy("model_version", rank.alias("rank_no")).count()
-    hits = F.sum(F.expr("IF(rank_no <= k, count, 0)"))
+    hits = _total("count", F.col("rank_no") <= F.col("k"))
     return (
         by_rank.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(N_CATEGORIES))))
         .groupBy("model_version", "k")
@@ -147,7 +152,7 @@ def compare_versions(predictions: DataFrame, targets: DataFrame, categories: Cat
         "n_only_a": "a = 0 AND b != 0",
         "n_only_b": "a != 0 AND b = 0",
     }
-    totals = (F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in conditions.items())
+    totals = (_total("count", F.expr(condition)).alias(name) for name, condition in conditions.items())
     compared = pairs.groupBy("version_a", "version_b").agg(*totals)
     return compared.withColumn("accuracy_gain", F.expr("(n_only_b - n_only_a) / n_shared"))
 
@@ -168,6 +173,10 @@ def _known_targets(targets: DataFrame, categories: Categories) -> DataFrame:
     return known.select("row_id", F.col("prdtypecode").alias("real_category_id"))
 
 
+def _total(counts: str, condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col(counts)).otherwise(0))
+
+
 def _rounded_share(part: Column, whole: Column) -> Column:
     """The fraction rounded half to even to two decimals; decimals keep a tie from being missed."""
     return F.bround(part.cast("decimal(18,0)") / whole.cast("decimal(18,0)"), 2).cast("double")

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.skew import broadcast_if_small, measure_keys, with_group_figures
+from shelfmark.operators.skew import join_salted, measure_keys, rows_with_keys, with_group_figures
 from shelfmark.sources.storage import materialize
 
 # The levels of a long search are merged into one table this often, which keeps its plan small.
@@ -62,7 +62,8 @@ def hops_from(start: DataFrame, edges: DataFrame, max_depth: int | None = None)
         n_nodes, n_bytes = measure_keys(level, "node")
         if not n_nodes:
             break
-        reached = neighbours.join(broadcast_if_small(level, n_bytes), "node", "semi").select("other", F.lit(hops))
+        steps = rows_with_keys(neighbours, level.select("node"), n_bytes, salt_by="other")
+        reached = steps.select("other", F.lit(hops))
         nearest = before.union(level).union(reached).groupBy("node").agg(F.min("hops").alias("hops"))
         before, level = level, materialize(nearest.where(F.col("hops") == hops))
         found.append(level)
@@ -75,7 +76,8 @@ def hops_from(start: DataFrame, edges: DataFrame, max_depth: int | None = None)
 def edges_among(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges that have a ``node`` of the given ones at both ends."""
     members = materialize(nodes.select("node"))
-    return edges.join(members.toDF("source"), "source", "semi").join(members.toDF("target"), "target", "semi")
+    into_members = join_salted(edges, members.toDF("target"), "target", "semi", salt_by="source")
+    return join_salted(into_members, members.toDF("source"), "source", "semi", salt_by="target")
 
 
 def _uphill_neighbours(pairs: DataFrame) -> DataFrame:
@@ -113,7 +115,8 @@ def _across_triangles(uphill: DataFrame) -> DataFrame:
         .withColumns(tops_of("low", F.expr("slice(higher, place + 2, size(higher))")))
     )
     from_mid = uphill.selectExpr("low.node AS mid", "higher").withColumns(tops_of("mid", F.col("higher")))
-    closed = from_low.join(from_mid, "mid").withColumn("tops", F.array_intersect("low_tops", "mid_tops"))
+    paths = join_salted(from_low.drop("higher"), from_mid.drop("higher"), "mid", "inner", salt_by="low")
+    closed = paths.withColumn("tops", F.array_intersect("low_tops", "mid_tops"))
     corners = """concat(
         array(named_struct('node', low, 'n_edges', size(tops) + size(array_intersect(tops, mid_mutual))),
               named_struct('node', mid, 'n_edges', size(tops) + size(array_intersect(tops, low_mutual)))),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import pages as page
-from shelfmark.functions.columns import computed_once
 from shelfmark.operators.site import with_names
-from shelfmark.operators.skew import join_summary
+from shelfmark.operators.skew import join_salted
+from shelfmark.sources.storage import materialize
 
 STRATEGIES = ("shortest", "absolute", "relative")
 
@@ -24,13 +24,14 @@ def resolve_links(pages: DataFrame, strategy: str = "shortest") -> DataFrame:
     named = with_names(pages).withColumn("is_published", page.is_published())
     path = page.link_path(F.col("href"))
     path = page.within(page.parent(F.col("slug")), path) if strategy == "relative" else page.from_root(path)
-    links = (
+    links = materialize(
         named.where("is_published")
         .select("file_path", "slug", F.explode(page.hrefs()).alias("href"))
         .where(page.is_internal(F.col("href")))
-        .select("file_path", "slug", computed_once(address=page.slug(path)))
+        .select("file_path", "slug", page.slug(path).alias("address"))
     )
-    resolved = join_summary(links, _addresses(named, by_name=strategy == "shortest"), "address")
+    addresses = _addresses(named, by_name=strategy == "shortest")
+    resolved = join_salted(links, addresses, "address", "left", salt_by="file_path")
     return resolved.selectExpr(
         "file_path", "coalesce(target, address) AS target_slug", "slug AS source_slug", "is_valid IS TRUE AS is_valid"
     ).distinct()

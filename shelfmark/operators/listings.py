@@ -11,7 +11,7 @@ from shelfmark.categories import N_CATEGORIES, Categories
 from shelfmark.functions.columns import ratio_or_zero
 from shelfmark.functions.images import image_file_name, is_sound, is_usable
 from shelfmark.models.network import LABEL_SMOOTHING
-from shelfmark.operators.skew import join_summary
+from shelfmark.operators.skew import join_salted
 
 
 def labelled(features: DataFrame, targets: DataFrame, categories: Categories) -> DataFrame:
@@ -32,14 +32,8 @@ def with_file_name(listings: DataFrame) -> DataFrame:
 
 
 def with_image(listings: DataFrame, images: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of each listing's picture.
-
-    Listings without a file name join on their row id instead, which no picture has, so that they do not all
-    meet in one task. A picture that very many listings share is split by adaptive execution.
-    """
-    name = image_file_name(F.col("imageid"), F.col("productid"))
-    keyed = listings.withColumn("file_name", F.coalesce(name, F.col("row_id").cast("string")))
-    return keyed.join(images.where(F.col("file_name").startswith("image_")), "file_name", how).drop("file_name")
+    """Add the columns of each listing's picture, which very many listings may share or lack."""
+    return join_salted(with_file_name(listings), images, "file_name", how, salt_by="row_id").drop("file_name")
 
 
 def usable_backbones(images: DataFrame, width: int) -> DataFrame:
@@ -67,7 +61,7 @@ def corrected_targets(
         .groupBy(F.col("product_id").alias("productid"))
         .agg(F.max_by("real_category_id", "feedback_id").alias("corrected"))
     )
-    corrections = join_summary(features.select("row_id", "productid"), latest, "productid", "inner")
+    corrections = join_salted(features.select("row_id", "productid"), latest, "productid", "inner", salt_by="row_id")
     by_hand = labelled(features.select("row_id"), targets, categories)
     return corrections.join(by_hand, "row_id", "full").select(
         "row_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
-from shelfmark.sources.storage import materialize
 
-SALTS = 32
+GROUP_SALTS = 32
+ROWS_PER_SALT = 2_000
 BROADCAST_BYTES = 64 << 20
 
+_HOT_KEYS = 32
+_MOST_SALTS = 16_384
 _BYTES_BESIDE_KEY = 48
 
 
@@ -25,7 +28,7 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, s
     split a salt further if it is still too large. Null is a key like any other. ``salt_by`` names a column
     that varies within a group.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
     groups = salted.groupBy(*keys).agg(*figures, F.collect_set("_salt").alias("_salt"))
     copies = groups.withColumn("_salt", F.explode("_salt"))
     renamed = {key: f"_group_{key}" for key in [*keys, "_salt"]}
@@ -33,14 +36,20 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, s
     return salted.join(copies.withColumnsRenamed(renamed), same_group, "left").drop("_salt", *renamed.values())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``summary`` that was grouped by that key.
+def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str, *, salt_by: str) -> DataFrame:
+    """An inner, left or semi join of ``rows``, in which keys may be hot, to a ``table`` with unique keys.
 
-    Spark would reuse the summary's grouping for the join, and then could not split the hot key. Stored
-    first, the summary is an ordinary table: broadcast if it is small, and otherwise joined with the hot key
-    split over many tasks.
+    A sketch over the key column finds the hottest keys, null among them, without shuffling it. The rows of
+    each are dealt to as many salts as they need, and the table's one row is copied to those salts. Every other
+    key is joined as it is. ``salt_by`` names a column that varies within a key.
     """
-    return rows.join(materialize(summary), key, how)
+    hot = _hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, key, how)
+    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), n_salts) for value, n_salts in hot.items()), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -63,6 +72,19 @@ def measure_keys(rows: DataFrame, key: str) -> tuple[int, int]:
     return n_rows, (key_bytes or 0) + n_rows * _BYTES_BESIDE_KEY
 
 
-def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
-    """Have a join broadcast rows of a measured size if they are small; otherwise it shuffles them."""
-    return F.broadcast(rows) if n_bytes <= BROADCAST_BYTES else rows
+def rows_with_keys(rows: DataFrame, keys: DataFrame, n_bytes: int, *, salt_by: str) -> DataFrame:
+    """The rows whose key is in a one-column table of distinct keys, which ``measure_keys`` has sized.
+
+    Few keys are broadcast, so that the rows stay where they are.
+    """
+    (key,) = keys.columns
+    if n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), key, "semi")
+    return join_salted(rows, keys, key, "semi", salt_by=salt_by)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The number of salts for each of the commonest keys that needs more than one."""
+    (commonest,) = rows.selectExpr(f"approx_top_k({key}, {_HOT_KEYS}, {4 * _HOT_KEYS})").first()
+    salts = {value: min(math.ceil(n_rows / ROWS_PER_SALT), _MOST_SALTS) for value, n_rows in commonest}
+    return {value: n_salts for value, n_salts in salts.items() if n_salts > 1}

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrow import batch_column
 from shelfmark.functions.text import combined_text, term_counts
 from shelfmark.operators.numbering import number_rows
-from shelfmark.operators.skew import BROADCAST_BYTES, measure_keys
+from shelfmark.operators.skew import BROADCAST_BYTES, join_salted, measure_keys
+from shelfmark.sources.storage import materialize
 
 VECTOR_TYPE = "struct<indices:array<bigint>,weights:array<double>>"
 
@@ -70,29 +71,30 @@ class Vocabulary:
         """Whether every executor can hold the whole table."""
         return self._measured[1] <= self.broadcast_bytes
 
-    def look_up(self, uses: DataFrame) -> DataFrame:
-        """Add the table's columns to rows with a ``term``; they are null for an unknown term.
+    def look_up(self, documents: DataFrame, key: str) -> DataFrame:
+        """The documents' ``occurrences`` with the table's columns, which are null for an unknown term.
 
         Of a vocabulary too large to broadcast, the commonest terms still are. They settle most rows in
-        place, and leave the shuffle only rare terms, which spread evenly.
+        place, and leave only rare and unknown terms to the shuffle.
         """
         if self.fits_broadcast:
-            return uses.join(F.broadcast(self.table), "term", "left")
+            return occurrences(documents).join(F.broadcast(self.table), "term", "left")
+        uses = occurrences(materialize(documents))
         with_common = uses.join(F.broadcast(self._commonest_terms()), "term", "left")
         settled = F.col("idf").isNotNull() | F.col("term").isNull()
-        with_rare = with_common.where(~settled).select(*uses.columns).join(self.table, "term", "left")
-        return with_common.where(settled).unionByName(with_rare)
+        rare = with_common.where(~settled).select(*uses.columns)
+        return with_common.where(settled).unionByName(join_salted(rare, self.table, "term", "left", salt_by=key))
 
     def weigh(self, documents: DataFrame, key: str) -> DataFrame:
         """One row for each known term of a document, with its ``weight`` in the unit-length TF-IDF vector."""
-        known = self.look_up(occurrences(documents.select(key, "terms"))).where("idf IS NOT NULL")
+        known = self.look_up(documents.select(key, "terms"), key).where("idf IS NOT NULL")
         product = F.col("n_uses") * F.col("idf")
         length = F.sqrt(F.sum(product * product).over(Window.partitionBy(key)))
         return known.withColumn("weight", product / length)
 
     def count_vectors(self, documents: DataFrame, key: str) -> DataFrame:
         """One row for each document: its known terms' ``term_indices``, ascending, and ``term_counts``."""
-        uses = self.look_up(occurrences(documents.select(key, "terms")))
+        uses = self.look_up(documents.select(key, "terms"), key)
         vectors = uses.groupBy(key).agg(_entries_by_index("n_uses"))
         return vectors.select(
             key,

@@ -11,7 +11,7 @@ from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.functions.columns import SKETCH_BITS, utc_date
 from shelfmark.functions.text import combined_text, stem, words
 from shelfmark.operators.skew import with_group_figures
-from shelfmark.operators.tfidf import Vocabulary, occurrences, with_terms
+from shelfmark.operators.tfidf import Vocabulary, with_terms
 from shelfmark.sources.storage import materialize
 
 
@@ -67,7 +67,7 @@ def daily_coverage(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each UTC day, how many terms of distinct requests the vocabulary misses, and how many it misses whole."""
     documents = with_terms(requests).select("request_id", utc_date(F.col("sent_at")).alias("sent_day"), "terms")
     by_request = (
-        vocabulary.look_up(occurrences(documents))
+        vocabulary.look_up(documents, "request_id")
         .groupBy("request_id", "sent_day")
         .agg(
             F.zeroifnull(F.sum("n_uses")).alias("n_terms"),

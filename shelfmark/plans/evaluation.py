@@ -54,4 +54,4 @@ def _inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def _cells(spark: SparkSession, input_dir: str) -> DataFrame:
-    return evaluation.count_cells(evaluation.scored_cases(*_inputs(spark, input_dir)))
+    return evaluation.count_cells(evaluation.scored_cases(*_inputs(spark, input_dir)), "n_scores")

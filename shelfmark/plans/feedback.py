@@ -97,7 +97,7 @@ def approx_feedback_reach(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _calls(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spread(read_table(spark, input_dir, "api_calls"), "call_id")
+    return spread(read_table(spark, input_dir, "api_calls"))
 
 
 def _outcomes(store: FeedbackStore) -> DataFrame:

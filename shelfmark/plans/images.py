@@ -24,7 +24,7 @@ _PROGRESS_SCHEMA = "file_name string, written_in_run int, outcome string, prdtyp
 
 def decode_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Open every uploaded file and give its format, size, channels and brightness, or mark it unreadable."""
-    return requests.describe_uploads(spread(read_table(spark, input_dir, "predict_requests"), "request_id"))
+    return requests.describe_uploads(spread(read_table(spark, input_dir, "predict_requests")))
 
 
 def trim_white_stripes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -103,5 +103,5 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _request_texts(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
-    requests = spread(read_table(spark, input_dir, "predict_requests"), "request_id")
-    return distinct_requests(requests, "designation", "description", *columns)
+    requests = read_table(spark, input_dir, "predict_requests")
+    return spread(distinct_requests(requests, "designation", "description", *columns), "request_id")

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from shelfmark.sources import storage
 
-# Joins between two tables leave their hot keys to adaptive execution, which splits them by measured size.
+# The operators salt the hottest keys themselves; adaptive execution evens out what is left.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -145,8 +145,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of work that is heavy for each row.
 
     A few small files are scanned by as few tasks. Larger inputs are left alone, so this never shuffles more
-    than one scan task's worth of data for each core. Dealt out by ``keys``, it needs no second shuffle to be
-    grouped by them.
+    than one scan task's worth of data for each core. Dealt out by ``keys``, which should be unique, it needs no
+    second shuffle to be grouped by them.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

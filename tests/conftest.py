@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfmark.operators import skew
 from shelfmark.session import build_session
 from tests.support import awkward
 from tests.support.tables import write_tables
@@ -30,6 +31,14 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_keys_count_as_hot() -> Iterator[None]:
+    """So that the hot keys of the made-up tables take the path that they would take at scale."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_SALT", 25)
+        yield
+
+
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -7,18 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.jobs import all_jobs
-from shelfmark.operators import listings, pictures
+from shelfmark.operators import pictures
 from shelfmark.operators.numbering import number_rows
-from shelfmark.operators.skew import join_summary, with_group_figures
+from shelfmark.operators.skew import join_salted, with_group_figures
 from shelfmark.session import session_defaults
 
-# Thresholds shrunk so that a small table is treated as a large one would be.
+# A small table is shuffled as a large one would be, and Spark gives no help with hot keys.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 N_ROWS = 120_000
 
@@ -47,18 +45,12 @@ def test_group_figures_do_not_gather_a_hot_group(hot_rows):
     assert largest_task_share(counted) < 0.25
 
 
-def test_join_to_a_summary_splits_the_hot_key(hot_rows):
-    joined = join_summary(hot_rows, hot_rows.groupBy("key").agg(F.max("id").alias("last")), "key")
-    joined.toArrow()
-    assert "skew=true" in plan_of(joined)
-
-
-def test_listings_without_a_picture_do_not_meet_in_one_task(spark, hot_rows):
-    nameless = hot_rows.selectExpr("id AS row_id", "IF(id < 0, id, NULL) AS productid", "id AS imageid")
-    images = spark.range(10).selectExpr("concat('image_', id) AS file_name")
-    joined = listings.with_image(nameless, images, "left")
-    joined.toArrow()
-    assert "skew=true" not in plan_of(joined) and largest_task_share(joined) < 0.15
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_salted_join_gives_the_same_rows_without_gathering_a_hot_key(spark, hot_rows, how):
+    table = spark.range(0, N_ROWS, 2).selectExpr("id AS key", "-id AS value")
+    salted, plain = join_salted(hot_rows, table, "key", how, salt_by="id"), hot_rows.join(table, "key", how)
+    assert salted.toArrow().sort_by("id").equals(plain.toArrow().sort_by("id"))
+    assert largest_task_share(salted) < 0.25 < 1 / 3 <= largest_task_share(plain)
 
 
 def test_a_task_does_not_hold_on_to_the_pictures_that_it_has_made(spark):
