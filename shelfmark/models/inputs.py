@@ -15,6 +15,8 @@ THUMBNAIL_SIDE = 16
 PATCH_SIDE = 2
 PATCH_VALUES = PATCH_SIDE * PATCH_SIDE * 3
 
+# The values of some examples, and the rows of the first layer that they meet.
+Minibatch = tuple[np.ndarray, np.ndarray | slice]
 ALL_ROWS = slice(None)
 
 _FORWARD_ROWS = 48
@@ -27,10 +29,8 @@ class Inputs(ABC):
         self.count = len(column)
 
     @abstractmethod
-    def minibatch(
-        self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None
-    ) -> tuple[np.ndarray, np.ndarray | slice]:
-        """The values of some rows, varied if ``random`` is given, and the first layer's rows that they meet."""
+    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
+        """Some rows for a first layer with ``n_inputs``, varied if ``random`` is given."""
 
     def through(self, function: Callable[..., np.ndarray], matrices: Sequence[np.ndarray]) -> np.ndarray:
         """``function(matrices, values)`` for all rows, a few at a time."""
@@ -49,7 +49,7 @@ class DenseInputs(Inputs):
         super().__init__(column)
         self.values = to_matrix(column)
 
-    def minibatch(self, rows, n_inputs, random=None):
+    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
         return self.values[rows], ALL_ROWS
 
 
@@ -66,7 +66,7 @@ class TermInputs(Inputs):
         self.offsets = list_offsets(indices)
         self.indices, self.weights = indices.flatten().to_numpy(), weights.flatten().to_numpy()
 
-    def minibatch(self, rows, n_inputs, random=None):
+    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         entries = np.arange(lengths.sum()) + np.repeat(self.offsets[rows + 1] - lengths.cumsum(), lengths)
         used, columns = np.unique(self.indices[entries] % max(n_inputs, 1), return_inverse=True)
@@ -83,11 +83,12 @@ class PictureInputs(Inputs):
         values = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
         self.pictures = values.reshape(-1, THUMBNAIL_SIDE, THUMBNAIL_SIDE, 3)
 
-    def minibatch(self, rows, n_inputs, random=None):
+    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
         pictures, count = self.pictures[rows], len(rows)
         if random is not None:
             flips = random.random((2, count)) < 0.5
-            turns, shifts = random.uniform(*pixels.TURN_RANGE, count), random.uniform(*pixels.SHIFT_RANGE, (2, count))
+            turns = random.uniform(*pixels.TURN_RANGE, count)
+            shifts = random.uniform(*pixels.SHIFT_RANGE, (2, count))
             pictures = pixels.vary(pictures, pixels.Variation(*flips, turns, *shifts))
         across = THUMBNAIL_SIDE // PATCH_SIDE
         patches = pictures.reshape(count, across, PATCH_SIDE, across, -1).swapaxes(2, 3)

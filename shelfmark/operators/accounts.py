@@ -44,7 +44,7 @@ def create(
     return added.selectExpr("user_id", "email", "true AS is_active", "is_admin"), refused
 
 
-def judge_updates(users: DataFrame, calls: DataFrame) -> DataFrame:
+def decide_updates(users: DataFrame, calls: DataFrame) -> DataFrame:
     """Distinct 'update_user' calls, each with the fields that it sets and the ``reason`` if it is refused."""
     readers = zip(_FIELDS, (as_email, as_flag, as_flag))
     settings = {name: setting(name, read(F.col(f"body.{name}"))) for name, read in readers}
@@ -62,9 +62,9 @@ def judge_updates(users: DataFrame, calls: DataFrame) -> DataFrame:
     return updates.join(late, "call_id", "left").withColumn("reason", F.coalesce("reason", "clash")).drop("clash")
 
 
-def update(users: DataFrame, judged: DataFrame) -> DataFrame:
-    """The accounts after the accepted calls of ``judge_updates``, with each one's ``n_updates``."""
-    return apply_updates(users, judged.where("reason IS NULL"), "user_id", _FIELDS)
+def update(users: DataFrame, decided: DataFrame) -> DataFrame:
+    """The accounts after the accepted calls of ``decide_updates``, with each one's ``n_updates``."""
+    return apply_updates(users, decided.where("reason IS NULL"), "user_id", _FIELDS)
 
 
 def audit_rights(calls: DataFrame, users: DataFrame) -> DataFrame:

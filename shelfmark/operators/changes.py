@@ -57,6 +57,6 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, fields: Sequen
     return updated.select(*table.columns, F.zeroifnull("n_updates").alias("n_updates"))
 
 
-def refused_calls(judged: DataFrame, key: str) -> DataFrame:
-    """The judged calls that have a ``reason`` to be refused."""
-    return judged.where("reason IS NOT NULL").select("call_id", key, "reason")
+def refused_calls(decided: DataFrame, key: str) -> DataFrame:
+    """The decided calls that have a ``reason`` to be refused."""
+    return decided.where("reason IS NOT NULL").select("call_id", key, "reason")

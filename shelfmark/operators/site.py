@@ -21,14 +21,14 @@ def published_pages(pages: DataFrame) -> DataFrame:
 
 def publishing_rules(pages: DataFrame) -> DataFrame:
     """Whether each page is no draft, whether it asks to be published, and how many pages share its slug."""
-    judged = with_names(pages).select(
+    decided = with_names(pages).select(
         "file_path",
         "slug",
         "title",
         page.is_published().alias("passes_draft_rule"),
         F.expr("front.publish IS TRUE").alias("passes_explicit_rule"),
     )
-    return with_group_figures(judged, ["slug"], F.count("*").alias("n_same_slug"), salt_by="file_path")
+    return with_group_figures(decided, ["slug"], F.count("*").alias("n_same_slug"), salt_by="file_path")
 
 
 def tag_index(published: DataFrame, build_time: Column, n_newest: int) -> DataFrame:

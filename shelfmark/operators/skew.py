@@ -16,7 +16,7 @@ ROWS_PER_SALT = 2_000
 BROADCAST_BYTES = 64 << 20
 
 _HOT_KEYS = 32
-_MOST_SALTS = 16_384
+_SALTS_PER_TASK = 4
 _BYTES_BESIDE_KEY = 48
 
 
@@ -84,7 +84,9 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, n_bytes: int, *, salt_by: s
 
 
 def _hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The number of salts for each of the commonest keys that needs more than one."""
+    """The number of salts for each of the commonest keys that needs more than one; a few for each task at most."""
+    spark = rows.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     (commonest,) = rows.selectExpr(f"approx_top_k({key}, {_HOT_KEYS}, {4 * _HOT_KEYS})").first()
-    salts = {value: min(math.ceil(n_rows / ROWS_PER_SALT), _MOST_SALTS) for value, n_rows in commonest}
+    salts = {value: min(math.ceil(n_rows / ROWS_PER_SALT), _SALTS_PER_TASK * n_tasks) for value, n_rows in commonest}
     return {value: n_salts for value, n_salts in salts.items() if n_salts > 1}

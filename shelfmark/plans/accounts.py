@@ -30,9 +30,9 @@ def create_users(
 def update_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the logged partial updates to the accounts, keeping their addresses unique."""
     users = read_table(spark, input_dir, "api_users")
-    judged = materialize(accounts.judge_updates(users, read_table(spark, input_dir, "api_calls")))
-    refused = changes.refused_calls(judged, "user_id")
-    return _publish(accounts.update(users, judged), refused, Output.at(spark, output_dir))
+    decided = materialize(accounts.decide_updates(users, read_table(spark, input_dir, "api_calls")))
+    refused = changes.refused_calls(decided, "user_id")
+    return _publish(accounts.update(users, decided), refused, Output.at(spark, output_dir))
 
 
 def user_page(

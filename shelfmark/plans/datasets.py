@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.errors import SchemaError
 from shelfmark.operators import listings, pictures
 from shelfmark.operators.pictures import Preparation
 from shelfmark.operators.split import DEFAULT_SEED, REMAINING, TEST, TRAIN, draw_split
@@ -126,9 +127,16 @@ def stratified_subset(
     return split.with_places(assigned.select("row_id", "prdtypecode", "split_name"))
 
 
-def encode_targets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn category codes into ordinals and target vectors; write the other targets to ``bad_codes``."""
+def encode_targets(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Turn category codes into ordinals and target vectors.
+
+    Targets with a null or unknown code are written to ``bad_codes``; with ``strict``, the job then fails.
+    """
     dataset = Dataset.open(spark, input_dir)
     bad = dataset.targets.where(~dataset.categories.contains(F.col("prdtypecode")))
     Output.at(spark, output_dir).publish({"bad_codes": bad})
+    if strict and not bad.isEmpty():
+        raise SchemaError(f"{input_dir} has targets whose code is no category")
     return listings.encode_targets(dataset.targets, dataset.categories)

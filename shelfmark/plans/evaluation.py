@@ -14,7 +14,7 @@ from shelfmark.sources.tables import read_categories, read_table, spread
 
 
 def model_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each version's accuracy, and how many of its scores could not be judged."""
+    """Give each version's accuracy, and how many of its scores could not be checked."""
     return evaluation.accuracy(evaluation.scored_cases(*_inputs(spark, input_dir)))
 
 

@@ -48,9 +48,9 @@ def ingest_feedback(
 def merge_feedback_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the logged updates and removals to the feedback table; write it, and the ``refused`` calls."""
     stored, output = read_feedback(spark, input_dir), Output.at(spark, output_dir)
-    judged = materialize(feedback.judge_changes(read_table(spark, input_dir, "api_calls"), stored))
-    merged = feedback.apply_changes(stored, judged)
-    output.publish({"prediction_feedback.parquet": merged, "refused": changes.refused_calls(judged, "feedback_id")})
+    decided = materialize(feedback.decide_changes(read_table(spark, input_dir, "api_calls"), stored))
+    merged = feedback.apply_changes(stored, decided)
+    output.publish({"prediction_feedback.parquet": merged, "refused": changes.refused_calls(decided, "feedback_id")})
     return output.read_latest("prediction_feedback.parquet", merged.schema)
 
 

@@ -4,7 +4,8 @@ claims AS (
     UNION ALL
     SELECT call_id, address, coalesce(json_extract_string(body, '$.is_admin') = 'true', false)
     FROM bodies
-    WHERE operation = 'create_user' AND address IS NOT NULL AND coalesce(json_type(body, '$.is_admin'), 'BOOLEAN') = 'BOOLEAN'
+    WHERE operation = 'create_user' AND address IS NOT NULL
+        AND coalesce(json_type(body, '$.is_admin'), 'BOOLEAN') = 'BOOLEAN'
 ),
 granted AS (
     FROM claims ANTI JOIN api_users USING (email)

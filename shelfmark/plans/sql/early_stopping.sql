@@ -1,6 +1,7 @@
 WITH ${entries},
 runs AS (
-    SELECT run_id, greatest(coalesce(args.train_patience, 10), 1) AS patience, coalesce(len(history), 0)::INT AS n_entries
+    SELECT run_id, greatest(coalesce(args.train_patience, 10), 1) AS patience,
+        coalesce(len(history), 0)::INT AS n_entries
     FROM training_runs
 ),
 waits AS (

@@ -15,7 +15,8 @@ mistakes AS (
     FROM kept
     WHERE real_category_id <> pred_category_id
     GROUP BY model_version, real_category_id, pred_category_id
-    QUALIFY row_number() OVER (PARTITION BY model_version, real_category_id ORDER BY count(*) DESC, pred_category_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY model_version, real_category_id ORDER BY count(*) DESC, pred_category_id) = 1
 )
 SELECT model_version, category_id, category_name, support, n_predicted, p AS "precision", r AS recall,
     if(hits = 0, 0, 2 * p * r / (p + r)) AS f1, mistaken_for

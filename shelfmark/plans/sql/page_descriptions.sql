@@ -1,7 +1,8 @@
 WITH RECURSIVE ${site},
 growing AS (
     SELECT file_path, '' AS description,
-        string_split(regexp_replace(coalesce(front.description, content), '[\t-\r\x{85}\p{Z}]+', ' ', 'g'), '.') AS pieces
+        string_split(regexp_replace(coalesce(front.description, content), '[\t-\r\x{85}\p{Z}]+', ' ', 'g'),
+            '.') AS pieces
     FROM site
     UNION ALL
     SELECT file_path, description || pieces[1] || '.', pieces[2:]

@@ -1,10 +1,12 @@
 ${site},
 hrefs AS (
-    SELECT file_path, slug, unnest(regexp_extract_all(html, '(?i)<a\s(?:[^>]*?\s)??href\s*=\s*"([^"]*)"', 1)) AS href FROM live
+    SELECT file_path, slug, unnest(regexp_extract_all(html, '(?i)<a\s(?:[^>]*?\s)??href\s*=\s*"([^"]*)"', 1)) AS href
+    FROM live
 ),
 decoded AS (
     SELECT file_path, slug, split_part(coalesce(array_to_string(list_transform(
-        regexp_extract_all(href, '(?is)%[0-7][0-9a-f]|%[cd][0-9a-f]%[89ab][0-9a-f]|%e[0-9a-f](%[89ab][0-9a-f]){2}|%f[0-4](%[89ab][0-9a-f]){3}|.'),
+        regexp_extract_all(href, '(?is)%[0-7][0-9a-f]|%[cd][0-9a-f]%[89ab][0-9a-f]'
+            || '|%e[0-9a-f](%[89ab][0-9a-f]){2}|%f[0-4](%[89ab][0-9a-f]){3}|.'),
         lambda piece: if(length(piece) = 1, piece, coalesce(try(url_decode(piece)), piece))), ''), ''), '#', 1) AS path
     FROM hrefs
     WHERE NOT regexp_matches(href, '^(#|[A-Za-z][A-Za-z0-9+.-]*:)')

@@ -1,9 +1,11 @@
 typed AS (
     SELECT *,
         list_transform(
-            [nullif(front.created, ''), coalesce(nullif(front.lastmod, ''), nullif(front.updated, '')), nullif(front.published, '')],
+            [nullif(front.created, ''), coalesce(nullif(front.lastmod, ''), nullif(front.updated, '')),
+                nullif(front.published, '')],
             lambda written: CASE WHEN written IS NOT NULL THEN coalesce(
-                CASE WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ)?') AND written >= '0001'
+                CASE WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ)?')
+                    AND written >= '0001'
                     THEN nullif(timezone('UTC', try_cast(rtrim(written, 'Z') AS TIMESTAMP)), to_timestamp(0)) END,
                 TIMESTAMPTZ '2024-04-01 00:00:00+00') END) AS dates,
         CASE WHEN front.tag <> '' THEN list_transform(string_split(front.tag, ','),

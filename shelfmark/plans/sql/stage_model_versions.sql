@@ -6,7 +6,8 @@ pending AS (
     WHERE run_status = 'FINISHED' AND args.set_staging AND registry_version IS NULL
 )
 SELECT run_id, model_name, registry_version,
-    if(registry_stage = 'Staging' AND model_name IN (SELECT model_name FROM pending), 'Archived', registry_stage) AS registry_stage,
+    if(registry_stage = 'Staging' AND model_name IN (SELECT model_name FROM pending), 'Archived',
+        registry_stage) AS registry_stage,
     false AS is_new
 FROM runs WHERE registry_version IS NOT NULL
 UNION ALL

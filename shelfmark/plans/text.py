@@ -1,4 +1,7 @@
-"""Jobs that clean product text, count its words and turn it into vectors."""
+"""Jobs that clean product text, count its words and turn it into vectors.
+
+Markup is ordinary text, as it is to the models in service, unless a job is told to ``strip_markup``.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +18,9 @@ from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_table, spread
 
 
-def clean_product_text(spark: SparkSession, input_dir: str) -> DataFrame:
+def clean_product_text(spark: SparkSession, input_dir: str, strip_markup: bool = False) -> DataFrame:
     """Join each listing's title and description, and take the numbers out."""
-    combined = _listings(spark, input_dir).select("row_id", combined_text().alias("combined"))
+    combined = _listings(spark, input_dir, strip_markup).select("row_id", combined_text().alias("combined"))
     return combined.withColumn("cleaned", remove_numbers(F.col("combined")))
 
 
@@ -43,17 +46,19 @@ def stemmed_count_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     return Vocabulary(fit_vocabulary(documents)).count_vectors(documents, "row_id")
 
 
-def tfidf_fit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def tfidf_fit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, strip_markup: bool = False
+) -> DataFrame:
     """Fit the catalogue's stems and their IDF, save them as JSON under ``vocabulary`` and load them back."""
     output = Output.at(spark, output_dir)
     with output.commit() as folder:
-        write_vocabulary(fit_vocabulary(_documents(spark, input_dir)), f"{folder}/vocabulary")
+        write_vocabulary(fit_vocabulary(_documents(spark, input_dir, strip_markup)), f"{folder}/vocabulary")
     return read_vocabulary(spark, f"{output.latest()}/vocabulary")
 
 
-def tfidf_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+def tfidf_vectors(spark: SparkSession, input_dir: str, strip_markup: bool = False) -> DataFrame:
     """Fit TF-IDF on the catalogue, and give the weight of every stem in every listing."""
-    documents = materialize(_documents(spark, input_dir))
+    documents = materialize(_documents(spark, input_dir, strip_markup))
     vocabulary = Vocabulary(materialize(fit_idf(documents)))
     return vocabulary.weigh(documents, "row_id").select("row_id", "term", "weight")
 
@@ -94,12 +99,15 @@ def approx_frequent_words(
     return word_stats.frequent_words(_listings(spark, input_dir), min_share, error)
 
 
-def _listings(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spread(Dataset.open(spark, input_dir).features, "row_id")
+def _listings(spark: SparkSession, input_dir: str, strip_markup: bool = False) -> DataFrame:
+    rows = spread(Dataset.open(spark, input_dir).features, "row_id")
+    if not strip_markup:
+        return rows
+    return rows.withColumns({name: strip_html(F.col(name)) for name in ("designation", "description")})
 
 
-def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    return with_terms(_listings(spark, input_dir)).select("row_id", "terms")
+def _documents(spark: SparkSession, input_dir: str, strip_markup: bool = False) -> DataFrame:
+    return with_terms(_listings(spark, input_dir, strip_markup)).select("row_id", "terms")
 
 
 def _request_texts(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:

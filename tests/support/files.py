@@ -5,13 +5,16 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import SparkSession
 
-# Java's image type for a number of channels; it holds the channels in reverse order.
+# Java's image type for a number of channels.
 _IMAGE_TYPES = {1: 10, 3: 5, 4: 6}
 _MODE_DEFAULT = 1
+_JPEG_METADATA = "javax_imageio_jpeg_image_1.0"
 
 
-def encode(spark: SparkSession, picture: np.ndarray, kind: str, *, progressive: bool = False) -> bytes:
-    """A 'jpeg' or 'png' file of a picture."""
+def encode(
+    spark: SparkSession, picture: np.ndarray, kind: str, *, progressive: bool = False, restart: int = 0
+) -> bytes:
+    """A 'jpeg' or 'png' file of a picture; a JPEG file may ``restart`` its coding every so many units."""
     java = spark._jvm
     height, width, channels = picture.shape
     image = java.java.awt.image.BufferedImage(width, height, _IMAGE_TYPES[channels])
@@ -20,9 +23,15 @@ def encode(spark: SparkSession, picture: np.ndarray, kind: str, *, progressive:
     options = writer.getDefaultWriteParam()
     if progressive:
         options.setProgressiveMode(_MODE_DEFAULT)
+    metadata = writer.getDefaultImageMetadata(java.javax.imageio.ImageTypeSpecifier(image), options)
+    if restart:
+        tree, marker = metadata.getAsTree(_JPEG_METADATA), java.javax.imageio.metadata.IIOMetadataNode("dri")
+        marker.setAttribute("interval", str(restart))
+        tree.getLastChild().insertBefore(marker, tree.getLastChild().getFirstChild())
+        metadata.setFromTree(_JPEG_METADATA, tree)
     content = java.java.io.ByteArrayOutputStream()
     stream = java.javax.imageio.stream.MemoryCacheImageOutputStream(content)
     writer.setOutput(stream)
-    writer.write(None, java.javax.imageio.IIOImage(image, None, None), options)
+    writer.write(None, java.javax.imageio.IIOImage(image, None, metadata if restart else None), options)
     stream.close()
     return bytes(content.toByteArray())

@@ -11,6 +11,7 @@ from shelfmark.operators import pictures
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.skew import join_salted, with_group_figures
 from shelfmark.session import session_defaults
+from tests.support.failures import losing_tasks
 
 # A small table is shuffled as a large one would be, and Spark gives no help with hot keys.
 AS_IF_LARGE = {
@@ -66,8 +67,9 @@ def test_a_task_does_not_hold_on_to_the_pictures_that_it_has_made(spark):
     assert made_mb == 1200 and growth_mb < 200
 
 
-def test_numbering_is_consecutive_and_spread(hot_rows):
-    numbered = number_rows(hot_rows.withColumn("key", F.zeroifnull("key") > 0), ["key", "id"], "number", first=5)
+def test_numbering_is_consecutive_and_spread_even_if_tasks_are_lost(hot_rows):
+    rows = losing_tasks(hot_rows.withColumn("key", F.zeroifnull("key") > 0))
+    numbered = number_rows(rows, ["key", "id"], "number", first=5)
     ordered = numbered.toPandas().sort_values(["key", "id"])
     assert ordered["number"].tolist() == list(range(5, N_ROWS + 5))
     assert largest_task_share(numbered) < 0.25

@@ -82,6 +82,13 @@ def test_tfidf_of_three_documents_by_hand(spark, tmp_path):
     assert_rows(text.tfidf_vectors(spark, write_tables(tmp_path, product_features=rows)), expected)
 
 
+def test_markup_is_stripped_only_on_request(spark, tmp_path):
+    folder = write_tables(tmp_path, product_features=[{"row_id": 1, "description": "<br>caf&eacute;s"}])
+    assert {row.term for row in text.tfidf_vectors(spark, folder).collect()} == {"br", "caf", "eacut"}
+    assert_rows(text.tfidf_vectors(spark, folder, strip_markup=True), [(1, "caf", 1.0)])
+    assert_rows(text.clean_product_text(spark, folder, strip_markup=True), [(1, " cafés", " cafés")])
+
+
 def test_tfidf_vectors(spark, input_dir):
     documents = catalogue(input_dir)
     idf = plain.idf(list(documents.values()))

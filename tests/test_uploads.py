@@ -41,15 +41,15 @@ def png_file(width, height, depth, colour_type, lines, **extra):
     return b"\x89PNG\r\n\x1a\n" + b"".join(chunk + struct.pack(">I", zlib.crc32(chunk[4:])) for chunk in framed)
 
 
-def test_jpeg_files_decode_as_in_java(spark, tmp_path):
+@pytest.mark.parametrize("restart", [0, 2])
+@pytest.mark.parametrize("progressive", [False, True])
+def test_jpeg_files_decode_as_in_java(spark, tmp_path, progressive, restart):
+    pictures = [photo(*shape, channels) for shape in SHAPES for channels in (1, 3)]
     files = {
-        f"{height}-{channels}-{progressive}.jpg": encode(
-            spark, photo(height, width, channels), "jpeg", progressive=progressive
-        )
-        for height, width in SHAPES
-        for channels in (1, 3)
-        for progressive in (False, True)
+        f"{at}.jpg": encode(spark, picture, "jpeg", progressive=progressive, restart=restart)
+        for at, picture in enumerate(pictures)
     }
+    assert any(b"\xff\xd1" in content for content in files.values()) == bool(restart)
     expected = as_java_reads(spark, tmp_path, files)
     for name, content in files.items():
         kind, picture = decode(content)
