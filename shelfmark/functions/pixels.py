@@ -111,15 +111,21 @@ def vary(pictures: np.ndarray, variation: Variation) -> np.ndarray:
     down = np.arange(height)[:, None] - (height - 1) / 2 - shift_y * height
     left, right, to_right = _neighbours((1 - 2 * flip_x) * (cos * across - sin * down), width)
     upper, lower, to_lower = _neighbours((1 - 2 * flip_y) * (sin * across + cos * down), height)
-    source = pictures.reshape(-1, channels).astype(np.float32)
+    planes = pictures.reshape(-1, channels).T.astype(np.float32, order="C")
 
     def along(row: np.ndarray) -> np.ndarray:
         start = (np.arange(count)[:, None, None] * height + row) * width
-        near = source.take(start + left, axis=0)
-        return near + (source.take(start + right, axis=0) - near) * to_right
+        return _between(planes.take(start + left, axis=1), planes.take(start + right, axis=1), to_right)
 
-    above = along(upper)
-    return above + (along(lower) - above) * to_lower
+    return np.stack(list(_between(along(upper), along(lower), to_lower)), axis=3)
+
+
+def _between(first: np.ndarray, second: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The values a share of the way from the first to the second, whose memory is reused."""
+    second -= first
+    second *= share
+    second += first
+    return second
 
 
 def _neighbours(from_centre: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +133,7 @@ def _neighbours(from_centre: np.ndarray, size: int) -> tuple[np.ndarray, np.ndar
     position = from_centre + (size - 1) / 2
     first = np.floor(position).astype(np.intp)
     mirrored = np.concatenate([np.arange(size), np.arange(size)[::-1]])
-    share = (position - first).astype(np.float32)[..., None]
+    share = (position - first).astype(np.float32)
     return mirrored.take(first, mode="wrap"), mirrored.take(first + 1, mode="wrap"), share
 
 

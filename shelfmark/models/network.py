@@ -122,4 +122,4 @@ def _as_rows(values: np.ndarray) -> np.ndarray:
 
 
 def _pool(values: np.ndarray) -> np.ndarray:
-    return values.mean(axis=1) if values.ndim == 3 else values
+    return np.full(values.shape[1], 1 / values.shape[1], values.dtype) @ values if values.ndim == 3 else values
