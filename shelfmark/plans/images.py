@@ -104,6 +104,7 @@ def prepare_missing_images(
     """One run: add the pictures of the given categories whose name is in no folder of the output yet.
 
     A file that failed is recorded with its reason and counts as done. With nothing to do, nothing is written.
+    A run that is stopped publishes nothing, so a very large catalogue is best taken a few categories a run.
     """
     labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
     wanted = listings.first_listing_of_each_file(labelled, "prdtypecode").where(F.col("prdtypecode").isin(*codes))

@@ -161,15 +161,11 @@ class Output:
         """The numbers of the commits so far, ascending."""
         return numbers_in(self.spark, self.folder, "commit-")
 
-    def has(self, number: int) -> bool:
-        """Whether the commit with this number has been made."""
-        return exists(self.spark, self._path(number))
-
     def commit(self, number: int | None = None) -> AbstractContextManager[str]:
         """Yield the folder to write the next commit to, or the commit with the given number."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
-        return publishing(self.spark, self._path(number))
+        return publishing(self.spark, self.path(number))
 
     def publish(self, contents: Contents, number: int | None = None) -> Output:
         """Make a commit of the given contents."""
@@ -182,7 +178,7 @@ class Output:
         numbers = self.numbers()
         if not numbers:
             raise MissingDataError(f"nothing has been published in {self.folder}")
-        return self._path(numbers[-1])
+        return self.path(numbers[-1])
 
     def read_latest(self, table: str, schema: StructType | str) -> DataFrame:
         """A Parquet table as the newest commit holds it."""
@@ -191,13 +187,14 @@ class Output:
     def read_all(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows that all commits so far have appended to a Parquet table."""
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*self.paths(table))
+        return reader.parquet(*self.table_paths(table))
 
-    def paths(self, table: str) -> list[str]:
+    def table_paths(self, table: str) -> list[str]:
         """Where each commit so far keeps its part of a table."""
-        return [f"{self._path(number)}/{table}" for number in self.numbers()]
+        return [f"{self.path(number)}/{table}" for number in self.numbers()]
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
+        """The folder of the commit with this number."""
         return f"{self.folder}/commit-{number:06d}"
 
 

@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MARKER = "_MICRO_BATCH"
 
 
 @dataclass(frozen=True)
@@ -46,19 +47,26 @@ class Inbox:
     ) -> StreamingQuery:
         """Publish the ``contents`` of each micro-batch as the commit with the batch's number.
 
-        After a failure Spark repeats the last batch. If its commit was made, it is run only for its state.
+        After a failure Spark repeats the last batch. If its commit was made, it is run only for its state. A
+        commit that this stream did not make must not pass for that, or the batch's rows would be lost.
         """
+        spark, checkpoint = output.spark, f"{output.folder}/stream"
+        foreign_commits = f"{output.folder} holds commits that this stream did not make"
+        if not storage.exists(spark, checkpoint) and output.numbers():
+            raise FileExistsError(foreign_commits)
 
         def commit(batch: DataFrame, number: int) -> None:
-            if output.has(number):
+            if not storage.exists(spark, output.path(number)):
+                output.publish({**contents(batch), _MARKER: lambda path: storage.write_file(spark, path, b"")}, number)
+            elif storage.exists(spark, f"{output.path(number)}/{_MARKER}"):
                 batch.write.format("noop").mode("append").save()
             else:
-                output.publish(contents(batch), number)
+                raise FileExistsError(foreign_commits)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(commit)
-        with session_defaults(stream.sparkSession, _STATE_SETTINGS | _state_partitions(stream.sparkSession)):
-            return writer.start(checkpointLocation=f"{output.folder}/stream")
+        with session_defaults(spark, _STATE_SETTINGS | _state_partitions(spark)):
+            return writer.start(checkpointLocation=checkpoint)
 
 
 @dataclass(frozen=True)
