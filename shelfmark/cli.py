@@ -6,19 +6,20 @@ import argparse
 import dataclasses
 import inspect
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from shelfmark.errors import MissingDataError, SchemaError, SplitSizeError
-from shelfmark.jobs import all_jobs
+from shelfmark.jobs import Job, all_jobs
 from shelfmark.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and show the start of its result or write all of it."""
-    options = vars(build_parser().parse_args(arguments))
-    job = all_jobs()[options["job"]]
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one job, of the service's unless others are given, and show the start of its result or write all of it."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job = jobs[options["job"]]
     spark = build_session(options["master"])
     try:
         result = job(spark, **_arguments_for(job, options))
@@ -32,11 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A subcommand for each job, described by the docstrings of the job and its module."""
-    parser = argparse.ArgumentParser("shelfmark", description="Spark jobs that sort shop products into categories.")
+    parser = argparse.ArgumentParser("shelfmark", description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

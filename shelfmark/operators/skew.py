@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
 
-GROUP_SALTS = 32
 ROWS_PER_SALT = 2_000
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
-_HOT_KEYS = 32
 _SALTS_PER_TASK = 4
+_HOT_KEYS = range(256, 8193)
+_TRACKED_PER_HOT_KEY = 16
 _BYTES_BESIDE_KEY = 48
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share the rows after a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def salt(spark: SparkSession, salt_by: str) -> Column:
+    """A number that deals the rows of one group over all tasks. ``salt_by`` varies within the group."""
+    return F.pmod(F.xxhash64(salt_by), F.lit(_SALTS_PER_TASK * task_count(spark)))
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, salt_by: str) -> DataFrame:
     """Give every row aggregates of its group, as a window over ``keys`` would, without gathering the group.
 
@@ -28,7 +39,7 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, s
     split a salt further if it is still too large. Null is a key like any other. ``salt_by`` names a column
     that varies within a group.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
+    salted = rows.withColumn("_salt", salt(rows.sparkSession, salt_by))
     groups = salted.groupBy(*keys).agg(*figures, F.collect_set("_salt").alias("_salt"))
     copies = groups.withColumn("_salt", F.explode("_salt"))
     renamed = {key: f"_group_{key}" for key in [*keys, "_salt"]}
@@ -37,7 +48,7 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, s
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str, *, salt_by: str) -> DataFrame:
-    """An inner, left or semi join of ``rows``, in which keys may be hot, to a ``table`` with unique keys.
+    """An inner, left, semi or anti join of ``rows``, in which keys may be hot, to a ``table`` with unique keys.
 
     A sketch over the key column finds the hottest keys, null among them, without shuffling it. The rows of
     each are dealt to as many salts as they need, and the table's one row is copied to those salts. Every other
@@ -46,12 +57,29 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str, *, salt_b
     hot = _hot_keys(rows, key)
     if not hot:
         return rows.join(table, key, how)
-    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), n_salts) for value, n_salts in hot.items()), F.lit(1))
+    salts = F.coalesce(*(F.when(_is_among(key, values), n_salts) for n_salts, values in hot.items()), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, salt_by: str) -> DataFrame:
+    """``join_salted``, unless the table is measured to be small: then it is broadcast and the rows stay put.
+
+    The table is read twice, so it should be a stored one.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return join_salted(rows, table, key, how, salt_by=salt_by)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of numbers, texts and bytes is small enough for every executor to hold."""
+    varying = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    row_bytes = sum(varying, F.lit(_BYTES_BESIDE_KEY + 8 * len(table.columns)).cast("bigint"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """One of the rows that share an id.
 
@@ -83,10 +111,21 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, n_bytes: int, *, salt_by: s
     return join_salted(rows, keys, key, "semi", salt_by=salt_by)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The number of salts for each of the commonest keys that needs more than one; a few for each task at most."""
-    spark = rows.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    (commonest,) = rows.selectExpr(f"approx_top_k({key}, {_HOT_KEYS}, {4 * _HOT_KEYS})").first()
-    salts = {value: min(math.ceil(n_rows / ROWS_PER_SALT), _SALTS_PER_TASK * n_tasks) for value, n_rows in commonest}
-    return {value: n_salts for value, n_salts in salts.items() if n_salts > 1}
+def _hot_keys(rows: DataFrame, key: str) -> dict[int, list[object]]:
+    """The commonest keys by the number of salts that they need: a power of two, or a few for each task.
+
+    The more tasks there are, the smaller the share of the rows that overloads one, so the sketch grows with them.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    n_keys = min(max(2 * n_tasks, _HOT_KEYS[0]), _HOT_KEYS[-1])
+    (commonest,) = rows.selectExpr(f"approx_top_k({key}, {n_keys}, {_TRACKED_PER_HOT_KEY * n_keys})").first()
+    hot = defaultdict(list)
+    for value, n_rows in commonest:
+        if n_rows > ROWS_PER_SALT:
+            hot[min(1 << math.ceil(math.log2(n_rows / ROWS_PER_SALT)), _SALTS_PER_TASK * n_tasks)].append(value)
+    return hot
+
+
+def _is_among(key: str, values: list[object]) -> Column:
+    among = F.col(key).isin([value for value in values if value is not None])
+    return F.col(key).isNull() | among if None in values else among

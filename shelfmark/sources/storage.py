@@ -126,6 +126,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet: for large tables, and for those read a column at a time."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions as concurrent Spark jobs, so that small ones do not leave the cluster idle."""
     if len(actions) == 1:
