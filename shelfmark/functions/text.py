@@ -58,6 +58,16 @@ def strip_html(text: Column) -> Column:
     return strip_space(F.when(may_hold_entities, decoded).otherwise(joined))
 
 
+def unescape(text: str) -> str:
+    """One text with its character entities decoded."""
+
+    def shorten(entity: re.Match[str]) -> str:
+        """Python refuses numbers of thousands of digits; eight already lie beyond Unicode."""
+        return "&#0" + entity[1].lstrip("0")[:8]
+
+    return html.unescape(_LONG_DECIMAL_ENTITY.sub(shorten, text)) if "&" in text else text
+
+
 def words(text: Column) -> Column:
     """The lower-case words of a text, in order. Markup is ordinary text."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
@@ -103,9 +113,4 @@ def _count_stems(word_lists: pa.Array) -> pa.Array:
 
 
 def _decode_entities(texts: pa.Array) -> pa.Array:
-    def shorten(entity: re.Match[str]) -> str:
-        """Python refuses numbers of thousands of digits; eight already lie beyond Unicode."""
-        return "&#0" + entity[1].lstrip("0")[:8]
-
-    decoded = [text and html.unescape(_LONG_DECIMAL_ENTITY.sub(shorten, text)) for text in texts.to_pylist()]
-    return pa.array(decoded, pa.string())
+    return pa.array([text and unescape(text) for text in texts.to_pylist()], pa.string())
