@@ -27,8 +27,17 @@ from shelfmark.functions.arrow import Batches, list_offsets, map_batches
 from shelfmark.llm.corpus import id_and_text
 from shelfmark.llm.words import as_lists, bounded_slices, in_pieces, offsets_of, ranges
 
-# How byte-level tokenizers cut a text into words.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers cut a text into words, given the classes of letters and numbers.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+
+# The letters and numbers that came after Unicode 16, which the tokenizers library takes for symbols.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), f"[{_NEWER_CHARACTERS}]")
 
 _ID = np.dtype("<u4")
 _PIECE_BYTES = 2 << 20
@@ -158,7 +167,9 @@ class TrieEncoder:
         self._tokens = {vocabulary.spellings[token]: token for token in vocabulary.origins}
         self._beginnings = {spelling[:n] for spelling in self._tokens for n in range(1, len(spelling) + 1)}
         self._packed = [token.to_bytes(_ID.itemsize, "little") for token in range(len(vocabulary.spellings))]
-        self._find_words = regex.compile(WORD_PATTERN).findall
+        self._usual_words = regex.compile(WORD_PATTERN.format(L=r"\p{L}", N=r"\p{N}"))
+        without_newer = {kind: rf"[\p{{{kind}}}--{_NEWER}]" for kind in "LN"}
+        self._words_among_newer = regex.compile(WORD_PATTERN.format(**without_newer), regex.VERSION1)
         added = "|".join(map(regex.escape, sorted(vocabulary.added, key=len, reverse=True)))
         self._split_at_added = regex.compile(f"({added})").split if added else lambda text: [text]
         self._forget()
@@ -167,18 +178,24 @@ class TrieEncoder:
         """The packed ids of each text."""
         if len(self._known) + self._n_long_nodes > _REMEMBERED:
             self._forget()
-        split = [self._words(text) for text in texts]
+        split = self.split_texts(texts)
         # Code points sort as their UTF-8 bytes do.
         new = sorted(set().union(*split).difference(self._known))
         if new:
             self._known.update(zip(new, self._walk(WordTrie.of([word.encode() for word in new]))))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
-    def _words(self, text: str) -> list[str]:
+    def split_texts(self, texts: list[str]) -> list[list[str]]:
+        """The words and added tokens of each text."""
+        has_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), _NEWER).to_pylist()
+        patterns = (self._words_among_newer if newer else self._usual_words for newer in has_newer)
+        return list(map(self._split, texts, patterns))
+
+    def _split(self, text: str, words: regex.Pattern) -> list[str]:
         parts = self._split_at_added(text)
         if len(parts) == 1:
-            return self._find_words(text, concurrent=False)
-        return list(chain.from_iterable([part] if n % 2 else self._find_words(part) for n, part in enumerate(parts)))
+            return words.findall(text, concurrent=False)
+        return list(chain.from_iterable([part] if n % 2 else words.findall(part) for n, part in enumerate(parts)))
 
     def _walk(self, trie: WordTrie) -> Iterator[bytes]:
         """The encoding of each word, in order. The lists hold what is known for each prefix on the current path."""

@@ -65,12 +65,16 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 
 def _rates(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    """Each rate is smoothed towards that over both labels, so a voter that never fires is no evidence."""
+    """Each rate is smoothed towards that over both labels, so a voter that never fires is no evidence.
+
+    A vote never speaks for label 0: a voter that fires more often there gets one rate for both.
+    """
     given = [_parent_votes(votes, parents) == vote for vote in (0, 1)]
     chances = np.stack([weights @ case for case in given], axis=1)
     fired = np.stack([weights @ (case * votes) for case in given], axis=1)
     overall = (fired.sum(axis=0) + _PSEUDO_COUNT) / (chances.sum(axis=0) + 2 * _PSEUDO_COUNT)
-    return (fired + overall) / (chances + 1)
+    rates = (fired + overall) / (chances + 1)
+    return np.where(rates[0] > rates[1], overall, rates)
 
 
 def _posterior(votes: np.ndarray, prior: float, parents: np.ndarray, rates: np.ndarray) -> np.ndarray:
@@ -99,6 +103,7 @@ def _forest(tables: np.ndarray) -> np.ndarray:
     """Each voter's parent in the spanning forest of the greatest gain in likelihood, less the cost of two rates."""
     n_documents = max(tables[..., 0, 0].sum(), 2)
     gains = (tables * np.log(tables / _if_independent(tables))).sum(axis=(0, 1, 2)) - np.log(n_documents)
+    gains[_correlations(tables) <= 0] = 0
     parents, best, waiting = np.full(len(gains), -1), np.zeros(len(gains)), np.ones(len(gains), bool)
     while waiting.any():
         voter = np.flatnonzero(waiting)[best[waiting].argmax()]

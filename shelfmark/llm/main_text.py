@@ -11,7 +11,6 @@ within it leaves an empty line.
 
 from __future__ import annotations
 
-import html
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
+from shelfmark.functions.text import unescape
 from shelfmark.llm.corpus import whole_text
 from shelfmark.llm.words import in_pieces
 
@@ -150,7 +150,7 @@ class _Stripper:
 
     def _add_text(self, raw: str) -> None:
         if not self._open[-1].in_furniture:
-            self._pieces.append(html.unescape(raw))
+            self._pieces.append(unescape(raw))
             if self._open[-1].in_link:
                 self._n_linked += len(" ".join(self._pieces[-1].split()))
 
