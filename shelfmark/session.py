@@ -1,4 +1,4 @@
-"""Session settings, and what Python tasks need from the session."""
+"""Session settings, and what Python and Java tasks need from the session."""
 
 from __future__ import annotations
 
@@ -57,14 +57,36 @@ def ship_package(spark: SparkSession) -> None:
     with _changing_session:
         if submitted_as_archive or name in spark._jsc.sc().listFiles().mkString(" "):
             return
-        path = f"{storage.scratch_folder(spark, 'package')}/{name}"
-        storage.write_file(spark, path, _zipped(package))
-        spark.sparkContext.addPyFile(path)
+        modules = {file.relative_to(package.parent).as_posix(): file.read_bytes() for file in package.rglob("*.py")}
+        spark.sparkContext.addPyFile(_share_archive(spark, name, modules))
 
 
-def _zipped(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    return content.getvalue()
+def java_function(spark: SparkSession, source: str, class_name: str, setting: int, fields: str) -> str:
+    """Register a Java ``UDF1`` that is made with one number and gives a row of ``fields``, and return its SQL name.
+
+    Janino, the compiler within Spark, builds it from ``source``, so neither a JDK nor a prebuilt jar is needed.
+    """
+    name, java = f"{class_name.replace('.', '_')}_{setting}", spark._jvm
+    with _changing_session:
+        if not spark.catalog.functionExists(name):
+            compiler = java.org.codehaus.janino.SimpleCompiler()
+            compiler.cook(source)
+            if f"{class_name}.jar" not in spark._jsc.sc().listJars().mkString(" "):
+                classes = {f"{path.replace('.', '/')}.class": code for path, code in compiler.getBytecodes().items()}
+                spark._jsc.addJar(_share_archive(spark, f"{class_name}.jar", classes))
+            arguments = spark.sparkContext._gateway.new_array(java.Object, 1)
+            arguments[0] = setting
+            function = compiler.getClassLoader().loadClass(class_name).getConstructors()[0].newInstance(arguments)
+            row_type = java.org.apache.spark.sql.types.StructType.fromDDL(fields)
+            spark._jsparkSession.udf().register(name, function, row_type)
+    return name
+
+
+def _share_archive(spark: SparkSession, name: str, files: Mapping[str, bytes]) -> str:
+    """Zip files into the shared folder, and return the archive's path."""
+    content, path = io.BytesIO(), f"{storage.scratch_folder(spark, 'package')}/{name}"
+    with zipfile.ZipFile(content, "w") as archive:
+        for file_name, file in files.items():
+            archive.writestr(file_name, file)
+    storage.write_file(spark, path, content.getvalue())
+    return path

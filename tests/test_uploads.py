@@ -1,20 +1,18 @@
-"""Reading picture files, against Java's codecs."""
+"""Opening picture files in a column, against Spark's image source and files built by hand."""
 
 import struct
 import zlib
+from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from shelfmark.functions.pixels import to_rgb
-from shelfmark.functions.uploads import decode
 from shelfmark.plans import images
 from shelfmark.sources.pictures import read_pictures
 from tests.support import plain
 from tests.support.compare import by_key
-from tests.support.files import encode
+from tests.support.files import encode, opened
 from tests.support.tables import load
 
 SHAPES = [(1, 1), (8, 8), (17, 33), (50, 7)]
@@ -51,35 +49,40 @@ def test_jpeg_files_decode_as_in_java(spark, tmp_path, progressive, restart):
     }
     assert any(b"\xff\xd1" in content for content in files.values()) == bool(restart)
     expected = as_java_reads(spark, tmp_path, files)
-    for name, content in files.items():
-        kind, picture = decode(content)
-        assert (kind, picture.shape) == ("jpeg", expected[name].shape)
-        assert np.abs(picture.astype(int) - expected[name]).max() <= 4, name
+    for name, file in zip(files, opened(spark, list(files.values()))):
+        assert list(file.values())[:4] == ["jpeg", *expected[name].shape]
+        assert np.array_equal(file["picture"], to_rgb(expected[name])), name
 
 
 @pytest.mark.parametrize("interlaced", [False, True])
 @pytest.mark.parametrize("channels", [1, 3, 4])
 def test_png_files_come_back_exactly(spark, channels, interlaced):
-    for shape in SHAPES:
-        picture = photo(*shape, channels)
-        kind, decoded = decode(encode(spark, picture, "png", progressive=interlaced))
-        assert kind == "png" and np.array_equal(decoded, picture)
+    pictures = [photo(*shape, channels) for shape in SHAPES]
+    files = opened(spark, [encode(spark, picture, "png", progressive=interlaced) for picture in pictures])
+    for picture, file in zip(pictures, files):
+        assert (file["image_format"], file["channels"]) == ("png", channels)
+        assert np.array_equal(file["picture"], to_rgb(picture))
 
 
 def test_every_png_filter_decodes_as_in_java(spark, tmp_path):
     lines = np.random.default_rng(1).integers(0, 256, (20, 1 + 9 * 3), np.uint8)
     lines[:, 0] = np.arange(20) % 5
     file = png_file(9, 20, 8, 2, lines.tobytes())
-    assert np.array_equal(decode(file)[1], as_java_reads(spark, tmp_path, {"a.png": file})["a.png"])
+    assert np.array_equal(opened(spark, [file])[0]["picture"], as_java_reads(spark, tmp_path, {"a.png": file})["a.png"])
 
 
-def test_png_palettes_and_other_depths():
+def test_png_palettes_transparent_colours_and_other_depths(spark):
     palette = bytes([1, 2, 3, 4, 5, 6, 7, 8, 9])
-    assert decode(png_file(3, 1, 2, 3, b"\0\x90", PLTE=palette))[1].tolist() == [[[7, 8, 9], [4, 5, 6], [1, 2, 3]]]
-    transparent = png_file(2, 1, 8, 3, b"\0\0\1", PLTE=palette, tRNS=b"\7")
-    assert decode(transparent)[1].tolist() == [[[1, 2, 3, 7], [4, 5, 6, 255]]]
-    assert decode(png_file(3, 1, 1, 0, b"\0\xa0"))[1].tolist() == [[[255], [0], [255]]]
-    assert decode(png_file(1, 1, 16, 4, b"\0\x12\x34\x56\x78"))[1].tolist() == [[[0x12, 0x56]]]
+    cases = [
+        (png_file(3, 1, 2, 3, b"\0\x90", PLTE=palette), 1, [[7, 8, 9], [4, 5, 6], [1, 2, 3]]),
+        (png_file(2, 1, 8, 3, b"\0\0\1", PLTE=palette, tRNS=b"\7"), 1, [[1, 2, 3], [4, 5, 6]]),
+        (png_file(1, 1, 8, 2, b"\0\1\2\3", tRNS=b"\0\1\0\2\0\3"), 3, [[1, 2, 3]]),
+        (png_file(3, 1, 1, 0, b"\0\xa0"), 1, [[255] * 3, [0] * 3, [255] * 3]),
+        (png_file(1, 1, 16, 4, b"\0\x12\x34\x56\x78"), 2, [[0x12] * 3]),
+    ]
+    for (_, channels, colours), file in zip(cases, opened(spark, [case[0] for case in cases])):
+        assert (file["channels"], file["picture"].tolist()) == (channels, [colours])
+        assert file["mean_level"] == np.mean(colours)
 
 
 @pytest.fixture(scope="module")
@@ -88,22 +91,28 @@ def sample_files(spark):
     return [encode(spark, picture, kind, progressive=layered) for kind in ("jpeg", "png") for layered in (False, True)]
 
 
-def test_a_file_cut_off_anywhere_is_unreadable(sample_files):
-    assert all(decode(file[:length]) is None for file in sample_files for length in range(len(file)))
+def test_a_file_cut_off_anywhere_is_unreadable(spark, sample_files):
+    assert not any(opened(spark, [file[:length] for file in sample_files for length in range(len(file))]))
+
+
+def test_a_file_that_only_claims_a_vast_picture_is_unreadable(spark):
+    assert opened(spark, [png_file(2**20, 2**20, 8, 2, b""), png_file(30_000, 30_000, 8, 2, b"")]) == [None, None]
 
 
-def test_a_file_that_claims_a_vast_picture_is_unreadable():
-    assert decode(png_file(2**20, 2**20, 8, 2, b"")) is None
+def test_a_picture_too_large_to_hold_is_read_all_the_same(spark, sample_files):
+    vast = png_file(16_000, 9_000, 1, 0, (b"\0" + b"\xff" * 2_000) * 9_000)
+    first, *others = opened(spark, [vast, *sample_files], held_pixels=30)
+    assert (first["height"], first["width"], first["mean_level"]) == (9_000, 16_000, 255)
+    assert all((file["height"], file["width"], file["picture"].shape) == (9, 12, (5, 6, 3)) for file in others)
 
 
-@settings(deadline=None, max_examples=1000)
-@given(st.integers(0, 3), st.lists(st.tuples(st.integers(0, 999), st.integers(0, 255)), min_size=1, max_size=3))
-def test_a_damaged_file_never_raises(sample_files, which, damage):
+def test_a_damaged_file_never_raises(spark, sample_files):
     # The damage is made up for the test.
-    file = bytearray(sample_files[which])
-    for position, value in damage:
-        file[position % len(file)] = value
-    decode(bytes(file))
+    random, files = Random(0), [bytearray(file) for file in sample_files * 250]
+    for file in files:
+        for _ in range(random.randint(1, 3)):
+            file[random.randrange(len(file))] = random.randrange(256)
+    assert 0 < opened(spark, list(map(bytes, files))).count(None) < len(files)
 
 
 def test_uploads_are_described_as_java_sees_them(spark, input_dir, tmp_path):
