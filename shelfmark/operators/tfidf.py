@@ -7,6 +7,7 @@ size allows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import batch_column
+from shelfmark.functions.columns import computed_once
 from shelfmark.functions.text import combined_text, term_counts
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.skew import BROADCAST_BYTES, join_salted, measure_keys
@@ -25,6 +27,8 @@ from shelfmark.sources.storage import materialize
 
 VECTOR_TYPE = "struct<indices:array<bigint>,weights:array<double>>"
 
+# What can be listed for each known term of a document.
+_ENTRY_FIELDS = {"term": "string", "term_index": "bigint", "n_uses": "bigint", "weight": "double"}
 # The longest term that is broadcast among the commonest, and the bytes that its row then takes.
 _COMMON_TERM_BYTES = 32
 _COMMON_ROW_BYTES = 80
@@ -86,36 +90,46 @@ class Vocabulary:
         return with_common.where(settled).unionByName(join_salted(rare, self.table, "term", "left", salt_by=key))
 
     def weigh(self, documents: DataFrame, key: str) -> DataFrame:
-        """One row for each known term of a document, with its ``weight`` in the unit-length TF-IDF vector."""
-        known = self.look_up(documents.select(key, "terms"), key).where("idf IS NOT NULL")
-        product = F.col("n_uses") * F.col("idf")
-        length = F.sqrt(F.sum(product * product).over(Window.partitionBy(key)))
-        return known.withColumn("weight", product / length)
+        """One row for each known ``term`` of a document, with its ``weight`` in the unit-length TF-IDF vector."""
+        if not self.fits_broadcast:
+            return self._weighed_uses(documents, key).select(key, "term", "weight")
+        known = self.with_known(documents.select(key, computed_once(terms=F.col("terms"))), key, "term", "weight")
+        return known.select(key, F.inline(F.arrays_zip("known.term", "known.weight")).alias("term", "weight"))
 
     def count_vectors(self, documents: DataFrame, key: str) -> DataFrame:
         """One row for each document: its known terms' ``term_indices``, ascending, and ``term_counts``."""
-        uses = self.look_up(documents.select(key, "terms"), key)
-        vectors = uses.groupBy(key).agg(_entries_by_index("n_uses"))
-        return vectors.select(
+        return self.with_known(documents.select(key, "terms"), key, "term_index", "n_uses").select(
             key,
             F.lit(self.size).cast("bigint").alias("vector_size"),
-            F.col("entries.term_index").alias("term_indices"),
-            F.col("entries.n_uses").cast("array<bigint>").alias("term_counts"),
+            F.col("known.term_index").alias("term_indices"),
+            F.col("known.n_uses").alias("term_counts"),
         )
 
     def vectorize(self, documents: DataFrame, key: str) -> DataFrame:
-        """Replace ``terms`` by ``vector``: the ascending ``indices`` and the ``weights`` of ``weigh``.
+        """Replace ``terms`` by ``vector``: the ascending ``indices`` and the ``weights`` of ``weigh``."""
+        known = self.with_known(documents, key, "term_index", "weight")
+        return known.withColumn("vector", F.col("known").cast(VECTOR_TYPE)).drop("known")
+
+    def with_known(self, documents: DataFrame, key: str, *fields: str) -> DataFrame:
+        """Replace ``terms`` by ``known``: a list for each of the named ``_ENTRY_FIELDS``, ordered by the first.
 
         With a vocabulary that can be broadcast, documents stay where they are.
         """
+        lists = f"struct<{','.join(f'{name}:array<{_ENTRY_FIELDS[name]}>' for name in fields)}>"
         if self.fits_broadcast:
             shared = self._in_memory
-            vector = batch_column(lambda terms: _unit_vectors(terms, shared.value), VECTOR_TYPE, F.col("terms"))
-            return documents.withColumn("vector", vector).drop("terms")
-        vectors = self.weigh(documents, key).groupBy(key).agg(_entries_by_index("weight"))
-        entries = F.coalesce("entries", F.array())
-        vector = F.struct(entries["term_index"], entries["weight"]).cast(VECTOR_TYPE)
-        return documents.drop("terms").join(vectors, key, "left").withColumn("vector", vector).drop("entries")
+            known = batch_column(lambda terms: _known_terms(terms, shared.value, fields), lists, F.col("terms"))
+            return documents.withColumn("known", known).drop("terms")
+        # A document's list is no longer than the map that it comes from.
+        gathered = F.sort_array(F.collect_list(F.struct(*fields))).alias("known")
+        entries = self._weighed_uses(documents, key).groupBy(key).agg(gathered)
+        known = F.struct(*(F.coalesce("known", F.array())[name] for name in fields)).cast(lists)
+        return documents.drop("terms").join(entries, key, "left").withColumn("known", known)
+
+    def _weighed_uses(self, documents: DataFrame, key: str) -> DataFrame:
+        known = self.look_up(documents.select(key, "terms"), key).where("idf IS NOT NULL")
+        product = F.col("n_uses") * F.col("idf")
+        return known.withColumn("weight", product / F.sqrt(F.sum(product * product).over(Window.partitionBy(key))))
 
     @cached_property
     def _measured(self) -> tuple[int, int]:
@@ -123,8 +137,9 @@ class Vocabulary:
 
     @cached_property
     def _in_memory(self) -> Broadcast[pa.Table]:
-        rows = self.table.select("term", F.col("term_index").cast("bigint"), "idf").toArrow()
-        return self.table.sparkSession.sparkContext.broadcast(rows.sort_by("term_index").combine_chunks())
+        columns = [name for name in ("term_index", "term", "idf") if name in self.table.columns]
+        rows = self.table.select(columns).toArrow().sort_by(columns[0])
+        return self.table.sparkSession.sparkContext.broadcast(rows.combine_chunks())
 
     def _commonest_terms(self) -> DataFrame:
         """Short terms of the lowest IDF; they fit the broadcast even at the quantile's greatest error."""
@@ -134,23 +149,17 @@ class Vocabulary:
         return self.table.where((F.col("idf") < border) & (F.octet_length("term") <= _COMMON_TERM_BYTES))
 
 
-def _entries_by_index(value: str) -> Column:
-    """One document's known terms as a list; it is no longer than the map that they came from."""
-    entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", value))
-    return F.sort_array(F.collect_list(entry)).alias("entries")
-
-
-def _unit_vectors(terms: pa.MapArray, vocabulary: pa.Table) -> pa.StructArray:
+def _known_terms(terms: pa.MapArray, vocabulary: pa.Table, fields: Sequence[str]) -> pa.StructArray:
     borders = terms.offsets.to_numpy()
     held = slice(borders[0], borders[-1])
     found = pc.index_in(terms.keys[held], vocabulary["term"]).fill_null(-1).to_numpy()
     document = np.repeat(np.arange(len(terms)), np.diff(borders))
     known = np.flatnonzero(found >= 0)
     known = known[np.argsort(document[known] * len(vocabulary) + found[known])]
-    document, found = document[known], found[known]
-    products = terms.items[held].to_numpy()[known] * vocabulary["idf"].to_numpy()[found]
+    document, found, n_uses = document[known], found[known], terms.items[held].to_numpy()[known]
+    products = n_uses * vocabulary["idf"].to_numpy()[found]
     lengths = np.sqrt(np.bincount(document, products * products))
+    computed = {"n_uses": n_uses.astype(np.int64), "weight": products / lengths[document]}
+    columns = (computed[name] if name in computed else vocabulary[name].take(found).combine_chunks() for name in fields)
     offsets = np.searchsorted(document, np.arange(len(terms) + 1)).astype(np.int32)
-    columns = (vocabulary["term_index"].to_numpy()[found], products / lengths[document])
-    lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-    return pa.StructArray.from_arrays(lists, ["indices", "weights"])
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, column) for column in columns], fields)

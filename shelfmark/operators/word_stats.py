@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
@@ -65,15 +65,14 @@ def frequent_words(listings: DataFrame, min_share: float, error: float) -> DataF
 
 def daily_coverage(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each UTC day, how many terms of distinct requests the vocabulary misses, and how many it misses whole."""
-    documents = with_terms(requests).select("request_id", utc_date(F.col("sent_at")).alias("sent_day"), "terms")
-    by_request = (
-        vocabulary.look_up(documents, "request_id")
-        .groupBy("request_id", "sent_day")
-        .agg(
-            F.zeroifnull(F.sum("n_uses")).alias("n_terms"),
-            F.zeroifnull(F.sum(F.when(F.isnull("idf"), F.col("n_uses")))).alias("n_unknown"),
-        )
-    )
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+    day, n_terms = utc_date(F.col("sent_at")).alias("sent_day"), total(F.map_values("terms")).alias("n_terms")
+    documents = with_terms(requests).select("request_id", day, n_terms, "terms")
+    known = vocabulary.with_known(documents, "request_id", "n_uses")
+    by_request = known.withColumn("n_unknown", F.col("n_terms") - total(F.col("known.n_uses")))
     return by_request.groupBy("sent_day").agg(
         F.count("*").alias("n_requests"),
         F.sum("n_terms").alias("n_terms"),
