@@ -38,10 +38,11 @@ def ingest_feedback(
     posts = feedback.distinct_posts(_calls(spark, input_dir), model_version)
     if store.output.numbers():
         posts = posts.join(_outcomes(store), "call_id", "anti")
+    first_id = store.next_id()
     added, refused = feedback.ingest(
-        materialize(posts), store.rows(), model_version, by_posted_version=by_posted_version
+        materialize(posts), store.rows(), first_id, model_version, by_posted_version=by_posted_version
     )
-    store.output.publish(store.contents(added, refused))
+    store.output.publish(store.contents(added, refused, first_id))
     return _outcomes(store)
 
 

@@ -6,10 +6,11 @@ deleted or overwritten: results are published as numbered commits instead.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _status(spark: SparkSession, uri: str) -> JavaObject:
+    files, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    return files.getFileStatus(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
@@ -48,8 +54,14 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The size in bytes of a file that ``DataFrame.inputFiles`` names."""
-    files, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return files.getFileStatus(location).getLen()
+    return _status(spark, uri).getLen()
+
+
+def fingerprint(spark: SparkSession, uris: Iterable[str]) -> str:
+    """A name for the present state of some files that ``DataFrame.inputFiles`` names."""
+    statuses = {uri: _status(spark, uri) for uri in sorted(uris)}
+    facts = [(uri, status.getLen(), status.getModificationTime()) for uri, status in statuses.items()]
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
 def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -154,7 +166,8 @@ class Output:
     """An output folder: numbered commits that appear whole or not at all, and never change.
 
     A job that replaces its result adds a commit and readers take the ``latest``; a job that appends adds a
-    commit and readers take ``read_all``. One job writes to a folder at a time.
+    commit and readers take ``read_all``, for whom a ``merge`` stands in for all commits up to it. One job writes to
+    a folder at a time.
     """
 
     spark: SparkSession
@@ -198,13 +211,30 @@ class Output:
         return reader.parquet(*self.table_paths(table))
 
     def table_paths(self, table: str) -> list[str]:
-        """Where each commit so far keeps its part of a table."""
-        return [f"{self.path(number)}/{table}" for number in self.numbers()]
+        """Where the newest merge, and each commit after it, keeps its part of a table."""
+        folders = [*map(self._merge_path, self._merges()[-1:]), *map(self.path, self.unmerged())]
+        return [f"{folder}/{table}" for folder in folders]
+
+    def unmerged(self) -> list[int]:
+        """The numbers of the commits that no merge covers yet."""
+        covered = max(self._merges(), default=-1)
+        return [number for number in self.numbers() if number > covered]
+
+    def merge(self, contents: Contents) -> None:
+        """Let ``contents`` stand in for the tables of all commits so far, which stay but are no longer read."""
+        with publishing(self.spark, self._merge_path(self.numbers()[-1])) as folder:
+            write_all(self.spark, folder, contents)
 
     def path(self, number: int) -> str:
         """The folder of the commit with this number."""
         return f"{self.folder}/commit-{number:06d}"
 
+    def _merges(self) -> list[int]:
+        return numbers_in(self.spark, self.folder, "merged-")
+
+    def _merge_path(self, number: int) -> str:
+        return f"{self.folder}/merged-{number:06d}"
+
 
 def current_folder(spark: SparkSession, folder: str) -> str:
     """The newest commit if ``folder`` is another job's output, else the folder itself."""

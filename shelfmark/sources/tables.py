@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from statistics import mean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,5 +153,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) < cores:
         return rows
-    n_bytes = len(files) * mean(storage.file_size(spark, file) for file in files[:_FILES_MEASURED])
-    return rows.repartition(cores, *keys) if n_bytes < cores * _SCAN_BYTES_PER_CORE else rows
+    return rows.repartition(cores, *keys) if estimated_bytes(spark, files) < cores * _SCAN_BYTES_PER_CORE else rows
+
+
+def estimated_bytes(spark: SparkSession, files: Sequence[str]) -> float:
+    """The size of the files that ``DataFrame.inputFiles`` names, judged by a few of them."""
+    return len(files) * mean(storage.file_size(spark, file) for file in files[:_FILES_MEASURED]) if files else 0

@@ -23,17 +23,18 @@ def start_ingesting(inbox: Inbox, store: FeedbackStore) -> StreamingQuery:
     """
 
     def take_in(arrived: DataFrame) -> Contents:
-        posts = materialize(feedback.distinct_posts(arrived))
-        newly_refused = feedback.bad_posts(posts).join(store.refused(), "call_id", "anti")
-        return store.contents(feedback.merge_posts(posts, store.rows()), newly_refused)
+        posts, first_id = materialize(feedback.distinct_posts(arrived)), store.next_id()
+        return store.contents(feedback.merge_posts(posts, store.rows(), first_id), feedback.bad_posts(posts), first_id)
 
-    return inbox.start(inbox.read(store.output.spark, "api_calls"), store.output, take_in)
+    return inbox.start(inbox.read(store.output.spark, "api_calls"), store.output, take_in, store.merged)
 
 
 def start_measuring(inbox: Inbox, output: Output) -> StreamingQuery:
     """Append to ``counts`` the new totals of each day and model version that a micro-batch touches."""
     totals = feedback.daily_counts(inbox.read(output.spark, "api_calls"))
-    return inbox.start(totals, output, lambda changed: {"counts": changed}, "update")
+    return inbox.start(
+        totals, output, lambda changed: {"counts": changed}, lambda: {"counts": accuracy_so_far(output)}, "update"
+    )
 
 
 def accuracy_so_far(output: Output) -> DataFrame:
@@ -46,11 +47,16 @@ def accuracy_so_far(output: Output) -> DataFrame:
 def stream_ingest_feedback(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Take in feedback as it arrives, one row for each product and version, and give the rows added."""
+    """Take in feedback as it arrives, one row for each product and version, and give the rows added.
+
+    When the stream ends its commits are merged, so that the files which are read hold each feedback id once.
+    """
     output = Output.at(spark, output_dir)
     store = FeedbackStore.starting_from(read_table(spark, input_dir, "prediction_feedback"), output)
     feed.run(lambda inbox: start_ingesting(inbox, store), output, input_dir, "api_calls")
-    return feedback.current_rows(store.added()).select(*PAIR, "call_id", *CODES)
+    if output.unmerged():
+        output.merge(store.merged())
+    return store.added().select(*PAIR, "call_id", *CODES)
 
 
 def stream_daily_accuracy(

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.session import session_defaults
 from shelfmark.sources import storage
 from shelfmark.sources.storage import Contents, Output
-from shelfmark.sources.tables import TABLES, ddl, read_table, spread
+from shelfmark.sources.tables import TABLES, ddl, estimated_bytes, read_table
 
 # No row is ever too late, so the ids seen are kept for good: on disk, and saved as changes only.
 _STATE_SETTINGS = {
@@ -24,18 +23,23 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MARKER = "_MICRO_BATCH"
+_FILES_PER_DELIVERY = 8
+# A batch takes whole files, so its share of the bytes needs some room.
+_UNEVEN_FILES = 1.1
 
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which Parquet files of a log arrive.
 
-    Without an ``interval``, such as '1 minute', a stream handles what has arrived and then stops.
+    Without an ``interval``, such as '1 minute', a stream handles what has arrived and then stops. Its commits are
+    merged whenever ``merge_every`` have gathered, which bounds the folders that a reader opens.
     """
 
     folder: str
     interval: str | None = None
     bytes_per_batch: int = 64 << 30
+    merge_every: int = 32
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of one of the declared tables."""
@@ -43,9 +47,15 @@ class Inbox:
         return reader.schema(ddl(TABLES[table])).parquet(self.folder)
 
     def start(
-        self, stream: DataFrame, output: Output, contents: Callable[[DataFrame], Contents], mode: str = "append"
+        self,
+        stream: DataFrame,
+        output: Output,
+        contents: Callable[[DataFrame], Contents],
+        merged: Callable[[], Contents],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Publish the ``contents`` of each micro-batch as the commit with the batch's number.
+        """Publish the ``contents`` of each micro-batch as the commit with the batch's number, and now and then
+        the ``merged`` contents of all commits.
 
         After a failure Spark repeats the last batch. If its commit was made, it is run only for its state. A
         commit that this stream did not make must not pass for that, or the batch's rows would be lost.
@@ -62,6 +72,8 @@ class Inbox:
                 batch.write.format("noop").mode("append").save()
             else:
                 raise FileExistsError(foreign_commits)
+            if len(output.unmerged()) >= self.merge_every:
+                output.merge(merged())
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(commit)
@@ -74,7 +86,8 @@ class Feed:
     """What a streaming job is fed with.
 
     With an ``inbox_dir`` it handles the files there, and with an ``interval`` too it keeps watching for more.
-    Otherwise it is backfilled from the stored log, which arrives in ``deliveries`` parts.
+    Otherwise it is backfilled from the stored log, in about ``deliveries`` batches or as many as their size takes.
+    The log's files are streamed where they lie. Only a log in fewer files than that is cut up first, and only once.
     """
 
     inbox_dir: str | None = None
@@ -86,21 +99,27 @@ class Feed:
             raise ValueError("deliveries must be at least 1, and an interval needs an inbox_dir")
 
     def run(self, start: Callable[[Inbox], StreamingQuery], output: Output, input_dir: str, table: str) -> None:
-        """Feed the stream that ``start`` starts until it ends. A backfill restarts it for every delivery."""
-        if self.inbox_dir:
-            start(Inbox(self.inbox_dir, self.interval)).awaitTermination()
-            return
-        inbox = Inbox(f"{output.folder}/inbox")
-        for delivery in self._deal(read_table(output.spark, input_dir, table), output):
-            storage.move(output.spark, delivery, f"{inbox.folder}/{uuid.uuid4().hex}")
-            start(inbox).awaitTermination()
-
-    def _deal(self, log: DataFrame, output: Output) -> list[str]:
-        """Write the log as one folder for each delivery. A row's place decides which, not its time or id."""
-        waiting = f"{output.folder}/_waiting-{uuid.uuid4().hex}"
-        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(self.deliveries))
-        spread(log).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        return [f"{waiting}/delivery={number}" for number in storage.numbers_in(output.spark, waiting, "delivery=")]
+        """Feed the stream that ``start`` starts until it ends."""
+        inbox = Inbox(self.inbox_dir, self.interval) if self.inbox_dir else self._backfill(output, input_dir, table)
+        start(inbox).awaitTermination()
+
+    def _backfill(self, output: Output, input_dir: str, table: str) -> Inbox:
+        spark = output.spark
+        log, folder = read_table(spark, input_dir, table), f"{storage.current_folder(spark, input_dir)}/{table}.parquet"
+        files = log.inputFiles()
+        if len(files) < max(self.deliveries, 2):
+            folder = f"{output.folder}/inbox"
+            files = self._cut_up(log, f"{folder}/{storage.fingerprint(spark, files)}")
+        share = math.ceil(_UNEVEN_FILES * estimated_bytes(spark, files) / self.deliveries)
+        return Inbox(folder, bytes_per_batch=min(max(share, 1), Inbox.bytes_per_batch))
+
+    def _cut_up(self, log: DataFrame, path: str) -> list[str]:
+        """Write the log as a few files for each delivery. A row's place decides which, not its time or id."""
+        spark = log.sparkSession
+        if not storage.exists(spark, path):
+            with storage.publishing(spark, path) as pending:
+                log.repartition(self.deliveries * _FILES_PER_DELIVERY).write.parquet(pending)
+        return spark.read.schema(log.schema).parquet(path).inputFiles()
 
 
 def _state_partitions(spark: SparkSession) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.categories import Categories
 from shelfmark.models.model import Model
 from shelfmark.operators import requests
-from shelfmark.sources.saved_models import load_model
+from shelfmark.sources.saved_models import Serving
 from shelfmark.sources.storage import Output
 from shelfmark.sources.tables import read_categories
 from shelfmark.streaming.micro_batches import Feed, Inbox
@@ -20,8 +20,13 @@ _MIX_SCHEMA = "sent_day date, route string, n_requests bigint, upload_bytes bigi
 
 def start_answering(inbox: Inbox, output: Output, model: Model, categories: Categories) -> StreamingQuery:
     """Append one answer or refusal to ``answers`` for each request, at its first delivery."""
-    screened = requests.screen(inbox.read(output.spark, "predict_requests"))
-    return inbox.start(screened, output, lambda batch: {"answers": requests.answer(batch, model, categories)})
+    screened = requests.screen(inbox.read(output.spark, "predict_requests"), model)
+    return inbox.start(
+        screened,
+        output,
+        lambda batch: {"answers": requests.answer(batch, model, categories)},
+        lambda: {"answers": answers_so_far(output)},
+    )
 
 
 def answers_so_far(output: Output) -> DataFrame:
@@ -32,7 +37,9 @@ def answers_so_far(output: Output) -> DataFrame:
 def start_counting(inbox: Inbox, output: Output) -> StreamingQuery:
     """Append to ``counts`` the new totals of each day and route that a micro-batch touches."""
     totals = requests.daily_mix(inbox.read(output.spark, "predict_requests"))
-    return inbox.start(totals, output, lambda changed: {"counts": changed}, "update")
+    return inbox.start(
+        totals, output, lambda changed: {"counts": changed}, lambda: {"counts": counts_so_far(output)}, "update"
+    )
 
 
 def counts_so_far(output: Output) -> DataFrame:
@@ -47,9 +54,10 @@ def stream_answer_requests(
     output_dir: str | None = None,
     model_dir: str | None = None,
     feed: Feed = Feed(),
+    serving: Serving = Serving(),
 ) -> DataFrame:
     """Answer requests as they arrive, once each and as the batch job does, and give all answers so far."""
-    model, categories = load_model(spark, model_dir or input_dir), read_categories(spark, input_dir)
+    model, categories = serving.load(spark, model_dir or input_dir), read_categories(spark, input_dir)
     output = Output.at(spark, output_dir)
     feed.run(lambda inbox: start_answering(inbox, output, model, categories), output, input_dir, "predict_requests")
     return answers_so_far(output)
