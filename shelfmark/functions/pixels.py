@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 WHITE = 255
+MODEL_SIDE = 224
 
 # How far training pictures are varied: turns in full circles, shifts in picture sides.
 TURN_RANGE = (-0.2, 0.2)
@@ -83,6 +84,8 @@ def channel_means(picture: np.ndarray) -> list[float]:
 
 def resize_bicubic(picture: np.ndarray, height: int, width: int) -> np.ndarray:
     """Resize with smoothing; width goes first, and each pass rounds to whole bytes."""
+    if picture.shape[:2] == (height, width):
+        return picture
     wide = _to_bytes(_resize_width(picture, _bicubic_weights(picture.shape[1], width)) + 0.5)
     # The weights sum to 1, so a half added beforehand rounds the larger, second pass.
     resized = _bicubic_weights(picture.shape[0], height).astype(np.float32) @ (wide + np.float32(0.5))
@@ -95,11 +98,10 @@ def resize_bilinear(picture: np.ndarray, height: int, width: int) -> np.ndarray:
     return (_bilinear_weights(picture.shape[0], height) @ wide).reshape(height, width, -1)
 
 
-def bilinear_profile(picture: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
-    """The channel means and the first channel's diagonal of a square ``resize_bilinear``, without building it."""
-    down, across = (_bilinear_weights(size, side) for size in picture.shape[:2])
-    means = across.mean(axis=0) @ np.tensordot(down.mean(axis=0), picture, axes=1)
-    return means, (down @ picture[..., 0].astype(np.float64) * across).sum(axis=1)
+def to_tensor(picture: np.ndarray, side: int = MODEL_SIDE) -> np.ndarray:
+    """A picture as a network takes it: red, green and blue from 0 to 1, resized without trimming or padding."""
+    tensor = resize_bilinear(to_rgb(picture) / WHITE, side, side)
+    return np.minimum(tensor, 1, out=tensor)
 
 
 def vary(pictures: np.ndarray, variation: Variation) -> np.ndarray:

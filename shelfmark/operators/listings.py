@@ -11,7 +11,8 @@ from shelfmark.categories import N_CATEGORIES, Categories
 from shelfmark.functions.columns import ratio_or_zero
 from shelfmark.functions.images import image_file_name, is_sound, is_usable
 from shelfmark.models.network import LABEL_SMOOTHING
-from shelfmark.operators.skew import join_salted
+from shelfmark.operators.skew import join_salted, look_up
+from shelfmark.sources.storage import materialize
 
 
 def labelled(features: DataFrame, targets: DataFrame, categories: Categories) -> DataFrame:
@@ -36,6 +37,15 @@ def with_image(listings: DataFrame, images: DataFrame, how: str = "inner") -> Da
     return join_salted(with_file_name(listings), images, "file_name", how, salt_by="row_id").drop("file_name")
 
 
+def wanted_pictures(images: DataFrame, files: DataFrame) -> DataFrame:
+    """The pictures that ``files`` names, with its columns.
+
+    The two are matched on names alone. The few that a chunk of pictures holds are broadcast, so no pixel moves.
+    """
+    present = materialize(files.join(images.select("file_name"), "file_name", "semi"))
+    return look_up(images, present, "file_name", salt_by="file_name")
+
+
 def usable_backbones(images: DataFrame, width: int) -> DataFrame:
     """``file_name`` and ``backbone`` of the pictures whose features a model can take."""
     return images.select("file_name", "backbone").where(is_usable(F.col("backbone"), width))

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from shelfmark.functions import pixels
 from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.functions.images import is_complete, is_sound
+from shelfmark.functions.pixels import MODEL_SIDE
 
-MODEL_SIDE = 224
 PICTURE_COLUMNS = ("height", "width", "channels", "pixels")
 PICTURE_FIELDS = "height int, width int, channels int, pixels binary"
 
@@ -146,16 +146,16 @@ def to_tensors(images: DataFrame, side: int = MODEL_SIDE, *, keep_values: bool =
     """Complete pictures as a network takes them: red, green and blue from 0 to 1, ``side`` by ``side``.
 
     ``tensor`` holds all values by row, column and channel. At 600 kB a row it is best consumed in the same
-    stage, and ``keep_values=False`` leaves just the channel means and the red ``diagonal``.
+    stage. Its channel means and its red ``diagonal`` come with it, or with ``keep_values=False`` in its place.
     """
     mean_names = Preparation().mean_names
 
     def work(picture: np.ndarray) -> Fields:
-        colour = pixels.to_rgb(picture)
-        means, diagonal = (np.minimum(values / pixels.WHITE, 1) for values in pixels.bilinear_profile(colour, side))
+        tensor = pixels.to_tensor(picture, side)
+        means, diagonal = tensor.mean(axis=0).mean(axis=0), tensor[..., 0].diagonal().copy()
         result = {**dict(zip(mean_names, means)), "diagonal": diagonal}
         if keep_values:
-            result["tensor"] = pixels.resize_bilinear(colour / pixels.WHITE, side, side).astype(np.float32).ravel()
+            result["tensor"] = tensor.astype(np.float32).ravel()
         return result
 
     fields = ", ".join(f"{name} double" for name in mean_names) + ", diagonal array<double>"

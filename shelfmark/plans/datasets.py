@@ -9,7 +9,7 @@ from shelfmark.errors import SchemaError
 from shelfmark.operators import listings, pictures
 from shelfmark.operators.pictures import Preparation
 from shelfmark.operators.split import DEFAULT_SEED, REMAINING, TEST, TRAIN, draw_split
-from shelfmark.sources.datasets import Dataset, first_complete, product_files
+from shelfmark.sources.datasets import CHUNK_BYTES, Dataset, first_complete, product_files
 from shelfmark.sources.pictures import write_pictures
 from shelfmark.sources.storage import Output, materialize, run_together, write_all
 from shelfmark.sources.tables import TABLES, spread
@@ -25,11 +25,12 @@ def create_datasets(
     images_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     preparation: Preparation = Preparation(),
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Build a dataset to train on: split the labelled listings, write them as CSV and prepare their pictures.
 
     A size with a decimal point is a share and one without is a number of rows; test takes the rest by default.
-    ``images_dir`` names another dataset folder to take the pictures from.
+    ``images_dir`` names another dataset folder to take the pictures from. They are read ``chunk_bytes`` at a time.
 
     The build is a commit of its own, which replaces earlier ones for every reader. Beside the four CSV files
     it holds ``images``, with ``by_category`` in folders by split and code, and lists of the ``unlabelled`` rows
@@ -41,7 +42,8 @@ def create_datasets(
     taken = materialize(split.assign(labelled).where(F.col("split_name") != REMAINING))
     folders = ("split_name", "prdtypecode") if by_category else ()
     files = listings.first_listing_of_each_file(taken, *folders) if folders else listings.listed_files(taken)
-    prepared = pictures.prepare(spread(dataset.images.join(files, "file_name")), preparation)
+    chunks = (listings.wanted_pictures(spread(chunk), files) for chunk in dataset.image_chunks(chunk_bytes))
+    prepared = (pictures.prepare(chunk, preparation) for chunk in chunks)
     train, test = (taken.where(F.col("split_name") == name) for name in (TRAIN, TEST))
     tables = {
         **product_files(train, train, "_train"),
@@ -51,7 +53,7 @@ def create_datasets(
     }
     with output.commit() as build:
         run_together(spark, lambda: write_pictures(prepared, build, folders), lambda: write_all(spark, build, tables))
-    outcomes = output.read_latest("images", prepared.schema).select("file_name", "outcome")
+    outcomes = output.read_latest("images", "file_name string, outcome string").select("file_name", "outcome")
     return (
         listings.with_image(taken, outcomes, "left")
         .groupBy("prdtypecode")

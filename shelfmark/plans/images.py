@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.pixels import MODEL_SIDE
 from shelfmark.operators import listings, pictures, requests
-from shelfmark.operators.pictures import MODEL_SIDE, PICTURE_COLUMNS, Preparation
+from shelfmark.operators.numbering import next_id
+from shelfmark.operators.pictures import PICTURE_COLUMNS, Preparation
 from shelfmark.operators.split import DEFAULT_SEED
-from shelfmark.sources.datasets import Dataset
+from shelfmark.sources.datasets import CHUNK_BYTES, Dataset
 from shelfmark.sources.pictures import write_pictures
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_table, spread
@@ -80,16 +82,20 @@ def augment_images(spark: SparkSession, input_dir: str, epochs: int = 2, seed: i
 
 
 def resume_image_preparation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_categories: int = 13
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_categories: int = 13,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Prepare the labelled listings' pictures in two runs, and give the run and folder of every file.
 
     The first run stops after ``first_categories`` categories. The second learns from the output what is done.
     """
     dataset, output = Dataset.open(spark, input_dir), Output.at(spark, output_dir)
-    first_run = max(output.numbers(), default=0) + 1
-    prepare_missing_images(dataset, output, first_run, dataset.categories.codes[:first_categories])
-    prepare_missing_images(dataset, output, first_run + 1, dataset.categories.codes)
+    codes, first_run = dataset.categories.codes, next_id(_progress(output), "written_in_run")
+    prepare_missing_images(dataset, output, first_run, codes[:first_categories], chunk_bytes=chunk_bytes)
+    prepare_missing_images(dataset, output, first_run + 1, codes, chunk_bytes=chunk_bytes)
     return (
         _progress(output)
         .where("outcome = 'ok'")
@@ -99,23 +105,30 @@ def resume_image_preparation(
 
 
 def prepare_missing_images(
-    dataset: Dataset, output: Output, run: int, codes: Sequence[int], preparation: Preparation = Preparation()
+    dataset: Dataset,
+    output: Output,
+    run: int,
+    codes: Sequence[int],
+    preparation: Preparation = Preparation(),
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> None:
-    """One run: add the pictures of the given categories whose name is in no folder of the output yet.
+    """One run: add the pictures of the given categories that no folder of the output holds yet.
 
-    A file that failed is recorded with its reason and counts as done. With nothing to do, nothing is written.
-    A run that is stopped publishes nothing, so a very large catalogue is best taken a few categories a run.
+    Each chunk of the input is a commit of its own, so a run that is stopped keeps the chunks that it has finished.
+    A file that fails is recorded with its reason and tried again by every later run, which writes it only once it
+    comes out right. With nothing new to say, nothing is written.
     """
     labelled = listings.labelled(dataset.features, dataset.targets, dataset.categories)
     wanted = listings.first_listing_of_each_file(labelled, "prdtypecode").where(F.col("prdtypecode").isin(*codes))
-    present = wanted.join(dataset.images, "file_name", "semi")
-    missing = materialize(present.join(_progress(output), "file_name", "anti"))
-    if missing.isEmpty():
-        return
-    sources = spread(dataset.images.drop("backbone").join(missing, "file_name"))
-    prepared = pictures.prepare(sources, preparation).withColumn("written_in_run", F.lit(run))
-    with output.commit(run) as folder:
-        write_pictures(prepared, folder, by=["prdtypecode"])
+    tried = _progress(output).groupBy("file_name").agg(F.bool_or(F.col("outcome") == "ok").alias("is_done"))
+    missing = materialize(wanted.join(tried, "file_name", "left").where("is_done IS NOT TRUE"))
+    for chunk in dataset.image_chunks(chunk_bytes):
+        sources = listings.wanted_pictures(spread(chunk.drop("backbone")), missing)
+        prepared = pictures.prepare(sources, preparation).where("is_done IS NULL OR outcome = 'ok'")
+        if not prepared.isEmpty():
+            with output.commit() as folder:
+                of_this_run = prepared.drop("is_done").withColumn("written_in_run", F.lit(run))
+                write_pictures([of_this_run], folder, by=["prdtypecode"])
 
 
 def _progress(output: Output) -> DataFrame:
@@ -133,5 +146,5 @@ def _with_hash(rows: DataFrame) -> DataFrame:
 def _publish(rows: DataFrame, output_dir: str | None) -> DataFrame:
     output = Output.at(rows.sparkSession, output_dir)
     with output.commit() as folder:
-        write_pictures(rows, folder)
+        write_pictures([rows], folder)
     return output.read_latest("images", rows.schema)

@@ -20,11 +20,13 @@ def as_csv(rows: DataFrame, *folders: str) -> Callable[[str], None]:
     return rows.write.options(**_DIALECT).partitionBy(*folders).csv
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, *, spans_lines: bool = True
+) -> DataFrame:
     """Read files or folders of parts, failing on a header or a cell that does not fit the declared schema.
 
-    Cells may span lines, so a single file cannot be split: large inputs should come as many parts.
+    Where cells may span lines, a single file cannot be split: large inputs should then come as many parts.
     """
     # Left at its default of NUL, this character would be dropped from quoted cells.
     reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")

@@ -9,9 +9,12 @@ Three layouts are read:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from shelfmark.operators.split import TEST, TRAIN
 from shelfmark.sources import storage
 from shelfmark.sources.csv import as_csv, read_csv
 from shelfmark.sources.pictures import read_pictures
-from shelfmark.sources.tables import TABLES, ddl, read_categories, read_table
+from shelfmark.sources.tables import TABLES, ddl, estimated_bytes, read_categories, read_table
 
 # Cell texts that stand for a missing value in the product files.
 MISSING_SPELLINGS = (
@@ -47,6 +50,9 @@ MISSING_SPELLINGS = (
     "null",
 )
 
+# So many bytes of pictures are few enough for their names to be broadcast, and cheap enough to do again.
+CHUNK_BYTES = 64 << 30
+
 _LAYOUTS = {
     "features": (["product_features.parquet"], ["X.csv"], ["X_train.csv", "X_test.csv"]),
     "targets": (["product_targets.parquet"], ["y.csv"], ["y_train.csv", "y_test.csv"]),
@@ -97,6 +103,22 @@ class Dataset:
             return read_pictures(self.spark, f"{self.images_folder}/images")
         return read_table(self.spark, self.images_folder, "product_images")
 
+    @property
+    def has_prepared_images(self) -> bool:
+        """Whether the pictures are those of a built dataset, which must not be trimmed a second time."""
+        return storage.exists(self.spark, f"{self.images_folder}/X_train.csv")
+
+    def image_chunks(self, chunk_bytes: int = CHUNK_BYTES) -> Iterator[DataFrame]:
+        """The pictures in one or more parts, each read from its own files of about ``chunk_bytes`` in all."""
+        files = sorted(self.images.inputFiles())
+        n_chunks = min(math.ceil(estimated_bytes(self.spark, files) / chunk_bytes), len(files))
+        if n_chunks <= 1:
+            yield self.images
+            return
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+        for number in range(n_chunks):
+            yield read_pictures(self.spark, *paths[number::n_chunks])
+
     def backbones(self, extracted_folder: str | None = None) -> DataFrame:
         """``file_name`` and ``backbone``: the pictures' own features, or those extracted into another folder."""
         if extracted_folder is None:
@@ -147,7 +169,8 @@ def product_files(features: DataFrame, targets: DataFrame, suffix: str = "") ->
 
 
 def _read_indexed(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    return read_csv(spark, path, ddl({"``": "bigint", **columns})).toDF("row_id", *columns)
+    schema = ddl({"``": "bigint", **columns})
+    return read_csv(spark, path, schema, spans_lines="string" in columns.values()).toDF("row_id", *columns)
 
 
 def _read_target_file(spark: SparkSession, path: str) -> DataFrame:

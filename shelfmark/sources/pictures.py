@@ -6,11 +6,12 @@ a shared file system. A folder of JPEG files can be read all the same.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.operators.pictures import PICTURE_FIELDS, Fields, as_fields, map_pictures
 
@@ -25,28 +26,30 @@ _PARQUET_OPTIONS = {
 }
 
 
-def write_pictures(pictures: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
-    """Write ``images`` into a folder, in nested folders ``by`` some columns.
+def write_pictures(parts: Iterable[DataFrame], folder: str, by: Sequence[str] = ()) -> StructType:
+    """Write one or more parts in turn as ``images`` in a new folder, nested ``by`` some columns; give their schema.
 
     A file that failed stays among them as a row without pixels, since a folder of its own would make every
     task sort all its pictures. Such files are listed apart afterwards, in ``failed``, with their ``outcome``.
     """
-    pictures.write.options(**_PARQUET_OPTIONS).partitionBy(*by).parquet(f"{folder}/images")
+    for pictures in parts:
+        pictures.write.options(**_PARQUET_OPTIONS).partitionBy(*by).parquet(f"{folder}/images", mode="append")
     if "outcome" in pictures.columns:
         written = pictures.sparkSession.read.schema(pictures.schema).parquet(f"{folder}/images")
         written.where("height IS NULL").select("file_name", "outcome").write.parquet(f"{folder}/failed")
+    return pictures.schema
 
 
-def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
-    """The pictures in a folder at any depth, be it what ``write_pictures`` wrote or JPEG files."""
+def read_pictures(spark: SparkSession, *paths: str) -> DataFrame:
+    """The pictures in files, or in folders at any depth, be they what ``write_pictures`` wrote or JPEG files."""
     stored = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    table = stored.schema(f"file_name string, {PICTURE_FIELDS}, backbone array<float>").parquet(folder)
+    table = stored.schema(f"file_name string, {PICTURE_FIELDS}, backbone array<float>").parquet(*paths)
     if table.inputFiles():
         return table
-    return _decode_files(spark, folder).withColumn("backbone", F.lit(None).cast("array<float>"))
+    return _decode_files(spark, list(paths)).withColumn("backbone", F.lit(None).cast("array<float>"))
 
 
-def _decode_files(spark: SparkSession, folder: str) -> DataFrame:
+def _decode_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Spark's image source decodes in the JVM, to blue, green and red; a broken file gets a height of -1."""
 
     def reorder(picture: np.ndarray | None) -> Fields:
@@ -54,7 +57,7 @@ def _decode_files(spark: SparkSession, folder: str) -> DataFrame:
             return {}
         return as_fields(picture if picture.shape[2] == 1 else picture[..., [2, 1, 0, 3][: picture.shape[2]]])
 
-    files = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.format("image").option("recursiveFileLookup", True).load(paths)
     decoded = files.selectExpr(
         "url_decode(replace(substring_index(image.origin, '/', -1), '+', '%2B')) AS file_name",
         "image.height",

@@ -3,11 +3,13 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.functions import pixels
 from shelfmark.operators.pictures import Preparation
-from shelfmark.plans import images
+from shelfmark.plans import datasets, images
 from shelfmark.sources.datasets import Dataset
 from shelfmark.sources.storage import Output
 from tests.support import plain
@@ -67,7 +69,7 @@ def test_one_colour_stays_that_colour(shape):
 
 def test_tensors(spark, awkward_dir):
     described = by_key(images.model_input_tensors(spark, awkward_dir), "file_name")
-    whole = by_key(images.model_input_tensors(spark, awkward_dir, side=9, keep_values=True), "file_name")
+    whole = images.model_input_tensors(spark, awkward_dir, keep_values=True).toArrow()
     complete = {name: picture for name, picture in pictures(awkward_dir, (1, 3, 4)).items() if picture is not None}
     assert described.keys() == complete.keys()
     for name, picture in complete.items():
@@ -77,7 +79,8 @@ def test_tensors(spark, awkward_dir):
         assert means == pytest.approx(tensor.mean(axis=(0, 1)), abs=1e-9)
         assert diagonal == pytest.approx(tensor[..., 0].diagonal(), abs=1e-9)
         assert 0 <= min(*means, *diagonal) and max(*means, *diagonal) <= 1
-        assert whole[name]["tensor"] == pytest.approx(plain.bilinear(colour, 9).ravel() / 255, abs=1e-6)
+        values = whole["tensor"][whole["file_name"].index(name).as_py()].values.to_numpy()
+        assert np.allclose(values, tensor.ravel(), rtol=0, atol=1e-6)
 
 
 def test_a_quarter_turn_is_counter_clockwise_and_a_shift_goes_right():
@@ -129,3 +132,65 @@ def test_resumed_preparation_equals_one_run_and_touches_nothing_twice(spark, awk
     assert file_contents(resumed.folder) == after_second and len(commits(resumed.folder)) == 2
     both = [{**row, "written_in_run": 1} for row in first_rows + written(resumed.folder, "images")]
     assert by_key(both, "file_name") == by_key(written(unbroken.folder, "images"), "file_name")
+
+
+@pytest.fixture
+def in_three_files(tmp_path):
+    """Six listings whose pictures lie in three files. The first picture is cut off, which is made up for the test."""
+    folder = tmp_path / "two words"
+    listings = [{"row_id": at, "productid": at, "imageid": 1, "prdtypecode": 10} for at in range(6)]
+    write_tables(folder, product_features=listings, product_targets=listings)
+    (folder / "product_images.parquet").mkdir()
+    for part in range(3):
+        write_part(folder, part, broken=part == 0)
+    return folder
+
+
+def write_part(folder, part, broken=False):
+    sides = pa.array([4, 4], pa.int32())
+    columns = {
+        "file_name": [f"image_1_product_{2 * part + at}.jpg" for at in range(2)],
+        "height": sides,
+        "width": sides,
+        "channels": pa.array([3, 3], pa.int32()),
+        "pixels": [bytes(5 if broken else 48), bytes(48)],
+        "backbone": pa.nulls(2, pa.list_(pa.float32())),
+    }
+    pq.write_table(pa.table(columns), folder / "product_images.parquet" / f"part-{part}.parquet")
+
+
+def prepare_run(spark, folder, output_dir, run):
+    output = Output(spark, output_dir)
+    images.prepare_missing_images(Dataset.open(spark, str(folder)), output, run, [10], Preparation(8, 8), chunk_bytes=1)
+    done = output.read_all("images", "file_name string, written_in_run int, outcome string").where("outcome = 'ok'")
+    return [row.written_in_run for row in done.orderBy("file_name").collect()]
+
+
+def test_a_run_that_fails_midway_keeps_its_finished_chunks(spark, in_three_files, output_dir, monkeypatch):
+    write = images.write_pictures
+
+    def fail_on_the_third(*arguments):
+        write(*arguments)
+        if len(commits(output_dir)) == 2:
+            raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(images, "write_pictures", fail_on_the_third)
+        prepare_run(spark, in_three_files, output_dir, 1)
+    before = file_contents(output_dir)
+    assert prepare_run(spark, in_three_files, output_dir, 2) == [1, 1, 1, 2, 2]
+    assert before.items() < file_contents(output_dir).items()
+
+
+def test_a_repaired_picture_is_prepared_by_the_next_run(spark, in_three_files, output_dir):
+    assert prepare_run(spark, in_three_files, output_dir, 1) == [1] * 5
+    write_part(in_three_files, 0)
+    assert prepare_run(spark, in_three_files, output_dir, 2) == [2, *[1] * 5]
+    before = file_contents(output_dir)
+    prepare_run(spark, in_three_files, output_dir, 3)
+    assert file_contents(output_dir) == before
+
+
+def test_a_dataset_is_built_chunk_by_chunk(spark, in_three_files):
+    built = datasets.create_datasets(spark, str(in_three_files), preparation=Preparation(8, 8), chunk_bytes=1)
+    assert_rows(built, [(10, 6, 4, 2, 5, 1, 0)])
