@@ -3,35 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from shelfmark.categories import N_CATEGORIES
 from shelfmark.models.inputs import DenseInputs, Inputs, PictureInputs, TermInputs
-
-# Bounds the text model's first layer, and with it every broadcast of weights, at 64 MB.
-MAX_TEXT_INPUTS = 1 << 17
+from shelfmark.models.network import Layers, new_layers
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """``units`` gives the layers in order, by the names that they are stored under."""
+    """``units`` gives the layers in order, by the names that they are stored under.
+
+    ``gains`` scale the usual starting weights of some layers.
+    """
 
     name: str
     inputs: type[Inputs]
     units: Mapping[str, int]
     learning_rate: float
+    gains: Mapping[str, int] = field(default_factory=dict)
+
+    def untrained(self, n_inputs: int, seed: int) -> Layers:
+        """The layers that training starts from."""
+        layers = new_layers(n_inputs, self.units, seed)
+        return {name: matrix * self.gains.get(name, 1) for name, matrix in layers.items()}
 
     @property
     def layer_names(self) -> list[str]:
         """The names of all layers, first to last."""
         return list(self.units)
 
+    @property
+    def head(self) -> Architecture:
+        """The output layer alone, which takes the values of the last hidden one."""
+        return replace(self, inputs=DenseInputs, units=dict(list(self.units.items())[-1:]))
+
 
 TEXT = Architecture("text", TermInputs, {"text_hidden": 128, "text_output": N_CATEGORIES}, 0.01)
-IMAGE = Architecture("image", DenseInputs, {"image_output": N_CATEGORIES}, 0.03)
+IMAGE = Architecture("image", DenseInputs, {"image_output": N_CATEGORIES}, 0.01)
 FUSION = Architecture(
-    "fusion", DenseInputs, {"fusion_hidden1": 512, "fusion_hidden2": 128, "fusion_output": N_CATEGORIES}, 0.002
+    "fusion", DenseInputs, {"fusion_hidden1": 512, "fusion_hidden2": 128, "fusion_output": N_CATEGORIES}, 0.0005
 )
 PIXEL = Architecture(
-    "pixel", PictureInputs, {"pixel_patches": 32, "pixel_features": 1280, "pixel_output": N_CATEGORIES}, 0.01
+    "pixel",
+    PictureInputs,
+    {"pixel_patches": 32, "pixel_features": 1280, "pixel_output": N_CATEGORIES},
+    0.01,
+    {"pixel_patches": 1024, "pixel_features": 8},
 )
+
+# The only layer that grows with the data: it has a row for each term.
+TERM_LAYER = TEXT.layer_names[0]
+# The layers that turn a picture into features.
+BACKBONE_LAYERS = PIXEL.layer_names[:-1]

@@ -11,33 +11,42 @@ import pyarrow as pa
 from shelfmark.functions import pixels
 from shelfmark.functions.arrow import list_offsets, to_matrix
 
-THUMBNAIL_SIDE = 16
-PATCH_SIDE = 2
+PATCH_SIDE = 32
 PATCH_VALUES = PATCH_SIDE * PATCH_SIDE * 3
 
 # The values of some examples, and the rows of the first layer that they meet.
 Minibatch = tuple[np.ndarray, np.ndarray | slice]
 ALL_ROWS = slice(None)
 
-_FORWARD_ROWS = 48
+# The weights of a patch's many like values move together, so the values are scaled down to keep a step small.
+_PATCH_SCALE = 1 / 128
+_BACKGROUND = 235
 
 
 class Inputs(ABC):
     """One Arrow batch of a column without nulls."""
 
+    # The most train rows that a task holds at once, and the rows that go through a network together.
+    BLOCK_ROWS = 1 << 13
+    FORWARD_ROWS = 48
+
     def __init__(self, column: pa.Array) -> None:
         self.count = len(column)
 
+    @classmethod
+    def renumbered(cls, column: pa.Array) -> tuple[np.ndarray | None, pa.Array]:
+        """The rows of the first layer that a column meets, None for all, and the column for a layer of just those."""
+        return None, column
+
     @abstractmethod
-    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
-        """Some rows for a first layer with ``n_inputs``, varied if ``random`` is given."""
+    def minibatch(self, rows: np.ndarray, random: np.random.Generator | None = None) -> Minibatch:
+        """Some rows for the first layer, varied if ``random`` is given."""
 
     def through(self, function: Callable[..., np.ndarray], matrices: Sequence[np.ndarray]) -> np.ndarray:
         """``function(matrices, values)`` for all rows, a few at a time."""
         results = [np.empty((0, matrices[-1].shape[1]), matrices[-1].dtype)]
-        for start in range(0, self.count, _FORWARD_ROWS):
-            rows = np.arange(start, min(start + _FORWARD_ROWS, self.count))
-            values, used = self.minibatch(rows, len(matrices[0]) - 1)
+        for start in range(0, self.count, self.FORWARD_ROWS):
+            values, used = self.minibatch(np.arange(start, min(start + self.FORWARD_ROWS, self.count)))
             results.append(function([matrices[0][used], *matrices[1:]], np.asarray(values, matrices[0].dtype)))
         return np.concatenate(results)
 
@@ -49,16 +58,12 @@ class DenseInputs(Inputs):
         super().__init__(column)
         self.values = to_matrix(column)
 
-    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
+    def minibatch(self, rows: np.ndarray, random: np.random.Generator | None = None) -> Minibatch:
         return self.values[rows], ALL_ROWS
 
 
 class TermInputs(Inputs):
-    """TF-IDF vectors. A minibatch is made dense over just the terms that it holds.
-
-    A vocabulary with more terms than the layer has inputs wraps around them, so that the layer stays bounded
-    and no term is lost.
-    """
+    """TF-IDF vectors, each term with a row of its own. A minibatch is made dense over just the terms that it holds."""
 
     def __init__(self, column: pa.Array) -> None:
         super().__init__(column)
@@ -66,30 +71,61 @@ class TermInputs(Inputs):
         self.offsets = list_offsets(indices)
         self.indices, self.weights = indices.flatten().to_numpy(), weights.flatten().to_numpy()
 
-    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
+    @classmethod
+    def renumbered(cls, column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        vectors = cls(column)
+        terms, places = np.unique(vectors.indices, return_inverse=True)
+        lists = [pa.ListArray.from_arrays(vectors.offsets, values) for values in (places, vectors.weights)]
+        return terms.astype(np.int32), pa.StructArray.from_arrays(lists, ["indices", "weights"])
+
+    def minibatch(self, rows: np.ndarray, random: np.random.Generator | None = None) -> Minibatch:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         entries = np.arange(lengths.sum()) + np.repeat(self.offsets[rows + 1] - lengths.cumsum(), lengths)
-        used, columns = np.unique(self.indices[entries] % max(n_inputs, 1), return_inverse=True)
-        cells = np.repeat(np.arange(len(rows)), lengths) * len(used) + columns
-        values = np.bincount(cells, self.weights[entries], len(rows) * len(used))
-        return values.reshape(len(rows), len(used)), np.append(used, n_inputs)
+        used, columns = np.unique(self.indices[entries], return_inverse=True)
+        values = np.zeros((len(rows), len(used)))
+        values[np.repeat(np.arange(len(rows)), lengths), columns] = self.weights[entries]
+        return values, np.append(used, -1)
 
 
 class PictureInputs(Inputs):
-    """Thumbnails, cut into patches of pixel values divided by 255 and centred."""
+    """Trimmed and padded pictures. Each is prepared at the model's size and cut into patches.
+
+    The values are divided by 255 and centred. A patch of nothing but white background is 0, so it says nothing.
+    """
+
+    BLOCK_ROWS = 1 << 8
+    FORWARD_ROWS = 4
 
     def __init__(self, column: pa.Array) -> None:
         super().__init__(column)
-        values = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-        self.pictures = values.reshape(-1, THUMBNAIL_SIDE, THUMBNAIL_SIDE, 3)
-
-    def minibatch(self, rows: np.ndarray, n_inputs: int, random: np.random.Generator | None = None) -> Minibatch:
-        pictures, count = self.pictures[rows], len(rows)
-        if random is not None:
-            flips = random.random((2, count)) < 0.5
-            turns = random.uniform(*pixels.TURN_RANGE, count)
-            shifts = random.uniform(*pixels.SHIFT_RANGE, (2, count))
-            pictures = pixels.vary(pictures, pixels.Variation(*flips, turns, *shifts))
-        across = THUMBNAIL_SIDE // PATCH_SIDE
-        patches = pictures.reshape(count, across, PATCH_SIDE, across, -1).swapaxes(2, 3)
-        return patches.reshape(count, -1, PATCH_VALUES) / np.float32(pixels.WHITE) - 0.5, ALL_ROWS
+        self.column = column
+
+    def minibatch(self, rows: np.ndarray, random: np.random.Generator | None = None) -> Minibatch:
+        across = pixels.MODEL_SIDE // PATCH_SIDE
+        patches = np.empty((len(rows), across * across, PATCH_VALUES), np.float32)
+        for row, own in zip(rows.tolist(), patches):
+            height, width, values = self.column[row].values()
+            picture = np.frombuffer(values.as_buffer(), np.uint8).reshape(height.as_py(), width.as_py(), 3)
+            resized = self._resized(picture if random is None else _varied(picture, random))
+            cut = resized.reshape(across, PATCH_SIDE, across, -1).swapaxes(1, 2).reshape(own.shape)
+            np.multiply(cut, np.float32(_PATCH_SCALE / pixels.WHITE), out=own)
+            own -= _PATCH_SCALE / 2
+            own[cut.min(axis=1) >= _BACKGROUND] = 0
+        return patches, ALL_ROWS
+
+    @staticmethod
+    def _resized(picture: np.ndarray) -> np.ndarray:
+        return pixels.resize_bicubic(picture, pixels.MODEL_SIDE, pixels.MODEL_SIDE)
+
+
+class UploadInputs(PictureInputs):
+    """Uploaded pictures, which the service loads as tensors without trimming them."""
+
+    @staticmethod
+    def _resized(picture: np.ndarray) -> np.ndarray:
+        return pixels.resize_bilinear(picture, pixels.MODEL_SIDE, pixels.MODEL_SIDE)
+
+
+def _varied(picture: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    draws = *(random.random(2) < 0.5), random.uniform(*pixels.TURN_RANGE), *random.uniform(*pixels.SHIFT_RANGE, 2)
+    return (pixels.vary(picture[None], pixels.Variation(*draws))[0] + 0.5).astype(np.uint8)

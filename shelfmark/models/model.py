@@ -16,14 +16,13 @@ from shelfmark.categories import N_CATEGORIES
 from shelfmark.errors import MissingDataError
 from shelfmark.functions.arrow import batch_column, to_lists, to_matrix
 from shelfmark.functions.columns import constant
-from shelfmark.models.architectures import FUSION, IMAGE, TEXT, Architecture
+from shelfmark.models.architectures import BACKBONE_LAYERS, FUSION, IMAGE, TERM_LAYER, TEXT, Architecture
+from shelfmark.models.inputs import UploadInputs
 from shelfmark.models.network import Layers, hidden_values, log_probabilities
 from shelfmark.operators.skew import join_salted
 from shelfmark.operators.tfidf import Vocabulary
 from shelfmark.sources.storage import materialize
 
-TERM_LAYER = TEXT.layer_names[0]
-
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -58,6 +57,21 @@ class Model:
         (matrix,) = self.require(IMAGE.layer_names).values()
         return len(matrix) - 1
 
+    @property
+    def backbone_layers(self) -> Layers:
+        """The image network that gives those features, if the model brings its own; else no layers."""
+        return {name: self.layers[name] for name in BACKBONE_LAYERS if name in self.layers}
+
+    def upload_features(self, picture: Column) -> Column:
+        """The features that the model's own image network finds in an uploaded picture; null for null."""
+        matrices = self._for_tasks(BACKBONE_LAYERS)
+
+        def extract(column: pa.Array) -> pa.Array:
+            features = UploadInputs(column.drop_null()).through(hidden_values, matrices()).astype(np.float32)
+            return to_lists(features, column.is_valid().to_numpy(zero_copy_only=False))
+
+        return batch_column(extract, "array<float>", picture)
+
     def features(self, architecture: Architecture, inputs: Column) -> Column:
         """The values that a network's last layer would get."""
         matrices = self._for_tasks(architecture.layer_names[:-1])

@@ -1,8 +1,8 @@
 """The arithmetic of a small classifier on one minibatch: dense layers with ReLU between them, then a softmax.
 
 A layer is one matrix with a row for each input and the bias as its last row. An input with a middle axis of
-picture patches has the first layer applied to every patch and the results averaged, which makes that layer a
-convolution with global average pooling.
+picture patches has the hidden layers applied to every patch, which makes them convolutions. Their last channels are
+averaged over the picture.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def new_layers(n_inputs: int, units: Mapping[str, int], seed: int) -> Layers:
 def hidden_values(matrices: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
     """The values after the given hidden layers."""
     for matrix in matrices:
-        values = _pool(_activate(matrix, values))
-    return values
+        values = _activate(matrix, values)
+    return _pool(values)
 
 
 def log_probabilities(matrices: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
@@ -53,27 +53,30 @@ def smoothed_targets(labels: np.ndarray, n_classes: int) -> np.ndarray:
 def gradients(
     matrices: Sequence[np.ndarray], values: np.ndarray, labels: np.ndarray, random: np.random.Generator, first: int = 0
 ) -> list[np.ndarray]:
-    """The gradient of the mean cross-entropy for each layer from ``first`` on, with dropout after the hidden ones."""
-    fed, gates = [values], []
-    for matrix in matrices[:-1]:
-        active = _activate(matrix, fed[-1])
-        pooled = _pool(active)
-        kept = (random.random(pooled.shape, np.float32) >= DROPOUT) / np.float32(1 - DROPOUT)
-        fed.append(pooled * kept)
-        gates.append((active > 0, kept))
-    predicted = np.exp(log_probabilities(matrices[-1:], fed[-1]))
-    error = (predicted - smoothed_targets(labels, predicted.shape[1])) / len(labels)
+    """The gradient of the mean cross-entropy for each layer from ``first`` on.
+
+    Dropout comes before the output layer, and after every hidden layer that is no convolution.
+    """
+    steps = []
+    for depth, matrix in enumerate(matrices):
+        is_last = depth == len(matrices) - 1
+        fed, kept = _pool(values) if is_last else values, np.float32(1)
+        if is_last or (depth and fed.ndim == 2):
+            kept = (random.random(fed.shape, np.float32) >= DROPOUT) / np.float32(1 - DROPOUT)
+            fed = fed * kept
+        steps.append((values, kept, fed))
+        values = np.exp(log_probabilities([matrix], fed)) if is_last else _activate(matrix, fed)
+    error = (values - smoothed_targets(labels, values.shape[1])) / len(labels)
     result = []
     for matrix in reversed(matrices[first:]):
-        inputs, errors = _as_rows(fed.pop()), _as_rows(error)
-        gradient = np.empty_like(matrix)
-        np.matmul(inputs.T, errors, out=gradient[:-1])
+        active, kept, fed = steps.pop()
+        gradient, errors = np.empty_like(matrix), _as_rows(error)
+        np.matmul(_as_rows(fed).T, errors, out=gradient[:-1])
         gradient[-1] = errors.sum(axis=0)
         result.append(gradient)
-        if len(gates) > first:
-            is_active, kept = gates.pop()
-            error = error @ matrix[:-1].T * kept
-            error = is_active * (error[:, None] / is_active.shape[1] if is_active.ndim == 3 else error)
+        if len(steps) > first:
+            error = (errors @ matrix[:-1].T).reshape(fed.shape) * kept
+            error = (active > 0) * (error[:, None] / active.shape[1] if active.ndim > fed.ndim else error)
     return result[::-1]
 
 

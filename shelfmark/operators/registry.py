@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.errors import SchemaError
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.runs import model_name
 from shelfmark.operators.skew import with_group_figures
 
 DEFAULT_MODELS = ("text", "image", "fusion")
 SERVING_STAGES = ("Staging", "Production")
+STAGES = ("None", *SERVING_STAGES, "Archived")
 VERSION_COLUMNS = ("run_id", "model_name", "registry_version", "registry_stage", "source")
 
 
@@ -52,6 +54,42 @@ def stage(versions: DataFrame, pending: DataFrame) -> DataFrame:
     )
 
 
+def promote(versions: DataFrame) -> DataFrame:
+    """Add ``new_stage``: each name's highest Staging version goes to Production and archives those that are there.
+
+    A name whose Production has an equal or higher version stays as it is, so promoting twice changes nothing more.
+    """
+    leaders = [_leader(F.col("registry_stage") == name).alias(name) for name in SERVING_STAGES]
+    new_stage = """CASE WHEN Staging IS NULL OR Production.version >= Staging.version THEN registry_stage
+                        WHEN run_id = Staging.run_id THEN 'Production'
+                        WHEN registry_stage = 'Production' THEN 'Archived'
+                        ELSE registry_stage END AS new_stage"""
+    compared = with_group_figures(versions, ["model_name"], *leaders, salt_by="run_id")
+    return compared.selectExpr(*versions.columns, new_stage)
+
+
+def move(versions: DataFrame, name: str, run_id: str, stage: str) -> DataFrame:
+    """Add ``new_stage``: one run goes to a stage. In a serving one, it archives the name's other runs."""
+    check_stage(stage)
+    rival = (F.col("model_name") == name) & (F.col("registry_stage") == stage) & F.lit(stage in SERVING_STAGES)
+    new_stage = F.when(F.col("run_id") == run_id, stage).when(rival, "Archived").otherwise(F.col("registry_stage"))
+    return versions.withColumn("new_stage", new_stage)
+
+
+def check_stage(stage: str | None) -> None:
+    """Refuse what is no stage."""
+    if stage not in STAGES:
+        raise SchemaError(f"a stage is one of {', '.join(STAGES)}, not {stage}")
+
+
+def stage_changes(moved: DataFrame) -> DataFrame:
+    """Each version's old and new stage, and whether it is the one that its name then serves from Production."""
+    served = _leader(F.col("new_stage") == "Production").alias("served")
+    return with_group_figures(moved, ["model_name"], served, salt_by="run_id").selectExpr(
+        *VERSION_COLUMNS[:3], "registry_stage AS old_stage", "new_stage", "run_id <=> served.run_id AS is_served"
+    )
+
+
 def model_names(versions: DataFrame) -> DataFrame:
     """The standard names, and every other name that has a version."""
     standard = versions.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(DEFAULT_MODELS))))
@@ -104,6 +142,12 @@ def release_summary(before: DataFrame, after: DataFrame, logged: DataFrame) -> D
     )
 
 
+def _leader(chosen: Column) -> Column:
+    """The highest ``version`` among the chosen rows of a group and its lowest ``run_id``; null if there are none."""
+    version = F.col("registry_version")
+    return F.min(F.when(chosen, F.struct(F.bitwise_not(version), "run_id", version.alias("version"))))
+
+
 def _as_versions(runs: DataFrame) -> DataFrame:
     source = F.col("source") if "source" in runs.columns else F.lit(None).cast("string")
     return runs.withColumns({"model_name": model_name(), "source": source})

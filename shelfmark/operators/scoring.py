@@ -10,7 +10,7 @@ from shelfmark.functions import scores
 from shelfmark.functions.images import is_usable
 from shelfmark.functions.text import has_text, is_filled
 from shelfmark.models.architectures import IMAGE, PIXEL, TEXT
-from shelfmark.models.backbones import thumbnails
+from shelfmark.models.backbones import network_inputs
 from shelfmark.models.model import Model
 from shelfmark.operators.listings import usable_backbones, with_image
 from shelfmark.operators.tfidf import with_terms
@@ -43,10 +43,10 @@ def score_images(images: DataFrame, model: Model) -> DataFrame:
     return images.select("file_name", model.output_percents(IMAGE, backbone).alias("percents"))
 
 
-def score_pixels(images: DataFrame, model: Model) -> DataFrame:
+def score_pixels(images: DataFrame, model: Model, *, prepared: bool) -> DataFrame:
     """``file_name`` and a pixel network's ``percents``, for each sound picture."""
     percents = model.output_percents(PIXEL, model.features(PIXEL, F.col("inputs")))
-    return thumbnails(images.drop("backbone")).select("file_name", percents.alias("percents"))
+    return network_inputs(images, prepared=prepared).select("file_name", percents.alias("percents"))
 
 
 def with_fusion_features(documents: DataFrame, model: Model) -> DataFrame:
@@ -66,8 +66,8 @@ def score_listings(listings: DataFrame, images: DataFrame, model: Model, *, excl
     documents = with_terms(listings).select(
         "row_id", "productid", "imageid", "terms", has_text().alias("has_text"), one_field.alias("one_field")
     )
-    featured = model.with_text_features(documents, "row_id")
-    scored = with_image(featured, usable_backbones(images, model.backbone_width), "left").withColumns(
+    pictured = with_image(documents, usable_backbones(images, model.backbone_width), "left")
+    scored = model.with_text_features(pictured, "row_id").withColumns(
         {
             "route": route(F.col("has_text"), F.isnotnull("backbone")),
             "percents": model.routed_percents(F.when(F.col("has_text"), F.col("text_features")), F.col("backbone")),

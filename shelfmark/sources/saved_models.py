@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.errors import MissingDataError
-from shelfmark.models.model import TERM_LAYER, Model
+from shelfmark.models.model import Model
 from shelfmark.operators.tfidf import Vocabulary
-from shelfmark.sources import storage, weights
+from shelfmark.sources import storage
 from shelfmark.sources.tables import has_table, read_table
+from shelfmark.sources.tracking import Tracking
+from shelfmark.sources.weights import IS_TERM_ROW, MAX_WEIGHTS, Weights, read_weights
 
 _VOCABULARY_SCHEMA = "term string, term_index bigint, doc_count bigint, idf double"
-_IS_TERM_ROW = f"layer = '{TERM_LAYER}' AND input_index >= 0"
+
+
+@dataclass(frozen=True)
+class Serving:
+    """A model by its name and stage in the registry in ``tracking_dir``."""
+
+    tracking_dir: str | None = None
+    model_name: str = "fusion"
+    stage: str = "Production"
+
+    def load(self, spark: SparkSession, otherwise: str | None = None) -> Model:
+        """That model, or if no registry is named the one in the folder ``otherwise``."""
+        if self.tracking_dir is None:
+            return load_model(spark, otherwise)
+        return load_model(spark, Tracking(spark, self.tracking_dir).source_of(self.model_name, self.stage))
 
 
 def write_vocabulary(table: DataFrame, path: str) -> None:
@@ -27,26 +44,24 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
 
 def save_model(spark: SparkSession, folder: str, model: Model) -> None:
     """Write a model's layers, vocabulary and IDF together, as ``model`` within ``folder``."""
-    if model.term_weights is not None:
-        model.term_weights.withColumn("layer", F.lit(TERM_LAYER)).write.parquet(f"{folder}/model/layers")
-    weights.write_layers(spark, f"{folder}/model/layers/dense.parquet", model.layers)
+    Weights(model.layers, model.term_weights).write(spark, f"{folder}/model/layers")
     if model.vocabulary is not None:
         write_vocabulary(model.vocabulary.table, f"{folder}/model/vocabulary")
 
 
-def load_model(spark: SparkSession, folder: str, max_weights: int = weights.MAX_WEIGHTS) -> Model:
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether ``save_model`` has written to a folder, or to its newest commit."""
+    return storage.exists(spark, f"{storage.current_folder(spark, folder)}/model")
+
+
+def load_model(spark: SparkSession, folder: str, max_weights: int = MAX_WEIGHTS) -> Model:
     """The model in a folder: a ``model_weights`` table, a training's output, or one commit of that.
 
     Beyond ``max_weights``, the rows of the text network's first layer stay a table and are joined to.
     """
     table, terms = _model_tables(spark, folder)
-    vocabulary = None if terms is None else Vocabulary(terms)
-    n_weights = weights.count_weights(table)
-    if n_weights <= max_weights:
-        return Model(weights.collect_layers(table, n_weights), vocabulary)
-    rest = table.where(f"NOT ({_IS_TERM_ROW})")
-    term_weights = table.where(_IS_TERM_ROW).select("input_index", "weights")
-    return Model(weights.collect_layers(rest, weights.count_weights(rest)), vocabulary, term_weights)
+    weights = Weights.load(table, max_weights)
+    return Model(weights.layers, None if terms is None else Vocabulary(terms), weights.term_rows)
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
@@ -60,10 +75,10 @@ def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 def _model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
     if has_table(spark, folder, "model_weights"):
         table = read_table(spark, folder, "model_weights")
-        return table, table.where(_IS_TERM_ROW).selectExpr("term", "bigint(input_index) AS term_index", "idf")
+        return table, table.where(IS_TERM_ROW).selectExpr("term", "bigint(input_index) AS term_index", "idf")
     saved = f"{storage.current_folder(spark, folder)}/model"
-    if not storage.exists(spark, saved):
+    if not has_model(spark, folder):
         raise MissingDataError(f"{folder} holds neither model_weights.parquet nor a saved model")
     has_terms = storage.exists(spark, f"{saved}/vocabulary")
     terms = read_vocabulary(spark, f"{saved}/vocabulary") if has_terms else None
-    return weights.read_weights(spark, f"{saved}/layers"), terms
+    return read_weights(spark, f"{saved}/layers"), terms

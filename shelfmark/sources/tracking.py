@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.errors import MissingDataError
 from shelfmark.operators import registry
-from shelfmark.sources.storage import Output
+from shelfmark.sources.storage import Output, materialize
 
 _LOG_SCHEMA = "run_id string, kind string, entry_name string, text_value string, number_value double"
 _VERSION_SCHEMA = (
@@ -35,28 +35,58 @@ class Tracking:
         """The whole run log."""
         return self._log.read_all("entries", _LOG_SCHEMA)
 
+    @property
+    def has_registry(self) -> bool:
+        """Whether any versions have been written yet."""
+        return bool(self._registry.numbers())
+
     def start_registry(self, versions: DataFrame) -> None:
         """Take over existing versions, unless the folder has a registry already."""
-        if not self._registry.numbers():
+        if not self.has_registry:
             self._replace_registry(versions.withColumn("is_new", F.lit(False)))
 
     def stage(self, pending: DataFrame) -> None:
         """Register in Staging the pending runs that have no version yet."""
         self._replace_registry(registry.stage(self.versions(), pending))
 
+    def promote(self) -> DataFrame:
+        """Move each name's newest Staging version to Production; give all versions with their ``new_stage``."""
+        return self._restage(registry.promote(self.versions()))
+
+    def move(self, name: str, version: int, stage: str) -> DataFrame:
+        """Move one version, be it an older one, to a stage; give all versions with their ``new_stage``."""
+        named = self.versions().where((F.col("model_name") == name) & (F.col("registry_version") == version))
+        (run_id,) = named.agg(F.min("run_id")).first()
+        if run_id is None:
+            raise MissingDataError(f"no model named {name} has a version {version}")
+        return self._restage(registry.move(self.versions(), name, run_id, stage))
+
     def versions(self) -> DataFrame:
         """All model versions; ``is_new`` marks those of the latest change."""
-        if not self._registry.numbers():
+        if not self.has_registry:
             return self._registry.read_all("versions", _VERSION_SCHEMA)
         return self._registry.read_latest("versions", _VERSION_SCHEMA)
 
-    def source_of(self, name: str, stage: str = "Staging") -> str:
-        """The folder of the model that a name serves from a stage."""
+    def served(self, name: str, stage: str) -> Row:
+        """The version that a name serves from a stage."""
         in_stage = self.versions().where((F.col("model_name") == name) & (F.col("registry_stage") == stage))
         served = in_stage.orderBy(F.desc("registry_version"), "run_id").first()
-        if served is None or served.source is None:
+        if served is None:
             raise MissingDataError(f"no saved model named {name} is in {stage}")
-        return served.source
+        return served
+
+    def source_of(self, name: str, stage: str = "Staging") -> str:
+        """The folder of that version's model."""
+        source = self.served(name, stage).source
+        if source is None:
+            raise MissingDataError(f"no saved model named {name} is in {stage}, only the record of one")
+        return source
+
+    def _restage(self, moved: DataFrame) -> DataFrame:
+        moved = materialize(moved)
+        changes = {"registry_stage": F.col("new_stage"), "is_new": F.lit(False)}
+        self._replace_registry(moved.withColumns(changes).drop("new_stage"))
+        return moved
 
     def _replace_registry(self, versions: DataFrame) -> None:
         with self._registry.commit() as folder:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,18 +13,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.errors import SchemaError
-from shelfmark.functions.arrow import to_lists, to_matrix
-from shelfmark.models.network import Layers
+from shelfmark.functions.arrow import Batches, map_batches, to_lists, to_matrix
+from shelfmark.models.architectures import TERM_LAYER, TEXT
+from shelfmark.models.network import Layers, new_layers
 from shelfmark.sources import storage
 
 # The most weights that are loaded into memory and broadcast: 128 MB.
 MAX_WEIGHTS = 1 << 25
 
+IS_TERM_ROW = f"layer = '{TERM_LAYER}' AND input_index >= 0"
+
 _SCHEMA = "layer string, input_index int, weights array<float>"
+_ROWS_DRAWN_TOGETHER = 1 << 12
+
+
+@dataclass(frozen=True, eq=False)
+class Weights:
+    """Layers in memory. If the text network's first is too large for that, it is just its bias there, and
+    ``term_rows`` is the table of ``input_index`` and ``weights`` for the rest.
+    """
+
+    layers: Layers
+    term_rows: DataFrame | None = None
+
+    @classmethod
+    def for_text(cls, spark: SparkSession, n_terms: int, seed: int, max_weights: int = MAX_WEIGHTS) -> Weights:
+        """An untrained text network. Its weights are the same whether or not they fit ``max_weights``."""
+        layers, width = new_layers(0, TEXT.units, seed), TEXT.units[TERM_LAYER]
+
+        def draw(first: int) -> np.ndarray:
+            limit, shape = math.sqrt(6 / (n_terms + width)), (min(_ROWS_DRAWN_TOGETHER, n_terms - first), width)
+            return np.random.default_rng([seed, first + 1]).uniform(-limit, limit, shape).astype(np.float32)
+
+        def draw_rows(batches: Batches) -> Batches:
+            for first in (first for batch in batches for first in batch["id"].to_pylist()):
+                rows = to_lists(draw(first))
+                yield pa.record_batch({"input_index": np.arange(len(rows), dtype=np.int32) + first, "weights": rows})
+
+        if n_terms * width + sum(matrix.size for matrix in layers.values()) <= max_weights:
+            drawn = map(draw, range(0, n_terms, _ROWS_DRAWN_TOGETHER))
+            return cls(layers | {TERM_LAYER: np.vstack([*drawn, layers[TERM_LAYER]])})
+        firsts = spark.range(0, n_terms, _ROWS_DRAWN_TOGETHER)
+        return cls(layers, storage.materialize(map_batches(firsts, draw_rows, "input_index int, weights array<float>")))
+
+    @classmethod
+    def load(cls, table: DataFrame, max_weights: int = MAX_WEIGHTS) -> Weights:
+        """The weights in a table. Beyond ``max_weights``, the rows of the terms stay where they are."""
+        n_weights = _count_weights(table)
+        if n_weights <= max_weights:
+            return cls(_collect_layers(table, n_weights))
+        rest = table.where(f"NOT ({IS_TERM_ROW})")
+        layers = _collect_layers(rest, _count_weights(rest))
+        return cls(layers, table.where(IS_TERM_ROW).select("input_index", "weights") if TERM_LAYER in layers else None)
 
+    def shapes(self) -> dict[str, object]:
+        """What tells the weights of one model from those of another."""
+        n_term_rows = 0 if self.term_rows is None else self.term_rows.count()
+        return {"term rows": n_term_rows, **{name: matrix.shape for name, matrix in self.layers.items()}}
 
-def write_layers(spark: SparkSession, path: str, layers: Layers) -> None:
-    """Write layers, which are in memory anyway, as one Parquet file."""
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Write a new table, which appears whole or not at all. The layers in memory need no Spark job."""
+        with storage.publishing(spark, path) as pending:
+            if self.term_rows is not None:
+                self.term_rows.withColumn("layer", F.lit(TERM_LAYER)).write.parquet(pending)
+            storage.write_file(spark, f"{pending}/dense.parquet", _as_parquet(self.layers))
+
+
+def read_weights(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``Weights.write`` wrote."""
+    return spark.read.schema(_SCHEMA).parquet(path)
+
+
+def _as_parquet(layers: Layers) -> bytes:
     table = pa.concat_tables(
         pa.table(
             {
@@ -34,21 +97,15 @@ def write_layers(spark: SparkSession, path: str, layers: Layers) -> None:
     )
     content = pa.BufferOutputStream()
     pq.write_table(table, content, use_dictionary=["layer"])
-    with storage.publishing(spark, path) as pending:
-        storage.write_file(spark, pending, content.getvalue().to_pybytes())
-
-
-def read_weights(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``write_layers`` wrote."""
-    return spark.read.schema(_SCHEMA).parquet(path)
+    return content.getvalue().to_pybytes()
 
 
-def count_weights(table: DataFrame) -> int:
+def _count_weights(table: DataFrame) -> int:
     """How many numbers a table of weights holds."""
     return table.agg(F.sum(F.size("weights"))).first()[0] or 0
 
 
-def collect_layers(table: DataFrame, n_weights: int) -> Layers:
+def _collect_layers(table: DataFrame, n_weights: int) -> Layers:
     """Load a table of ``n_weights`` weights as matrices, unless it is too large for that."""
     if n_weights > MAX_WEIGHTS:
         raise SchemaError(f"{n_weights} weights are more than the {MAX_WEIGHTS} that can be broadcast")

@@ -6,6 +6,9 @@ import pytest
 
 from shelfmark.models import network
 from shelfmark.models.inputs import PictureInputs, TermInputs
+from shelfmark.operators.pictures import Preparation
+
+PICTURE = pa.struct({"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
 
 
 @pytest.mark.parametrize("shape", [(6, 5), (6, 3, 5)], ids=["dense", "patches"])
@@ -32,17 +35,33 @@ def test_a_step_leaves_unused_rows_alone():
     assert matrix == pytest.approx(np.array([[0, 0], [-0.5, 0.5], [0, 0], [0, -0.5]]), abs=1e-4)
 
 
-def test_terms_beyond_the_inputs_wrap_around_them():
-    vectors = [([9], [9.0]), ([0, 1, 5], [1.0, 2.0, 4.0]), ([], []), ([3], [8.0])]
+def test_dropout_comes_before_the_output_layer_even_without_a_hidden_one():
+    (gradient,) = network.gradients([np.zeros((5001, 3))], np.ones((1, 5000)), np.array([0]), np.random.default_rng(0))
+    assert np.mean(gradient[:-1, 0] == 0) == pytest.approx(0.2, abs=0.02)
+
+
+def test_every_term_meets_a_row_of_its_own():
+    vectors = [([9], [9.0]), ([0, 1, 1 << 17], [1.0, 2.0, 4.0]), ([], []), ([3], [8.0])]
     column = pa.array([{"indices": indices, "weights": weights} for indices, weights in vectors])[1:]
-    values, used = TermInputs(column).minibatch(np.array([2, 1, 0]), n_inputs=4)
-    assert used.tolist() == [0, 1, 3, 4]
-    assert values.tolist() == [[0, 0, 8], [0, 0, 0], [1, 6, 0]]
+    terms, renumbered = TermInputs.renumbered(column)
+    assert terms.tolist() == [0, 1, 3, 1 << 17]
+    for vectors, rows in ((column, [0, 1, 3, 1 << 17, -1]), (renumbered, [0, 1, 2, 3, -1])):
+        values, used = TermInputs(vectors).minibatch(np.array([2, 1, 0]))
+        assert (used.tolist(), values.tolist()) == (rows, [[0, 0, 8, 0], [0, 0, 0, 0], [1, 2, 0, 4]])
+
+
+@pytest.mark.parametrize("side", [21, 224])
+def test_prepared_pictures_are_cut_into_square_patches_and_varied_only_on_request(side):
+    picture = np.random.default_rng(0).integers(0, 256, (side, side, 3), np.uint8)
+    column = pa.array([{"height": side, "width": side, "pixels": picture.tobytes()}], PICTURE)
+    inputs, rows = PictureInputs(column), np.array([0])
+    patches, _ = inputs.minibatch(rows)
+    assert patches.size == 224 * 224 * 3
+    prepared = Preparation().resize(picture)
+    assert (128 * patches[0, 9] + 0.5) * 255 == pytest.approx(prepared[32:64, 64:96].ravel(), abs=1e-3)
+    assert not np.allclose(patches, inputs.minibatch(rows, np.random.default_rng(0))[0])
 
 
-def test_pictures_are_cut_into_square_patches_and_varied_only_on_request():
-    picture = np.random.default_rng(0).integers(0, 256, (16, 16, 3), np.uint8)
-    inputs, rows = PictureInputs(pa.array([picture.tobytes()])), np.array([0])
-    patches, _ = inputs.minibatch(rows, 12)
-    assert (patches[0, 9] + 0.5) * 255 == pytest.approx(picture[2:4, 2:4].ravel(), abs=1e-3)
-    assert not np.allclose(patches, inputs.minibatch(rows, 12, np.random.default_rng(0))[0])
+def test_the_last_channels_are_what_is_pooled():
+    identity, less_one = np.array([[1.0], [0.0]]), np.array([[1.0], [-1.0]])
+    assert network.hidden_values([identity, less_one], np.array([[[0.0], [2.0]]])).tolist() == [[0.5]]

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.jobs import all_jobs
-from shelfmark.operators import pictures
+from shelfmark.operators import listings, pictures
+from shelfmark.operators.as_of import with_next_event
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.skew import join_salted, with_group_figures
 from shelfmark.session import session_defaults
+from shelfmark.sources.datasets import Dataset
+from shelfmark.sources.storage import materialize
 from tests.support.failures import losing_tasks
 
 # A small table is shuffled as a large one would be, and Spark gives no help with hot keys.
@@ -54,6 +57,27 @@ def test_salted_join_gives_the_same_rows_without_gathering_a_hot_key(spark, hot_
     assert largest_task_share(salted) < 0.25 < 1 / 3 <= largest_task_share(plain)
 
 
+def test_a_key_with_half_a_percent_of_the_rows_is_split(spark, hot_rows):
+    rows = spark.range(2_000_000, numPartitions=8).selectExpr("id", "IF(id % 200 = 0, -1, id) AS key")
+    joined = join_salted(rows, spark.range(-1, 0).toDF("key"), "key", "inner", salt_by="id")
+    assert joined.select(F.spark_partition_id()).distinct().count() >= 6
+
+
+def test_no_pixel_is_shuffled_to_pick_the_wanted_pictures(spark, awkward_dir, hot_rows):
+    dataset = Dataset.open(spark, awkward_dir)
+    plan = plan_of(listings.wanted_pictures(dataset.images, listings.listed_files(dataset.features)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_next_events_of_a_hot_key_are_found_across_periods_and_tasks(spark, hot_rows):
+    rows = hot_rows.withColumn("at", F.timestamp_seconds("id"))
+    events = spark.range(0, 100_001, 5_000).selectExpr("0L AS key", "timestamp_seconds(id) AS at", "id AS number")
+    found = with_next_event(rows, events.union(events.withColumn("number", F.lit(10**6))), "key", "at")
+    expected = "IF(key = 0 AND id <= 100000, ceil(id / 5000) * 5000, NULL)"
+    assert found.where(f"event.number <=> {expected}").count() == N_ROWS
+    assert largest_task_share(materialize(found)) < 0.25
+
+
 def test_a_task_does_not_hold_on_to_the_pictures_that_it_has_made(spark):
     def enlarge(picture):
         peak_mb = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10
@@ -81,6 +105,8 @@ def test_numbering_is_consecutive_and_spread_even_if_tasks_are_lost(hot_rows):
         "clean_product_text",
         "strip_product_html",
         "product_word_counts",
+        "stemmed_count_vectors",
+        "tfidf_vectors",
         "model_input_tensors",
         "augment_images",
         "top_categories",

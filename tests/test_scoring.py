@@ -7,15 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.errors import MissingDataError, SchemaError
-from shelfmark.functions.uploads import decode
 from shelfmark.operators import scoring as operators
 from shelfmark.operators.requests import REFUSAL_MESSAGES
-from shelfmark.plans import scoring
+from shelfmark.plans import feedback, scoring
 from shelfmark.sources.datasets import Dataset
 from shelfmark.sources.saved_models import load_model, save_model
 from shelfmark.streaming.requests import stream_answer_requests
 from tests.support import awkward, plain
 from tests.support.compare import assert_rows, by_key, records
+from tests.support.files import stored_channels
 from tests.support.tables import json_lines, load, write_tables, written
 
 UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -25,16 +25,16 @@ def outcome_of(request):
     if request["upload"] is not None:
         if request["upload_name"] is None or request["upload_name"].split(".")[-1] not in ("jpg", "jpeg"):
             return "bad_extension"
-        if decode(request["upload"]) is None:
+        if stored_channels(request["upload"]) is None:
             return "unreadable"
-        if decode(request["upload"])[1].shape[2] != 3:
+        if stored_channels(request["upload"]) != 3:
             return "not_rgb"
     if request["result_limit"] is not None and request["result_limit"] <= 0:
         return "bad_limit"
     return "ok" if request["upload"] or request["designation"] or request["description"] else "no_data"
 
 
-def answers(folder):
+def answers(folder, cut=True):
     model = plain.StoredModel(folder)
     for request in plain.distinct(load(folder, "predict_requests"), "request_id"):
         outcome = outcome_of(request)
@@ -46,7 +46,7 @@ def answers(folder):
         has_text = request["designation"] or request["description"]
         route = "text" if not request["upload"] else "fusion" if has_text else "image"
         scored = zip(awkward.CODES, model.percents(route, request, request["backbone"]))
-        best = sorted(scored, key=lambda pair: -pair[1])[: request["result_limit"]]
+        best = sorted(scored, key=lambda pair: -pair[1])[: request["result_limit"] if cut else None]
         yield request["request_id"], "ok", route, *zip(*best)
 
 
@@ -143,6 +143,28 @@ def test_stream_answers_each_request_once_as_the_batch_job_does(spark, input_dir
     assert_rows(stream_answer_requests(spark, input_dir), answers(input_dir))
 
 
+def test_each_answer_is_judged_by_the_next_feedback_on_its_product(spark, input_dir, output_dir):
+    times = {call["call_id"]: call["sent_at"] for call in load(input_dir, "api_calls")}
+    requests, posts, expected = {row["request_id"]: row for row in load(input_dir, "predict_requests")}, {}, []
+    for post in records(feedback.parse_feedback_posts(spark, input_dir)):
+        if post["real_category_id"] in awkward.CODES:
+            verdict = times[post["call_id"]], post["call_id"], post["real_category_id"]
+            posts.setdefault(post["product_id"], []).append(verdict)
+    for request_id, outcome, route, codes, _ in answers(input_dir, cut=False):
+        if outcome == "ok":
+            request = requests[request_id]
+            later = (post for post in posts.get(request["product_id"], []) if post[0] >= request["sent_at"])
+            _, call_id, code = min(later, default=(None, None, None))
+            rank = code and codes.index(code) + 1
+            was_offered = rank and rank <= (request["result_limit"] or 27)
+            expected.append((request_id, route, codes[0], call_id, code, rank, was_offered))
+    assert_rows(scoring.backtest_on_feedback(spark, input_dir, output_dir), expected)
+    for line in written(output_dir, "routes"):
+        ranks = [row[5] for row in expected if row[1] == line["route"]]
+        assert (line["n_answers"], line["n_with_feedback"]) == (len(ranks), len(ranks) - ranks.count(None))
+        assert (line["accuracy"] or 0) * line["n_with_feedback"] == pytest.approx(ranks.count(1))
+
+
 def test_uploads_are_stored_under_the_new_names_returned(spark, input_dir, output_dir):
     uploads = {row["request_id"]: row for row in load(input_dir, "predict_requests") if row["upload"] is not None}
     named = records(scoring.name_uploaded_images(spark, input_dir, output_dir))
