@@ -23,23 +23,28 @@ def local_graph_sizes(centres: DataFrame, edges: DataFrame) -> DataFrame:
     """
     ends = F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
     directions = F.expr("max(int(source <= target)) + max(int(source > target))")
-    pairs = materialize(edges.groupBy(*ends).agg(directions.alias("n_edges")))
+    pairs = edges.groupBy(*ends).agg(directions.alias("n_edges"))
+    pairs = materialize(pairs.withColumn("pair_no", F.monotonically_increasing_id()))
     uphill = materialize(_uphill_neighbours(pairs))
     # A neighbour brings itself, the edges between the two, and its own loop.
     neighbours = uphill.selectExpr("low", "inline(higher)").selectExpr(
-        "stack(2, low.node, n_edges + n_loops, node, n_edges + low.n_loops) AS (node, n_edges)", "true AS is_neighbour"
+        "stack(2, low.node, low.name, n_edges + n_loops, node, name, n_edges + low.n_loops) AS (node, name, n_edges)"
+    )
+    around = (
+        neighbours.unionByName(_across_triangles(uphill), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("name").alias("name"), F.count("name").alias("n_neighbours"), F.sum("n_edges").alias("n_edges"))
     )
     parts = [
         centres.selectExpr("node", "true AS is_centre"),
         pairs.where("a = b").selectExpr("a AS node", "n_edges"),
-        neighbours,
-        _across_triangles(uphill),
+        around.selectExpr("name AS node", "n_neighbours", "n_edges"),
     ]
     sizes = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("node")
         .agg(
-            (F.count("is_neighbour") + 1).alias("n_nodes"),
+            (F.zeroifnull(F.sum("n_neighbours")) + 1).alias("n_nodes"),
             F.zeroifnull(F.sum("n_edges")).alias("n_edges"),
             F.bool_or("is_centre").alias("is_centre"),
         )
@@ -80,21 +85,34 @@ def edges_among(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_salted(into_members, members.toDF("source"), "source", "semi", salt_by="target")
 
 
+def with_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add how many distinct edges leave each ``node``, arrive at it and touch it. A loop counts once in each."""
+    ends = edges.selectExpr("explode(array_distinct(array(source, target))) AS node", "source", "target")
+    degrees = ends.groupBy("node").agg(
+        F.expr("count_if(node = source) AS n_out"),
+        F.expr("count_if(node = target) AS n_in"),
+        F.expr("count(*) AS n_links"),
+    )
+    return nodes.join(degrees, "node", "left").fillna(0, degrees.columns[1:])
+
+
 def _uphill_neighbours(pairs: DataFrame) -> DataFrame:
     """For each node ``low``, its ``higher`` neighbours by degree, ascending.
 
-    Among m edges no node has more than sqrt(2m) neighbours of a higher degree, and a hub has next to none.
+    Among m edges no node has more than sqrt(2m) neighbours of a higher degree, and a hub has next to none. Beside
+    its ``name`` each has a number, ``node``, which is all that the search for triangles has to move.
     """
-    ends = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS node", "concat(a, b) AS both")
+    ends = pairs.selectExpr("*", "posexplode(array_distinct(array(a, b))) AS (side, name)")
     ranked = with_group_figures(
         ends,
-        ["node"],
+        ["name"],
+        F.expr("min(2 * pair_no + side) AS node"),
         F.expr("count_if(a != b) AS degree"),
         F.expr("int(count_if(a = b)) AS n_loops"),
-        salt_by="both",
+        salt_by="pair_no",
     )
-    end = F.struct("degree", "node", "n_loops")
-    edges = ranked.where("a != b").groupBy("a", "b", "n_edges").agg(F.min(end).alias("low"), F.max(end).alias("high"))
+    end = F.struct("degree", "node", "name", "n_loops")
+    edges = ranked.where("a != b").groupBy("pair_no", "n_edges").agg(F.min(end).alias("low"), F.max(end).alias("high"))
     return edges.groupBy("low").agg(F.sort_array(F.collect_list(F.struct("high.*", "n_edges"))).alias("higher"))
 
 
@@ -115,7 +133,7 @@ def _across_triangles(uphill: DataFrame) -> DataFrame:
         .withColumns(tops_of("low", F.expr("slice(higher, place + 2, size(higher))")))
     )
     from_mid = uphill.selectExpr("low.node AS mid", "higher").withColumns(tops_of("mid", F.col("higher")))
-    paths = join_salted(from_low.drop("higher"), from_mid.drop("higher"), "mid", "inner", salt_by="low")
+    paths = join_salted(from_low.drop("higher", "up"), from_mid.drop("higher"), "mid", "inner", salt_by="low")
     closed = paths.withColumn("tops", F.array_intersect("low_tops", "mid_tops"))
     corners = """concat(
         array(named_struct('node', low, 'n_edges', size(tops) + size(array_intersect(tops, mid_mutual))),

@@ -40,14 +40,17 @@ def resolve_links(pages: DataFrame, strategy: str = "shortest") -> DataFrame:
 def backlinks(published: DataFrame, links: DataFrame) -> DataFrame:
     """For each published slug, the sorted ``source_paths`` of the pages that link to it.
 
-    A list is never cut short, so that of a page which most others link to has to fit into one row. On a site
-    too large for that, read the valid rows of ``resolve_links``, which say the same with a row for each link.
+    The links are sorted and gathered range by range, so those of a page that most others link to are shared among
+    many tasks, and only the finished parts are laid end to end. A list is never cut short and so has to fit into
+    one row. On a site too large for that, read the valid rows of ``resolve_links``, which say the same.
     """
     incoming = links.where("is_valid").selectExpr("target_slug AS slug", "file_path")
-    every_slug = incoming.unionByName(published.select("slug"), allowMissingColumns=True)
-    return every_slug.groupBy("slug").agg(
-        F.count("file_path").alias("n_backlinks"), F.sort_array(F.collect_list("file_path")).alias("source_paths")
-    )
+    every_slug = materialize(incoming.unionByName(published.select("slug"), allowMissingColumns=True))
+    ranges = every_slug.repartitionByRange("slug", "file_path").withColumn("range", F.spark_partition_id())
+    parts = ranges.groupBy("slug", "range").agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
+    in_order = F.sort_array(F.collect_list(F.struct("range", "paths")))["paths"]
+    n_backlinks = F.sum(F.size("paths")).alias("n_backlinks")
+    return parts.groupBy("slug").agg(n_backlinks, F.flatten(in_order).alias("source_paths"))
 
 
 def _addresses(named: DataFrame, *, by_name: bool) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import pages as page
 from shelfmark.operators.skew import with_group_figures
 
+TAG_PREFIX = "tags/"
+
 
 def with_names(pages: DataFrame) -> DataFrame:
     """Add each page's ``slug`` and ``title``."""
@@ -89,6 +93,22 @@ def redirects(published: DataFrame) -> DataFrame:
     return with_group_figures(claims, ["address"], F.count("*").alias("n_claims"), salt_by="file_path")
 
 
+def tag_edges(published: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+    """An edge from each page's slug to the node of each of its own tags, but for the ``hidden`` ones."""
+    tagged = published.select("slug", F.explode(page.own_tags()).alias("tag")).where(~F.col("tag").isin(*hidden))
+    return tagged.select(F.col("slug").alias("source"), F.concat(F.lit(TAG_PREFIX), "tag").alias("target"))
+
+
+def graph_nodes(published: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every slug and every target of an edge as a ``node``, with ``is_tag`` and the ``label`` that is drawn for it."""
+    pages = published.select(F.col("slug").alias("node"), F.struct("file_path", "title").alias("page"))
+    named = pages.unionByName(edges.selectExpr("target AS node"), allowMissingColumns=True)
+    is_tag = F.col("node").startswith(TAG_PREFIX)
+    tag = F.concat(F.lit("#"), F.substr("node", F.lit(len(TAG_PREFIX) + 1)))
+    label = F.when(is_tag, tag).otherwise(F.max("page")["title"])
+    return named.groupBy("node").agg(is_tag.alias("is_tag"), label.alias("label"))
+
+
 def content_index(published: DataFrame, links: DataFrame, build_time: Column) -> DataFrame:
     """One entry for each slug, from the last of the pages that share it."""
     chosen = published.groupBy("slug").agg(F.max("file_path").alias("file_path"))

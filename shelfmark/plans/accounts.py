@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import accounts, changes
+from shelfmark.errors import SchemaError
+from shelfmark.operators import accounts, changes, records
+from shelfmark.sources.feedback_store import read_feedback
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_table
 
@@ -43,6 +45,28 @@ def user_page(
     return changes.page(users.where(F.col("email") == email) if email else users, "user_id", skip, limit)
 
 
+def lookup_by_id(
+    spark: SparkSession, input_dir: str, kind: str | None = None, record_id: int | None = None
+) -> DataFrame:
+    """Fetch every stored account and feedback row that the logged calls name, and tell which ids do not exist.
+
+    With a ``kind``, 'user' or 'feedback', and a ``record_id``, just that one is looked up, named by a call or not.
+    """
+    calls = read_table(spark, input_dir, "api_calls")
+    tables = {"user": read_table(spark, input_dir, "api_users"), "feedback": read_feedback(spark, input_dir)}
+    if kind is None and record_id is None:
+        return records.fetch(records.named_in(calls), tables)
+    if kind not in records.ID_COLUMNS or record_id is None:
+        raise SchemaError(f"a single lookup takes a record_id and a kind: {' or '.join(records.ID_COLUMNS)}")
+    wanted = calls.where(F.col(records.ID_COLUMNS[kind]) == record_id).agg(
+        F.lit(kind).alias("kind"),
+        F.lit(record_id).cast("bigint").alias("record_id"),
+        F.count_distinct("call_id").alias("n_calls"),
+    )
+    with_id = {name: table.where(F.col(records.ID_COLUMNS[name]) == record_id) for name, table in tables.items()}
+    return records.fetch(wanted, with_id)
+
+
 def audit_call_rights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each caller's calls by whether the account's flags allow them."""
     return accounts.audit_rights(read_table(spark, input_dir, "api_calls"), read_table(spark, input_dir, "api_users"))

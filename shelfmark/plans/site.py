@@ -101,23 +101,48 @@ def local_graphs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the pages and tags next to every page, and the links among them."""
     pages = _page_bodies(spark, input_dir)
     published = site.published_pages(pages)
-    tagged = published.select("slug", F.explode(page.own_tags()).alias("tag")).selectExpr("slug", "'tags/' || tag")
-    sizes = graph.local_graph_sizes(published.selectExpr("slug AS node"), _link_edges(pages).union(tagged))
+    sizes = graph.local_graph_sizes(published.selectExpr("slug AS node"), _edges(pages, tags=True))
     return sizes.withColumnRenamed("node", "slug")
 
 
+def site_graph(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tags: bool = True,
+    hidden_tags: tuple[str, ...] = (),
+    start: str | None = None,
+    max_depth: int = 1,
+) -> DataFrame:
+    """Build the graph view's data: write the labelled ``nodes`` of pages and tags, and the ``edges`` between them.
+
+    With a ``start`` page, only what lies within ``max_depth`` edges of it is kept, in either direction and through
+    tags too. Gives the nodes, with the numbers of kept edges that leave, reach and touch each.
+    """
+    pages = _page_bodies(spark, input_dir)
+    edges = materialize(_edges(pages, tags, hidden_tags).distinct())
+    nodes = site.graph_nodes(_published(spark, input_dir), edges)
+    if start is not None:
+        near = materialize(graph.hops_from(_node(pages, start), edges, max_depth).select("node"))
+        nodes, edges = nodes.join(near, "node"), materialize(graph.edges_among(near, edges))
+    counted = graph.with_degrees(nodes, edges)
+    return Output.at(spark, output_dir).publish({"nodes": counted, "edges": edges}).read_latest("nodes", counted.schema)
+
+
 def page_neighbourhood(
     spark: SparkSession, input_dir: str, start: str = "index", max_depth: int | None = None
 ) -> DataFrame:
     """Find the pages that links connect with the ``start`` page, and how many links away each one is."""
     pages = _page_bodies(spark, input_dir)
-    return graph.hops_from(_node(pages, start), _link_edges(pages), max_depth).withColumnRenamed("node", "slug")
+    return graph.hops_from(_node(pages, start), _edges(pages), max_depth).withColumnRenamed("node", "slug")
 
 
-def neighbourhood_links(spark: SparkSession, input_dir: str, start: str = "index", max_depth: int = 1) -> DataFrame:
-    """List the links that a page's graph view draws: all those among the pages within ``max_depth`` of it."""
+def neighbourhood_links(
+    spark: SparkSession, input_dir: str, start: str = "index", max_depth: int = 1, tags: bool = False
+) -> DataFrame:
+    """List the links among the pages within ``max_depth`` of a page, with ``tags`` as nodes on request."""
     pages = _page_bodies(spark, input_dir)
-    edges = materialize(_link_edges(pages).distinct())
+    edges = materialize(_edges(pages, tags).distinct())
     inside = graph.edges_among(graph.hops_from(_node(pages, start), edges, max_depth), edges)
     return inside.selectExpr("source AS source_slug", "target AS target_slug")
 
@@ -150,8 +175,9 @@ def _node(pages: DataFrame, slug: str) -> DataFrame:
     return site.published_pages(pages).where(F.col("slug") == slug).selectExpr("slug AS node")
 
 
-def _link_edges(pages: DataFrame) -> DataFrame:
-    return links.resolve_links(pages).where("is_valid").selectExpr("source_slug AS source", "target_slug AS target")
+def _edges(pages: DataFrame, tags: bool = False, hidden_tags: tuple[str, ...] = ()) -> DataFrame:
+    valid = links.resolve_links(pages).where("is_valid").selectExpr("source_slug AS source", "target_slug AS target")
+    return valid.union(site.tag_edges(site.published_pages(pages), hidden_tags)) if tags else valid
 
 
 def _instant(text: str) -> Column:
