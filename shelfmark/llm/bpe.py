@@ -62,7 +62,7 @@ class Vocabulary:
         _check_is_byte_level(file)
         ids, to_bytes = file["model"]["vocab"], _byte_alphabet()
         added = {token["content"]: token["id"] for token in file["added_tokens"]}
-        spelt = {number: text.translate(to_bytes).encode("latin-1") for text, number in ids.items() if text not in added}
+        spelt = {ids[text]: text.translate(to_bytes).encode("latin-1") for text in ids if text not in added}
         origins = {number: (-1, number, number) for number, spelling in spelt.items() if len(spelling) == 1}
         if len(origins) != 256:
             raise SchemaError("the tokenizer must have a token for each byte")
@@ -221,7 +221,7 @@ class TrieEncoder:
         self._states, self._endings, self._n_long_nodes = _Memo(self._state), _Memo(self._ending), 0
 
     def _state(self, tail: bytes) -> tuple[_Memo, list[tuple]]:
-        """For the longest end of a path that begins a token: the state after each byte, and the tokens that end here."""
+        """For a path's longest end that begins a token: the state after each byte, and the tokens that end here."""
 
         def after(byte: int) -> tuple:
             longer = tail + bytes([byte])

@@ -78,7 +78,9 @@ def rate_quality(spark: SparkSession, input_dir: str, rules: QualityRules = Qual
     return judge_quality(documents, likeness_to_good(documents, input_dir), rules)
 
 
-def shard_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None, n_shards: int = 24) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_shards: int = 24
+) -> DataFrame:
     """Write the documents into shards of near equal bytes, and list what each shard holds.
 
     ``slot`` is a document's place in its shard. Run again on the same output folder, the job edits the stored

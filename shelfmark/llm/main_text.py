@@ -30,7 +30,9 @@ from shelfmark.llm.words import in_pieces
 # HTML elements by what they do to the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
-_FURNITURE = set("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+_FURNITURE = set(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 _LAYOUT = set("article aside body center div footer form header hr main nav section".split())
 _BLOCKS = _LAYOUT | set(
     """address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup li menu ol p

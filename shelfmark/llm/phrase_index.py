@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, list_offsets, map_batches
 from shelfmark.llm.corpus import id_and_text, whole_text
-from shelfmark.llm.words import AT_PUNCTUATION, Words, as_lists, bounded_slices, in_pieces, offsets_of, places_in, ranges
+from shelfmark.llm.words import (
+    AT_PUNCTUATION,
+    Words,
+    as_lists,
+    bounded_slices,
+    in_pieces,
+    offsets_of,
+    places_in,
+    ranges,
+)
 from shelfmark.session import ship_package
 from shelfmark.sources.storage import materialize, scratch_folder
 

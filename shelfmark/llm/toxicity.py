@@ -71,7 +71,8 @@ class ToxicityModel:
             raise ValueError(f"the voters could cast more than {_MAX_BALLOTS} different ballots; merge some lexicons")
         voted = materialize(_vote(rows, voters))
         tally = voted.groupBy("ballot", "toxic").agg(F.count("*").alias("n"), F.sum("size").alias("size")).toArrow()
-        label_model = LabelModel.fit(tally["ballot"].to_numpy(), tally["n"].to_numpy(), _known(tally), len(voters.names))
+        ballots, counts = tally["ballot"].to_numpy(), tally["n"].to_numpy()
+        label_model = LabelModel.fit(ballots, counts, _known(tally), len(voters.names))
         sample = _sample(rows, voted, tally, label_model, supervision.sample_words)
         features, targets = _collect_features(sample, voters, supervision.hash_bits)
         return cls(voters, label_model, supervision.hash_bits, _fit_logistic(features, targets, supervision.penalty))

@@ -180,7 +180,7 @@ def _gzip_members(chunks: Iterable[tuple], level: int) -> Iterator[bytes]:
 
 
 def _cut_at_zero_bytes(pieces: Iterable[bytes]) -> Iterator[bytes]:
-    """Rows that give the gzip stream back when a zero byte follows each. An empty member, which ends in one, pads it."""
+    """Rows that give the stream back when a zero byte follows each. An empty member, which ends in one, pads it."""
     rest = b""
     for piece in pieces:
         row, zero, rest = (rest + piece).rpartition(b"\0")

@@ -17,8 +17,9 @@ from tests.llm import plain
 from tests.llm.rows import load, odd_documents, plan_of, table
 from tests.support.compare import assert_rows
 
-PIECES = ["a", "aa", "e", " ", "\n", "\t", "'s", "'", "T", "the", "ing", "0", "00", "=", "-", ".", "é", "日", "😀", "\xa0"]
-TEXTS = st.lists(st.sampled_from([*PIECES, "\x1c", "\x85", "<|endoftext|>", "<|end"]) | st.text(max_size=2)).map("".join)
+PIECES = [*"a aa e 's ' T the ing 0 00 = - . é 日 😀".split(), " ", "\n", "\t", "\xa0"]
+ODD_PIECES = ["\x1c", "\x85", "<|endoftext|>", "<|end"]
+TEXTS = st.lists(st.sampled_from(PIECES + ODD_PIECES) | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,7 @@ def test_every_token_and_long_runs(encoder, tokenizer, vocabulary):
 
 
 def test_every_character_is_cut_into_words_as_by_the_library(encoder, tokenizer):
-    characters = [chr(code) for code in (*range(0x40000), *range(0xE0000, 0xE0200), sys.maxunicode) if not 0xD800 <= code < 0xE000]
+    characters = list(map(chr, (*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), sys.maxunicode)))
     for start in range(0, len(characters), 2000):
         text = "".join(f"a{character}1{character}!{character}" for character in characters[start : start + 2000])
         expected = [text[first:last] for _, (first, last) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]

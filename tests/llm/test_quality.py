@@ -41,7 +41,8 @@ def test_figures_of_odd_and_repetitive_texts(spark, likeness):
 
 def test_the_ratio_does_not_depend_on_length(spark, likeness):
     texts = [prose(7, 100), prose(7, 5000), junk(7), " ".join(map(junk, range(50))), None]
-    ratios = [row["log_ratio"] for row in records(judge_quality(table(spark, "documents", enumerate(texts)), likeness).orderBy("doc_id"))]
+    judged = judge_quality(table(spark, "documents", enumerate(texts)), likeness)
+    ratios = [row["log_ratio"] for row in records(judged.orderBy("doc_id"))]
     assert ratios[0] == pytest.approx(ratios[1], abs=0.1) and ratios[2] == pytest.approx(ratios[3], abs=0.3)
     assert ratios[0] > -0.2 and ratios[2] < -1 and ratios[4] == 0
 

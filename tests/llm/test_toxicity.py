@@ -39,7 +39,8 @@ def model(spark):
     """Fitted on a sample, with odd rows and labels, and with a third of all rows copies of one toxic text."""
     copies = [(n, with_insults(prose(6, 90), INVENTED_INSULTS, 6)) for n in range(1200, 3000, 6)]
     documents = [*corpus(INVENTED_INSULTS, range(10, 610)), *copies]
-    labels = [(n, None, int(n % 6 == 0)) for n, _ in documents if n % 5 < 3] + [(None, 1, 1), (801, 1, None), (12, 1, 0)]
+    labels = [(n, None, int(n % 6 == 0)) for n, _ in documents if n % 5 < 3]
+    labels += [(None, 1, 1), (801, 1, None), (12, 1, 0)]
     rows = table(spark, "documents", [*documents, *odd_documents()])
     return ToxicityModel.fit(rows, table(spark, "labels", labels), supervision=Supervision(sample_words=60_000))
 
