@@ -129,7 +129,7 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
 
 
 def _node(verdict: Column, host: str) -> Column:
-    """A host has one node for trust and one for distrust, so that one join moves both."""
+    """A host has a node for each verdict, so that one join moves both. Verdicts are equally long."""
     return F.concat(verdict, host)
 
 

@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -84,7 +84,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
 
 
 def write_chunks(chunks: DataFrame, folder: str, in_order: bool = False, level: int = 1) -> None:
-    """Write a chunk table into a new folder: one archive for each task, one gzip member for each record.
+    """Write a chunk table into a new folder: one ``.warc.gz`` file for each task, one gzip member for each record.
 
     The chunks are first brought together by record, unless they are known to be ``in_order`` within each
     partition. A record with a missing chunk fails the job.
@@ -103,6 +103,9 @@ def write_chunks(chunks: DataFrame, folder: str, in_order: bool = False, level:
         chunks = chunks.repartition("record_id").dropDuplicates(["record_id", "chunk_no"])
         chunks = chunks.sortWithinPartitions("record_id", "chunk_no")
     map_batches(chunks, compress, "value binary").select(F.col("value").cast("string")).write.text(folder, lineSep="\0")
+    spark = chunks.sparkSession
+    for number, file in enumerate(sorted(spark.read.format("binaryFile").load(folder).inputFiles())):
+        storage.move(spark, unquote(file), f"{folder}/part-{number:06d}.warc.gz")
 
 
 def field(name: str) -> Column:

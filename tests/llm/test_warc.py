@@ -65,7 +65,7 @@ def test_small_payloads_are_all_stored_on_request_also_without_a_broadcast(spark
 
 def test_files_are_well_formed_records(archives):
     n_records = 0
-    for file in Path(archives).glob("part-*"):
+    for file in Path(archives).glob("*.warc.gz"):
         rest = gzip.decompress(file.read_bytes())
         while rest:
             head, _, rest = rest.partition(b"\r\n\r\n")
@@ -103,7 +103,7 @@ def test_a_record_of_many_megabytes_is_written_whole(spark, tmp_path, output_dir
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "large.warc").write_bytes(record(payload))
     warc.write_chunks(warc.read_chunks(spark, str(tmp_path / "in")), output_dir, in_order=True)
-    (file,) = Path(output_dir).glob("part-*")
+    (file,) = Path(output_dir).glob("*.warc.gz")
     assert gzip.decompress(file.read_bytes()) == record(payload)
 
 
