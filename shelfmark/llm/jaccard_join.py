@@ -5,7 +5,8 @@
 3. Each text that is left goes into one bounded *block*, by its size band and the most widely shared shingle of its
    prefix, so that near copies mostly meet. Two blocks make a *tile* if their sizes allow a match and their
    prefixes touch. A similar pair thus lies in exactly one tile.
-4. In a tile, hashed bitmaps bound each overlap from above, and what passes is intersected exactly.
+4. A tile first gets only hashed bitmaps, a few bits for each shingle, which bound every overlap from above.
+5. Just the texts that then have a possible partner are sent to it, and their sorted shingles are intersected.
 
 A large family of near copies becomes many tiles of bounded size. Its pairs are compared but never written out.
 
@@ -18,21 +19,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.corpus import commonest, id_and_text, whole_text
-from shelfmark.llm.shingles import are_similar, overlaps, promising_partners, shingle_sets
+from shelfmark.llm.shingles import are_similar, bitmap, overlaps, promising_partners, shingle_sets
 from shelfmark.llm.words import as_lists, in_pieces, offsets_of, places_in
 from shelfmark.operators.skew import join_salted, look_up, with_group_figures
 from shelfmark.sources.storage import materialize, store
 
 _PIECE_BYTES = 8 << 20
+_SEAT = ["low", "high", "block", "node"]
+_SEATS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -126,36 +130,47 @@ def _common_shingles(documents: DataFrame, similarity: Similarity) -> np.ndarray
 
 
 def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """One stored row for each text: node, digest, first_id, n_rows, n_shingles and prefix."""
+    """One stored row for each text: node, digest, first_id, n_rows, n_shingles, bitmap and prefix.
+
+    The prefix is in two lists, as its shingles are ``rare`` or ``common``.
+    """
     documents = id_and_text(documents)
     common = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents, similarity))
 
     def describe(batches: Batches) -> Batches:
         for batch in in_pieces(batches, _PIECE_BYTES):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
-            sizes = np.array([len(shingles) for shingles in sets])
-            rarities = np.split(places_in(np.concatenate(sets), common.value), np.cumsum(sizes)[:-1])
+            sizes, flat = np.array([len(shingles) for shingles in sets]), np.concatenate(sets)
+            starts, rarities = offsets_of(sizes), places_in(flat, common.value)
             lengths = np.minimum(sizes * (100 - similarity.percent) // 100 + 1, sizes)
-            prefixes = [
-                shingles[np.argsort(-rarity, kind="stable")[:length]]
-                for shingles, rarity, length in zip(sets, rarities, lengths)
-            ]
-            described = {"n_shingles": sizes, "prefix": as_lists(offsets_of(lengths), np.concatenate(prefixes))}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"], **described})
-
-    schema = "doc_id bigint, digest string, n_shingles bigint, prefix array<bigint>"
+            spans = zip(starts.tolist(), starts[1:].tolist(), lengths.tolist())
+            rarest = [start + np.argsort(-rarities[start:stop], kind="stable")[:n] for start, stop, n in spans]
+            chosen = np.concatenate(rarest)
+            columns = {"doc_id": batch["doc_id"], "digest": batch["digest"], "n_shingles": sizes}
+            columns["bitmap"], is_rare = list(map(bitmap, sets)), rarities[chosen] == len(common.value)
+            for name, taken in (("rare", is_rare), ("common", ~is_rare)):
+                columns[name] = as_lists(offsets_of(taken)[offsets_of(lengths)], flat[chosen[taken]])
+            yield pa.record_batch(columns)
+
+    schema = "doc_id bigint, digest string, n_shingles bigint, bitmap binary, rare array<bigint>, common array<bigint>"
     described = map_batches(documents.select("*", _digest()), describe, schema)
+    alike = (F.first(name).alias(name) for name in ("bitmap", "rare", "common"))
     texts = described.groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"), *alike
     )
     return store(texts.withColumn("node", F.monotonically_increasing_id()), "shingle-prefixes")
 
 
 def _shared_prefixes(texts: DataFrame) -> DataFrame:
-    """A row for each text and each shingle of its prefix that is in another prefix too."""
-    entries = texts.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = store(entries.groupBy("shingle").agg(F.count("*").alias("n_holders")).where("n_holders > 1"), "shared")
-    return store(look_up(entries, shared, "shingle", salt_by="node"), "shared-prefixes")
+    """A row for each text and each shingle of its prefix that is in another prefix too.
+
+    Rare shingles, which are nearly all, meet in a single shuffle. Common ones may be hot and are counted over salts.
+    """
+    rare, common = (texts.select("node", "n_shingles", F.explode(name).alias("shingle")) for name in ("rare", "common"))
+    counted = rare.withColumn("n_holders", F.count("*").over(Window.partitionBy("shingle"))).unionByName(
+        with_group_figures(common, ["shingle"], F.count("*").alias("n_holders"), salt_by="node")
+    )
+    return store(counted.where("n_holders > 1"), "shared-prefixes")
 
 
 def _blocks(shared: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,7 +186,7 @@ def _blocks(shared: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tiles(shared: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """The pairs (low, high) of blocks, equal ones included, that can hold a similar pair of texts."""
-    holders = look_up(shared, blocks, "node", salt_by="shingle").groupBy("shingle", "block")
+    holders = shared.join(blocks, "node").groupBy("shingle", "block")
     sizes = [F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count("*").alias("n_texts")]
     holders = store(holders.agg(*sizes), "prefix-blocks")
     may_match = f"a.block < b.block AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least"
@@ -179,20 +194,42 @@ def _tiles(shared: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     return across.union(holders.where("n_texts > 1").select("block", "block")).toDF("low", "high").distinct()
 
 
+def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored row (low, high, block, node) for each text and each tile in which the bitmaps leave it a partner."""
+
+    def screen(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        seats = []
+        for (low, _), members in groupby(rows, lambda row: row[:2]):
+            *places, sizes, bitmaps = zip(*members)
+            is_seated = np.zeros(len(sizes), bool)
+            for one, partners in promising_partners(bitmaps, np.array(sizes), places[2].count(low), similarity.percent):
+                is_seated[one] = is_seated[partners] = True
+            seats += compress(zip(*places), is_seated)
+            if len(seats) >= _SEATS_AT_ONCE:
+                yield pa.record_batch(list(zip(*seats)), _SEAT)
+                seats = []
+        if seats:
+            yield pa.record_batch(list(zip(*seats)), _SEAT)
+
+    shared = _shared_prefixes(texts)
+    blocks = _blocks(shared, similarity)
+    block = F.explode(F.array_distinct(F.array("low", "high")))
+    sides = _tiles(shared, blocks, similarity.percent).withColumn("block", block)
+    tiled = texts.join(blocks, "node").join(sides, "block").select(*_SEAT, "n_shingles", "bitmap")
+    in_order = tiled.repartition("low", "high").sortWithinPartitions("low", "high", "block")
+    return materialize(map_batches(in_order, screen, tiled.select(_SEAT).schema))
+
+
 def _map_tiles(
     documents: DataFrame, texts: DataFrame, similarity: Similarity, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Bring the texts of each tile together, and apply ``work`` to them."""
-    shared = _shared_prefixes(texts)
-    blocks = _blocks(shared, similarity)
-    wanted = materialize(texts.select("node", "digest", "first_id", "n_rows").join(blocks, "node"))
+    """Bring the texts that have a seat in each tile together, and apply ``work`` to them."""
+    seats = _seats(texts, similarity)
+    wanted = materialize(texts.select("node", "digest", "first_id", "n_rows").join(seats, "node", "semi"))
     found = look_up(id_and_text(documents).select("*", _digest()), wanted, "digest", salt_by="doc_id")
-    members = found.where("doc_id <=> first_id").dropDuplicates(["node"])
-    sides = _tiles(shared, blocks, similarity.percent).withColumn(
-        "block", F.explode(F.array_distinct(F.array("low", "high")))
-    )
-    tiled = members.join(sides, "block").select("low", "high", "block", "node", "first_id", "n_rows", "text")
-    return tiled.groupBy("low", "high").applyInArrow(work, schema)
+    members = found.where("doc_id <=> first_id").dropDuplicates(["node"]).join(seats, "node")
+    return members.select(*_SEAT, "first_id", "n_rows", "text").groupBy("low", "high").applyInArrow(work, schema)
 
 
 def _grouped(documents: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -244,7 +281,7 @@ class _Tile:
         self.sizes = np.array([len(shingles) for shingles in self._sets])
 
     def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
-        return promising_partners(self._sets, self._n_low, self._percent)
+        return promising_partners(list(map(bitmap, self._sets)), self.sizes, self._n_low, self._percent)
 
     def verified(self, one: int, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that are truly similar to a text, and how many shingles each shares with it."""

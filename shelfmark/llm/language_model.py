@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.llm.corpus import commonest, id_and_text
-from shelfmark.llm.maxent import N_CELLS, WIDTH, MaxEnt
+from shelfmark.llm.maxent import N_CELLS, MaxEnt
 from shelfmark.llm.words import AT_WHITE_SPACE, Words, as_lists, in_pieces, offsets_of, places_in, scramble
 from shelfmark.operators.skew import join_salted, task_count
 from shelfmark.sources.storage import store
@@ -34,7 +34,7 @@ _CELL_OF_BEGINNING = scramble(np.arange(1 << 16, dtype=np.uint64)) % _SHARED_CEL
 _END = 0
 
 _COUNTED_BYTES = 16 << 20
-_TOKENS_PER_TASK = 3_000_000
+_TOKENS_PER_TASK = 1 << 21
 _TERMS_PER_SLICE = 1 << 12
 
 
@@ -98,11 +98,11 @@ class LanguageModel:
     def fit(cls, documents: DataFrame, training: Training = Training()) -> LanguageModel:
         """Count and learn from every token of ``documents`` (doc_id, text), repeated rows as often as they occur.
 
-        Each update sums the exact gradient of its batch over the cluster, so beyond rounding the model does not
-        depend on how the rows are partitioned. Without documents, all shared cells are equally likely.
+        Each update sums the gradient of its batch over the cluster in whole numbers, so the model does not depend on
+        how the rows are partitioned. Without documents, all shared cells are equally likely.
         """
-        texts = id_and_text(documents).select("text")
-        counted = map_batches(texts, _count_tokens, "token bigint, n bigint")
+        texts = id_and_text(documents)
+        counted = map_batches(texts.select("text"), _count_tokens, "token bigint, n bigint")
         vocabulary = store(counted.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
         shared_cell = F.col("token").bitwiseAND(_SHARED_CELLS - 1)
         totals = np.zeros((_SHARED_CELLS, 2), np.int64)
@@ -117,7 +117,8 @@ class LanguageModel:
         n_tasks = min(math.ceil(n_tokens / training.n_batches / _TOKENS_PER_TASK), task_count(texts.sparkSession))
         for step in range(training.epochs * training.n_batches if n_tokens else 0):
             epoch, number = divmod(step, training.n_batches)
-            batch = texts.where(F.pmod(F.xxhash64("text", F.lit(epoch)), F.lit(training.n_batches)) == number)
+            seeded = texts.select(F.xxhash64("doc_id", "text", F.lit(epoch)).alias("seed"), "text")
+            batch = seeded.where(F.pmod("seed", F.lit(training.n_batches)) == number)
             terms = _gradient_terms(batch.coalesce(n_tasks), common.only_own(), maxent)
             maxent = maxent.updated(terms, training.learning_rate, training.prior)
         return cls(vocabulary, n_tokens, n_types, common, cell_counts, maxent)
@@ -171,27 +172,27 @@ def _cell_counts(own: CommonTokens, shared_counts: np.ndarray) -> np.ndarray:
 
 def _gradient_terms(texts: DataFrame, own: CommonTokens, maxent: MaxEnt) -> np.ndarray:
     """The terms of the gradient over all texts. Tasks add up slices of them, and only the sums are collected."""
-    shape = (2, WIDTH, len(maxent.weights))
+    shape = (2, *maxent.weights.shape)
     slice_size = min(_TERMS_PER_SLICE, math.prod(shape))
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
 
     def as_rows(slices: dict[int, np.ndarray]) -> Batches:
         if slices:
-            contents = [terms.astype(np.float32).tobytes() for terms in slices.values()]
+            contents = [terms.tobytes() for terms in slices.values()]
             yield pa.record_batch({"slice": pa.array(slices, pa.int32()), "terms": contents})
 
     def differentiate(batches: Batches) -> Batches:
-        terms = np.zeros(shape)
+        terms = np.zeros(shape, np.int64)
         for batch in in_pieces(batches):
             tokens, lengths = _tokens(batch["text"])
-            shared.value.add_gradient_terms(terms, own.locate(tokens)[1], lengths)
+            shared.value.add_gradient_terms(terms, own.locate(tokens)[1], lengths, batch["seed"].to_numpy())
         yield from as_rows({number: part for number, part in enumerate(terms.reshape(-1, slice_size)) if part.any()})
 
     def summed(batches: Batches) -> dict[int, np.ndarray]:
         sums = {}
         for batch in batches:
             for number, content in zip(batch["slice"].to_pylist(), batch["terms"]):
-                sums[number] = sums.get(number, 0) + np.frombuffer(content.as_buffer(), np.float32).astype(float)
+                sums[number] = sums.get(number, 0) + np.frombuffer(content.as_buffer(), np.int64)
         return sums
 
     schema = "slice int, terms binary"

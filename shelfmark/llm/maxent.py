@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from shelfmark.llm.words import ranges
+from shelfmark.llm.words import ranges, scramble
 
 WIDTH = 32
 N_CELLS = WIDTH * WIDTH
@@ -21,8 +21,9 @@ N_CELLS = WIDTH * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BEFORE_START = N_CELLS
-_TOKENS_AT_ONCE = 1 << 17
-_TOKENS_IN_CACHE = 1 << 11
+_TOKENS_AT_ONCE = 1 << 14
+_TOKENS_IN_CACHE = 1 << 10
+_RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -50,21 +51,23 @@ class MaxEnt:
                 logs[some][part] += np.log(chosen / np.einsum("ij->i", odds), dtype=np.float64)
         return logs
 
-    def add_gradient_terms(self, terms: np.ndarray, cells: np.ndarray, lengths: np.ndarray) -> None:
-        """Add how often each outcome is observed, and is expected, with each hash: ``terms[0 or 1, outcome, hash]``.
+    def add_gradient_terms(self, terms: np.ndarray, cells: np.ndarray, lengths: np.ndarray, seeds: np.ndarray) -> None:
+        """Count the outcomes that are observed, and that the model draws, by hash: ``terms[0 or 1, hash, outcome]``.
 
-        The first less the second is the gradient of the log-likelihood.
+        The first less the second is an unbiased estimate of the gradient of the log-likelihood. Every token makes a
+        draw, which follows from its place and the seed of its sequence.
         """
-        observed, expected = terms
-        for _, outcomes, bias_rows, rows in self._decisions(cells, lengths):
-            probabilities = np.empty((WIDTH, len(outcomes)), terms.dtype)
+        observed, drawn = terms.reshape(2, -1)
+        one, noise = terms.dtype.type(1), ranges(seeds, lengths).view(np.uint64)
+        for some, outcomes, bias_rows, rows in self._decisions(cells, lengths):
+            noise[some] = scramble(noise[some])
+            shares, draws = (noise[some] >> 41).astype(np.float32) / (1 << 23), np.empty_like(outcomes)
             for part, odds in self._odds(bias_rows, rows):
-                probabilities[:, part] = odds.T / np.einsum("ij->i", odds)
+                running = odds @ _RUNNING_SUM
+                draws[part] = (running > (shares[part] * running[:, -1])[:, None]).argmax(axis=1)
             for hashes in rows:
-                np.add.at(observed.reshape(-1), outcomes * len(self.weights) + hashes, 1.0)
-            for totals, shares in zip(expected, probabilities):
-                for hashes in rows:
-                    np.add.at(totals, hashes, shares)
+                np.add.at(observed, hashes * WIDTH + outcomes, one)
+                np.add.at(drawn, hashes * WIDTH + draws, one)
 
     def updated(self, terms: np.ndarray, learning_rate: float, prior: float) -> MaxEnt:
         """One step up the gradient, in which each weight's part is scaled by its expected count.
@@ -74,7 +77,7 @@ class MaxEnt:
         """
         observed, expected = terms
         step = learning_rate * np.log1p((observed - expected) / (expected + prior))
-        return replace(self, weights=np.ascontiguousarray(self.weights + step.T, np.float32))
+        return replace(self, weights=(self.weights + step).astype(np.float32))
 
     def _decisions(self, cells: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """For some tokens at a time, their choice of a class and then of a place: outcomes, bias rows and hashes."""

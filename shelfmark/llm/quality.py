@@ -9,7 +9,6 @@ Words are the runs of anything but ASCII white space. Null has none.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -69,11 +68,12 @@ class LikelihoodRatio:
         """The mean weight of the n-grams of a list of words, and 0 if there are none."""
         weights = constant(self.weights, "array<double>")
 
-        def add(total: Column, pair: Column) -> Column:
-            buckets = _buckets(pair["word"], pair["next"], len(self.weights))
-            return reduce(operator.add, (F.get(weights, bucket) for bucket in buckets), total)
+        def weigh(word: Column, following: Column) -> Column:
+            buckets = _buckets(word, following, len(self.weights))
+            return reduce(operator.add, (F.get(weights, bucket) for bucket in buckets))
 
-        total = F.aggregate(_with_next(words), F.lit(0.0), add)
+        by_word = F.zip_with(words, _after(words, 1), weigh)
+        total = F.aggregate(by_word, F.lit(0.0), lambda so_far, weight: so_far + weight)
         return ratio_or_zero(total, F.size(words).cast("bigint") * _NGRAMS_PER_WORD)
 
 
@@ -122,9 +122,8 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{_WHITE_SPACE}]"), "")
 
 
-def _with_next(words: Column) -> Column:
-    """Each word with the one after it, which is null for the last."""
-    return F.arrays_zip(words, F.slice(words, 2, F.size(words))).cast("array<struct<word:string,next:string>>")
+def _after(entries: Column, n_skipped: int) -> Column:
+    return F.slice(entries, n_skipped + 1, F.size(entries))
 
 
 def _buckets(word: Column, following: Column, n_buckets: int) -> list[Column]:
@@ -134,7 +133,8 @@ def _buckets(word: Column, following: Column, n_buckets: int) -> list[Column]:
 
 
 def _bucket_counts(documents: DataFrame, n_buckets: int, name: str) -> DataFrame:
-    pairs = documents.select(_words(whole_text()).alias("words")).select(F.inline(_with_next(F.col("words"))))
+    worded = documents.select(_words(whole_text()).alias("words"))
+    pairs = worded.select(F.inline(F.arrays_zip("words", _after(F.col("words"), 1))).alias("word", "next"))
     buckets = pairs.select(F.explode(F.array(*_buckets(F.col("word"), F.col("next"), n_buckets))).alias("bucket"))
     return buckets.groupBy("bucket").agg(F.count("*").alias(name))
 
@@ -152,10 +152,16 @@ def _repeated_words(words: Column) -> Column:
     """
 
     def window(place: Column) -> list[Column]:
-        return [F.get(words, place + offset) for offset in range(_REPEAT_WINDOW)]
+        return [F.get(words, place + offset if offset else place) for offset in range(_REPEAT_WINDOW)]
 
-    def hashed(_: Column, place: Column) -> Column:
-        return F.shiftleft(F.hash(*window(place)).cast("bigint"), _PLACE_BITS).bitwiseOR(place.cast("bigint"))
+    def hashed(last: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(place)[:-1], last), _PLACE_BITS).bitwiseOR(place.cast("bigint"))
+
+    def if_same_hash(one: Column, other: Column) -> Column:
+        return F.when(F.shiftright(one.bitwiseXOR(other), _PLACE_BITS) == 0, F.array(one, other))
+
+    def colliding(numbers: Column) -> Column:
+        return F.array_distinct(F.flatten(F.array_compact(F.zip_with(numbers, _after(numbers, 1), if_same_hash))))
 
     def spelt(number: Column) -> Column:
         place = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
@@ -165,19 +171,13 @@ def _repeated_words(words: Column) -> Column:
         steps = F.transform(places, lambda place, n: F.least(place - F.get(places, n - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    suspects = _with_equals(F.transform(firsts, hashed), lambda number: F.shiftright(number, _PLACE_BITS))
-    repeats = _with_equals(F.transform(suspects, spelt), lambda entry: entry["window"])
+    suspects = bind(F.sort_array(F.transform(_after(words, _REPEAT_WINDOW - 1), hashed)), colliding)
+    repeats = bind(F.sort_array(F.transform(suspects, spelt)), _equal_to_a_neighbour)
     return bind(F.sort_array(repeats["place"]), covered)
 
 
-def _with_equals(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries of a list whose key, by which they sort, another entry has too."""
-
-    def among_neighbours(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, n: (key(entry) == key(F.get(ordered, n - 1))) | (key(entry) == key(F.get(ordered, n + 1))),
-        )
+def _equal_to_a_neighbour(entries: Column) -> Column:
+    def has_equal(entry: Column, n: Column) -> Column:
+        return entry["window"].isin(F.get(entries, n - 1)["window"], F.get(entries, n + 1)["window"])
 
-    return bind(F.sort_array(entries), among_neighbours)
+    return F.filter(entries, has_equal)

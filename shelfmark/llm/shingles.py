@@ -28,32 +28,31 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(windows[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
 
 
-def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words for each set, in which each shingle sets one bit. The width suits the largest set."""
-    n_bits = max(64, 1 << (_BITS_PER_SHINGLE * max(map(len, sets))).bit_length())
-    bits = np.zeros((len(sets), n_bits), bool)
-    for row, shingles in zip(bits, sets):
-        row[shingles & (n_bits - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A set's signature, in which each shingle sets one bit. Its width is a power of two that suits the set."""
+    bits = np.zeros(max(64, 1 << (_BITS_PER_SHINGLE * len(shingles)).bit_length()), bool)
+    bits[shingles & (len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
 
 
 def promising_partners(
-    sets: Sequence[np.ndarray], n_left: int, percent: int
+    bitmaps: Sequence[bytes], sizes: np.ndarray, n_left: int, percent: int
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each of the first ``n_left`` sets with the later ones that the bitmaps do not rule out.
 
     If there are more sets than these, only those others are partners. A bit in which two bitmaps differ stands for
     a shingle that only one set has, so the overlap is at most half of the two sizes less the differing bits.
     """
-    sizes, signatures = np.array([len(shingles) for shingles in sets]), bitmaps(sets)
-    for one in range(n_left):
-        first = n_left if n_left < len(sets) else one + 1
+    width = min(map(len, bitmaps))
+    signatures = np.frombuffer(b"".join(_folded(bits, width) for bits in bitmaps), np.uint64).reshape(len(sizes), -1)
+    for one in range(min(n_left, len(sizes) - 1)):
+        first = n_left if n_left < len(sizes) else one + 1
         both = sizes[one] + sizes[first:]
         differing = np.bitwise_count(signatures[one] ^ signatures[first:]).sum(axis=1, dtype=np.int64)
         at_most = np.minimum((both - differing) // 2, np.minimum(sizes[one], sizes[first:]))
-        partners = first + np.flatnonzero(are_similar(at_most, both, percent))
+        (partners,) = are_similar(at_most, both, percent).nonzero()
         if len(partners):
-            yield one, partners
+            yield one, first + partners
 
 
 def overlaps(shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
@@ -68,6 +67,13 @@ def are_similar(overlap: np.ndarray, sum_of_sizes: np.ndarray, percent: int) ->
     return 100 * overlap >= percent * (sum_of_sizes - overlap)
 
 
+def _folded(bits: bytes, width: int) -> bytes:
+    """The bitmap that the same set would have at a smaller width."""
+    if len(bits) == width:
+        return bits
+    return np.bitwise_or.reduce(np.frombuffer(bits, np.uint8).reshape(-1, width)).tobytes()
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_first = np.ones(len(values), bool)

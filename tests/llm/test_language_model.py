@@ -48,14 +48,15 @@ def test_probabilities_of_all_cells_sum_to_one_and_history_ends_at_a_text(random
     assert np.ptp(logs[:, :3], axis=0) == pytest.approx(0, abs=1e-5)
 
 
-def test_gradient_matches_finite_differences(random_maxent):
-    cells, lengths = np.random.default_rng(1).integers(0, N_CELLS, 60), np.array([25, 1, 34])
-    terms = np.zeros((2, WIDTH, 64))
-    random_maxent.add_gradient_terms(terms, cells, lengths)
+def test_mean_gradient_matches_finite_differences(random_maxent):
+    cells, lengths, n_times = np.random.default_rng(1).integers(0, N_CELLS, 60), np.array([25, 1, 34]), 40_000
+    terms, seeds = np.zeros((2, 64, WIDTH), np.int64), np.random.default_rng(3).integers(1 << 62, size=3 * n_times)
+    random_maxent.add_gradient_terms(terms, np.tile(cells, n_times), np.tile(lengths, n_times), seeds)
     direction = np.random.default_rng(2).normal(0, 0.01, (64, WIDTH)).astype(np.float32)
     higher, lower = (replace(random_maxent, weights=random_maxent.weights + sign * direction) for sign in (1, -1))
     change = (higher.log_probabilities(cells, lengths) - lower.log_probabilities(cells, lengths)).sum() / 2
-    assert ((terms[0] - terms[1]).T * direction).sum() == pytest.approx(change, abs=1e-3)
+    assert ((terms[0] - terms[1]) * direction).sum() / n_times == pytest.approx(change, abs=4e-3)
+    assert abs(change) > 0.04
 
 
 def test_supplied_counts_are_exact_and_the_model_beats_them_on_held_out_text(spark, supplied_dir):
@@ -86,11 +87,12 @@ def test_first_words_of_the_whole_vocabulary_and_unseen_ones_share_all_probabili
 
 
 def test_a_word_two_places_back_is_learnt(spark, model):
-    scored = by_key(model.score(table(spark, "documents", [(0, "opena new closea"), (1, "opena new closeb")])), "doc_id")
+    documents = table(spark, "documents", [(0, "opena new closea"), (1, "opena new closeb")])
+    scored = by_key(model.score(documents), "doc_id")
     assert scored[0]["score"] > scored[1]["score"] + 0.5
 
 
 def test_partitions_and_lost_tasks_do_not_change_the_model(spark, model, monkeypatch):
     monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 100)
     other = LanguageModel.fit(losing_tasks(table(spark, "documents", TRAINING_ROWS, 5)), SMALL)
-    assert np.allclose(other.maxent.weights, model.maxent.weights, atol=1e-4)
+    assert np.array_equal(other.maxent.weights, model.maxent.weights)
