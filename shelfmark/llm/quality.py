@@ -21,8 +21,9 @@ from shelfmark.sources.storage import materialize
 
 N_BUCKETS = 1 << 16
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
+_WHITE_SPACE = " \t\n\v\f\r"
 _SYMBOLS = "[#*$%&|<>]+"
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WINDOW = 3
 _NGRAMS_PER_WORD = 3
 _PLACE_BITS = 31
@@ -51,6 +52,8 @@ class LikelihoodRatio:
         less one, since the document that is judged has been counted itself and would be blamed for its own rare
         words. If either table has no words, all weights are 0.
         """
+        if n_buckets < 1 or n_buckets.bit_count() != 1:
+            raise ValueError("n_buckets must be a power of two")
         counted = _bucket_counts(raw, n_buckets, "raw").unionByName(
             _bucket_counts(trusted, n_buckets, "trusted"), allowMissingColumns=True
         )
@@ -96,30 +99,28 @@ def keep_good(documents: DataFrame, likeness: LikelihoodRatio, rules: QualityRul
 
 
 def _verdict(text: Column, likeness: LikelihoodRatio, rules: QualityRules) -> Column:
-    counts = {
-        "n_words": F.size,
-        "word_chars": lambda words: F.length(F.concat_ws("", words)),
-        "n_symbols": lambda _: F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, "")),
-        "n_dup_lines": lambda _: _repeated_lines(text),
-        "n_repeat_words": _repeated_words,
-    }
-
-    def measure(words: Column) -> Column:
-        figures = (count(words).cast("bigint").alias(name) for name, count in counts.items())
+    def measure(words: Column, n_spaces: Column) -> Column:
+        n_symbols = F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, ""))
+        counts = F.size(words), F.length(text) - n_spaces, n_symbols, _repeated_lines(text), _repeated_words(words)
+        figures = (count.cast("bigint").alias(name) for name, count in zip(_COUNTS, counts))
         return F.struct(*figures, likeness.of(words).alias("log_ratio"))
 
+    def measure_pieces(pieces: Column) -> Column:
+        return bind(F.array_remove(pieces, ""), lambda words: measure(words, F.size(pieces) - 1))
+
     def decide(figures: Column) -> Column:
         repetitive = 100 * figures["n_repeat_words"] > rules.max_repeat_percent * figures["n_words"]
         failed = (figures["n_words"] < rules.min_words) | repetitive
         kept = ~failed & (figures["log_ratio"] >= rules.min_log_ratio)
-        counted = (figures[name].alias(name) for name in counts)
+        counted = (figures[name].alias(name) for name in _COUNTS)
         return F.struct(*counted, failed.alias("base_failed"), kept.alias("kept"), figures.log_ratio.alias("log_ratio"))
 
-    return bind(bind(_words(text), measure), decide)
+    return bind(bind(_pieces(text), measure_pieces), decide)
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_WHITE_SPACE}]"), "")
+def _pieces(text: Column) -> Column:
+    """What stands between the white-space characters: the words, and an empty piece wherever two are neighbours."""
+    return F.split(text, f"[{_WHITE_SPACE}]")
 
 
 def _after(entries: Column, n_skipped: int) -> Column:
@@ -129,18 +130,20 @@ def _after(entries: Column, n_skipped: int) -> Column:
 def _buckets(word: Column, following: Column, n_buckets: int) -> list[Column]:
     """A word's n-grams: itself, it and the next, and its last two characters, which show stray punctuation."""
     ngrams = [[word], [word, following, F.lit(2)], [F.substring(word, -2, 2), F.lit(3)]]
-    return [F.pmod(F.hash(*ngram), F.lit(n_buckets)) for ngram in ngrams]
+    return [F.hash(*ngram).bitwiseAND(n_buckets - 1) for ngram in ngrams]
 
 
 def _bucket_counts(documents: DataFrame, n_buckets: int, name: str) -> DataFrame:
-    worded = documents.select(_words(whole_text()).alias("words"))
-    pairs = worded.select(F.inline(F.arrays_zip("words", _after(F.col("words"), 1))).alias("word", "next"))
-    buckets = pairs.select(F.explode(F.array(*_buckets(F.col("word"), F.col("next"), n_buckets))).alias("bucket"))
-    return buckets.groupBy("bucket").agg(F.count("*").alias(name))
+    worded = documents.select(F.array_remove(_pieces(whole_text()), "").alias("words"))
+    # An inner explode would get a filter on the size of the list, which splits each text again.
+    placed = worded.select("words", F.posexplode_outer("words").alias("place", "word")).where("word IS NOT NULL")
+    buckets = _buckets(F.col("word"), F.get("words", F.col("place") + 1), n_buckets)
+    by_kind = placed.select(*(bucket.alias(f"kind_{kind}") for kind, bucket in enumerate(buckets)))
+    return by_kind.unpivot([], None, "kind", "bucket").groupBy("bucket").agg(F.count("*").alias(name))
 
 
 def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != "")
     return bind(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
