@@ -110,7 +110,8 @@ class LanguageModel:
             totals[cell] = figures
         n_tokens, n_types = totals.sum(axis=0).tolist()
         common = CommonTokens.of(vocabulary, training.broadcast_tokens)
-        cell_counts = _cell_counts(common.only_own(), totals.sum(axis=1))
+        own = common.only_own()
+        cell_counts = _cell_counts(own, totals.sum(axis=1))
         maxent = MaxEnt.without_history(cell_counts, training.hash_bits)
 
         # A task reports a whole table of gradient terms, so it should have many tokens to show for that.
@@ -118,9 +119,8 @@ class LanguageModel:
         for step in range(training.epochs * training.n_batches if n_tokens else 0):
             epoch, number = divmod(step, training.n_batches)
             seeded = texts.select(F.xxhash64("doc_id", "text", F.lit(epoch)).alias("seed"), "text")
-            batch = seeded.where(F.pmod("seed", F.lit(training.n_batches)) == number)
-            terms = _gradient_terms(batch.coalesce(n_tasks), common.only_own(), maxent)
-            maxent = maxent.updated(terms, training.learning_rate, training.prior)
+            batch = seeded.where(F.pmod("seed", F.lit(training.n_batches)) == number).coalesce(n_tasks)
+            maxent = maxent.updated(_gradient_terms(batch, own, maxent), training.learning_rate, training.prior)
         return cls(vocabulary, n_tokens, n_types, common, cell_counts, maxent)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -200,8 +200,8 @@ def _gradient_terms(texts: DataFrame, own: CommonTokens, maxent: MaxEnt) -> np.n
     totals = map_batches(slices, lambda batches: as_rows(summed(batches)), schema).toArrow()
     shared.unpersist()
     terms = np.zeros(shape)
-    for number, part in summed(totals.to_batches()).items():
-        terms.reshape(-1, slice_size)[number] = part
+    for number, content in zip(totals["slice"].to_pylist(), totals["terms"]):
+        terms.reshape(-1, slice_size)[number] = np.frombuffer(content.as_buffer(), np.int64)
     return terms
 
 
