@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.corpus import commonest, id_and_text, whole_text
-from shelfmark.llm.shingles import are_similar, bitmap, overlaps, promising_partners, shingle_sets
-from shelfmark.llm.words import as_lists, in_pieces, offsets_of, places_in
+from shelfmark.llm.shingles import Rarities, are_similar, bitmap, overlaps, promising_partners, shingle_sets
+from shelfmark.llm.words import as_lists, in_pieces, offsets_of
 from shelfmark.operators.skew import join_salted, look_up, with_group_figures
 from shelfmark.sources.storage import materialize, store
 
-_PIECE_BYTES = 8 << 20
+_COUNTED_BYTES = 8 << 20
+_DESCRIBED_BYTES = 1 << 20
 _SEAT = ["low", "high", "block", "node"]
 _SEATS_AT_ONCE = 1 << 14
 
@@ -118,7 +119,7 @@ def _common_shingles(documents: DataFrame, similarity: Similarity) -> np.ndarray
     """
 
     def recurring(batches: Batches) -> Batches:
-        for batch in in_pieces(batches, _PIECE_BYTES):
+        for batch in in_pieces(batches, _COUNTED_BYTES):
             shingles = np.sort(np.concatenate(shingle_sets(batch["text"].unique(), similarity.shingle_words)))
             again, counts = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
             yield pa.record_batch({"shingle": again, "n": counts})
@@ -138,16 +139,17 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
     common = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents, similarity))
 
     def describe(batches: Batches) -> Batches:
-        for batch in in_pieces(batches, _PIECE_BYTES):
+        order = Rarities(common.value)
+        for batch in in_pieces(batches, _DESCRIBED_BYTES):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             sizes, flat = np.array([len(shingles) for shingles in sets]), np.concatenate(sets)
-            starts, rarities = offsets_of(sizes), places_in(flat, common.value)
+            starts, rarities = offsets_of(sizes), order.of(flat)
             lengths = np.minimum(sizes * (100 - similarity.percent) // 100 + 1, sizes)
             spans = zip(starts.tolist(), starts[1:].tolist(), lengths.tolist())
             rarest = [start + np.argsort(-rarities[start:stop], kind="stable")[:n] for start, stop, n in spans]
             chosen = np.concatenate(rarest)
             columns = {"doc_id": batch["doc_id"], "digest": batch["digest"], "n_shingles": sizes}
-            columns["bitmap"], is_rare = list(map(bitmap, sets)), rarities[chosen] == len(common.value)
+            columns["bitmap"], is_rare = list(map(bitmap, sets)), rarities[chosen] == order.rarest
             for name, taken in (("rare", is_rare), ("common", ~is_rare)):
                 columns[name] = as_lists(offsets_of(taken)[offsets_of(lengths)], flat[chosen[taken]])
             yield pa.record_batch(columns)

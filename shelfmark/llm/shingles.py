@@ -7,9 +7,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from shelfmark.llm.words import AT_WHITE_SPACE, Words, offsets_of, window_hashes
+from shelfmark.llm.words import AT_WHITE_SPACE, Words, offsets_of, text_slices, window_hashes
 
 _BITS_PER_SHINGLE = 2
+_SIEVE_PER_SHINGLE = 8
+# Hashing words takes about twenty times the memory of their text.
+_HASHED_BYTES = 1 << 19
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -17,6 +20,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text with fewer words has their whole sequence as its one shingle, and a text without words has none.
     """
+    return [shingles for some in text_slices(texts, _HASHED_BYTES) for shingles in _shingle_sets(texts[some], width)]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = Words.of(texts, AT_WHITE_SPACE)
     # Zeros after each text fill the window of a short one.
     gap = width - 1
@@ -28,6 +35,26 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(windows[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
 
 
+class Rarities:
+    """An order of all shingles: some distinct common ones as they are listed, and then the rest, which tie."""
+
+    def __init__(self, common: np.ndarray) -> None:
+        self.rarest = len(common)
+        self._places = np.argsort(common)
+        self._sorted = common[self._places]
+        self._sieve = np.zeros(1 << (_SIEVE_PER_SHINGLE * len(common)).bit_length(), bool)
+        self._sieve[common & (len(self._sieve) - 1)] = True
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """The place of each shingle in the list, or ``rarest``. Only those that pass a sieve are searched for."""
+        (passed,) = self._sieve[shingles & (len(self._sieve) - 1)].nonzero()
+        nearest = np.minimum(self._sorted.searchsorted(shingles[passed]), self.rarest - 1)
+        is_listed = self._sorted[nearest] == shingles[passed]
+        rarities = np.full(len(shingles), self.rarest)
+        rarities[passed[is_listed]] = self._places[nearest[is_listed]]
+        return rarities
+
+
 def bitmap(shingles: np.ndarray) -> bytes:
     """A set's signature, in which each shingle sets one bit. Its width is a power of two that suits the set."""
     bits = np.zeros(max(64, 1 << (_BITS_PER_SHINGLE * len(shingles)).bit_length()), bool)

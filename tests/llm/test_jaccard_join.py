@@ -91,3 +91,17 @@ def test_components_of_long_paths_and_a_hub(spark):
     edges = [*paths, *((900, n) for n in range(100, 400)), (7000, 7000)]
     found = connected_components(spark.createDataFrame(edges, "node bigint, other bigint"))
     assert_rows(found, plain.roots({node for edge in edges for node in edge}, edges).items())
+
+
+@given(st.lists(st.integers(-300, 300), unique=True), st.lists(st.integers(-400, 400)))
+def test_rarities_are_the_places_in_the_list_of_common_shingles(common, asked):
+    rarities = shingles.Rarities(np.array(common, np.int64)).of(np.array(asked, np.int64))
+    assert rarities.tolist() == [common.index(shingle) if shingle in common else len(common) for shingle in asked]
+
+
+def test_shingle_sets_do_not_depend_on_how_many_texts_are_hashed_at_once(monkeypatch):
+    texts = pa.array([text for _, text in families()], pa.string())
+    together = shingles.shingle_sets(texts, 5)
+    monkeypatch.setattr(shingles, "_HASHED_BYTES", 700)
+    apart = shingles.shingle_sets(texts, 5)
+    assert len(apart) == len(texts) and all(map(np.array_equal, together, apart))
