@@ -10,6 +10,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 # Parts of host names that mark gambling, adult, pill and spam sites.
 BLOCKED_HOST_WORDS = ("bets", "betting", "casino", "escort", "poker", "porn", "spam", "viagra", "warez", "xxx")
 
+_HOPS_HELD = 16
 _ADDRESS = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)(?![^<>]*nofollow)[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -53,13 +55,21 @@ class Rule:
 
 @dataclass(frozen=True)
 class Propagation:
-    """How far standing spreads, and what it takes to block a host. Each seed starts with one unit of standing."""
+    """How far standing spreads, and what it takes to block a host. Each seed starts with one unit of standing.
+
+    ``tolerance`` is the share of ``min_distrust`` by which a standing may fall short of its true value. Standing
+    spreads for as many hops as that takes; to need more than ``max_hops``, if that is given, is an error.
+    """
 
     damping: float = 0.85
-    max_hops: int = 30
+    max_hops: int | None = None
     tolerance: float = 0.01
     min_distrust: float = 0.01
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0 and self.min_distrust > 0):
+            raise ValueError("damping must be from 0 to below 1, and tolerance and min_distrust above 0")
+
 
 def filter_urls(
     pages: DataFrame,
@@ -99,7 +109,8 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
 
     Both are personalised PageRank, summed hop by hop: a host keeps ``1 - damping`` of what arrives and deals the
     rest out evenly over its links. What a host without links would deal out leaves the graph, which scales all
-    ranks alike. The sum ends when less than ``tolerance`` of either kind is still on its way.
+    ranks alike. The sum ends when all hosts together have less than ``tolerance * min_distrust`` of either kind
+    still to come, however many seeds there are.
     """
     forward = links.select(_node(F.lit(ALLOW), "source").alias("node"), _node(F.lit(ALLOW), "target").alias("next"))
     backward = links.select(_node(F.lit(BLOCK), "target"), _node(F.lit(BLOCK), "source"))
@@ -107,19 +118,23 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
     degrees = materialize(edges.groupBy("node").count())
     verdict, host = F.substring("node", 1, len(ALLOW)), F.substr("node", F.lit(len(ALLOW) + 1))
 
-    def totals(moving: DataFrame) -> dict[str, float]:
-        return dict(moving.groupBy(verdict).sum("mass").collect())
+    def is_settled(moving: DataFrame) -> bool:
+        to_come = (propagation.damping * mass for _, mass in moving.groupBy(verdict).sum("mass").collect())
+        return max(to_come, default=0.0) < propagation.tolerance * propagation.min_distrust
 
     hops = [materialize(seeds.select(_node(F.col("verdict"), "host").alias("node"), F.lit(1.0).alias("mass")))]
-    at_start = moving = totals(hops[0])
-    for _ in range(propagation.max_hops):
-        if all(mass < propagation.tolerance * at_start[kind] for kind, mass in moving.items()):
+    for n_hops in count():
+        if is_settled(hops[-1]):
             break
+        if n_hops == propagation.max_hops:
+            raise ValueError(f"standing has not settled after {n_hops} hops; raise max_hops or leave it out")
+        if len(hops) > _HOPS_HELD:
+            earlier = reduce(DataFrame.union, hops[:-1]).groupBy("node").agg(F.sum("mass").alias("mass"))
+            hops = [materialize(earlier), hops[-1]]
         share = propagation.damping * F.col("mass") / F.col("count")
         shares = materialize(hops[-1].join(degrees, "node").select("node", share.alias("mass")))
         arriving = look_up(edges, shares, "node", salt_by="next").groupBy(F.col("next").alias("node"))
         hops.append(materialize(arriving.agg(F.sum("mass").alias("mass"))))
-        moving = totals(hops[-1])
 
     def kept(kind: str) -> Column:
         return (1 - propagation.damping) * F.sum(F.when(verdict == kind, F.col("mass")).otherwise(0.0))
