@@ -7,7 +7,7 @@ those labels, and it alone gives the scores, from nothing but the text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrow import Batches, batch_column, list_offsets, map_batches, to_lists
 from shelfmark.llm.corpus import id_and_text, whole_text
 from shelfmark.llm.label_model import LabelModel, sigmoid
-from shelfmark.llm.voters import Reading, Voters, mine_lexicons
+from shelfmark.llm.voters import ENTRIES, Reading, Voters, mine_lexicons, with_entries
 from shelfmark.llm.words import as_lists, in_pieces, offsets_of, text_slices
 from shelfmark.operators.skew import look_up
 from shelfmark.sources.storage import materialize
@@ -35,21 +35,29 @@ class Supervision:
 
     The classifier learns from a sample of about ``sample_words`` words at most, half of them from documents that
     are probably toxic. The sample is drawn by a hash of the text, and copies are in it once.
+
+    At most ``broadcast_entries`` mined entries are sent to all tasks and the rest are joined to, which changes no
+    score.
     """
 
     sample_words: int = 4_000_000
     hash_bits: int = 18
     penalty: float = 0.1
+    broadcast_entries: int = 20_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The voters, what the label model has learnt about them, and the weights of the classifier."""
+    """The voters, what the label model has learnt about them, and the weights of the classifier.
+
+    ``rare_entries`` is the part of the mined lexicons that is too large for the voters to hold, if there is one.
+    """
 
     voters: Voters
     label_model: LabelModel
     hash_bits: int
     weights: np.ndarray
+    rare_entries: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -64,40 +72,52 @@ class ToxicityModel:
         The labels add mined lexicons to the voters and anchor the label model. Null labels and labels without an
         id are ignored, and an id with both labels is toxic. Without any documents, every text scores near 0.
         """
-        rows = _with_labels(id_and_text(documents), labels)
+        rows, rare_entries = _with_labels(id_and_text(documents), labels), None
         if labels is not None:
-            voters = Voters({**voters.lexicons, **mine_lexicons(rows.where("toxic IS NOT NULL"))}, voters.patterns)
+            mined, rare_entries = mine_lexicons(rows.where("toxic IS NOT NULL"), supervision.broadcast_entries)
+            voters = Voters({**voters.lexicons, **mined}, voters.patterns)
         if 3 ** len(voters.lexicons) * 2 ** len(voters.patterns) > _MAX_BALLOTS:
             raise ValueError(f"the voters could cast more than {_MAX_BALLOTS} different ballots; merge some lexicons")
+        rows = with_entries(rows, rare_entries)
         voted = materialize(_vote(rows, voters))
         tally = voted.groupBy("ballot", "toxic").agg(F.count("*").alias("n"), F.sum("size").alias("size")).toArrow()
         ballots, counts = tally["ballot"].to_numpy(), tally["n"].to_numpy()
         label_model = LabelModel.fit(ballots, counts, _known(tally), len(voters.names))
         sample = _sample(rows, voted, tally, label_model, supervision.sample_words)
         features, targets = _collect_features(sample, voters, supervision.hash_bits)
-        return cls(voters, label_model, supervision.hash_bits, _fit_logistic(features, targets, supervision.penalty))
+        weights = _fit_logistic(features, targets, supervision.penalty)
+        return cls(voters, label_model, supervision.hash_bits, weights, rare_entries)
 
     def score(self, text: Column) -> Column:
-        """The probability, from 0 to 1, that a whole text is toxic. Null scores as the empty text does."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        """The probability, from 0 to 1, that a whole text is toxic. Null scores as the empty text does.
 
-        def toxicity(texts: pa.Array) -> pa.Array:
+        If the model has ``rare_entries``, the rows must come from ``with_entries``.
+        """
+        shared = SparkSession.active().sparkContext.broadcast(replace(self, rare_entries=None))
+
+        def toxicity(texts: pa.Array, entries: pa.Array) -> pa.Array:
             model = shared.value
-            pieces = (_Features.of(texts[piece], model.voters, model.hash_bits) for piece in text_slices(texts))
+            pieces = (
+                _Features.of(texts[piece], model.voters.knowing(entries[piece]), model.hash_bits)
+                for piece in text_slices(texts)
+            )
             return pa.array(sigmoid(np.concatenate([[], *(features.times(model.weights) for features in pieces)])))
 
-        return batch_column(toxicity, "double", text)
+        return batch_column(toxicity, "double", text, F.lit("") if self.rare_entries is None else F.col(ENTRIES))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from the threshold on, else 0) for each row. Nothing is shuffled."""
-    scored = documents.select("doc_id", model.score(whole_text()).alias("score"))
+    """``doc_id``, ``score`` and ``predicted`` (1 from the threshold on, else 0) for each row.
+
+    Nothing is shuffled unless the model has ``rare_entries``.
+    """
+    scored = with_entries(documents, model.rare_entries).select("doc_id", model.score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
-    return documents.where(model.score(whole_text()) < threshold)
+    return with_entries(documents, model.rare_entries).where(model.score(whole_text()) < threshold).drop(ENTRIES)
 
 
 @dataclass(frozen=True)
@@ -153,7 +173,7 @@ def _vote(rows: DataFrame, voters: Voters) -> DataFrame:
     def vote(batches: Batches) -> Batches:
         for batch in in_pieces(batches):
             reading = Reading(batch["text"])
-            hits = voters.hits(reading)
+            hits = voters.knowing(batch[ENTRIES]).hits(reading)
             figures = {"ballot": voters.ballots(hits, reading.n_words), "size": reading.n_words + hits.shape[1]}
             yield pa.record_batch({"key": batch["key"], "toxic": batch["toxic"], **figures})
 
@@ -187,13 +207,13 @@ def _sample(rows: DataFrame, voted: DataFrame, tally: pa.Table, label_model: Lab
 def _collect_features(sample: DataFrame, voters: Voters, hash_bits: int) -> tuple[_Features, np.ndarray]:
     def describe(batches: Batches) -> Batches:
         for batch in in_pieces(batches):
-            features = _Features.of(batch["text"], voters, hash_bits)
+            features = _Features.of(batch["text"], voters.knowing(batch[ENTRIES]), hash_bits)
             buckets = as_lists(offsets_of(features.n_words), features.buckets.astype(np.int32))
             columns = {"key": batch["key"], "target": batch["target"]}
             yield pa.record_batch(columns | {"buckets": buckets, "hits": to_lists(features.hits)})
 
     schema = "key bigint, target double, buckets array<int>, hits array<double>"
-    table = map_batches(sample.select("key", "target", "text"), describe, schema).toArrow().sort_by("key")
+    table = map_batches(sample.select("key", "target", "text", ENTRIES), describe, schema).toArrow().sort_by("key")
     buckets, hits = table["buckets"].combine_chunks(), table["hits"].combine_chunks().flatten().to_numpy()
     hits = hits.reshape(-1, len(voters.lexicons) + len(voters.patterns))
     features = _Features(buckets.flatten().to_numpy().astype(np.intp), np.diff(list_offsets(buckets)), hits, hash_bits)

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
+from shelfmark.llm.corpus import whole_text
 from shelfmark.llm.words import AT_PUNCTUATION, Words, in_pieces, places_in
+from shelfmark.operators.skew import look_up
 from shelfmark.sources.storage import store
 
 STEM_MARK = "*"
 STEM_LENGTHS = (3, 4, 5, 7)
+ENTRIES = "_lexicon_entries"
 
 # Abusive words of English, French, German and Spanish by theme. An entry that ends in STEM_MARK is a stem.
 LEXICONS = {
@@ -41,6 +44,7 @@ PATTERNS = {
 
 # A mined entry is sure, or else likely, if at least this share of its uses is in toxic documents.
 _SURE_SHARE, _LIKELY_SHARE = 0.8, 0.4
+_MINED = ("sure words", "sure stems", "likely words", "likely stems")
 _DWELLING_HITS, _DWELLING_SHARE = 2, 0.005
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -57,6 +61,11 @@ class Reading:
     def term_hashes(self) -> np.ndarray:
         return Words.of(self.terms, AT_PUNCTUATION).hashes()
 
+    def forms(self) -> list[pa.Array]:
+        """The entries under which a lexicon may list each term: itself, and its stem of each length."""
+        stems = (pc.utf8_slice_codeunits(self.terms, 0, length) for length in STEM_LENGTHS)
+        return [self.terms, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
+
 
 @dataclass(frozen=True)
 class Voters:
@@ -74,14 +83,21 @@ class Voters:
         mentions = [f"mentions {name}" for name in self.lexicons]
         return [*mentions, *self.patterns, *(f"dwells on {name}" for name in self.lexicons)]
 
+    def knowing(self, entries: pa.Array) -> Voters:
+        """These voters with the mined entries that ``with_entries`` has found for a batch of texts."""
+        found: dict[str, list[str]] = {}
+        for entry in filter(None, pc.unique(pc.list_flatten(pc.split_pattern(entries, " "))).to_pylist()):
+            found.setdefault(_MINED[int(entry[0])], []).append(entry[1:])
+        longer = {name: [*self.lexicons[name], *more] for name, more in found.items()}
+        return Voters({**self.lexicons, **longer}, self.patterns)
+
     def hits(self, reading: Reading) -> np.ndarray:
         """A row for each text: its words in each lexicon, and then 1 for each pattern that it matches."""
         entries: dict[str, int] = {}
         for place, lexicon in enumerate(self.lexicons.values()):
             entries |= {entry: entries.get(entry, 0) | 1 << place for entry in lexicon}
         listed, masks = pa.array(entries, pa.string()), np.array([*entries.values(), 0])
-        stems = (pc.utf8_slice_codeunits(reading.terms, 0, length) for length in STEM_LENGTHS)
-        forms = [reading.terms, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
+        forms = reading.forms()
         in_lexicons = np.bitwise_or.reduce([masks[places_in(form, listed)] for form in forms])[reading.term_nos]
         found = np.flatnonzero(in_lexicons)
         counts = [
@@ -97,21 +113,22 @@ class Voters:
         return np.hstack([hits > 0, dwells]) @ (1 << np.arange(len(self.names)))
 
 
-def mine_lexicons(labelled: DataFrame, max_entries: int = 20_000) -> dict[str, list[str]]:
+def mine_lexicons(labelled: DataFrame, broadcast_entries: int) -> tuple[dict[str, list[str]], DataFrame | None]:
     """Lists of the words and stems that mark the toxic ones among all rows of ``labelled`` (text, toxic).
 
     In toxic documents a word counts once for each different word before it, so that a much copied text cannot make
     its harmless words look toxic. An entry needs more evidence than the best of all would get by chance. The
-    ``max_entries`` with the most evidence are kept; without documents of both kinds the lists are empty.
+    ``broadcast_entries`` with the most evidence come as lists, and all others, if any, as a table for
+    ``with_entries``. Without documents of both kinds the lists are empty.
     """
     uses = map_batches(labelled.select("text", "toxic"), _uses, "word string, before bigint, n_clean bigint")
     contexts = uses.groupBy("word", "before").agg(F.sum("n_clean").alias("n_clean"))
     sums = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean")]
     words = store(contexts.groupBy("word").agg(F.count("before").alias("n_toxic"), sums[1]), "toxic-words")
     n_toxic, n_clean, n_words = words.agg(*sums, F.count("*")).first()
-    lexicons = {f"{grade} {form}": [] for grade in ("sure", "likely") for form in ("words", "stems")}
+    lexicons = {name: [] for name in _MINED}
     if not n_toxic or not n_clean:
-        return lexicons
+        return lexicons, None
 
     stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
     entries = words.withColumn("entry", F.explode(F.array("word", *stems))).dropna().groupBy("entry").agg(*sums)
@@ -119,10 +136,41 @@ def mine_lexicons(labelled: DataFrame, max_entries: int = 20_000) -> dict[str, l
     share = F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean"))
     evidence = _surprise("n_toxic", share / usual) + _surprise("n_clean", (1 - share) / (1 - usual))
     marked = entries.where((share >= _LIKELY_SHARE) & (share > usual) & (evidence > math.log(n_words)))
-    best = marked.orderBy(evidence.desc(), "entry").limit(max_entries)
-    for entry, is_sure in best.select("entry", share >= _SURE_SHARE).collect():
-        lexicons[f"{'sure' if is_sure else 'likely'} {'stems' if entry.endswith(STEM_MARK) else 'words'}"].append(entry)
-    return lexicons
+    lexicon = 2 * (share < _SURE_SHARE).cast("int") + F.col("entry").endswith(STEM_MARK).cast("int")
+    mined = store(marked.select("entry", lexicon.alias("lexicon"), evidence.alias("evidence")), "mined-entries")
+    best = mined.orderBy(F.desc("evidence"), "entry").limit(broadcast_entries + 1).collect()
+    for entry, number, _ in best[:broadcast_entries]:
+        lexicons[_MINED[number]].append(entry)
+    if len(best) <= broadcast_entries:
+        return lexicons, None
+    first, _, border = best[-1]
+    rest = mined.where((F.col("evidence") < border) | (F.col("evidence") == border) & (F.col("entry") >= first))
+    return lexicons, rest.drop("evidence")
+
+
+def with_entries(documents: DataFrame, table: DataFrame | None) -> DataFrame:
+    """``documents`` (doc_id, text) with ``ENTRIES``: those of a mined table that the text uses, for ``knowing``.
+
+    They are joined by spaces, each after the digit of its lexicon. Without a table, nothing is shuffled.
+    """
+    if table is None:
+        return documents.withColumn(ENTRIES, F.lit(""))
+    keyed = documents.withColumn("_text_key", F.xxhash64(whole_text()))
+    forms = map_batches(keyed.select("_text_key", whole_text().alias("text")), _forms, "_text_key bigint, entry string")
+    listed = F.concat_ws(" ", F.collect_set(F.concat(F.col("lexicon").cast("string"), "entry"))).alias(ENTRIES)
+    used = look_up(forms, table, "entry", salt_by="_text_key").groupBy("_text_key").agg(listed)
+    joined = look_up(keyed, store(used, "used-entries"), "_text_key", "left", salt_by="doc_id")
+    return joined.drop("_text_key").fillna({ENTRIES: ""})
+
+
+def _forms(batches: Batches) -> Batches:
+    """The forms of each text's distinct words."""
+    for batch in in_pieces(batches):
+        reading = Reading(batch["text"])
+        n_terms = max(len(reading.terms), 1)
+        owners, term_nos = np.divmod(np.unique(reading.owners * n_terms + reading.term_nos), n_terms)
+        for form in reading.forms():
+            yield pa.record_batch({"_text_key": batch["_text_key"].take(owners), "entry": form.take(term_nos)})
 
 
 def _surprise(count: str, ratio: Column) -> Column:

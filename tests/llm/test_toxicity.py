@@ -99,3 +99,16 @@ def test_odd_rows_are_scored_by_their_text_alone_and_without_a_shuffle(spark, mo
     kept = drop_toxic(rows, model)
     assert kept.columns == rows.columns
     assert_rows(kept.select("doc_id", "text"), odd_documents())
+
+
+def test_entries_beyond_the_broadcast_vote_and_score_all_the_same(spark):
+    documents = corpus(INVENTED_INSULTS, range(400))
+    rows = table(spark, "documents", [*documents, *odd_documents()])
+    labels = table(spark, "labels", [(n, None, int(n % 6 == 0)) for n in range(300)])
+    held, joined = (ToxicityModel.fit(rows, labels, supervision=Supervision(broadcast_entries=n)) for n in (1000, 2))
+    assert held.rare_entries is None and joined.rare_entries.count() > len(INVENTED_INSULTS)
+    assert joined.weights == pytest.approx(held.weights)
+    assert_rows(score_toxicity(rows, joined), (tuple(row.values()) for row in records(score_toxicity(rows, held))))
+    kept = drop_toxic(rows, joined)
+    assert kept.columns == rows.columns
+    assert_rows(kept.select("doc_id", "text"), [*(row for row in documents if row[0] % 6), *odd_documents()])
