@@ -34,7 +34,8 @@ class Supervision:
     """How the classifier is fitted. Lexicons, votes and the label model always cover all documents.
 
     The classifier learns from a sample of about ``sample_words`` words at most, half of them from documents that
-    are probably toxic. The sample is drawn by a hash of the text, and copies are in it once.
+    are probably toxic. The sample is drawn by a hash of the text, and copies are in it once. The fit is
+    corrected for the two rates, so that a score means the same at every size of the corpus.
 
     At most ``broadcast_entries`` mined entries are sent to all tasks and the rest are joined to, which changes no
     score.
@@ -80,12 +81,12 @@ class ToxicityModel:
             raise ValueError(f"the voters could cast more than {_MAX_BALLOTS} different ballots; merge some lexicons")
         rows = with_entries(rows, rare_entries)
         voted = materialize(_vote(rows, voters))
-        tally = voted.groupBy("ballot", "toxic").agg(F.count("*").alias("n"), F.sum("size").alias("size")).toArrow()
+        tally = voted.groupBy("ballot", "toxic").agg(F.count("*").alias("n")).toArrow()
         ballots, counts = tally["ballot"].to_numpy(), tally["n"].to_numpy()
         label_model = LabelModel.fit(ballots, counts, _known(tally), len(voters.names))
-        sample = _sample(rows, voted, tally, label_model, supervision.sample_words)
+        sample, rates = _sample(rows, voted, label_model, supervision.sample_words)
         features, targets = _collect_features(sample, voters, supervision.hash_bits)
-        weights = _fit_logistic(features, targets, supervision.penalty)
+        weights = _fit_to_sample(features, targets, rates, supervision.penalty)
         return cls(voters, label_model, supervision.hash_bits, weights, rare_entries)
 
     def score(self, text: Column) -> Column:
@@ -189,19 +190,23 @@ def _posterior_labels(voted: pa.Table | pa.RecordBatch, label_model: LabelModel)
     return np.where(np.isnan(known), label_model.posterior(voted["ballot"].to_numpy()), known)
 
 
-def _sample(rows: DataFrame, voted: DataFrame, tally: pa.Table, label_model: LabelModel, n_words: int) -> DataFrame:
-    """Distinct texts with their posterior label as ``target``, each class drawn at the rate that fills its half."""
-    sizes = np.bincount(_posterior_labels(tally, label_model) >= THRESHOLD, tally["size"].to_numpy(), 2)
-    rates = n_words / 2 / np.maximum(sizes, 1)
+def _sample(rows: DataFrame, voted: DataFrame, label_model: LabelModel, n_words: int) -> tuple[DataFrame, list[float]]:
+    """Distinct texts with their posterior label as ``target``, each class drawn at the rate that fills its half.
 
-    def draw(batches: Batches) -> Batches:
+    The rates of the clean and the toxic class come with them.
+    """
+
+    def label(batches: Batches) -> Batches:
         for batch in batches:
-            keys, targets = batch["key"].to_numpy(), _posterior_labels(batch, label_model)
-            drawn = keys.view(np.uint64) / 2.0**64 <= rates[(targets >= THRESHOLD).astype(int)]
-            yield pa.record_batch({"key": keys[drawn], "target": targets[drawn]})
+            yield batch.select(["key", "size"]).append_column("target", pa.array(_posterior_labels(batch, label_model)))
 
-    drawn = map_batches(voted, draw, "key bigint, target double").groupBy("key").agg(F.avg("target").alias("target"))
-    return look_up(rows, materialize(drawn), "key", salt_by="doc_id").dropDuplicates(["key"])
+    labelled = map_batches(voted, label, "key bigint, size bigint, target double")
+    texts = materialize(labelled.groupBy("key").agg(F.max("size").alias("size"), F.avg("target").alias("target")))
+    is_toxic = F.col("target") >= THRESHOLD
+    sizes = dict(texts.groupBy(is_toxic).sum("size").collect())
+    rates = [min(n_words / 2 / (sizes.get(kind) or 1), 1.0) for kind in (False, True)]
+    drawn = texts.where(F.pmod(F.col("key") / 2.0**64, F.lit(1.0)) <= F.when(is_toxic, rates[1]).otherwise(rates[0]))
+    return look_up(rows, drawn.drop("size"), "key", salt_by="doc_id").dropDuplicates(["key"]), rates
 
 
 def _collect_features(sample: DataFrame, voters: Voters, hash_bits: int) -> tuple[_Features, np.ndarray]:
@@ -220,27 +225,43 @@ def _collect_features(sample: DataFrame, voters: Voters, hash_bits: int) -> tupl
     return features, table["target"].to_numpy()
 
 
-def _fit_logistic(features: _Features, targets: np.ndarray, penalty: float) -> np.ndarray:
+def _fit_to_sample(features: _Features, targets: np.ndarray, rates: list[float], penalty: float) -> np.ndarray:
+    """The weights for the whole corpus, from a sample of its clean and toxic texts at these rates.
+
+    The sample's odds of toxic are too high by the ratio of the rates, which comes off the constant. A soft label is
+    partly of each class but was drawn at one rate, so each of its parts is first weighed to its own.
+    """
+    clean_rate, toxic_rate = rates
+    clean, toxic = clean_rate * (1 - targets), toxic_rate * targets
+    counts = (clean + toxic) / np.where(targets >= THRESHOLD, toxic_rate, clean_rate)
+    weights = _fit_logistic(features, toxic / (clean + toxic), counts, penalty)
+    weights[-1] -= np.log(toxic_rate / clean_rate)
+    return weights
+
+
+def _fit_logistic(features: _Features, targets: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Ridge logistic regression on soft labels, by Newton steps that are solved with conjugate gradients.
 
-    The penalty pulls towards a model that finds every text harmless.
+    The penalty pulls towards a model that finds every text harmless. Each row weighs as ``counts`` says.
     """
     harmless = np.zeros(features.n_weights)
     harmless[-1] = -5.0
 
     def loss(weights: np.ndarray) -> float:
         log_odds = features.times(weights)
-        return (np.logaddexp(0, log_odds) - targets * log_odds).sum() + penalty / 2 * ((weights - harmless) ** 2).sum()
+        misfit = counts @ (np.logaddexp(0, log_odds) - targets * log_odds)
+        return misfit + penalty / 2 * ((weights - harmless) ** 2).sum()
 
     weights = harmless
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(features.times(weights))
-        direction = residual = features.transposed_times(targets - predicted) - penalty * (weights - harmless)
+        errors, curvature = counts * (targets - predicted), counts * predicted * (1 - predicted)
+        direction = residual = features.transposed_times(errors) - penalty * (weights - harmless)
         step, good_enough = np.zeros_like(weights), max(residual @ residual / 100, 1e-6)
         for _ in range(_CONJUGATE_STEPS):
             if (size := residual @ residual) <= good_enough:
                 break
-            bent = features.transposed_times(predicted * (1 - predicted) * features.times(direction))
+            bent = features.transposed_times(curvature * features.times(direction))
             bent += penalty * direction
             length = size / (direction @ bent)
             step, residual = step + length * direction, residual - length * bent

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmark.llm import jobs
+from shelfmark.llm import jobs, toxicity
 from shelfmark.llm.label_model import LabelModel
 from shelfmark.llm.toxicity import Supervision, ToxicityModel, drop_toxic, score_toxicity
 from shelfmark.llm.voters import Reading, Voters
@@ -112,3 +112,21 @@ def test_entries_beyond_the_broadcast_vote_and_score_all_the_same(spark):
     kept = drop_toxic(rows, joined)
     assert kept.columns == rows.columns
     assert_rows(kept.select("doc_id", "text"), [*(row for row in documents if row[0] % 6), *odd_documents()])
+
+
+def test_a_thinned_sample_keeps_the_odds_of_the_corpus_and_copies_do_not_shrink_it(spark, monkeypatch):
+    # No word tells the classes apart, so a new text should score about the share of toxic ones, which is 1 in 20.
+    documents = [*((n, f"{n:03x}") for n in range(4000)), *((n, "000") for n in range(4000, 44_000, 20))]
+    labels = table(spark, "labels", [(n, None, int(n % 20 == 0)) for n, _ in documents])
+    fit_logistic, drawn = toxicity._fit_logistic, []
+
+    def recording(features, targets, *others):
+        drawn.extend(targets)
+        return fit_logistic(features, targets, *others)
+
+    monkeypatch.setattr(toxicity, "_fit_logistic", recording)
+    rows, new = table(spark, "documents", documents), table(spark, "documents", [(0, "unseen")])
+    thinned = ToxicityModel.fit(rows, labels, supervision=Supervision(sample_words=6000))
+    n_toxic_drawn = sum(drawn)
+    scores = [records(score_toxicity(new, model))[0]["score"] for model in (thinned, ToxicityModel.fit(rows, labels))]
+    assert (n_toxic_drawn, scores[0]) == (200, pytest.approx(scores[1], abs=0.03))
