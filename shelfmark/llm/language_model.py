@@ -4,9 +4,9 @@ Tokens are the runs of anything but ASCII white space, with A-Z lower-cased, and
 is the empty text, which has only that. Tokens are told apart by 64-bit hashes.
 
 Every token belongs to a *cell*. The commonest have one to themselves, and the rest share cells by how they begin.
-The maximum-entropy model predicts the cell from n-gram and skip features of the history. Within a shared cell, a
-token has the share of its count plus one, and all tokens that were never seen have one count between them. So the
-probabilities sum to one over the whole vocabulary, which is never cut.
+The maximum-entropy model predicts the cell, and then the token within a shared cell, from n-gram and skip features
+of the whole tokens before it. All tokens of a cell that were never seen have the share of one count between them. So
+the probabilities sum to one over the whole vocabulary, which is never cut.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.llm.corpus import commonest, id_and_text
-from shelfmark.llm.maxent import N_CELLS, MaxEnt
-from shelfmark.llm.words import AT_WHITE_SPACE, Words, as_lists, in_pieces, offsets_of, places_in, scramble
+from shelfmark.llm.maxent import N_CELLS, REACH, MaxEnt, WordTree, history_of
+from shelfmark.llm.words import AT_WHITE_SPACE, Words, as_lists, in_pieces, offsets_of, places_in, ranges, scramble
 from shelfmark.operators.skew import join_salted, task_count
 from shelfmark.sources.storage import store
 
@@ -33,6 +33,10 @@ _OWN_CELLS = N_CELLS - _SHARED_CELLS
 _CELL_OF_BEGINNING = scramble(np.arange(1 << 16, dtype=np.uint64)) % _SHARED_CELLS
 _END = 0
 
+# A token that is too rare to be broadcast goes to the vocabulary with its history.
+_HISTORY = [f"back{distance}" for distance in range(1, REACH + 1)]
+_USE = ", ".join(["token bigint", *(f"{name} int" for name in _HISTORY)])
+
 _COUNTED_BYTES = 16 << 20
 _TOKENS_PER_TASK = 1 << 21
 _TERMS_PER_SLICE = 1 << 12
@@ -60,38 +64,38 @@ class Training:
 
 @dataclass(frozen=True)
 class CommonTokens:
-    """The commonest tokens in descending order, with their counts. The first ``n_own`` have cells of their own."""
+    """The commonest tokens in descending order, with their counts. The first ``n_own`` have cells of their own.
+
+    ``places`` has the place of each in its shared cell, or -1, and a last -1 for the rare ones.
+    """
 
     tokens: np.ndarray
     counts: np.ndarray
+    places: np.ndarray
     n_own: int
 
     @classmethod
     def of(cls, vocabulary: DataFrame, limit: int) -> CommonTokens:
         table = commonest(vocabulary, limit).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-        counts = table["n"].to_numpy()
-        n_own = np.count_nonzero(counts > counts[_OWN_CELLS]) if len(counts) > _OWN_CELLS else len(counts)
-        return cls(table["token"].to_numpy(), counts, n_own)
+        places = table["place"].to_numpy()
+        return cls(table["token"].to_numpy(), table["n"].to_numpy(), np.append(places, -1), int((places < 0).sum()))
 
     def locate(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each token, which is the number of common ones for a rare one, and its cell."""
         ranks = places_in(tokens, self.tokens)
-        return ranks, np.where(ranks < self.n_own, ranks, _OWN_CELLS + (tokens & (_SHARED_CELLS - 1)))
-
-    def only_own(self) -> CommonTokens:
-        """Just what it takes to find cells."""
-        return CommonTokens(self.tokens[: self.n_own], self.counts[: self.n_own], self.n_own)
+        return ranks, np.where(ranks < self.n_own, ranks, _shared_cells(tokens))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The count ``n`` of every training ``token`` as a table, and the parts of bounded size that tasks hold."""
+    """The count ``n`` and ``place`` of every training ``token`` as a table, and the small parts that tasks hold."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
     common: CommonTokens
     cell_counts: np.ndarray
+    tree: WordTree
     maxent: MaxEnt
 
     @classmethod
@@ -103,47 +107,58 @@ class LanguageModel:
         """
         texts = id_and_text(documents)
         counted = map_batches(texts.select("text"), _count_tokens, "token bigint, n bigint")
-        vocabulary = store(counted.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
-        shared_cell = F.col("token").bitwiseAND(_SHARED_CELLS - 1)
-        totals = np.zeros((_SHARED_CELLS, 2), np.int64)
-        for cell, *figures in vocabulary.groupBy(shared_cell).agg(F.sum("n"), F.count("*")).collect():
-            totals[cell] = figures
-        n_tokens, n_types = totals.sum(axis=0).tolist()
-        common = CommonTokens.of(vocabulary, training.broadcast_tokens)
-        own = common.only_own()
-        cell_counts = _cell_counts(own, totals.sum(axis=1))
+        vocabulary = _with_places(store(counted.groupBy("token").agg(F.sum("n").alias("n")), "token-counts"))
+        runs = vocabulary.where("place >= 0").groupBy("cell", "n").count().toArrow()
+        cells, counts, n_words = (column.to_numpy() for column in runs.columns)
+        common, tree = CommonTokens.of(vocabulary, training.broadcast_tokens), WordTree.of(cells, counts, n_words)
+        own_counts = common.counts[: common.n_own]
+        n_tokens, n_types = int(own_counts.sum() + counts @ n_words), int(common.n_own + n_words.sum())
+        cell_counts = _cell_counts(own_counts, cells, n_words * (counts + 1))
         maxent = MaxEnt.without_history(cell_counts, training.hash_bits)
+        known, n_rare = texts.sparkSession.sparkContext.broadcast((common, tree)), n_tokens - int(common.counts.sum())
+
+        def batch_of(rows: DataFrame, number: int, size: int) -> DataFrame:
+            # A task reports a whole table of gradient terms, so it should have many tokens to show for that.
+            n_tasks = min(math.ceil(size / training.n_batches / _TOKENS_PER_TASK), task_count(texts.sparkSession))
+            return rows.where(F.pmod("seed", F.lit(training.n_batches)) == number).coalesce(n_tasks)
 
-        # A task reports a whole table of gradient terms, so it should have many tokens to show for that.
-        n_tasks = min(math.ceil(n_tokens / training.n_batches / _TOKENS_PER_TASK), task_count(texts.sparkSession))
-        for step in range(training.epochs * training.n_batches if n_tokens else 0):
-            epoch, number = divmod(step, training.n_batches)
+        for epoch in range(training.epochs if n_tokens else 0):
             seeded = texts.select(F.xxhash64("doc_id", "text", F.lit(epoch)).alias("seed"), "text")
-            batch = seeded.where(F.pmod("seed", F.lit(training.n_batches)) == number).coalesce(n_tasks)
-            maxent = maxent.updated(_gradient_terms(batch, own, maxent), training.learning_rate, training.prior)
-        return cls(vocabulary, n_tokens, n_types, common, cell_counts, maxent)
+            rare = _rare_uses(seeded, vocabulary, known) if n_rare else None
+            for number in range(training.n_batches):
+                uses = batch_of(rare, number, n_rare) if n_rare else None
+                batch = batch_of(seeded, number, n_tokens)
+                maxent = maxent.updated(
+                    _gradient_terms(batch, uses, known, maxent), training.learning_rate, training.prior
+                )
+        known.unpersist()
+        return cls(vocabulary, n_tokens, n_types, common, cell_counts, tree, maxent)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """doc_id, n_tokens, n_known, base_score, score and perplexity for each row of ``documents`` (doc_id, text).
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under single tokens with one
         added to each count. ``n_known`` counts the tokens that were seen in training. Only the rare tokens of a
-        text are shuffled, to fetch their counts.
+        text are shuffled, to fetch their counts and places.
         """
-        shared = documents.sparkSession.sparkContext.broadcast((self.common, self.cell_counts, self.maxent))
-        schema = "doc_id bigint, n_tokens bigint, n_common bigint, counted double, predicted double, rare array<bigint>"
+        shared = documents.sparkSession.sparkContext.broadcast((self.common, self.cell_counts, self.tree, self.maxent))
+        figures = "doc_id bigint, n_tokens bigint, n_common bigint, counted double, predicted double"
+        schema = f"{figures}, rare array<struct<{_USE}>>"
         partly = map_batches(id_and_text(documents), lambda batches: _score_common(batches, shared), schema)
         partly = store(partly.withColumn("row_no", F.monotonically_increasing_id()), "partial-scores")
-        rare = partly.select("row_no", F.explode("rare").alias("token"))
-        known = join_salted(rare, self.vocabulary, "token", "inner", salt_by="row_no")
-        sums = known.groupBy("row_no").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
+        rare = partly.select("row_no", F.inline("rare"))
+        known = join_salted(rare, self.vocabulary.drop("cell"), "token", "inner", salt_by="row_no")
+        known = map_batches(known, lambda batches: _score_rare(batches, shared), "row_no bigint, n bigint, lift double")
+        sums = known.groupBy("row_no").agg(
+            F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("more"), F.sum("lift").alias("lift")
+        )
         counted = F.col("counted") + F.zeroifnull("more")
         scored = partly.join(sums, "row_no", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
             (counted - F.col("n_tokens") * math.log10(self.n_tokens + self.n_types + 1)).alias("base_score"),
-            (counted + F.col("predicted")).alias("score"),
+            (counted + F.col("predicted") + F.zeroifnull("lift")).alias("score"),
         )
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -162,15 +177,51 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch(dict(zip(["token", "n"], np.unique(tokens, return_counts=True))))
 
 
-def _cell_counts(own: CommonTokens, shared_counts: np.ndarray) -> np.ndarray:
-    """The smoothed count of each cell, from those that the shared cells would have if no token had its own."""
-    counts = np.concatenate([np.full(_OWN_CELLS, 1e-12), shared_counts + 1.0])
-    counts[: own.n_own] = own.counts + 1
-    np.subtract.at(counts, _OWN_CELLS + (own.tokens & (_SHARED_CELLS - 1)), own.counts + 1)
+def _shared_cells(tokens: np.ndarray) -> np.ndarray:
+    return _OWN_CELLS + (tokens & (_SHARED_CELLS - 1))
+
+
+def _with_places(counts: DataFrame) -> DataFrame:
+    """Each token with its shared ``cell`` and its ``place`` there by count; that is -1 if it has a cell of its own."""
+    (least_own,) = commonest(counts, _OWN_CELLS).agg(F.min("n")).first()
+    is_own = F.lit(False) if least_own is None else F.col("n") >= least_own
+    cells = counts.withColumns({"cell": _OWN_CELLS + F.col("token").bitwiseAND(_SHARED_CELLS - 1), "is_own": is_own})
+    place = F.row_number().over(Window.partitionBy("cell", "is_own").orderBy(F.desc("n"), "token")) - 1
+    return store(cells.select("token", "n", "cell", F.when(is_own, -1).otherwise(place).alias("place")), "vocabulary")
+
+
+def _cell_counts(own_counts: np.ndarray, cells: np.ndarray, smoothed: np.ndarray) -> np.ndarray:
+    """The smoothed count of each cell, from those of the tokens with their own and of the runs in the shared ones."""
+    counts = np.repeat([1e-12, 1.0], [_OWN_CELLS, _SHARED_CELLS]) + np.bincount(cells, smoothed, N_CELLS)
+    counts[: len(own_counts)] = own_counts + 1
     return counts
 
 
-def _gradient_terms(texts: DataFrame, own: CommonTokens, maxent: MaxEnt) -> np.ndarray:
+def _as_uses(tokens: np.ndarray, history: np.ndarray, chosen: np.ndarray) -> dict[str, np.ndarray]:
+    return {"token": tokens[chosen], **{name: back[chosen].view(np.int32) for name, back in zip(_HISTORY, history)}}
+
+
+def _way_and_history(uses: pa.RecordBatch, tree: WordTree) -> tuple:
+    way = tree.choices(_shared_cells(uses["token"].to_numpy()), uses["place"].to_numpy())
+    return way, np.stack([uses[name].to_numpy() for name in _HISTORY]).view(np.uint32)
+
+
+def _rare_uses(texts: DataFrame, vocabulary: DataFrame, known: Broadcast) -> DataFrame:
+    """Each use of a token that is not broadcast, with its history, its ``place`` and the ``seed`` of its text."""
+
+    def find(batches: Batches) -> Batches:
+        common, _ = known.value
+        for batch in in_pieces(batches):
+            (tokens, lengths), seeds = _tokens(batch["text"]), batch["seed"].to_numpy()
+            is_rare = places_in(tokens, common.tokens) == len(common.tokens)
+            draws = {"seed": np.repeat(seeds, lengths)[is_rare], "noise": ranges(seeds, lengths)[is_rare]}
+            yield pa.record_batch(draws | _as_uses(tokens, history_of(tokens, lengths), is_rare))
+
+    uses = store(map_batches(texts, find, f"seed bigint, noise bigint, {_USE}"), "rare-uses")
+    return store(join_salted(uses, vocabulary.select("token", "place"), "token", "inner", salt_by="noise"), "placed")
+
+
+def _gradient_terms(texts: DataFrame, rare_uses: DataFrame | None, known: Broadcast, maxent: MaxEnt) -> np.ndarray:
     """The terms of the gradient over all texts. Tasks add up slices of them, and only the sums are collected."""
     shape = (2, *maxent.weights.shape)
     slice_size = min(_TERMS_PER_SLICE, math.prod(shape))
@@ -181,12 +232,24 @@ def _gradient_terms(texts: DataFrame, own: CommonTokens, maxent: MaxEnt) -> np.n
             contents = [terms.tobytes() for terms in slices.values()]
             yield pa.record_batch({"slice": pa.array(slices, pa.int32()), "terms": contents})
 
+    def in_slices(terms: np.ndarray) -> Batches:
+        return as_rows({number: part for number, part in enumerate(terms.reshape(-1, slice_size)) if part.any()})
+
     def differentiate(batches: Batches) -> Batches:
-        terms = np.zeros(shape, np.int64)
+        (common, tree), terms = known.value, np.zeros(shape, np.int64)
         for batch in in_pieces(batches):
-            tokens, lengths = _tokens(batch["text"])
-            shared.value.add_gradient_terms(terms, own.locate(tokens)[1], lengths, batch["seed"].to_numpy())
-        yield from as_rows({number: part for number, part in enumerate(terms.reshape(-1, slice_size)) if part.any()})
+            (tokens, lengths), seeds = _tokens(batch["text"]), batch["seed"].to_numpy()
+            (ranks, cells), history = common.locate(tokens), history_of(tokens, lengths)
+            shared.value.add_gradient_terms(terms, cells, lengths, seeds, history)
+            way = tree.choices(cells, common.places[ranks])
+            shared.value.add_choice_terms(terms, way, history, ranges(seeds, lengths))
+        yield from in_slices(terms)
+
+    def differentiate_rare(batches: Batches) -> Batches:
+        (_, tree), terms = known.value, np.zeros(shape, np.int64)
+        for batch in batches:
+            shared.value.add_choice_terms(terms, *_way_and_history(batch, tree), batch["noise"].to_numpy())
+        yield from in_slices(terms)
 
     def summed(batches: Batches) -> dict[int, np.ndarray]:
         sums = {}
@@ -196,8 +259,10 @@ def _gradient_terms(texts: DataFrame, own: CommonTokens, maxent: MaxEnt) -> np.n
         return sums
 
     schema = "slice int, terms binary"
-    slices = map_batches(texts, differentiate, schema).repartition("slice")
-    totals = map_batches(slices, lambda batches: as_rows(summed(batches)), schema).toArrow()
+    slices = map_batches(texts, differentiate, schema)
+    if rare_uses is not None:
+        slices = slices.union(map_batches(rare_uses, differentiate_rare, schema))
+    totals = map_batches(slices.repartition("slice"), lambda batches: as_rows(summed(batches)), schema).toArrow()
     shared.unpersist()
     terms = np.zeros(shape)
     for number, content in zip(totals["slice"].to_pylist(), totals["terms"]):
@@ -206,18 +271,22 @@ def _gradient_terms(texts: DataFrame, own: CommonTokens, maxent: MaxEnt) -> np.n
 
 
 def _score_common(batches: Batches, shared: Broadcast) -> Batches:
-    """All of a text's scores but the counts of its rare tokens, which are listed instead.
+    """All of a text's scores but the counts and lifts of its rare tokens, which are listed instead.
 
-    ``counted`` sums log10(count + 1), and ``predicted`` the log10 of each cell's probability over its count.
+    ``counted`` sums log10(count + 1), and ``predicted`` the log10 of each cell's probability over its count, and
+    of the lift that the history gives each token within its cell.
     """
-    common, cell_counts, maxent = shared.value
+    common, cell_counts, tree, maxent = shared.value
     log_counts, log_cell_counts = np.log10(np.append(common.counts, 0) + 1), np.log10(cell_counts)
     for batch in in_pieces(batches):
         tokens, lengths = _tokens(batch["text"])
         ranks, cells = common.locate(tokens)
         starts, is_rare = offsets_of(lengths)[:-1], ranks == len(common.tokens)
         n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
-        predicted = maxent.log_probabilities(cells, lengths) / math.log(10) - log_cell_counts[cells]
+        history = history_of(tokens, lengths)
+        lifts = maxent.log_lifts(tree.choices(cells, common.places[ranks]), history)
+        rare = pa.record_batch(_as_uses(tokens, history, is_rare)).to_struct_array()
+        predicted = (maxent.log_probabilities(cells, lengths, history) + lifts) / math.log(10) - log_cell_counts[cells]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -225,6 +294,13 @@ def _score_common(batches: Batches, shared: Broadcast) -> Batches:
                 "n_common": lengths - n_rare,
                 "counted": np.add.reduceat(log_counts[ranks], starts),
                 "predicted": np.add.reduceat(predicted, starts),
-                "rare": as_lists(offsets_of(n_rare), tokens[is_rare]),
+                "rare": as_lists(offsets_of(n_rare), rare),
             }
         )
+
+
+def _score_rare(batches: Batches, shared: Broadcast) -> Batches:
+    _, _, tree, maxent = shared.value
+    for batch in batches:
+        lifts = maxent.log_lifts(*_way_and_history(batch, tree)) / math.log(10)
+        yield batch.select(["row_no", "n"]).append_column("lift", pa.array(lifts))

@@ -1,30 +1,91 @@
 """The numeric core of a hashed maximum-entropy model with a class-factored softmax.
 
 It predicts one of ``N_CELLS`` cells: first its class, then its place in the class, each by a softmax over ``WIDTH``
-outcomes. Each feature of the history is hashed to a row of weights that holds one weight for every outcome, so a
-prediction reads a few short rows and nothing else.
+outcomes. Further such choices lead down a ``WordTree`` to one word of the cell. Each feature of the history is hashed
+to a row of weights that holds one weight for every outcome, so a prediction reads a few short rows and nothing else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from shelfmark.llm.words import ranges, scramble
+from shelfmark.llm.words import offsets_of, ranges, scramble
 
 WIDTH = 32
 N_CELLS = WIDTH * WIDTH
 
-# Each feature is made of the cells at these distances back: a bigram, a trigram and two skip-grams.
+# Each feature is made of the whole tokens at these distances back: a bigram, a trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+REACH = max(map(max, FEATURES))
 
 _BEFORE_START = N_CELLS
 _TOKENS_AT_ONCE = 1 << 14
 _TOKENS_IN_CACHE = 1 << 10
 _RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# The first choice in a cell is among its commonest words and ever larger groups of the others.
+_FIRST_BORDERS = offsets_of(WIDTH ** np.array([*[0] * 16, *[1] * 8, 2, 2, 2, 2, 3, 4, 6, 12]))
+
+
+class Choices(NamedTuple):
+    """One choice for each of the tokens ``at`` these places: where in the model it is made, and how it comes out."""
+
+    at: slice | np.ndarray
+    nodes: np.ndarray
+    outcomes: np.ndarray
+    biases: np.ndarray
+    bias_rows: np.ndarray
+
+
+@dataclass(frozen=True)
+class WordTree:
+    """Divides each cell until every word stands alone, however many there are.
+
+    Words are ranked by cell and then by descending count, and a node is a range of ranks. Its smoothed count follows
+    from the runs of equally common words, so the tree holds nothing for a single word.
+    """
+
+    cell_borders: np.ndarray
+    run_borders: np.ndarray
+    counts_before: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, counts: np.ndarray, n_words: np.ndarray) -> WordTree:
+        """From the number of words that have each count in each cell."""
+        order = np.lexsort((-counts, cells))
+        borders, counts_before = offsets_of(n_words[order]), offsets_of((n_words * (counts + 1))[order])
+        cell_borders = borders[np.searchsorted(cells[order], np.arange(N_CELLS + 1))]
+        return cls(cell_borders, borders.astype(float), counts_before.astype(float))
+
+    def choices(self, cells: np.ndarray, places: np.ndarray) -> Iterator[Choices]:
+        """The way from each cell to the word at a place in it. A negative place needs no choice."""
+        at = np.flatnonzero(places >= 0)
+        low, high = self.cell_borders[cells[at]], self.cell_borders[cells[at] + 1]
+        ranks = low + places[at]
+        for depth in count():
+            undecided = high - low > 1
+            if not undecided.any():
+                return
+            at, low, high, ranks = at[undecided], low[undecided], high[undecided], ranks[undecided]
+            starts, rows = np.unique(low, return_inverse=True)
+            sizes = np.empty_like(starts)
+            sizes[rows] = high - low
+            if depth:
+                widths = -(-sizes // WIDTH)
+                steps, outcomes = widths[:, None] * np.arange(WIDTH + 1), (ranks - low) // widths[rows]
+            else:
+                steps, outcomes = _FIRST_BORDERS, np.searchsorted(_FIRST_BORDERS, ranks - low, "right") - 1
+            borders = starts[:, None] + np.minimum(steps, sizes[:, None])
+            counts = np.diff(np.interp(borders, self.run_borders, self.counts_before)) + 1e-12
+            biases = np.log(counts / counts.sum(axis=1, keepdims=True), dtype=np.float32)
+            # Nodes up to WIDTH are those that choose the cell.
+            yield Choices(at, (low + 2) * WIDTH + depth, outcomes, biases, rows)
+            low, high = borders[rows, outcomes], borders[rows, outcomes + 1]
 
 
 @dataclass(frozen=True)
@@ -42,31 +103,55 @@ class MaxEnt:
         biases = np.log(counts / counts.sum(axis=1, keepdims=True))
         return cls(biases.astype(np.float32), np.zeros((1 << hash_bits, WIDTH), np.float32))
 
-    def log_probabilities(self, cells: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural log of each cell's probability after those before it, in sequences of the given lengths."""
-        logs = np.zeros(len(cells))
-        for some, outcomes, bias_rows, rows in self._decisions(cells, lengths):
-            for part, odds in self._odds(bias_rows, rows):
-                chosen = odds[np.arange(len(odds)), outcomes[part]]
-                logs[some][part] += np.log(chosen / np.einsum("ij->i", odds), dtype=np.float64)
+    def log_probabilities(
+        self, cells: np.ndarray, lengths: np.ndarray, history: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The natural log of each cell's probability after its history, in sequences of the given lengths.
+
+        Without a ``history``, the cells are taken for the tokens.
+        """
+        history, logs = history_of(cells, lengths) if history is None else history, np.zeros(len(cells))
+        for choices in self._cell_choices(cells):
+            logs[choices.at] += self._logs(choices, history)
         return logs
 
-    def add_gradient_terms(self, terms: np.ndarray, cells: np.ndarray, lengths: np.ndarray, seeds: np.ndarray) -> None:
+    def log_lifts(self, way: Iterable[Choices], history: np.ndarray) -> np.ndarray:
+        """The natural log of how much likelier each word is in its cell after its history than by its count."""
+        logs = np.zeros(history.shape[1])
+        for choices in way:
+            logs[choices.at] += self._logs(choices, history) - choices.biases[choices.bias_rows, choices.outcomes]
+        return logs
+
+    def add_gradient_terms(
+        self,
+        terms: np.ndarray,
+        cells: np.ndarray,
+        lengths: np.ndarray,
+        seeds: np.ndarray,
+        history: np.ndarray | None = None,
+    ) -> None:
         """Count the outcomes that are observed, and that the model draws, by hash: ``terms[0 or 1, hash, outcome]``.
 
         The first less the second is an unbiased estimate of the gradient of the log-likelihood. Every token makes a
         draw, which follows from its place and the seed of its sequence.
         """
+        history = history_of(cells, lengths) if history is None else history
+        self.add_choice_terms(terms, self._cell_choices(cells), history, ranges(seeds, lengths))
+
+    def add_choice_terms(
+        self, terms: np.ndarray, way: Iterable[Choices], history: np.ndarray, noise: np.ndarray
+    ) -> None:
+        """``add_gradient_terms`` for any choices. Each token's draws follow from its ``noise``."""
         observed, drawn = terms.reshape(2, -1)
-        one, noise = terms.dtype.type(1), ranges(seeds, lengths).view(np.uint64)
-        for some, outcomes, bias_rows, rows in self._decisions(cells, lengths):
-            noise[some] = scramble(noise[some])
-            shares, draws = (noise[some] >> 41).astype(np.float32) / (1 << 23), np.empty_like(outcomes)
-            for part, odds in self._odds(bias_rows, rows):
+        one, noise = terms.dtype.type(1), scramble(noise.view(np.uint64))
+        for choices in way:
+            shares = (scramble(noise[choices.at] + choices.nodes.astype(np.uint64)) >> 41).astype(np.float32)
+            rows, draws = self._hashed(choices, history), np.empty_like(choices.outcomes)
+            for part, odds in self._odds(choices, rows):
                 running = odds @ _RUNNING_SUM
-                draws[part] = (running > (shares[part] * running[:, -1])[:, None]).argmax(axis=1)
+                draws[part] = (running > (shares[part] / (1 << 23) * running[:, -1])[:, None]).argmax(axis=1)
             for hashes in rows:
-                np.add.at(observed, hashes * WIDTH + outcomes, one)
+                np.add.at(observed, hashes * WIDTH + choices.outcomes, one)
                 np.add.at(drawn, hashes * WIDTH + draws, one)
 
     def updated(self, terms: np.ndarray, learning_rate: float, prior: float) -> MaxEnt:
@@ -79,36 +164,43 @@ class MaxEnt:
         step = learning_rate * np.log1p((observed - expected) / (expected + prior))
         return replace(self, weights=(self.weights + step).astype(np.float32))
 
-    def _decisions(self, cells: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """For some tokens at a time, their choice of a class and then of a place: outcomes, bias rows and hashes."""
-        places = ranges(np.zeros_like(lengths), lengths)
-        distances = {distance for feature in FEATURES for distance in feature}
-        back = {n: np.where(places >= n, np.roll(cells, n), _BEFORE_START).astype(np.uint32) for n in distances}
+    def _cell_choices(self, cells: np.ndarray) -> Iterator[Choices]:
+        """For some tokens at a time, their choice of a class and then of a place."""
         for start in range(0, len(cells), _TOKENS_AT_ONCE):
             some = slice(start, start + _TOKENS_AT_ONCE)
             classes, members = np.divmod(cells[some].astype(np.intp), WIDTH)
-            histories = [_packed(kind, [back[n][some] for n in feature]) for kind, feature in enumerate(FEATURES)]
             for outcomes, given in ((classes, np.full_like(classes, WIDTH)), (members, classes)):
-                yield some, outcomes, given, [self._hashed(history, given) for history in histories]
-
-    def _hashed(self, history: np.ndarray, given: np.ndarray) -> np.ndarray:
-        mixed = (history * np.uint32(WIDTH + 1) + given.astype(np.uint32)) * _MULTIPLIER
-        mixed = (mixed ^ mixed >> 15) * _MULTIPLIER
-        return (mixed >> 33 - len(self.weights).bit_length()).astype(np.intp)
+                yield Choices(some, given, outcomes, self.biases, given)
+
+    def _hashed(self, choices: Choices, history: np.ndarray) -> list[np.ndarray]:
+        """For each feature, its row of weights at each choice."""
+        nodes, earlier, rows = choices.nodes.astype(np.uint32) * _MULTIPLIER, [back[choices.at] for back in history], []
+        for kind, feature in enumerate(FEATURES):
+            mixed = nodes + np.uint32(kind)
+            for distance in feature:
+                mixed = (mixed ^ mixed >> 15) * _MULTIPLIER + earlier[distance - 1]
+            mixed = (mixed ^ mixed >> 15) * _MULTIPLIER
+            rows.append((mixed >> 33 - len(self.weights).bit_length()).astype(np.intp))
+        return rows
+
+    def _logs(self, choices: Choices, history: np.ndarray) -> np.ndarray:
+        logs = np.empty(len(choices.outcomes))
+        for part, odds in self._odds(choices, self._hashed(choices, history)):
+            chosen = odds[np.arange(len(odds)), choices.outcomes[part]]
+            logs[part] = np.log(chosen / np.einsum("ij->i", odds), dtype=np.float64)
+        return logs
 
-    def _odds(self, bias_rows: np.ndarray, rows: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    def _odds(self, choices: Choices, rows: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
         """The unnormalised probabilities of all outcomes, in parts that fit the processor's cache."""
-        for start in range(0, len(bias_rows), _TOKENS_IN_CACHE):
+        for start in range(0, len(choices.outcomes), _TOKENS_IN_CACHE):
             part = slice(start, start + _TOKENS_IN_CACHE)
-            logits = self.biases.take(bias_rows[part], axis=0)
+            logits = choices.biases.take(choices.bias_rows[part], axis=0)
             for hashes in rows:
                 logits += self.weights.take(hashes[part], axis=0)
             yield part, np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
 
 
-def _packed(kind: int, earlier: list[np.ndarray]) -> np.ndarray:
-    """One number for a kind of feature and the cells that it is made of."""
-    packed = earlier[0]
-    for cells in earlier[1:]:
-        packed = packed * np.uint32(N_CELLS + 1) + cells
-    return packed * np.uint32(len(FEATURES)) + np.uint32(kind)
+def history_of(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row for each distance up to ``REACH``: a hash of the token so far back, in sequences of the given lengths."""
+    places, hashes = ranges(np.zeros_like(lengths), lengths), (tokens ^ tokens >> 32).astype(np.uint32)
+    return np.stack([np.where(places >= n, np.roll(hashes, n), _BEFORE_START) for n in range(1, REACH + 1)])

@@ -10,7 +10,7 @@ import pytest
 
 from shelfmark.llm import jobs, language_model
 from shelfmark.llm.language_model import LanguageModel, Training
-from shelfmark.llm.maxent import N_CELLS, WIDTH, MaxEnt
+from shelfmark.llm.maxent import N_CELLS, WIDTH, MaxEnt, history_of
 from tests.llm import plain
 from tests.llm.rows import load, odd_documents, prose, table
 from tests.support.compare import assert_rows, by_key, records
@@ -79,7 +79,7 @@ def test_first_words_of_the_whole_vocabulary_and_unseen_ones_share_all_probabili
     words = sorted({word for _, text in TRAINING_ROWS for word in plain.words(plain.lower(text))})
     scored = by_key(model.score(table(spark, "documents", enumerate([*words, ""]))), "doc_id")
     tokens, lengths = language_model._tokens(pa.array(words))
-    ends = model.maxent.log_probabilities(model.common.locate(tokens)[1], lengths)[1::2]
+    ends = model.maxent.log_probabilities(model.common.locate(tokens)[1], lengths, history_of(tokens, lengths))[1::2]
     known = sum(10 ** scored[n]["score"] / np.exp(end) for n, end in enumerate([*ends, 0]))
     shared_cells = np.arange(N_CELLS // 2, N_CELLS)
     at_start = np.exp(model.maxent.log_probabilities(shared_cells, np.ones_like(shared_cells)))
@@ -96,3 +96,16 @@ def test_partitions_and_lost_tasks_do_not_change_the_model(spark, model, monkeyp
     monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 100)
     other = LanguageModel.fit(losing_tasks(table(spark, "documents", TRAINING_ROWS, 5)), SMALL)
     assert np.array_equal(other.maxent.weights, model.maxent.weights)
+
+
+def test_pairs_of_uncommon_words_that_begin_alike_are_learnt_whether_broadcast_or_not(spark):
+    commoner = " ".join(f"w{n}" for n in range(512))
+    texts = [*[commoner] * 61, *(f"aa{n} bb{n}" for n in range(40) for _ in range(60))]
+    rows = table(spark, "documents", enumerate(texts))
+    probes = table(spark, "documents", enumerate(f"aa{n} bb{(n + off) % 40}" for off in (0, 1) for n in range(40)))
+    joined, held = (LanguageModel.fit(rows, replace(SMALL, broadcast_tokens=n)) for n in (513, 600))
+    scored = by_key(joined.score(probes), "doc_id")
+    assert all(scored[n]["score"] > scored[n + 40]["score"] + 0.3 for n in range(40))
+    assert len(joined.common.tokens) < len(held.common.tokens) == held.n_types
+    assert np.array_equal(joined.maxent.weights, held.maxent.weights)
+    assert all(row["score"] == pytest.approx(scored[row["doc_id"]]["score"]) for row in records(held.score(probes)))
