@@ -106,6 +106,20 @@ def test_a_picture_too_large_to_hold_is_read_all_the_same(spark, sample_files):
     assert all((file["height"], file["width"], file["picture"].shape) == (9, 12, (5, 6, 3)) for file in others)
 
 
+def test_the_mean_of_a_picture_too_large_to_hold_is_that_of_all_pixels(spark, sample_files):
+    striped = png_file(5_000, 5_000, 1, 0, (b"\0" + b"\0" * 625 + b"\0" + b"\xff" * 625) * 2_500)
+    means = [file["mean_level"] for file in opened(spark, [striped, *sample_files])]
+    assert means[0] == 127.5
+    assert [file["mean_level"] for file in opened(spark, sample_files, held_pixels=30)] == means[1:]
+
+
+@pytest.mark.parametrize("kind", ["jpeg", "png"])
+def test_bands_of_a_layered_file_cover_each_row_once(spark, kind):
+    levels = (np.arange(4_500) % 2 * np.arange(4_500) // 18).astype(np.uint8)
+    file = encode(spark, np.tile(levels[:, None, None], (1, 4_500, 1)), kind, progressive=True)
+    assert opened(spark, [file], held_pixels=30)[0]["mean_level"] == pytest.approx(levels.mean(), rel=0.01)
+
+
 def test_a_damaged_file_never_raises(spark, sample_files):
     # The damage is made up for the test.
     random, files = Random(0), [bytearray(file) for file in sample_files * 250]
