@@ -169,8 +169,8 @@ def prepare_run(spark, folder, output_dir, run):
 def test_a_run_that_fails_midway_keeps_its_finished_chunks(spark, in_three_files, output_dir, monkeypatch):
     write = images.write_pictures
 
-    def fail_on_the_third(*arguments):
-        write(*arguments)
+    def fail_on_the_third(*arguments, **options):
+        write(*arguments, **options)
         if len(commits(output_dir)) == 2:
             raise OSError("stopped on purpose")
 
