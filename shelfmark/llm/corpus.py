@@ -11,7 +11,7 @@ from shelfmark.sources.tables import has_table
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``, with all its columns."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, with all its columns."""
     if not has_table(spark, folder, name):
         raise MissingDataError(f"{folder} lacks {name}.parquet")
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -1,30 +1,37 @@
 """Each corpus operator as a job over a folder of tables.
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) for some of them, ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html), each as ``NAME.parquet``. A job reads only those that it needs.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as
+``NAME.parquet``. A job reads only those that it needs.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.errors import MissingDataError
+from shelfmark.functions.columns import constant
 from shelfmark.llm import bpe, sharding
 from shelfmark.llm.corpus import id_and_text, in_fold, read_corpus_table, whole_text
 from shelfmark.llm.decontamination import contamination
 from shelfmark.llm.jaccard_join import Similarity, near_duplicate_groups
 from shelfmark.llm.language_model import LanguageModel, Training
 from shelfmark.llm.main_text import LineBlocks, extract_main_text
+from shelfmark.llm.packing import pack_sequences, unpack_pieces
+from shelfmark.llm.packing_plan import Packing
 from shelfmark.llm.page_archive import archive_pages, list_archived_pages
 from shelfmark.llm.phrase_index import PhraseIndex
 from shelfmark.llm.quality import LikelihoodRatio, QualityRules, judge_quality
 from shelfmark.llm.toxicity import Supervision, ToxicityModel, score_toxicity
 from shelfmark.llm.url_filter import ALLOW, BLOCK, Propagation, Rule, filter_urls
-from shelfmark.operators.skew import look_up
-from shelfmark.sources.storage import materialize, scratch_folder
+from shelfmark.llm.vector_codes import Quantization, compress
+from shelfmark.llm.whitening import DistinctVectors, Whitening, whiten
+from shelfmark.operators.skew import look_up, with_group_figures
+from shelfmark.sources.storage import Output, materialize, scratch_folder
 
 
 def find_contamination(
@@ -116,6 +123,61 @@ def extract_articles(spark: SparkSession, input_dir: str, blocks: LineBlocks = L
     return extract_main_text(read_corpus_table(spark, input_dir, "pages"), blocks)
 
 
+def compress_embeddings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, quantization: Quantization = Quantization()
+) -> DataFrame:
+    """Compress every embedding to a short code, and tell how much is lost for each vector and each label.
+
+    Writes the ``codes`` and their ``codebooks.json``. The rows without a label count as one label.
+    """
+    embeddings, output = read_corpus_table(spark, input_dir, "embeddings"), Output.at(spark, output_dir)
+    codebooks, codes = compress(embeddings, quantization, keep=("vec_id", "label"))
+    output.publish({"codes": codes, "codebooks.json": partial(codebooks.save, spark)})
+    label_error, digest = F.sum("error").alias("label_error"), F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    measured = with_group_figures(output.read_latest("codes", codes.schema), ["label"], label_error, salt_by="vec_id")
+    return measured.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def whiten_embeddings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_components: int = 4, scale: int = 256
+) -> DataFrame:
+    """Whiten every embedding, and give a row for each of its leading components, numbered from 1.
+
+    ``n`` is the number of distinct vectors, ``explained`` the component's share of their variance, and
+    ``identity_error`` tells how far from white they come out. The projection is written as ``whitening.json``.
+    """
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    vectors = DistinctVectors.of(embeddings, scale)
+    whitening = Whitening.fit(vectors, n_components)
+    Output.at(spark, output_dir).publish({"whitening.json": partial(whitening.save, spark)})
+    listed = whiten(embeddings, whitening).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+    return listed.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(whitening.n_vectors).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant(whitening.explained.tolist(), "array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def pack_documents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_file: str | None = None,
+    packing: Packing = Packing(),
+) -> DataFrame:
+    """Pack all documents into training ``sequences``, write those, and list each piece as it is read back."""
+    documents, output = read_corpus_table(spark, input_dir, "documents"), Output.at(spark, output_dir)
+    sequences = pack_sequences(documents, _vocabulary(tokenizer_file), packing)
+    output.publish({"sequences": partial(sequences.write.parquet, compression="zstd")})
+    pieces = unpack_pieces(output.read_latest("sequences", sequences.schema))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def likeness_to_good(documents: DataFrame, input_dir: str) -> LikelihoodRatio:
     """The likelihood ratio between those documents whose ``quality`` is labelled 1 and all of them."""
     labels = read_corpus_table(documents.sparkSession, input_dir, "labels")
@@ -131,17 +193,19 @@ def toxicity_model(documents: DataFrame, input_dir: str, supervision: Supervisio
 
 
 def tokens_with_digests(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The packed ``token_ids`` of each document, their number, their SHA-256 and that of the text they decode to.
+    """The packed ``token_ids`` of each document, their number, their SHA-256 and that of the text they decode to."""
+    encoded = bpe.encode(documents, _vocabulary(tokenizer_file), packed=True, decoded=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests, "token_ids")
 
-    The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names, unless a file is given.
-    """
+
+def _vocabulary(tokenizer_file: str | None) -> bpe.Vocabulary:
+    """The tokenizer in a file, or else ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
     if tokenizer_file is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise MissingDataError("name a tokenizer file, or set TOKENIZER_DIR")
         tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.encode(documents, bpe.Vocabulary.load(tokenizer_file), packed=True, decoded=True)
-    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return encoded.select("doc_id", "n_tokens", *digests, "token_ids")
+    return bpe.Vocabulary.load(tokenizer_file)
 
 
 def _label_is_held_out() -> Column:
@@ -161,5 +225,8 @@ JOBS = {
         find_contamination,
         tokenize_and_verify,
         shard_documents,
+        pack_documents,
+        compress_embeddings,
+        whiten_embeddings,
     )
 }

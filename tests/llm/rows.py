@@ -15,10 +15,12 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 # Names that the operators use for columns of their own.
-CLASHING = "_salt digest first_id host kept key n_words node row rule score segment size verdict words".split()
+CLASHING = """_salt code digest error first_id host kept key length n_words node position queue row rule score segment
+    size start trees vector verdict whitened words""".split()
 
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu é ñi".split()
 
@@ -40,6 +42,12 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
     return [*enumerate(texts, 800), repeated, repeated, (900, prose(3, 80)), (None, prose(4, 80)), (None, None)]
 
 
+def unusable_embeddings(n_dims: int) -> list[tuple]:
+    """Vectors that are null, empty or of another length, or hold a null, NaN or infinity; all have small ids."""
+    flawed = ([flaw, *[0.5] * (n_dims - 1)] for flaw in (None, float("nan"), float("inf"), float("-inf")))
+    return [(-10 - n, vector, 1) for n, vector in enumerate([None, [], [0.5] * (n_dims + 1), *flawed])]
+
+
 def table(spark, name, rows, n_partitions=3):
     """Rows as a table in several partitions, with extra columns whose names clash."""
     rows = spark.createDataFrame(_as_arrow(name, rows), SCHEMAS[name]).repartition(n_partitions)
