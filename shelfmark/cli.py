@@ -11,13 +11,13 @@ from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from shelfmark.errors import MissingDataError, SchemaError, SplitSizeError
-from shelfmark.jobs import Job, all_jobs
+from shelfmark.jobs import Job, all_commands
 from shelfmark.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job, of the service's unless others are given, and show the start of its result or write all of it."""
-    jobs = jobs or all_jobs()
+    jobs = jobs or all_commands()
     options = vars(build_parser(jobs).parse_args(arguments))
     job = jobs[options["job"]]
     spark = build_session(options["master"])
@@ -37,7 +37,7 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     """A subcommand for each job, described by the docstrings of the job and its module."""
     parser = argparse.ArgumentParser("shelfmark", description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in (jobs or all_jobs()).items():
+    for name, job in (jobs or all_commands()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -1,4 +1,4 @@
-"""Finds the jobs: the public functions that take a session and an input folder."""
+"""Finds the commands, which are the public functions that take a session, and the jobs among them."""
 
 from __future__ import annotations
 
@@ -15,7 +15,12 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by its name, module by module."""
+    """Every command that runs over a folder of tables, by its name."""
+    return {name: command for name, command in all_commands().items() if _parameters(command)[1] == "input_dir"}
+
+
+def all_commands() -> dict[str, Job]:
+    """The jobs, and the commands that read a single file or what a job has written, module by module."""
     modules = [
         import_module(module.name)
         for package in (plans, streaming)
@@ -25,10 +30,13 @@ def all_jobs() -> dict[str, Job]:
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_command(member)
     }
 
 
-def _is_job(function: Job) -> bool:
-    first_parameters = list(inspect.signature(function).parameters)[:2]
-    return not function.__name__.startswith("_") and first_parameters == ["spark", "input_dir"]
+def _is_command(function: Job) -> bool:
+    return not function.__name__.startswith("_") and _parameters(function)[:1] == ["spark"]
+
+
+def _parameters(function: Job) -> list[str]:
+    return list(inspect.signature(function).parameters)

@@ -48,10 +48,10 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, s
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str, *, salt_by: str) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows``, in which keys may be hot, to a ``table`` with unique keys.
+    """An inner, left, semi or anti join of ``rows``, in which keys may be hot, to a ``table`` in which none is.
 
     A sketch over the key column finds the hottest keys, null among them, without shuffling it. The rows of
-    each are dealt to as many salts as they need, and the table's one row is copied to those salts. Every other
+    each are dealt to as many salts as they need, and the table's rows are copied to those salts. Every other
     key is joined as it is. ``salt_by`` names a column that varies within a key.
     """
     hot = _hot_keys(rows, key)

@@ -3,4 +3,7 @@
 Each job is a function ``job(spark, input_dir, ...)`` that returns a DataFrame. A job that writes takes an
 ``output_dir`` and publishes a new commit there; without one it writes to a scratch folder that lasts as long
 as the application. The ``sql`` folder restates jobs in DuckDB's SQL, which the tests compare them with.
+
+A function that takes something else in place of ``input_dir`` reads a single file, or answers from what a job has
+written. It is a subcommand too.
 """

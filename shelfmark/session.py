@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from shelfmark.sources import storage
@@ -61,12 +62,13 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(_share_archive(spark, name, modules))
 
 
-def java_function(spark: SparkSession, source: str, class_name: str, setting: int, fields: str) -> str:
-    """Register a Java ``UDF1`` that is made with one number and gives a row of ``fields``, and return its SQL name.
+def java_function(spark: SparkSession, source: str, class_name: str, setting: int | JavaObject, fields: str) -> str:
+    """Register a Java ``UDF1`` that is made with one setting and gives a row of ``fields``, and return its SQL name.
 
-    Janino, the compiler within Spark, builds it from ``source``, so neither a JDK nor a prebuilt jar is needed.
+    Janino, the compiler within Spark, builds it from ``source``, so neither a JDK nor a prebuilt jar is needed. A
+    session has one function for each number, but only one for a setting that is an object.
     """
-    name, java = f"{class_name.replace('.', '_')}_{setting}", spark._jvm
+    name, java = f"{class_name.replace('.', '_')}_{setting if isinstance(setting, int) else ''}", spark._jvm
     with _changing_session:
         if not spark.catalog.functionExists(name):
             compiler = java.org.codehaus.janino.SimpleCompiler()

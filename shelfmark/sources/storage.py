@@ -84,6 +84,16 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read one small file without the cost of a Spark job."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     files, location = _locate(spark, target)

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark import cli
-from shelfmark.jobs import all_jobs
+from shelfmark.jobs import all_commands
 from tests.support.tables import written
 
 
@@ -15,7 +15,7 @@ def shared_session(spark, monkeypatch):
 
 def test_every_job_is_a_subcommand_with_a_description():
     text = cli.build_parser().format_help()
-    assert all(name in text and job.__doc__ for name, job in all_jobs().items())
+    assert all(name in text and job.__doc__ for name, job in all_commands().items())
 
 
 def test_options_reach_the_job_with_their_types(awkward_dir, output_dir, tmp_path):
