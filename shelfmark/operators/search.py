@@ -33,17 +33,23 @@ def search(published: DataFrame, searches: Sequence[str], per_field: int) -> Dat
         {"lower_title": F.lower("title"), "lower_content": F.lower(page.page_text()), "tags": page.own_tags()}
     )
     all_hits = F.array(*(found for text in dict.fromkeys(searches) for found in hits_of(text)))
-    place = F.row_number().over(Window.partitionBy("search_text", "matched_in").orderBy("file_path"))
+    hits = fields.select("file_path", "title", F.inline(F.array_compact(all_hits)))
+    return ranked_hits(hits, per_field, "file_path", "title")
+
+
+def first_of_each_field(hits: DataFrame, per_field: int, order: str) -> DataFrame:
+    """The first rows of each ``search_text`` and ``matched_in``. Spark thins the others out before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("search_text", "matched_in").orderBy(order))
+    return hits.withColumn("place", place).where(F.col("place") <= per_field).drop("place")
+
+
+def ranked_hits(hits: DataFrame, per_field: int, order: str, *more: str) -> DataFrame:
+    """The pages that each search takes, once each and with their ``rank_no``. ``order`` tells the pages apart."""
     by_text = F.col("matched_in") == "content"
-    taken = (
-        fields.select("file_path", "title", F.inline(F.array_compact(all_hits)))
-        .withColumn("place", place)
-        .where(F.col("place") <= per_field)
-        .groupBy("search_text", "file_path", "title")
-        .agg(F.min_by("matched_in", by_text).alias("matched_in"))
-    )
-    rank = F.row_number().over(Window.partitionBy("search_text").orderBy(by_text, "file_path"))
-    return taken.select("search_text", rank.alias("rank_no"), "file_path", "title", "matched_in")
+    pages = first_of_each_field(hits, per_field, order).groupBy("search_text", order, *more)
+    taken = pages.agg(F.min_by("matched_in", by_text).alias("matched_in"))
+    rank = F.row_number().over(Window.partitionBy("search_text").orderBy(by_text, order))
+    return taken.select("search_text", rank.alias("rank_no"), order, *more, "matched_in")
 
 
 def excerpts(published: DataFrame, search_text: str) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import pages as page
-from shelfmark.operators import graph, links, search, site
+from shelfmark.functions.columns import single_row
+from shelfmark.operators import graph, links, navigation, search, site
+from shelfmark.operators.search_index import SearchIndex
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_table, spread
 
 BUILD_TIME = "2024-04-01T00:00:00Z"
+SEARCHES = ("image", "modèle", "#guide")
 
 
 def build_content_index(
@@ -72,6 +75,19 @@ def folder_listing(spark: SparkSession, input_dir: str) -> DataFrame:
     return site.folder_listing(_published(spark, input_dir))
 
 
+def build_navigation_tree(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, hidden: tuple[str, ...] = ("tags",)
+) -> DataFrame:
+    """Build the ``tree`` of folders and pages that is shown beside every page, and the list of its ``folders``.
+
+    Pages with a ``hidden`` title are left out, and so are folders of such a name with all that they hold.
+    """
+    tree = navigation.navigation_tree(_published(spark, input_dir), hidden)
+    folders = tree.where("is_folder").select("node_path", "line_no")
+    Output.at(spark, output_dir).publish({"tree": tree, "folders": folders})
+    return tree
+
+
 def recent_pages(spark: SparkSession, input_dir: str, build_time: str = BUILD_TIME, limit: int = 10) -> DataFrame:
     """Pick the newest pages."""
     created = page.created(_instant(build_time)).alias("created")
@@ -148,12 +164,39 @@ def neighbourhood_links(
 
 
 def search_pages(
-    spark: SparkSession, input_dir: str, searches: tuple[str, ...] = ("image", "modèle", "#guide"), per_field: int = 5
+    spark: SparkSession, input_dir: str, searches: tuple[str, ...] = SEARCHES, per_field: int = 5
 ) -> DataFrame:
     """Search the published pages by title and text, title hits first, or by tag after a '#'."""
     return search.search(site.published_pages(_page_bodies(spark, input_dir)), searches, per_field)
 
 
+def build_search_index(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, per_field: int = 5
+) -> DataFrame:
+    """Index the published pages, and answer from that index a search for every word of a title and every tag.
+
+    Gives each search with the numbers of pages that it matches and the paths of those that it takes.
+    ``search_indexed_pages`` answers any other search from the output folder.
+    """
+    index = SearchIndex.build(site.published_pages(_page_bodies(spark, input_dir)), Output.at(spark, output_dir))
+    return index.summary(index.suggested_searches(), per_field)
+
+
+def search_indexed_pages(
+    spark: SparkSession, input_dir: str, searches: tuple[str, ...] = SEARCHES, per_field: int = 5
+) -> DataFrame:
+    """Give the rows of ``search_pages`` from an index, reading only the parts that the searches lead to.
+
+    ``input_dir`` is the output of ``build_search_index``. A folder of tables is first indexed into a scratch folder.
+    """
+    if SearchIndex.is_in(spark, input_dir):
+        index = SearchIndex.open(spark, input_dir)
+    else:
+        index = SearchIndex.build(site.published_pages(_page_bodies(spark, input_dir)), Output.at(spark, None))
+    listed = single_row(spark, {"texts": searches}, "texts array<string>")
+    return index.search(listed.select(F.explode("texts").alias("search_text")), per_field)
+
+
 def search_excerpts(spark: SparkSession, input_dir: str, search_text: str = "image") -> DataFrame:
     """Cut from each matching page the passage around its densest stretch of hits."""
     return search.excerpts(site.published_pages(_page_bodies(spark, input_dir)), search_text)
