@@ -9,7 +9,8 @@ from shelfmark.errors import SchemaError
 from shelfmark.operators import listings, pictures
 from shelfmark.operators.pictures import Preparation
 from shelfmark.operators.split import DEFAULT_SEED, REMAINING, TEST, TRAIN, draw_split
-from shelfmark.sources.datasets import CHUNK_BYTES, Dataset, first_complete, product_files
+from shelfmark.sources.csv_spans import PLACE, STRETCH_BYTES, CsvSpans
+from shelfmark.sources.datasets import CHUNK_BYTES, Dataset, feature_records, first_complete, product_files
 from shelfmark.sources.pictures import write_pictures
 from shelfmark.sources.storage import Output, materialize, run_together, write_all
 from shelfmark.sources.tables import TABLES, spread
@@ -76,6 +77,33 @@ def load_products_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     return files.features.join(files.targets, "row_id", "full").fillna("")
 
 
+def locate_records(
+    spark: SparkSession, csv_file: str, spans_dir: str | None = None, stretch_bytes: int = STRETCH_BYTES
+) -> DataFrame:
+    """Find, with all cores, where each record lies in one features file whose cells hold line breaks.
+
+    Gives its ``row_id``, its first byte from 0, its bytes, its first line from 1 and its lines. What was learnt about
+    the file is kept in ``spans_dir``, if one is named, for as long as the file does not change.
+    """
+    return feature_records(CsvSpans.find(spark, csv_file, stretch_bytes, spans_dir)).select("row_id", *PLACE)
+
+
+def read_byte_range(
+    spark: SparkSession,
+    csv_file: str,
+    start: int = 0,
+    stop: int | None = None,
+    spans_dir: str | None = None,
+    stretch_bytes: int = STRETCH_BYTES,
+) -> DataFrame:
+    """Read the whole records of a features file that start from byte ``start`` up to ``stop``, with their places.
+
+    Ranges that cover the file give every record once, wherever they are cut. With a ``spans_dir``, only the first
+    call surveys the file, and later ones read little more than their range.
+    """
+    return feature_records(CsvSpans.find(spark, csv_file, stretch_bytes, spans_dir), start, stop)
+
+
 def audit_dataset(spark: SparkSession, input_dir: str, remaining_dir: str | None = None) -> DataFrame:
     """List what is wrong with a dataset: missing partners, unknown codes, bad or stray pictures and relistings.
 

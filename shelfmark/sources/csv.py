@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from shelfmark.errors import SchemaError
+from shelfmark.sources import csv_spans
+from shelfmark.sources.byte_ranges import list_files
+from shelfmark.sources.csv_spans import CsvSpans
 
 _DIALECT = {
     "header": True,
@@ -25,8 +32,39 @@ def read_csv(
 ) -> DataFrame:
     """Read files or folders of parts, failing on a header or a cell that does not fit the declared schema.
 
-    Where cells may span lines, a single file cannot be split: large inputs should then come as many parts.
+    Where cells may span lines, Spark gives each file to one task. A file that is more than a task's share is
+    therefore cut into spans of whole records first. One with stray quotes cannot be, and is left to that one task.
     """
+    if spans_lines and _has_oversized_file(spark, path):
+        spans = CsvSpans.find(spark, path, csv_spans.STRETCH_BYTES)
+        if spans.are_regular():
+            return typed_records(spans, schema).drop(*csv_spans.PLACE)
     # Left at its default of NUL, this character would be dropped from quoted cells.
     reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
     return reader.csv(path, schema, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
+
+
+def typed_records(spans: CsvSpans, schema: StructType | str, start: int = 0, stop: int | None = None) -> DataFrame:
+    """``spans.records`` with the declared columns in place of their cells, of which the empty ones are null."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    for header in spans.headers():
+        if [name.lower() for name in header] != [name.lower() for name in fields.names]:
+            raise SchemaError(f"the header {','.join(header)!r} is not {','.join(fields.names)!r}")
+
+    def refusal(reason: str) -> Column:
+        return F.raise_error(F.concat(F.lit("the record at byte "), F.col("start_byte"), F.lit(f" {reason}")))
+
+    def typed(place: int, field: StructField) -> Column:
+        cell = F.get("cells", place)
+        value = F.coalesce(cell.try_cast(field.dataType), refusal(f"has no {field.simpleString()} in cell {place + 1}"))
+        miscounted = F.when(F.size("cells") != len(fields), refusal(f"does not have {len(fields)} cells"))
+        return miscounted.when(cell != "", value).alias(field.name)
+
+    return spans.records(start, stop).select(*starmap(typed, enumerate(fields)), *csv_spans.PLACE)
+
+
+def _has_oversized_file(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether some file would keep its task busy long after the other cores have read the rest."""
+    largest, total = list_files(spark, path).selectExpr("zeroifnull(max(length))", "zeroifnull(sum(length))").first()
+    share = min(total / spark.sparkContext.defaultParallelism, csv_spans.TASK_BYTES)
+    return largest > 2 * max(share, csv_spans.STRETCH_BYTES)

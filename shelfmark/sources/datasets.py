@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.categories import Categories
-from shelfmark.errors import MissingDataError
+from shelfmark.errors import MissingDataError, SchemaError
 from shelfmark.functions.columns import or_empty
 from shelfmark.operators.split import TEST, TRAIN
 from shelfmark.sources import storage
-from shelfmark.sources.csv import as_csv, read_csv
+from shelfmark.sources.csv import as_csv, read_csv, typed_records
+from shelfmark.sources.csv_spans import PLACE, CsvSpans
 from shelfmark.sources.pictures import read_pictures
 from shelfmark.sources.tables import TABLES, ddl, estimated_bytes, read_categories, read_table
 
@@ -53,6 +54,8 @@ MISSING_SPELLINGS = (
 # So many bytes of pictures are few enough for their names to be broadcast, and cheap enough to do again.
 CHUNK_BYTES = 64 << 30
 
+_ID_CELLS = ("productid", "imageid")
+_FEATURE_CELLS = dict.fromkeys(("designation", "description", *_ID_CELLS), "string")
 _LAYOUTS = {
     "features": (["product_features.parquet"], ["X.csv"], ["X_train.csv", "X_test.csv"]),
     "targets": (["product_targets.parquet"], ["y.csv"], ["y_train.csv", "y_test.csv"]),
@@ -125,6 +128,12 @@ class Dataset:
             return self.images.select("file_name", "backbone")
         return read_table(self.spark, extracted_folder, "image_backbones")
 
+    def locations(self, part: str) -> dict[str, str]:
+        """For each split, the full path of the file that its 'features', 'targets' or 'images' are read from."""
+        folder, names = self.images_folder if part == "images" else self.folder, self._require(part)
+        paths = [storage.absolute(self.spark, f"{folder}/{name}") for name in names]
+        return {TRAIN: paths[0], TEST: paths[-1]}
+
     def _files_of(self, part: str) -> list[str] | None:
         folder = self.images_folder if part == "images" else self.folder
         for names in _LAYOUTS[part]:
@@ -168,9 +177,20 @@ def product_files(features: DataFrame, targets: DataFrame, suffix: str = "") ->
     }
 
 
+def feature_records(spans: CsvSpans, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The listings that start within a range of bytes of a features file, with their texts as written and places."""
+    if not spans.are_regular():
+        raise SchemaError("the file has stray quotes or carriage returns, so its records cannot be told apart in parts")
+    cells = typed_records(spans, _indexed(_FEATURE_CELLS), start, stop).toDF("row_id", *_FEATURE_CELLS, *PLACE)
+    return cells.withColumns({name: _as_id(F.col(name)) for name in _ID_CELLS})
+
+
+def _indexed(columns: dict[str, str]) -> str:
+    return ddl({"``": "bigint", **columns})
+
+
 def _read_indexed(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    schema = ddl({"``": "bigint", **columns})
-    return read_csv(spark, path, schema, spans_lines="string" in columns.values()).toDF("row_id", *columns)
+    return read_csv(spark, path, _indexed(columns), spans_lines="string" in columns.values()).toDF("row_id", *columns)
 
 
 def _read_target_file(spark: SparkSession, path: str) -> DataFrame:
@@ -178,15 +198,16 @@ def _read_target_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_feature_file(spark: SparkSession, path: str) -> DataFrame:
-    """Missing text becomes empty. Ids may end in '.0', which is how pandas writes a column that has gaps."""
+    values = {name: (_as_id if name in _ID_CELLS else _as_text)(F.col(name)) for name in _FEATURE_CELLS}
+    return _read_indexed(spark, path, _FEATURE_CELLS).withColumns(values)
+
 
-    def as_text(cell: Column) -> Column:
-        return F.when(cell.isin(*MISSING_SPELLINGS), "").otherwise(or_empty(cell))
+def _as_text(cell: Column) -> Column:
+    """Missing text becomes empty."""
+    return F.when(cell.isin(*MISSING_SPELLINGS), "").otherwise(or_empty(cell))
 
-    def as_id(cell: Column) -> Column:
-        whole = F.regexp_replace(cell, r"\.0\z", "").try_cast("bigint")
-        return F.when(as_text(cell) != "", F.coalesce(whole, F.raise_error(F.concat(F.lit("not an id: "), cell))))
 
-    readers = {"designation": as_text, "description": as_text, "productid": as_id, "imageid": as_id}
-    cells = _read_indexed(spark, path, dict.fromkeys(readers, "string"))
-    return cells.withColumns({name: read(F.col(name)) for name, read in readers.items()})
+def _as_id(cell: Column) -> Column:
+    """An id may end in '.0', which is how pandas writes a column that has gaps."""
+    whole = F.regexp_replace(cell, r"\.0\z", "").try_cast("bigint")
+    return F.when(_as_text(cell) != "", F.coalesce(whole, F.raise_error(F.concat(F.lit("not an id: "), cell))))
