@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import single_row
+from shelfmark.functions.columns import computed_once, single_row
 from shelfmark.functions.payloads import as_email, as_flag, is_given
 from shelfmark.operators.changes import apply_updates, calls_with_body, flaw, sets_null, setting
 from shelfmark.operators.numbering import next_id, number_rows
@@ -67,6 +67,13 @@ def update(users: DataFrame, decided: DataFrame) -> DataFrame:
     return apply_updates(users, decided.where("reason IS NULL"), "user_id", _FIELDS)
 
 
+def named_addresses(calls: DataFrame) -> DataFrame:
+    """Each well-formed ``email`` that a call asks for, with the ``n_calls`` distinct calls that do."""
+    bodies = calls_with_body(calls, ["create_user", "update_user"], ["email"])
+    named = bodies.select("call_id", computed_once(email=as_email(F.col("body.email")))).where("email IS NOT NULL")
+    return named.groupBy("email").agg(F.count_distinct("call_id").alias("n_calls"))
+
+
 def audit_rights(calls: DataFrame, users: DataFrame) -> DataFrame:
     """Each caller's distinct calls by ``verdict``. A caller has two rows at most by the time of the join."""
     needs_admin = (F.col("operation") != "create_feedback").alias("needs_admin")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import SchemaError
 from shelfmark.operators import accounts, changes, records
+from shelfmark.sources.account_index import AccountIndex
 from shelfmark.sources.feedback_store import read_feedback
 from shelfmark.sources.storage import Output, materialize
 from shelfmark.sources.tables import read_table
@@ -67,6 +68,27 @@ def lookup_by_id(
     return records.fetch(wanted, with_id)
 
 
+def index_accounts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index the accounts by id and by address, and find through it who holds each address that a call asks for.
+
+    ``find_account`` answers single lookups from the output folder.
+    """
+    index = AccountIndex.build(read_table(spark, input_dir, "api_users"), Output.at(spark, output_dir))
+    named = materialize(accounts.named_addresses(read_table(spark, input_dir, "api_calls")))
+    found = named.join(index.holders_of(named), "email", "left").withColumn("is_found", F.isnotnull("user_id"))
+    return found.select("email", "n_calls", "is_found", "user_id", "is_active", "is_admin")
+
+
+def find_account(
+    spark: SparkSession, index_dir: str, user_id: int | None = None, email: str | None = None
+) -> DataFrame:
+    """Fetch one account by its id or its address from the output of ``index_accounts``, in a row group or two."""
+    if (user_id is None) == (email is None):
+        raise SchemaError("name either a user_id or an email")
+    index = AccountIndex.open(spark, index_dir)
+    return index.with_id(user_id) if email is None else index.with_email(email)
+
+
 def audit_call_rights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each caller's calls by whether the account's flags allow them."""
     return accounts.audit_rights(read_table(spark, input_dir, "api_calls"), read_table(spark, input_dir, "api_users"))
