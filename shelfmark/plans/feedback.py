@@ -1,23 +1,30 @@
 """Jobs that take in, change, export and sum up the sellers' feedback.
 
-A job that needs only the feedback also takes as ``input_dir`` the output of a job that takes it in or changes it.
+The jobs that take it in or change it keep one lasting table in their output folder, which starts as a copy of the
+input's. A job that needs only the feedback also takes such a folder as ``input_dir``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import changes, evaluation, feedback
-from shelfmark.operators.feedback import DEFAULT_VERSION, PAIR
-from shelfmark.sources.feedback_store import FeedbackStore, read_feedback, read_json, write_json
-from shelfmark.sources.storage import Output, materialize
+from shelfmark.errors import SchemaError
+from shelfmark.operators import changes, evaluation, feedback, replay
+from shelfmark.operators.feedback import CHANGES, DEFAULT_VERSION, PAIR, POST
+from shelfmark.operators.ranges import even_borders, range_number
+from shelfmark.operators.skew import task_count
+from shelfmark.sources.feedback_store import read_feedback, read_json, write_json
+from shelfmark.sources.feedback_table import RANGE_ROWS, FeedbackTable
+from shelfmark.sources.storage import Output, materialize, run_together
 from shelfmark.sources.tables import read_categories, read_table, spread
 
+_PERIODS_PER_TASK = 4
+
 
 def parse_feedback_posts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each posted body against its schema, and write the bad ones to ``refused`` with their payload."""
-    posts = materialize(feedback.distinct_posts(_calls(spark, input_dir)))
+    posts = materialize(feedback.distinct_posts(_calls(spark, input_dir, POST)))
     Output.at(spark, output_dir).publish({"refused": feedback.bad_posts(posts)})
     return posts.drop("payload")
 
@@ -34,25 +41,67 @@ def ingest_feedback(
     A post is a duplicate if its product has feedback for the configured ``model_version``, whichever version
     it names, or with ``by_posted_version`` for its own. Calls that the output has seen before are skipped.
     """
-    store = FeedbackStore.starting_from(read_feedback(spark, input_dir), Output.at(spark, output_dir))
-    posts = feedback.distinct_posts(_calls(spark, input_dir), model_version)
-    if store.output.numbers():
-        posts = posts.join(_outcomes(store), "call_id", "anti")
-    first_id = store.next_id()
+    table = FeedbackTable.starting_from(read_feedback(spark, input_dir), Output.at(spark, output_dir))
+    posts = materialize(feedback.distinct_posts(table.unhandled(_calls(spark, input_dir, POST)), model_version))
     added, refused = feedback.ingest(
-        materialize(posts), store.rows(), first_id, model_version, by_posted_version=by_posted_version
+        posts, table.pairs_of(posts), table.layout.next_id, model_version, by_posted_version=by_posted_version
     )
-    store.output.publish(store.contents(added, refused, first_id))
-    return _outcomes(store)
+    table = table.changed(None, _as_rows(added), added=added, refused=refused.withColumn("operation", F.lit(POST)))
+    return _outcomes(table)
 
 
 def merge_feedback_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the logged updates and removals to the feedback table; write it, and the ``refused`` calls."""
-    stored, output = read_feedback(spark, input_dir), Output.at(spark, output_dir)
-    decided = materialize(feedback.decide_changes(read_table(spark, input_dir, "api_calls"), stored))
-    merged = feedback.apply_changes(stored, decided)
-    output.publish({"prediction_feedback.parquet": merged, "refused": changes.refused_calls(decided, "feedback_id")})
-    return output.read_latest("prediction_feedback.parquet", merged.schema)
+    """Apply the logged updates and removals to a copy of the feedback table, and note the ``refused`` calls.
+
+    Only the ranges of ids in which a row changes are rewritten. Calls that the output has seen before are skipped.
+    """
+    table = FeedbackTable.starting_from(read_feedback(spark, input_dir), Output.at(spark, output_dir))
+    parsed = materialize(feedback.distinct_changes(table.unhandled(_calls(spark, input_dir, *CHANGES))))
+    before, accepted, refused = _settle(parsed, table.with_ids(parsed))
+    after, applied = materialize(feedback.apply_changes(before, accepted)), accepted.select("call_id", "feedback_id")
+    return table.changed(before, after, applied=applied, refused=refused).rows().drop("last_call_id")
+
+
+def replay_feedback_log(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_version: str = DEFAULT_VERSION,
+    batches: int = 3,
+    range_rows: int = RANGE_ROWS,
+) -> DataFrame:
+    """Bring a copy of the feedback table up to date with all posts, updates and removals, in the order of their calls.
+
+    A post is refused while its product has a row of the configured ``model_version``, so removing or changing that row
+    lets later posts in. Updates and removals name only rows that the table started with. Gives the final rows, each
+    with the call that created or last updated it.
+
+    The calls are committed in about so many ``batches``, whose borders change nothing. A run that is stopped or
+    repeated goes on with the calls that no commit has handled. ``range_rows`` sizes the ranges of a new table.
+    """
+    table = FeedbackTable.starting_from(read_feedback(spark, input_dir), Output.at(spark, output_dir), range_rows)
+    calls = table.unhandled(_calls(spark, input_dir, POST, *CHANGES))
+    if not calls.isEmpty():
+        borders = even_borders(calls, "call_id", batches)
+        for first, last in zip([-(2**63), *borders], [*(border - 1 for border in borders), 2**63 - 1]):
+            batch = calls.where(f"call_id BETWEEN {first} AND {last}")
+            period = range_number("call_id", even_borders(batch, "call_id", _PERIODS_PER_TASK * task_count(spark)))
+            table = _replay_batch(table, batch, model_version, period)
+    return table.rows().drop("n_updates")
+
+
+def find_feedback(
+    spark: SparkSession,
+    table_dir: str,
+    feedback_id: int | None = None,
+    product_id: int | None = None,
+    model_version: str = DEFAULT_VERSION,
+) -> DataFrame:
+    """Fetch rows by their id, or by product and version, from a table that a job keeps, without a scan of it."""
+    if (feedback_id is None) == (product_id is None):
+        raise SchemaError("name either a feedback_id or a product_id")
+    table = FeedbackTable.open(Output(spark, table_dir))
+    return table.with_pair(product_id, model_version) if feedback_id is None else table.with_id(feedback_id)
 
 
 def export_feedback_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,14 +143,54 @@ def feedback_class_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_feedback_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many products and callers stand behind the feedback posted for each model version."""
-    return feedback.reach(_calls(spark, input_dir))
+    return feedback.reach(_calls(spark, input_dir, POST))
+
+
+def _calls(spark: SparkSession, input_dir: str, *operations: str) -> DataFrame:
+    return spread(read_table(spark, input_dir, "api_calls").where(F.col("operation").isin(*operations)))
+
+
+def _settle(parsed: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Those of the named rows that the changes do change, the changes that are accepted, and the refused ones."""
+    named = materialize(named)
+    decided = materialize(feedback.decide_changes(parsed, named))
+    accepted, refused = decided.where("reason IS NULL"), decided.where("reason IS NOT NULL")
+    before = materialize(named.join(accepted.select("feedback_id").distinct(), "feedback_id", "semi"))
+    return before, accepted, refused.select("call_id", "operation", "reason", "feedback_id")
+
+
+def _replay_batch(table: FeedbackTable, calls: DataFrame, version: str, period: Column) -> FeedbackTable:
+    def read_posts() -> tuple[DataFrame, DataFrame]:
+        posts = materialize(feedback.distinct_posts(calls, version))
+        return posts, table.pairs_of(posts)
+
+    def settle_changes() -> tuple[DataFrame, DataFrame, DataFrame]:
+        parsed = materialize(feedback.distinct_changes(calls, version))
+        return _settle(parsed, table.with_ids(parsed.where(F.col("feedback_id") < table.layout.first_created)))
+
+    def settle_posts() -> tuple[DataFrame, DataFrame]:
+        shifts = materialize(replay.closing_shifts(before, accepted, version, period))
+        return replay.ingest_between_changes(posts, held, shifts, table.layout.next_id, version, period)
+
+    spark = calls.sparkSession
+    (posts, held), (before, accepted, refused_changes) = run_together(spark, read_posts, settle_changes)
+    (added, refused_posts), after = run_together(
+        spark, settle_posts, lambda: materialize(feedback.apply_changes(before, accepted))
+    )
+    # A removed row leaves no trace for later batches, so it counts as unknown within its own as well.
+    refused = refused_changes.replace("removed_row", "unknown_row", "reason").unionByName(
+        refused_posts.withColumn("operation", F.lit(POST)), allowMissingColumns=True
+    )
+    applied = accepted.select("call_id", "feedback_id")
+    return table.changed(before, after.unionByName(_as_rows(added)), added=added, applied=applied, refused=refused)
 
 
-def _calls(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spread(read_table(spark, input_dir, "api_calls"))
+def _as_rows(added: DataFrame) -> DataFrame:
+    return added.withColumnRenamed("call_id", "last_call_id").withColumn("n_updates", F.lit(0).cast("bigint"))
 
 
-def _outcomes(store: FeedbackStore) -> DataFrame:
-    created = store.added().selectExpr("call_id", "'created' AS outcome", "feedback_id", *PAIR)
-    refused = store.refused().selectExpr("call_id", "IF(reason = 'duplicate', reason, 'invalid') AS outcome", *PAIR)
-    return created.unionByName(refused, allowMissingColumns=True)
+def _outcomes(table: FeedbackTable) -> DataFrame:
+    created = table.logged("added").selectExpr("call_id", "'created' AS outcome", "feedback_id", *PAIR)
+    refused = table.logged("refused").where(F.col("operation") == POST)
+    outcomes = refused.selectExpr("call_id", "IF(reason = 'duplicate', reason, 'invalid') AS outcome", *PAIR)
+    return created.unionByName(outcomes, allowMissingColumns=True)

@@ -19,14 +19,16 @@ _COUNT_SCHEMA = "sent_day date, model_version string, n_posts bigint, n_correct
 def start_ingesting(inbox: Inbox, store: FeedbackStore) -> StreamingQuery:
     """Keep one added row for each product and version that has no stored one: that of its earliest post.
 
-    The table itself is the state, so a post that comes again, in any batch, changes nothing.
+    The stream's keyed state knows every pair, so a post that comes again changes nothing. Only the first micro-batch
+    reads the table; each later one reads just what has arrived.
     """
 
-    def take_in(arrived: DataFrame) -> Contents:
-        posts, first_id = materialize(feedback.distinct_posts(arrived)), store.next_id()
-        return store.contents(feedback.merge_posts(posts, store.rows(), first_id), feedback.bad_posts(posts), first_id)
+    def take_in(batch: DataFrame) -> Contents:
+        news, first_id = materialize(batch), store.next_id()
+        return store.contents(feedback.rows_for(news, first_id), feedback.bad_posts(news), first_id)
 
-    return inbox.start(inbox.read(store.output.spark, "api_calls"), store.output, take_in, store.merged)
+    posts = feedback.parse_posts(inbox.read(store.output.spark, "api_calls"))
+    return inbox.start(feedback.news_in(posts, store.stored_as_stream()), store.output, take_in, store.merged, "update")
 
 
 def start_measuring(inbox: Inbox, output: Output) -> StreamingQuery:

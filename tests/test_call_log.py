@@ -1,13 +1,19 @@
 """Feedback and accounts against a service that handles the calls one after the other."""
 
+import itertools
 import json
 import re
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
 from shelfmark.operators import changes
 from shelfmark.plans import accounts, feedback
+from shelfmark.sources import storage
+from shelfmark.sources.feedback_store import read_feedback
+from shelfmark.sources.feedback_table import FeedbackTable
+from shelfmark.sources.storage import Output
 from tests.support import plain
 from tests.support.compare import assert_rows, by_key, records
 from tests.support.tables import commits, json_lines, load, write_tables, written
@@ -64,10 +70,10 @@ def reasons(output_dir):
     return {call_id: row["reason"] for call_id, row in by_key(written(output_dir, "refused"), "call_id").items()}
 
 
-def as_input(tmp_path, source_dir, output_dir, table):
-    """A folder with a job's resulting table, and the same calls again."""
-    rows = {table: written(output_dir, f"{table}.parquet"), "api_calls": load(source_dir, "api_calls")}
-    return write_tables(tmp_path / "again", **rows)
+def as_input(spark, tmp_path, source_dir, output_dir):
+    """A folder with a job's resulting feedback, and the same calls again."""
+    rows = records(read_feedback(spark, output_dir))
+    return write_tables(tmp_path / "again", prediction_feedback=rows, api_calls=load(source_dir, "api_calls"))
 
 
 @pytest.mark.parametrize(("version", "by_posted_version"), [("1.0", False), ("2.0", False), ("1.0", True)])
@@ -145,10 +151,76 @@ def test_changes_to_feedback(spark, input_dir, output_dir, tmp_path):
     expected = [(*row.values(), n_updates[row_id]) for row_id, row in table.items()]
     assert_rows(feedback.merge_feedback_changes(spark, input_dir, output_dir), expected)
     assert reasons(output_dir) == refused
-    assert_rows(
-        feedback.merge_feedback_changes(spark, as_input(tmp_path, input_dir, output_dir, "prediction_feedback")),
-        expected,
-    )
+    assert_rows(feedback.merge_feedback_changes(spark, as_input(spark, tmp_path, input_dir, output_dir)), expected)
+    assert_rows(feedback.merge_feedback_changes(spark, input_dir, output_dir), expected)
+
+
+def replayed(folder, version):
+    """The final rows and the refused calls, when posts, updates and removals are handled one at a time."""
+    stored = {row["feedback_id"]: row | {"last_call_id": None} for row in load(folder, "prediction_feedback")}
+    of_product, new_ids = defaultdict(list), itertools.count(max(stored, default=0) + 1)
+    for row in stored.values():
+        of_product[row["product_id"]].append(row)
+    readers = {"model_version": lambda value: as_version(value, version), **dict.fromkeys(CODES, as_id)}
+
+    def post(call):
+        body = body_of(call)
+        values = {name: read(body.get(name)) for name, read in {"product_id": as_id, **readers}.items()}
+        rows = of_product[values["product_id"]]
+        require(all(row["model_version"] not in ("", version) for row in rows), "duplicate")
+        rows.append({"feedback_id": next(new_ids), **values, "last_call_id": call["call_id"]})
+
+    def change(call):
+        require(call["feedback_id"] in stored, "unknown_row")
+        row = stored[call["feedback_id"]]
+        if call["operation"] == "remove_feedback":
+            of_product[row["product_id"]].remove(stored.pop(call["feedback_id"]))
+        else:
+            values = {name: readers[name](value) for name, value in body_of(call).items() if name in readers}
+            row |= values | {"last_call_id": call["call_id"]}
+
+    handlers = {"create_feedback": post, "update_feedback": change, "remove_feedback": change}
+    refused = handle(folder, handlers, lambda call: handlers[call["operation"]](call))
+    return [tuple(row.values()) for rows in of_product.values() for row in rows], refused
+
+
+def all_reasons(spark, output_dir):
+    refused = by_key(FeedbackTable.open(Output(spark, output_dir)).logged("refused"), "call_id")
+    return {call_id: row["reason"] for call_id, row in refused.items()}
+
+
+def test_replay(spark, input_dir, output_dir):
+    rows, refused = replayed(input_dir, "1.0")
+    assert_rows(feedback.replay_feedback_log(spark, input_dir, output_dir), rows)
+    assert all_reasons(spark, output_dir) == refused and len(commits(output_dir)) == 1 + 3
+
+
+def test_products_that_close_and_open_again_across_a_restart(spark, tmp_path, output_dir, monkeypatch):
+    # The calls are made up, so that a few rows change their version all the time.
+    random, versions, calls = Random(2), ["2.0", "", "1.0", "3.0", "3.0", "3.0"], []
+    for call_id in range(900):
+        operation = random.choices(["create_feedback", "update_feedback", "remove_feedback"], [30, 30, 1])[0]
+        version = random.choice(versions + ["1.0"] * 60 * (operation == "create_feedback"))
+        body = json.dumps({"product_id": random.randrange(12), "model_version": version, **dict.fromkeys(CODES, 10)})
+        calls.append({"call_id": call_id, "operation": operation, "feedback_id": random.randrange(30), "payload": body})
+    stored = [
+        {"feedback_id": n, "product_id": n % 10, "model_version": random.choice(versions), **dict.fromkeys(CODES, 40)}
+        for n in range(24)
+    ]
+    folder = write_tables(tmp_path / "tables", prediction_feedback=stored, api_calls=calls * 2)
+    (rows, refused), move = replayed(folder, "2.0"), storage.move
+
+    def crash_on_the_second_batch(spark, source, target):
+        if target.endswith("commit-000002"):
+            raise OSError("stopped on purpose")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(storage, "move", crash_on_the_second_batch)
+        feedback.replay_feedback_log(spark, folder, output_dir, "2.0", batches=4, range_rows=50)
+    for _ in range(2):
+        assert_rows(feedback.replay_feedback_log(spark, folder, output_dir, "2.0", batches=1), rows)
+    assert all_reasons(spark, output_dir) == refused and len(commits(output_dir)) == 3
 
 
 def test_export_has_one_folder_for_each_version(spark, awkward_dir, output_dir):
