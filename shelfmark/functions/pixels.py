@@ -98,6 +98,19 @@ def resize_bilinear(picture: np.ndarray, height: int, width: int) -> np.ndarray:
     return (_bilinear_weights(picture.shape[0], height) @ wide).reshape(height, width, -1)
 
 
+def resize_upload(values: np.ndarray, height: int, width: int) -> np.ndarray:
+    """``resize_bilinear`` to the model's size, from all pixels of a picture or from just those that it looks at.
+
+    The latter are the two rows and the two columns around each target pixel, after one byte that marks them.
+    """
+    if len(values) == height * width * 3:
+        return resize_bilinear(values.reshape(height, width, 3), MODEL_SIDE, MODEL_SIDE)
+    corners = values[1:].reshape(MODEL_SIDE, 2, MODEL_SIDE, 2, 3).astype(np.float64)
+    down, across = (_source_positions(size, MODEL_SIDE).clip(0, size - 1) % 1 for size in (height, width))
+    rows = _between(corners[:, :, :, 0], corners[:, :, :, 1], across)
+    return _between(rows[:, 0], rows[:, 1], down[:, None])
+
+
 def to_tensor(picture: np.ndarray, side: int = MODEL_SIDE) -> np.ndarray:
     """A picture as a network takes it: red, green and blue from 0 to 1, resized without trimming or padding."""
     tensor = resize_bilinear(to_rgb(picture) / WHITE, side, side)

@@ -20,7 +20,6 @@ ALL_ROWS = slice(None)
 
 # The weights of a patch's many like values move together, so the values are scaled down to keep a step small.
 _PATCH_SCALE = 1 / 128
-_BACKGROUND = 235
 
 
 class Inputs(ABC):
@@ -90,7 +89,7 @@ class TermInputs(Inputs):
 class PictureInputs(Inputs):
     """Trimmed and padded pictures. Each is prepared at the model's size and cut into patches.
 
-    The values are divided by 255 and centred. A patch of nothing but white background is 0, so it says nothing.
+    The values are divided by 255 and taken from white, so that only true white is 0 and says nothing.
     """
 
     BLOCK_ROWS = 1 << 8
@@ -105,25 +104,24 @@ class PictureInputs(Inputs):
         patches = np.empty((len(rows), across * across, PATCH_VALUES), np.float32)
         for row, own in zip(rows.tolist(), patches):
             height, width, values = self.column[row].values()
-            picture = np.frombuffer(values.as_buffer(), np.uint8).reshape(height.as_py(), width.as_py(), 3)
-            resized = self._resized(picture if random is None else _varied(picture, random))
+            resized = self._resized(np.frombuffer(values.as_buffer(), np.uint8), height.as_py(), width.as_py(), random)
             cut = resized.reshape(across, PATCH_SIDE, across, -1).swapaxes(1, 2).reshape(own.shape)
-            np.multiply(cut, np.float32(_PATCH_SCALE / pixels.WHITE), out=own)
-            own -= _PATCH_SCALE / 2
-            own[cut.min(axis=1) >= _BACKGROUND] = 0
+            np.multiply(pixels.WHITE - cut, np.float32(_PATCH_SCALE / pixels.WHITE), out=own)
         return patches, ALL_ROWS
 
     @staticmethod
-    def _resized(picture: np.ndarray) -> np.ndarray:
-        return pixels.resize_bicubic(picture, pixels.MODEL_SIDE, pixels.MODEL_SIDE)
+    def _resized(values: np.ndarray, height: int, width: int, random: np.random.Generator | None) -> np.ndarray:
+        picture = values.reshape(height, width, 3)
+        varied = picture if random is None else _varied(picture, random)
+        return pixels.resize_bicubic(varied, pixels.MODEL_SIDE, pixels.MODEL_SIDE)
 
 
 class UploadInputs(PictureInputs):
     """Uploaded pictures, which the service loads as tensors without trimming them."""
 
     @staticmethod
-    def _resized(picture: np.ndarray) -> np.ndarray:
-        return pixels.resize_bilinear(picture, pixels.MODEL_SIDE, pixels.MODEL_SIDE)
+    def _resized(values: np.ndarray, height: int, width: int, random: np.random.Generator | None) -> np.ndarray:
+        return pixels.resize_upload(values, height, width)
 
 
 def _varied(picture: np.ndarray, random: np.random.Generator) -> np.ndarray:

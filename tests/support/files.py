@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from shelfmark.functions.pixels import resize_upload
 from shelfmark.functions.uploads import open_picture
 
 # Java's image type for a number of channels.
@@ -41,12 +44,14 @@ def encode(
 
 
 def opened(spark: SparkSession, files: list[bytes], **options: int) -> list[dict | None]:
-    """What ``open_picture`` makes of each file, with the ``picture`` as an array."""
+    """What ``open_picture`` makes of each file, with the ``picture`` as an array if whole, and its ``tensor()``."""
     rows = spark.createDataFrame(pa.table({"upload": pa.array(files, pa.binary())}))
     found = rows.select(open_picture(rows["upload"], **options)).toArrow().column(0).to_pylist()
     for facts in filter(None, found):
         height, width, pixels = facts["picture"].values()
-        facts["picture"] = np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
+        values = np.frombuffer(pixels, np.uint8)
+        facts["tensor"] = partial(resize_upload, values, height, width)
+        facts["picture"] = values.reshape(height, width, 3) if len(values) == height * width * 3 else None
     return found
 
 

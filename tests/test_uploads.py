@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelfmark.functions.pixels import to_rgb
+from shelfmark.functions.pixels import resize_bilinear, to_rgb, to_tensor
 from shelfmark.plans import images
 from shelfmark.sources.pictures import read_pictures
 from tests.support import plain
@@ -103,7 +103,18 @@ def test_a_picture_too_large_to_hold_is_read_all_the_same(spark, sample_files):
     vast = png_file(16_000, 9_000, 1, 0, (b"\0" + b"\xff" * 2_000) * 9_000)
     first, *others = opened(spark, [vast, *sample_files], held_pixels=30)
     assert (first["height"], first["width"], first["mean_level"]) == (9_000, 16_000, 255)
-    assert all((file["height"], file["width"], file["picture"].shape) == (9, 12, (5, 6, 3)) for file in others)
+    for sampled, whole in zip(others, opened(spark, sample_files)):
+        assert (sampled["height"], sampled["width"], sampled["picture"]) == (9, 12, None)
+        assert np.allclose(sampled["tensor"]() / 255, to_tensor(whole["picture"]), rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("shape", [(4_200, 4_200), (672, 1_120), (1, 4_000), (449, 448)])
+def test_an_upload_of_any_size_gives_the_tensor_of_all_its_pixels(spark, shape):
+    picture = np.zeros((*shape, 1), np.uint8)
+    picture[1::2] = np.random.default_rng(0).integers(128, 256, (shape[1], 1))
+    lines = np.pad(picture[..., 0], ((0, 0), (1, 0))).tobytes()
+    (file,) = opened(spark, [png_file(*shape[::-1], 8, 0, lines)])
+    assert np.allclose(file["tensor"](), resize_bilinear(picture, 224, 224), rtol=0, atol=1e-6)
 
 
 def test_the_mean_of_a_picture_too_large_to_hold_is_that_of_all_pixels(spark, sample_files):
