@@ -46,6 +46,8 @@ def summed(partials: Iterable[pa.RecordBatch]) -> Batches:
 
 def sum_by_key(partials: pa.Table) -> pa.Table:
     """One partial for each key of a table in memory, in the order of the keys."""
+    if pc.count_distinct(partials["key"]).as_py() == len(partials):
+        return partials.sort_by("key")
     widths, totals = pc.list_value_length(partials["values"]).to_numpy(), []
     for width in np.unique(widths):
         alike = partials.filter(widths == width)
