@@ -32,7 +32,8 @@ def archive_pages(
     The payload is the html in UTF-8, and empty for null. Of the pages with equal payloads of at least
     ``min_revisit_bytes``, that with the smallest id is a ``response`` and the others ``revisit`` it; null ids come
     last. Rows that are equal in all three columns are one capture and give equal records. A missing address is
-    written as ``about:blank``, and spaces and control characters in one as ``%20``.
+    written as ``about:blank``, and spaces and control characters in one as ``%20``. Addresses and payloads of any
+    length are kept whole. An empty table gives no record, and other columns are ignored whatever their names.
 
     Only digests are shuffled to find the revisits, and the pages stay where they are if those are few.
     """

@@ -13,13 +13,13 @@ import hashlib
 import io
 import itertools
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,13 +27,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.functions.columns import non_empty
 from shelfmark.sources import storage
+from shelfmark.sources.byte_ranges import bytes_between, list_files, stretches
 
 CHUNK_BYTES = 1 << 20
 
 _BATCH_BYTES = 4 << 20
-_HEAD_BYTES = 1 << 20
-_STREAMED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
-_GZIP_MAGIC = b"\x1f\x8b"
+_READ_BYTES = 4 << 20
+_DEFLATED_AT_ONCE, _INFLATED_AT_ONCE = 1 << 14, 1 << 16
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _RECORD_END = b"\r\n\r\n"
 _FIELD = re.compile(r"^([\w-]+):[ \t]*([^\r\n]*)", re.MULTILINE)
@@ -64,23 +65,23 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     """Every record of the archives in a folder, plain or gzipped, as ``Chunk`` rows.
 
     A record without a payload is one empty chunk. Damage never stops the job: a payload that differs from its
-    stated digest has a ``problem`` on its last chunk, and an archive that cannot be read on ends with a row that
-    holds only a problem. Each task streams its files; from a store that Arrow cannot open, Spark hands over the
-    bytes of each file, which is then still unpacked a chunk at a time.
+    stated digest has a ``problem`` on its last chunk, and a stretch that cannot be read gives a row that holds only a
+    problem, after which reading goes on at the next gzip member or record. Headers are read whole, however long. Each
+    task streams its files a few megabytes at a time, from any store that Spark can read.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    streamed = urlsplit(storage.absolute(spark, folder)).scheme in _STREAMED_SCHEMES
 
     def chunks(batches: Batches) -> Iterator[Chunk]:
-        for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            with io.BufferedReader(_open(file["path"]) if streamed else io.BytesIO(file["content"])) as raw:
-                stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
-                yield from _archive_chunks(file["path"], stream, chunk_bytes)
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+        for path, of_file in itertools.groupby(rows, lambda row: row[0]):
+            stream = io.BufferedReader(_Unpacked(content.as_py() for _, content in of_file), _INFLATED_AT_ONCE)
+            yield from _archive_chunks(path, stream, chunk_bytes)
 
     def read(batches: Batches) -> Batches:
         return _in_batches(chunks(batches), _CHUNKS)
 
-    return map_batches(files.select(["path"] if streamed else ["path", "content"]), read, from_arrow_schema(_CHUNKS))
+    content = bytes_between(spark, F.col("path"), F.col("start"), F.col("stop")).alias("content")
+    contents = stretches(list_files(spark, folder), _READ_BYTES).select("path", content)
+    return map_batches(contents, read, from_arrow_schema(_CHUNKS))
 
 
 def write_chunks(chunks: DataFrame, folder: str, in_order: bool = False, level: int = 1) -> None:
@@ -113,22 +114,77 @@ def field(name: str) -> Column:
     return non_empty(F.regexp_extract("head", rf"(?i)\n{re.escape(name)}:[ \t]*([^\r\n]*)", 1))
 
 
-def _open(path: str) -> pa.NativeFile:
-    scheme, _, rest = path.partition(":")
-    files, location = FileSystem.from_uri(f"{_STREAMED_SCHEMES[scheme]}:{quote(rest, safe='/:@')}")
-    return files.open_input_stream(location, compression=None)
+class _Unpacked(io.RawIOBase):
+    """The pieces of a file as one stream, inflated if it starts as gzip does.
+
+    A damaged member raises an error once. The next read goes on at whatever looks like the start of another.
+    """
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._unread, self._member = pieces, bytearray(), None
+        self._is_gzip = self._has(len(_GZIP_MAGIC)) and self._unread.startswith(_GZIP_MAGIC)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._inflate(len(buffer)) if self._is_gzip else self._take(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def _has(self, n_bytes: int) -> bool:
+        while len(self._unread) < n_bytes and (piece := next(self._pieces, None)):
+            self._unread += piece
+        return len(self._unread) >= n_bytes
+
+    def _take(self, n_bytes: int) -> bytearray:
+        data = self._unread[:n_bytes] if self._has(1) else bytearray()
+        del self._unread[:n_bytes]
+        return data
+
+    def _inflate(self, n_bytes: int) -> bytes:
+        while self._has(1) or self._member:
+            member, self._member = self._member or zlib.decompressobj(_GZIP_FRAMING), None
+            fed = self._unread[:_DEFLATED_AT_ONCE]
+            try:
+                data = member.decompress(fed, n_bytes)
+            except zlib.error:
+                self._skip_to_next_member()
+                raise
+            del self._unread[: len(fed) - len(member.unused_data if member.eof else member.unconsumed_tail)]
+            if not (fed or data or member.eof):
+                raise EOFError("the last gzip member is cut off")
+            self._member = None if member.eof else member
+            if data:
+                return data
+        return b""
+
+    def _skip_to_next_member(self) -> None:
+        del self._unread[:1]
+        while self._has(len(_GZIP_MAGIC)):
+            if (start := self._unread.find(_GZIP_MAGIC)) >= 0:
+                del self._unread[:start]
+                return
+            del self._unread[: 1 - len(_GZIP_MAGIC)]
+        self._unread.clear()
 
 
 def _archive_chunks(archive: str, stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
-    try:
-        while first_line := stream.readline(_HEAD_BYTES):
+    is_lost = False
+    while True:
+        try:
+            if not (first_line := stream.readline(_INFLATED_AT_ONCE)):
+                return
             if first_line.startswith(b"WARC/"):
-                head = first_line + _through_blank_line(stream, _HEAD_BYTES)
+                head = first_line + _through_blank_line(stream, sys.maxsize)
                 yield from _record_chunks(archive, head.decode(errors="replace"), stream, chunk_bytes)
+                is_lost = False
             elif first_line.strip():
                 raise ValueError("expected the start of a record")
-    except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
-        yield Chunk(archive, problem=f"unreadable: {error}")
+        except (ValueError, EOFError, zlib.error) as error:
+            if not is_lost:
+                yield Chunk(archive, problem=f"unreadable: {error}")
+            is_lost = True
 
 
 def _record_chunks(archive: str, head: str, stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
@@ -137,7 +193,7 @@ def _record_chunks(archive: str, head: str, stream: BinaryIO, chunk_bytes: int)
         raise ValueError("a record does not state its length")
     left = int(fields["content-length"])
     is_http = fields.get("content-type", "").startswith("application/http")
-    http_head = _through_blank_line(stream, min(left, _HEAD_BYTES)) if is_http else b""
+    http_head = _through_blank_line(stream, left) if is_http else b""
     left -= len(http_head)
     # A revisit states the digest of a payload that another record holds.
     stated = "" if fields.get("warc-type") == "revisit" else fields.get("warc-payload-digest", "")

@@ -17,7 +17,7 @@ from shelfmark.llm.bpe import Vocabulary
 from shelfmark.llm.nnls import solve_non_negative
 from shelfmark.llm.packing_plan import Packing, filling_combinations, plan_seats, solved_patterns
 from shelfmark.operators import skew
-from tests.llm.rows import load, odd_documents, prose, table
+from tests.llm.rows import load, odd_documents, table
 from tests.support.compare import records
 from tests.support.failures import losing_tasks
 

@@ -50,13 +50,18 @@ def test_supplied_pages_come_back(spark, supplied_dir):
     assert_rows(jobs.archive_and_verify(spark, supplied_dir), plain.archived(load(supplied_dir, "pages")))
 
 
-@pytest.mark.parametrize("streamed", [True, False])
-def test_odd_pages_come_back(spark, archives, monkeypatch, streamed):
-    if not streamed:
-        monkeypatch.setattr(warc, "_STREAMED_SCHEMES", {})
+@pytest.mark.parametrize("read_bytes", [61, warc._READ_BYTES])
+def test_odd_pages_come_back(spark, archives, monkeypatch, read_bytes):
+    monkeypatch.setattr(warc, "_READ_BYTES", read_bytes)
     assert_rows(list_archived_pages(spark, archives, chunk_bytes=777), plain.archived(PAGES))
 
 
+def test_all_pages_come_back_beside_an_address_of_megabytes(spark, output_dir):
+    pages = [(n, f"http://a.example/{'x' * (2 << 20 if n == 9 else n)}", f"page {n % 90}") for n in range(100)]
+    archive_pages(table(spark, "pages", pages, 1), output_dir)
+    assert_rows(list_archived_pages(spark, output_dir), plain.archived(pages))
+
+
 def test_small_payloads_are_all_stored_on_request_also_without_a_broadcast(spark, output_dir, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     archive_pages(table(spark, "pages", PAGES), output_dir, min_revisit_bytes=13, chunk_bytes=1000)
@@ -130,3 +135,14 @@ def test_damage_is_reported_and_stops_nothing(spark, tmp_path):
     chunks = records(warc.read_chunks(spark, str(tmp_path)))
     assert sorted(Path(chunk["archive"]).name for chunk in chunks if chunk["problem"]) == list(files)
     assert [chunk["data"] for chunk in chunks if not chunk["problem"]] == [b"whole"]
+
+
+def test_reading_goes_on_after_damage(spark, tmp_path):
+    # The damage is made up for the test: a wrong checksum, a spoilt header, foreign bytes and a missing length.
+    good = [gzip.compress(record(f"page {n}".encode())) for n in range(5)]
+    no_length = gzip.compress(record(b"lost\nlines", **{"Content-Length": "many"}))
+    damage = [good[0][:-8] + bytes(8), good[0][:3] + b"\xff" * 30, b"foreign", no_length, b""]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(bytes.__add__, good, damage)))
+    chunks = records(warc.read_chunks(spark, str(tmp_path)))
+    assert [chunk["data"] for chunk in chunks[::2]] == [f"page {n}".encode() for n in range(5)]
+    assert len(chunks) == 9 and all(chunk["problem"] for chunk in chunks[1::2])
