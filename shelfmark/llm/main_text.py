@@ -4,15 +4,16 @@ Stripping the markup leaves one line for each block of text, and empty lines whe
 lengths are summed over a sliding window of lines. The main text starts where that sum *surges* and ends where it
 *dives* to nothing, and the lines between those points are kept.
 
-What the markup tells goes into the lengths. Menus, adverts, comments and the like are stripped with their content,
-and links count as no text. Where a page marks its article, lines outside it count as none, and no change of layout
-within it leaves an empty line.
+The markup only goes into the lengths. Links count as no text, and lines in a marked article count several times. Tags
+such as ``nav`` are stripped with their content. So is a form, or an element whose class speaks of adverts, comments and
+the like, unless the page's fullest window lies inside it even at a fraction of its length: then it is a mere wrapper.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate, groupby
@@ -47,8 +48,14 @@ _FURNITURE_WORDS = set(
     pagination popup promo related share sidebar social sponsor sponsored subscribe""".split()
 )
 _ARTICLE_NAMES = {"article", "articlebody", "article-body", "article-content", "entry-content", "post-content"}
+_WRAPPER_WORDS = set("article body container content entry layout main page post site wrap wrapper".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
+# How often a character counts in a marked article, in what may be a wrapper, and in what is named only as furniture.
+_ARTICLE_WEIGHT, _WRAPPER_WEIGHT, _FURNITURE_WEIGHT = 8, 1 / 4, 1 / 64
+_BORDER_LINES = 2
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -71,12 +78,21 @@ class LineBlocks:
     surge_share: float = 0.25
 
 
+@dataclass(eq=False, repr=False)
+class Suspect:
+    """An element that may be furniture, with the weight of its text and the suspect around it."""
+
+    weight: float
+    outer: Suspect | None
+
+
 class Line(NamedTuple):
-    """A block of text, with its characters outside links; or, without text, a change of layout."""
+    """A block of text, with the weighed number of its characters; or, without text, a change of layout."""
 
-    text: str = ""
-    n_chars: int = 0
-    in_article: bool = False
+    text: str
+    n_chars: int
+    in_article: bool
+    suspect: Suspect | None
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -84,7 +100,8 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
     Character references are decoded, white space within a block becomes one space, and the blocks are joined by
     line feeds. A null page, or one without main text, gives the empty text. Broken markup is read as far as it goes,
-    in time that is linear in its length. No page is shuffled.
+    in time that is linear in its length. Repeated rows each give theirs, an empty table gives none, and other columns
+    are ignored whatever their names. No page is shuffled.
     """
 
     def extract(batches: Batches) -> Batches:
@@ -99,16 +116,15 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The lines of a page from its first surge to the dive after its last."""
     lines = _Stripper().lines(page)
-    if any(line.in_article and line.n_chars for line in lines):
-        lines = [line if line.in_article else Line() for line in lines]
+    cleared = {None, *_wrappers(lines, blocks)}
+    lines = [line for line in lines if line.suspect in cleared or not (line.text or line.in_article)]
     surge, dive = surge_and_dive([line.n_chars for line in lines], blocks)
     return "\n".join(line.text for line in lines[surge:dive] if line.n_chars)
 
 
 def surge_and_dive(lengths: list[int], blocks: LineBlocks) -> tuple[int, int]:
     """The first line of the first run of non-empty windows that surges, and the line after the last such run."""
-    running = list(accumulate([*lengths, *[0] * blocks.window], initial=0))
-    sums = [running[line + blocks.window] - running[line] for line in range(len(lengths))]
+    sums = _window_sums(lengths, blocks.window)
     peak = max(sums, default=0)
     threshold = max(min(blocks.surge_chars, peak), blocks.surge_share * peak)
     runs = (list(run) for has_text, run in groupby(range(len(sums)), lambda line: sums[line] > 0) if has_text)
@@ -116,6 +132,24 @@ def surge_and_dive(lengths: list[int], blocks: LineBlocks) -> tuple[int, int]:
     return (surging[0][0], surging[-1][-1] + 1) if surging else (0, 0)
 
 
+def _window_sums(lengths: list[float], window: int) -> list[float]:
+    running = list(accumulate([*lengths, *[0] * window], initial=0))
+    return [running[line + window] - running[line] for line in range(len(lengths))]
+
+
+def _wrappers(lines: list[Line], blocks: LineBlocks) -> Iterator[Suspect]:
+    """The suspects around the longest line of the fullest window. A lone advert on an empty page is not enough."""
+    lengths = [line.n_chars * line.suspect.weight if line.suspect else line.n_chars for line in lines]
+    sums = _window_sums(lengths, blocks.window)
+    if peak := max(sums, default=0):
+        start = sums.index(peak)
+        suspect = lines[lengths.index(max(lengths[start : start + blocks.window]), start)].suspect
+        if suspect and (suspect.weight > _FURNITURE_WEIGHT or peak >= blocks.surge_share * blocks.surge_chars):
+            while suspect:
+                yield suspect
+                suspect = suspect.outer
+
+
 class _Element(NamedTuple):
     """An open element, with what it and those around it make of the text inside."""
 
@@ -124,6 +158,7 @@ class _Element(NamedTuple):
     in_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
+    suspect: Suspect | None = None
 
 
 class _Stripper:
@@ -135,6 +170,7 @@ class _Stripper:
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._n_linked = 0
+        self._after_heading = False
 
     def lines(self, page: str) -> list[Line]:
         done = 0
@@ -166,46 +202,65 @@ class _Stripper:
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
         outer = self._open[-1]
-        is_furniture, is_article, is_link = _purpose(tag, attributes, outer.in_article)
-        # A wrapper's name may mention the sidebar beside the main part, and a form may wrap the whole page.
-        escapes = tag == "main" or is_article and self._n_open["form"] > 0
+        weight, is_article, is_link = _purpose(tag, attributes, outer.in_article)
+        # Whatever holds the main part of a page is no furniture, or was left open by mistake.
+        if tag == "main":
+            outer = outer._replace(in_furniture=False, suspect=None)
+        around = outer.suspect
         self._open.append(
             _Element(
                 tag,
                 tag if tag in _BLOCKS else outer.block,
-                is_furniture or outer.in_furniture and not escapes,
+                weight == 0 or outer.in_furniture,
                 is_article or outer.in_article,
                 is_link or outer.in_link,
+                Suspect(weight * (around.weight if around else 1), around) if weight < 1 else around,
             )
         )
         self._n_open[tag] += 1
+        if is_article and not outer.in_article:
+            self._mark_border()
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
         if self._n_open[tag]:
+            was_in_article = self._open[-1].in_article
             while (closed := self._open.pop().tag) != tag:
                 self._n_open[closed] -= 1
             self._n_open[tag] -= 1
             if tag in _LAYOUT:
                 self._end_line(layout_changes=True)
+            if was_in_article and not self._open[-1].in_article:
+                self._mark_border()
+
+    def _mark_border(self) -> None:
+        """The border of a marked article counts as several changes of layout."""
+        self._lines += [Line("", 0, False, None)] * _BORDER_LINES
 
     def _end_line(self, layout_changes: bool = False) -> None:
-        in_article = self._open[-1].in_article
+        _, block, _, in_article, _, suspect = self._open[-1]
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
-            # A line that is mostly links is a menu, unless it stands in the article.
-            n_plain = len(text) if in_article else len(text) - self._n_linked
+            # A line that is mostly links is a menu, unless it is a heading or paragraph of the article.
+            n_plain = len(text) if in_article and (block == "p" or block in _HEADINGS) else len(text) - self._n_linked
             if text:
-                self._lines.append(Line(text, n_plain if 3 * n_plain > len(text) else 0, in_article))
+                n_chars = n_plain * (_ARTICLE_WEIGHT if in_article else 1) if 3 * n_plain > len(text) else 0
+                self._lines.append(Line(text, n_chars, in_article, suspect))
+                self._after_heading = in_article and block in _HEADINGS
             self._pieces, self._n_linked = [], 0
-        if layout_changes and not in_article:
-            self._lines.append(Line())
+        # A heading belongs to what follows it in the article, however that is nested.
+        self._after_heading &= in_article
+        if layout_changes and not self._after_heading:
+            self._lines.append(Line("", 0, in_article, suspect))
 
 
 @lru_cache(maxsize=1024)
-def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
-    """Whether an element is furniture, the article, and a link. An article's own header holds its title and stays."""
+def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[float, bool, bool]:
+    """An element's weight, 0 for sure furniture, and whether it is the article and a link.
+
+    An article's own header holds its title and stays.
+    """
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     is_article = tag in ("article", "main") or tag in _LAYOUT and (
@@ -216,4 +271,10 @@ def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, b
     words = {word for name in telling if not name.startswith(_DESCRIBING_PREFIXES) for word in re.split("[^a-z]", name)}
     marks = (words & _FURNITURE_WORDS | {tag} & _FURNITURE) - ({"header"} if in_article else set())
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return bool(marks or hidden), is_article, tag == "a" and "href" in values
+    if hidden or marks and (tag not in _BLOCKS or tag in _FURNITURE - {"form"}):
+        weight = 0
+    elif marks:
+        weight = _WRAPPER_WEIGHT if is_article or marks == {"form"} or words & _WRAPPER_WORDS else _FURNITURE_WEIGHT
+    else:
+        weight = 1
+    return weight, is_article, tag == "a" and "href" in values

@@ -36,6 +36,27 @@ PAGES = {
         f"Title\n{FIRST}",
     ),
     "form around the page": (f"<form>Search<main><p>{FIRST}<form>Name</form></main></form>", FIRST),
+    "wrapper named after its sidebar": (
+        f"""<div class="content-sidebar-wrap"><article><p>{FIRST}<p>{SECOND}</article>
+        <div class="sidebar">{OTHER}</div></div>""",
+        f"{FIRST}\n{SECOND}",
+    ),
+    "article that allows comments": (
+        f"""<article class="post comments-open"><p>{SECOND}<div id="comments"><div class="comment-body">{OTHER * 20}""",
+        SECOND,
+    ),
+    "unmarked page in a form": (
+        f"<form><div><ul>{MENU}</ul></div><div><p>{FIRST}<p>{SECOND}</div></form>", f"{FIRST}\n{SECOND}"
+    ),
+    "only the teaser is marked": (
+        f'<div id="content"><p>{FIRST}<p>{SECOND}</div><article><h3>Read also</h3></article>', f"{FIRST}\n{SECOND}"
+    ),
+    "menu and notice in the main part": (
+        f"""<main><ul>{MENU}</ul><div><div><h1><a href="/">Title</a></h1></div></div><div><p>{FIRST}<p>{SECOND}</div>
+        <div><div>All rights reserved</div></div></main>""",
+        f"Title\n{FIRST}\n{SECOND}",
+    ),
+    "an advert beside an empty article": (f'<div class="ad">{SECOND}</div><article></article>', ""),
     "inline markup and white space": (
         "<P>a<B>b</B> <a href='x>y'>c</a>\n\t d&nbsp;&amp;lt; &#233;&#x1F600; 1 < 2<br>next <!-- <p>no --> line",
         "ab c d &lt; é😀 1 < 2\nnext line",
@@ -55,6 +76,13 @@ def test_page(name):
     assert main_text(page) == expected
 
 
+def test_line_blocks_decide_on_marked_pages_too(monkeypatch):
+    monkeypatch.setattr("shelfmark.llm.main_text.surge_and_dive", lambda lengths, _: (0, len(lengths)))
+    for name in ("marked article", "only the teaser is marked", "menu and notice in the main part"):
+        page, expected = PAGES[name]
+        assert len(main_text(page)) > len(expected)
+
+
 def test_text_runs_from_the_first_surge_to_the_last_dive():
     lengths = [30, 0, 0, 0, 10, 200, 0, 0, 0, 5, 0, 0, 0, 90, 90, 4, 0, 0, 0, 40]
     surge, dive = surge_and_dive(lengths, LineBlocks())
