@@ -3,8 +3,8 @@
 A record's slot is a hash of its text and never depends on the number of shards. A small, versioned map says which
 shard holds each slot. Rebalancing edits that map, so only the records of the slots that it names have to move.
 
-Equal texts share a slot and thus a shard. A slot that alone outweighs a shard's fair part, as a very large group of
-copies does, is *split*: its records are dealt over all slots by their ids.
+Equal texts share a slot and thus a shard. A group of copies so large that its slot alone outweighs a shard's fair
+part is *split*: its records are dealt over all slots by their ids. The other texts of that slot stay together.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ N_SLOTS = 8192
 FRAME_BYTES = 8
 
 _MAP_FILE = "slot_map.json"
-_MAP_SCHEMA = "version int, n_shards int, shards array<int>, split_slots array<int>"
+_MAP_SCHEMA = "version int, n_shards int, shards array<int>, split_texts array<bigint>"
 
 
 def record_size() -> Column:
@@ -36,26 +36,25 @@ def record_size() -> Column:
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map: ``shards[slot]`` holds the slot."""
+    """One version of the map: ``shards[slot]`` holds the slot; the ``split_texts`` are known by their hashes."""
 
     version: int
     n_shards: int
     shards: list[int]
-    split_slots: list[int] = field(default_factory=list)
+    split_texts: list[int] = field(default_factory=list)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SlotMap:
         """A stored version, or else the newest."""
         versions = Output(spark, folder)
         path = versions.latest() if version is None else versions.path(version)
-        return cls(*spark.read.schema(_MAP_SCHEMA).json(f"{path}/{_MAP_FILE}").first())
+        *fields, split_texts = spark.read.schema(_MAP_SCHEMA).json(f"{path}/{_MAP_FILE}").first()
+        return cls(*fields, split_texts or [])
 
     def slot(self) -> Column:
         """The virtual slot of a document (doc_id, text)."""
-        n_slots = F.lit(len(self.shards))
-        by_text = F.pmod(F.xxhash64(whole_text()), n_slots)
-        by_id = F.when(by_text.isin(self.split_slots), F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), n_slots))
-        return F.coalesce(by_id, by_text).cast("int")
+        by_id = F.when(_text_hash().isin(self.split_texts), F.xxhash64(F.col("doc_id").cast("bigint")))
+        return F.pmod(F.coalesce(by_id, _text_hash()), F.lit(len(self.shards))).cast("int")
 
     def shard(self) -> Column:
         """The shard of a document (doc_id, text)."""
@@ -78,10 +77,12 @@ def rebalance(
     loads = _slot_loads(documents, earlier)
     fair = sum(loads) / n_shards
     if heavy := {slot for slot, load in enumerate(loads) if load > fair}:
-        earlier = replace(earlier, split_slots=sorted({*earlier.split_slots, *heavy}))
+        texts = documents.where(earlier.slot().isin(heavy)).groupBy(_text_hash())
+        groups = texts.agg(((F.count("*") > 1) & (F.sum(record_size()) > fair / 2)).alias("is_large")).where("is_large")
+        earlier = replace(earlier, split_texts=sorted({*earlier.split_texts, *dict(groups.collect())}))
         loads = _slot_loads(documents, earlier)
     shards = _edited(earlier.shards, loads, n_shards, tolerance)
-    slot_map = SlotMap(earlier.version + 1, n_shards, shards, earlier.split_slots)
+    slot_map = SlotMap(earlier.version + 1, n_shards, shards, earlier.split_texts)
     with versions.commit(slot_map.version) as pending:
         write_file(versions.spark, f"{pending}/{_MAP_FILE}", json.dumps(asdict(slot_map)).encode())
     return slot_map
@@ -108,11 +109,20 @@ def write_shards(documents: DataFrame, slot_map: SlotMap, folder: str) -> DataFr
 
 
 def with_positions(assigned: DataFrame, n_shards: int, name: str = "position") -> DataFrame:
-    """Number the rows of each shard from 0 without gaps, by slot and id. No task has to hold a whole shard."""
-    numbered = number_rows(assigned, ["shard", "virtual_slot", "doc_id"], name)
-    firsts = dict(numbered.groupBy("shard").min(name).collect())
+    """Number the rows of each shard from 0 without gaps. No task has to hold a whole shard.
+
+    They go by slot and id, and rows with equal ids by a hash of all their columns. One named ``name`` is replaced.
+    """
+    row = F.struct(*(assigned[f"`{column}`"] for column in assigned.drop(name).columns))
+    rows = assigned.select("shard", "virtual_slot", "doc_id", F.xxhash64(F.to_json(row)).alias("tie"), row.alias("row"))
+    numbered = number_rows(rows, rows.columns[:-1], "number")
+    firsts = dict(numbered.groupBy("shard").min("number").collect())
     first = F.get(constant([firsts.get(shard) for shard in range(n_shards)], "array<bigint>"), F.col("shard"))
-    return numbered.withColumn(name, F.col(name) - first)
+    return numbered.select("row.*", (F.col("number") - first).alias(name))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text())
 
 
 def _slot_loads(documents: DataFrame, slot_map: SlotMap) -> list[int]:

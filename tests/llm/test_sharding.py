@@ -38,10 +38,18 @@ def test_supplied_documents_fill_even_shards_without_gaps_and_copies_stay_togeth
 def test_a_group_with_a_third_of_the_rows_is_split(spark, output_dir):
     rows = table(spark, "documents", [*DOCUMENTS, *((n, prose(0, 30)) for n in range(5000, 6500))])
     slot_map = sharding.rebalance(rows, output_dir, 12)
-    assert len(slot_map.split_slots) == 1
+    assert len(slot_map.split_texts) == 1
     assert_even(loads(sharding.assign_shards(rows, slot_map)), 12, 0.01)
 
 
+def test_other_copies_in_the_slot_of_a_split_text_stay_together_and_the_map_decides_their_shard(spark, output_dir):
+    copies = [(n, text) for n, (_, text) in enumerate(DOCUMENTS[:300] * 3)]
+    rows = table(spark, "documents", [*copies, *((n, prose(0, 30)) for n in range(5000, 5600))])
+    slot_map = sharding.rebalance(rows, output_dir, 4, n_slots=16)
+    assigned = sharding.assign_shards(rows, slot_map).where("doc_id < 5000").selectExpr("xxhash64(text)", "shard")
+    assert all(shard == slot_map.shards[hashed % 16] for hashed, shard in assigned.collect())
+
+
 def test_rebalancing_edits_the_map_and_moves_little(spark, output_dir):
     rows = table(spark, "documents", DOCUMENTS)
     first, same, grown, shrunk = (sharding.rebalance(rows, output_dir, n, n_slots=2048) for n in (9, 9, 10, 8))
@@ -58,7 +66,9 @@ def test_odd_rows_are_all_written_with_their_columns(spark, tmp_path):
     rows = rows.withColumn("shard", rows["size"])
     stored = sharding.write_shards(rows, sharding.rebalance(rows, str(tmp_path / "map"), 30), str(tmp_path / "shards"))
     assert set(stored.columns) == {*rows.columns, "virtual_slot"}
-    assert_rows(sharding.with_positions(stored, 30).select("doc_id", "text"), odd_documents())
+    placed = sharding.with_positions(stored, 30, "place")
+    assert placed.columns == [*stored.columns, "place"]
+    assert_rows(placed.select("doc_id", "text"), odd_documents())
 
 
 def test_more_shards_than_slots_are_refused(spark, output_dir):
