@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,26 @@ from shelfmark.models.architectures import BACKBONE_LAYERS, FUSION, IMAGE, TERM_
 from shelfmark.models.inputs import UploadInputs
 from shelfmark.models.network import Layers, hidden_values, log_probabilities
 from shelfmark.operators.skew import join_salted
-from shelfmark.operators.tfidf import Vocabulary
+from shelfmark.operators.tfidf import Vocabulary, with_terms
 from shelfmark.sources.storage import materialize
 
+if TYPE_CHECKING:
+    from pyspark.ml import PipelineModel
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
     """The layers of one or more networks and, if one of them reads text, its vocabulary.
 
     Only the text network's first layer grows with the data that it was fitted on. Where it is too large to
-    broadcast, ``layers`` holds just its bias and ``term_weights`` is the table of its other rows.
+    broadcast, ``layers`` holds just its bias and ``term_weights`` is the table of its other rows. A model that was
+    fitted behind a ``chain`` of text steps reads all text through those.
     """
 
     layers: Layers
     vocabulary: Vocabulary | None = None
     term_weights: DataFrame | None = None
+    chain: PipelineModel | None = None
 
     def with_layers(self, layers: Layers) -> Model:
         """This model with layers added or replaced."""
@@ -93,6 +99,15 @@ class Model:
 
         return batch_column(guess, "struct<ordinal:int,probability:double>", inputs)
 
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """Add ``terms``, counted from the raw text as they were for training."""
+        if self.chain is None:
+            return with_terms(rows)
+        (*steps, weighting), counted = self.chain.stages, rows
+        for step in steps:
+            counted = step.transform(counted)
+        return counted.select(*rows.columns, F.col(weighting.getInputCol()).alias("terms"))
+
     def with_text_features(self, documents: DataFrame, key: str) -> DataFrame:
         """Replace ``terms`` by ``text_features``, the text network's hidden values."""
         bias = self.require([TERM_LAYER])[TERM_LAYER][-1].tolist()

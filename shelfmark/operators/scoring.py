@@ -13,7 +13,6 @@ from shelfmark.models.architectures import IMAGE, PIXEL, TEXT
 from shelfmark.models.backbones import network_inputs
 from shelfmark.models.model import Model
 from shelfmark.operators.listings import usable_backbones, with_image
-from shelfmark.operators.tfidf import with_terms
 
 # The routes in the order in which a response lists them.
 ROUTES = ("text", "image", "fusion", "error")
@@ -31,7 +30,7 @@ def route(with_text: Column, with_picture: Column) -> Column:
 
 def score_text(listings: DataFrame, model: Model) -> DataFrame:
     """``row_id``, ``productid`` and the text network's ``percents``, also for a listing without known terms."""
-    documents = with_terms(listings).select("row_id", "productid", "terms")
+    documents = model.with_terms(listings).select("row_id", "productid", "terms")
     featured = model.with_text_features(documents, "row_id")
     percents = model.output_percents(TEXT, F.col("text_features"))
     return featured.select("row_id", "productid", percents.alias("percents"))
@@ -63,7 +62,7 @@ def score_listings(listings: DataFrame, images: DataFrame, model: Model, *, excl
     'text' row. With ``exclusive``, only listings that cannot be scored do.
     """
     one_field = is_filled(F.col("designation")) != is_filled(F.col("description"))
-    documents = with_terms(listings).select(
+    documents = model.with_terms(listings).select(
         "row_id", "productid", "imageid", "terms", has_text().alias("has_text"), one_field.alias("one_field")
     )
     pictured = with_image(documents, usable_backbones(images, model.backbone_width), "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.errors import MissingDataError
@@ -43,10 +44,12 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, folder: str, model: Model) -> None:
-    """Write a model's layers, vocabulary and IDF together, as ``model`` within ``folder``."""
+    """Write a model's layers, vocabulary, IDF and chain of text steps together, as ``model`` within ``folder``."""
     Weights(model.layers, model.term_weights).write(spark, f"{folder}/model/layers")
     if model.vocabulary is not None:
         write_vocabulary(model.vocabulary.table, f"{folder}/model/vocabulary")
+    if model.chain is not None:
+        model.chain.save(f"{folder}/model/chain")
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:
@@ -60,8 +63,9 @@ def load_model(spark: SparkSession, folder: str, max_weights: int = MAX_WEIGHTS)
     Beyond ``max_weights``, the rows of the text network's first layer stay a table and are joined to.
     """
     table, terms = _model_tables(spark, folder)
-    weights = Weights.load(table, max_weights)
-    return Model(weights.layers, None if terms is None else Vocabulary(terms), weights.term_rows)
+    weights, chain_path = Weights.load(table, max_weights), f"{storage.current_folder(spark, folder)}/model/chain"
+    chain = PipelineModel.load(chain_path) if storage.exists(spark, chain_path) else None
+    return Model(weights.layers, None if terms is None else Vocabulary(terms), weights.term_rows, chain)
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:

@@ -1,7 +1,9 @@
-"""The lasting record of training runs: a run log and a model registry in one folder."""
+"""The lasting record of training runs: a run log, their lineage and a model registry in one folder."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import MissingDataError
 from shelfmark.operators import registry
-from shelfmark.sources.storage import Output, materialize
+from shelfmark.operators.lineage import ENTRY_SCHEMA, Entry
+from shelfmark.sources.storage import Output, materialize, write_file
 
 _LOG_SCHEMA = "run_id string, kind string, entry_name string, text_value string, number_value double"
 _VERSION_SCHEMA = (
@@ -20,7 +23,7 @@ _VERSION_SCHEMA = (
 
 @dataclass(frozen=True)
 class Tracking:
-    """``run_log`` grows by a commit for each logging, and ``registry`` is replaced by one for each change."""
+    """``run_log`` and ``lineage`` grow by a commit at a time, and ``registry`` is replaced by one for each change."""
 
     spark: SparkSession
     folder: str
@@ -35,6 +38,23 @@ class Tracking:
         """The whole run log."""
         return self._log.read_all("entries", _LOG_SCHEMA)
 
+    def record_lineage(self, entries: Sequence[Entry]) -> None:
+        """Append what a run has learnt from and left behind."""
+        with self._lineage.commit() as folder:
+            write_file(self.spark, f"{folder}/entries.json", "\n".join(map(json.dumps, entries)).encode())
+
+    def lineage(self) -> DataFrame:
+        """The datasets and artifacts of all runs."""
+        return self.spark.read.schema(ENTRY_SCHEMA).json(self._lineage.table_paths("entries.json"))
+
+    def model_of(self, model_type: str, run_id: str | None = None) -> str:
+        """The folder that holds the model of a run, by default of the newest of a type."""
+        models = self.lineage().where((F.col("entry_name") == "model") & (F.col("model_type") == model_type))
+        found = (models.where(F.col("run_id") == run_id) if run_id else models).orderBy(F.desc("started_at")).first()
+        if found is None:
+            raise MissingDataError(f"{self.folder} records no such run of type {model_type}")
+        return found.location.removesuffix("/model")
+
     @property
     def has_registry(self) -> bool:
         """Whether any versions have been written yet."""
@@ -98,6 +118,10 @@ class Tracking:
     def _log(self) -> Output:
         return Output(self.spark, f"{self.folder}/run_log")
 
+    @property
+    def _lineage(self) -> Output:
+        return Output(self.spark, f"{self.folder}/lineage")
+
     @property
     def _registry(self) -> Output:
         return Output(self.spark, f"{self.folder}/registry")
