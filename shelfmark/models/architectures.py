@@ -42,7 +42,7 @@ class Architecture:
 TEXT = Architecture("text", TermInputs, {"text_hidden": 128, "text_output": N_CATEGORIES}, 0.01)
 IMAGE = Architecture("image", DenseInputs, {"image_output": N_CATEGORIES}, 0.01)
 FUSION = Architecture(
-    "fusion", DenseInputs, {"fusion_hidden1": 512, "fusion_hidden2": 128, "fusion_output": N_CATEGORIES}, 0.0005
+    "fusion", DenseInputs, {"fusion_hidden1": 512, "fusion_hidden2": 128, "fusion_output": N_CATEGORIES}, 0.0015
 )
 PIXEL = Architecture(
     "pixel",

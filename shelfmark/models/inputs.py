@@ -20,6 +20,7 @@ ALL_ROWS = slice(None)
 
 # The weights of a patch's many like values move together, so the values are scaled down to keep a step small.
 _PATCH_SCALE = 1 / 128
+_FADING_LEVELS = 32
 
 
 class Inputs(ABC):
@@ -89,7 +90,8 @@ class TermInputs(Inputs):
 class PictureInputs(Inputs):
     """Trimmed and padded pictures. Each is prepared at the model's size and cut into patches.
 
-    The values are divided by 255 and taken from white, so that only true white is 0 and says nothing.
+    The values are divided by 255 and centred. A patch fades as it nears white, so that specks in the background say
+    little and a pale colour still shows; only true white is 0.
     """
 
     BLOCK_ROWS = 1 << 8
@@ -106,7 +108,9 @@ class PictureInputs(Inputs):
             height, width, values = self.column[row].values()
             resized = self._resized(np.frombuffer(values.as_buffer(), np.uint8), height.as_py(), width.as_py(), random)
             cut = resized.reshape(across, PATCH_SIDE, across, -1).swapaxes(1, 2).reshape(own.shape)
-            np.multiply(pixels.WHITE - cut, np.float32(_PATCH_SCALE / pixels.WHITE), out=own)
+            np.subtract(cut, np.float32(pixels.WHITE / 2), out=own)
+            from_white = pixels.WHITE / 2 - own.mean(axis=1, keepdims=True)
+            own *= np.minimum(from_white / _FADING_LEVELS, 1) * (_PATCH_SCALE / pixels.WHITE)
         return patches, ALL_ROWS
 
     @staticmethod
