@@ -8,16 +8,17 @@ Words are the runs of anything but ASCII white space. Null has none.
 
 from __future__ import annotations
 
+import json
 import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import bind, computed_once, constant, ratio_or_zero
+from shelfmark.functions.columns import bind, computed_once, ratio_or_zero
 from shelfmark.llm.corpus import whole_text
-from shelfmark.sources.storage import materialize
+from shelfmark.sources.storage import materialize, scratch_folder, write_file
 
 N_BUCKETS = 1 << 16
 
@@ -64,12 +65,18 @@ class LikelihoodRatio:
         if n_raw and n_trusted:
             expected = F.greatest(F.col("raw") - 1, F.lit(0)) * (n_trusted / n_raw)
             weight = F.round(F.ln((F.col("trusted") + prior) / (expected + prior)), 4)
-            weights = dict(counts.select("bucket", weight).collect())
+            listed = F.collect_list(F.struct("bucket", weight.alias("weight")))
+            weights = dict(zip(*counts.agg(listed["bucket"], listed["weight"]).first()))
         return cls([weights.get(bucket, 0.0) for bucket in range(n_buckets)])
 
-    def of(self, words: Column) -> Column:
-        """The mean weight of the n-grams of a list of words, and 0 if there are none."""
-        weights = constant(self.weights, "array<double>")
+    def shipped(self, spark: SparkSession) -> Column:
+        """The weights as a subquery. They reach the tasks as data, where a literal would swell every plan."""
+        path = f"{scratch_folder(spark, 'quality')}/weights.json"
+        write_file(spark, path, json.dumps({"weights": self.weights}).encode())
+        return spark.read.json(path, "weights array<double>").scalar()
+
+    def of(self, words: Column, weights: Column) -> Column:
+        """The mean of the ``shipped`` weights over the n-grams of a list of words, and 0 if there are none."""
 
         def weigh(word: Column, following: Column) -> Column:
             buckets = _buckets(word, following, len(self.weights))
@@ -88,22 +95,32 @@ def judge_quality(documents: DataFrame, likeness: LikelihoodRatio, rules: Qualit
     * ``n_repeat_words``: words in runs of three that occur more than once, the first time included;
     * ``base_failed``: too few words, as in a null or empty text, or too many repeated ones;
     * ``kept``: not failed, and ``log_ratio`` at least the least allowed.
+
+    Repeated rows and rows with a null id are each judged, and a very long text as a whole. An empty table gives no
+    rows, and other columns are ignored whatever their names.
     """
-    verdict = _verdict(whole_text(), likeness, rules)
-    return documents.select("doc_id", computed_once(verdict=verdict)).select("doc_id", "verdict.*")
+    return _judged(documents.select("doc_id", "text"), likeness, rules).select("row.doc_id", "verdict.*")
 
 
 def keep_good(documents: DataFrame, likeness: LikelihoodRatio, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    return documents.where(_verdict(whole_text(), likeness, rules)["kept"])
+    return _judged(documents, likeness, rules).where("verdict.kept").select("row.*")
+
+
+def _judged(documents: DataFrame, likeness: LikelihoodRatio, rules: QualityRules) -> DataFrame:
+    """Each whole ``row`` with its ``verdict``. A subquery may not stand in a loop over a list, so it is named first."""
+    shipped = likeness.shipped(documents.sparkSession).alias("weights")
+    rows = documents.select(F.struct("*").alias("row"), "text", shipped)
+    verdict = bind(F.col("weights"), lambda weights: _verdict(whole_text(), likeness, weights, rules))
+    return rows.select("row", verdict.alias("found")).select("row", computed_once(verdict=F.col("found")))
 
 
-def _verdict(text: Column, likeness: LikelihoodRatio, rules: QualityRules) -> Column:
+def _verdict(text: Column, likeness: LikelihoodRatio, weights: Column, rules: QualityRules) -> Column:
     def measure(words: Column, n_spaces: Column) -> Column:
         n_symbols = F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, ""))
         counts = F.size(words), F.length(text) - n_spaces, n_symbols, _repeated_lines(text), _repeated_words(words)
         figures = (count.cast("bigint").alias(name) for name, count in zip(_COUNTS, counts))
-        return F.struct(*figures, likeness.of(words).alias("log_ratio"))
+        return F.struct(*figures, likeness.of(words, weights).alias("log_ratio"))
 
     def measure_pieces(pieces: Column) -> Column:
         return bind(F.array_remove(pieces, ""), lambda words: measure(words, F.size(pieces) - 1))

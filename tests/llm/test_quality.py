@@ -1,5 +1,9 @@
 """The figures against plain Python, and the verdicts against labels. The junk is made up for the tests."""
 
+import math
+import statistics
+from collections import Counter
+from itertools import zip_longest
 from random import Random
 
 import pytest
@@ -58,3 +62,28 @@ def test_kept_rows_keep_all_their_columns(spark, likeness):
 def test_without_trusted_text_only_the_fixed_rules_decide(spark):
     fitted = LikelihoodRatio.fit(table(spark, "documents", [(1, junk(1))]), table(spark, "documents", []), 16)
     assert fitted.weights == [0.0] * 16
+
+
+def test_the_weights_are_no_part_of_the_plan(spark, likeness):
+    kept = keep_good(table(spark, "documents", [(1, prose(1, 80))]), likeness)
+    assert kept.count() == 1 and len(kept._jdf.queryExecution().toString()) < 200_000
+
+
+def test_the_ratio_is_that_of_two_multinomials_counted_in_plain_python(spark):
+    raw, trusted = [junk(n) if n % 3 else prose(n, 60) for n in range(9)], [prose(n, 60) for n in range(4)]
+    pairs = {pair for text in raw + trusted for pair in zip_longest(text.split(), text.split()[1:])}
+    hashed = spark.createDataFrame(list(pairs), "word string, next string").selectExpr(
+        "word", "next", "array(hash(word), hash(word, next, 2), hash(right(word, 2), 3))"
+    )
+    hashes = {(word, following): values for word, following, values in hashed.collect()}
+
+    def buckets(*texts):
+        return [n % 256 for text in texts for pair in zip_longest(text.split(), text.split()[1:]) for n in hashes[pair]]
+
+    in_raw, in_trusted = Counter(buckets(*raw)), Counter(buckets(*trusted))
+    share = in_trusted.total() / in_raw.total()
+    weights = {bucket: math.log((in_trusted[bucket] + 2) / ((n - 1) * share + 2)) for bucket, n in in_raw.items()}
+    documents, good = (table(spark, "documents", enumerate(texts)) for texts in (raw, trusted))
+    judged = judge_quality(documents, LikelihoodRatio.fit(documents, good, 256))
+    expected = [statistics.mean(map(weights.get, buckets(text))) for text in raw]
+    assert [row["log_ratio"] for row in records(judged.orderBy("doc_id"))] == pytest.approx(expected, abs=1e-4)
