@@ -7,6 +7,7 @@ those labels, and it alone gives the scores, from nothing but the text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,13 +19,14 @@ from shelfmark.functions.arrow import Batches, batch_column, list_offsets, map_b
 from shelfmark.llm.corpus import id_and_text, whole_text
 from shelfmark.llm.label_model import LabelModel, sigmoid
 from shelfmark.llm.voters import ENTRIES, Reading, Voters, mine_lexicons, with_entries
-from shelfmark.llm.words import as_lists, in_pieces, offsets_of, text_slices
+from shelfmark.llm.words import as_lists, bounded_slices, in_pieces, offsets_of, text_slices
 from shelfmark.operators.skew import look_up
 from shelfmark.sources.storage import materialize
 
 THRESHOLD = 0.5
 
 _MAX_BALLOTS = 1 << 22
+_WORDS_AT_ONCE = 1 << 17
 _HIT_SCALE = 4.0
 _NEWTON_STEPS, _CONJUGATE_STEPS = 12, 12
 
@@ -73,19 +75,22 @@ class ToxicityModel:
         The labels add mined lexicons to the voters and anchor the label model. Null labels and labels without an
         id are ignored, and an id with both labels is toxic. Without any documents, every text scores near 0.
         """
-        rows, rare_entries = _with_labels(id_and_text(documents), labels), None
+        rows, rare_entries = id_and_text(documents).withColumn("key", F.xxhash64("text")), None
         if labels is not None:
-            mined, rare_entries = mine_lexicons(rows.where("toxic IS NOT NULL"), supervision.broadcast_entries)
+            labels = _one_label_each(labels)
+            labelled = look_up(rows, labels, "doc_id", salt_by="key")
+            mined, rare_entries = mine_lexicons(labelled, supervision.broadcast_entries)
             voters = Voters({**voters.lexicons, **mined}, voters.patterns)
         if 3 ** len(voters.lexicons) * 2 ** len(voters.patterns) > _MAX_BALLOTS:
             raise ValueError(f"the voters could cast more than {_MAX_BALLOTS} different ballots; merge some lexicons")
         rows = with_entries(rows, rare_entries)
-        voted = materialize(_vote(rows, voters))
+        voted = _with_labels(materialize(_vote(rows, voters)), labels)
         tally = voted.groupBy("ballot", "toxic").agg(F.count("*").alias("n")).toArrow()
         ballots, counts = tally["ballot"].to_numpy(), tally["n"].to_numpy()
         label_model = LabelModel.fit(ballots, counts, _known(tally), len(voters.names))
         sample, rates = _sample(rows, voted, label_model, supervision.sample_words)
         features, targets = _collect_features(sample, voters, supervision.hash_bits)
+        pa.default_memory_pool().release_unused()
         weights = _fit_to_sample(features, targets, rates, supervision.penalty)
         return cls(voters, label_model, supervision.hash_bits, weights, rare_entries)
 
@@ -110,15 +115,18 @@ class ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 from the threshold on, else 0) for each row.
 
-    Nothing is shuffled unless the model has ``rare_entries``.
+    Repeated rows and rows with a null id are each scored, and a very long text as a whole. Other columns are ignored
+    whatever their names. Nothing is shuffled unless the model has ``rare_entries``.
     """
-    scored = with_entries(documents, model.rare_entries).select("doc_id", model.score(whole_text()).alias("score"))
+    rows = with_entries(documents.select("doc_id", "text"), model.rare_entries)
+    scored = rows.select("doc_id", model.score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
-    return with_entries(documents, model.rare_entries).where(model.score(whole_text()) < threshold).drop(ENTRIES)
+    rows = with_entries(documents.select("doc_id", "text", F.struct("*").alias("row")), model.rare_entries)
+    return rows.where(model.score(whole_text()) < threshold).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -137,7 +145,7 @@ class _Features:
     @classmethod
     def of(cls, texts: pa.Array, voters: Voters, hash_bits: int) -> _Features:
         reading = Reading(texts)
-        buckets = (reading.term_hashes() >> (64 - hash_bits)).astype(np.intp)[reading.term_nos]
+        buckets = (reading.term_hashes() >> (64 - hash_bits)).astype(np.int32)[reading.term_nos]
         return cls(buckets, reading.n_words, voters.hits(reading), hash_bits)
 
     @property
@@ -145,13 +153,23 @@ class _Features:
         return (1 << self.hash_bits) + self._dense().shape[1]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.add.reduceat(np.append(weights[self.buckets], 0), offsets_of(self.n_words)[:-1])
+        sums = np.zeros(len(self.n_words))
+        for texts, buckets in self._in_slices():
+            sums[texts] = np.add.reduceat(np.append(weights.take(buckets), 0), offsets_of(self.n_words[texts])[:-1])
         return sums * self._scale() + self._dense() @ weights[1 << self.hash_bits :]
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        for_words = np.bincount(self.buckets, np.repeat(values * self._scale(), self.n_words), 1 << self.hash_bits)
+        for_words, scaled = np.zeros(1 << self.hash_bits), values * self._scale()
+        for texts, buckets in self._in_slices():
+            np.add.at(for_words, buckets, np.repeat(scaled[texts], self.n_words[texts]))
         return np.concatenate([for_words, values @ self._dense()])
 
+    def _in_slices(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few texts at a time with their buckets, so that no number is ever held for every word of a sample."""
+        offsets = offsets_of(self.n_words)
+        for texts in bounded_slices(self.n_words, _WORDS_AT_ONCE):
+            yield texts, self.buckets[offsets[texts.start] : offsets[texts.stop]]
+
     def _scale(self) -> np.ndarray:
         return (self.n_words > 0) / np.sqrt(np.maximum(self.n_words, 1))
 
@@ -160,14 +178,16 @@ class _Features:
         return np.column_stack([rates, np.log1p(self.hits), np.ones(len(self.n_words))])
 
 
-def _with_labels(documents: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """``key``, which stands for the text, ``text``, and ``toxic`` where it is known."""
-    rows = documents.withColumn("key", F.xxhash64("text"))
-    if labels is None:
-        return rows.withColumn("toxic", F.lit(None).cast("boolean"))
+def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean")).dropna()
-    known = materialize(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
-    return look_up(rows, known, "doc_id", "left", salt_by="key")
+    return materialize(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
+
+
+def _with_labels(ballots: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The ballots with ``toxic`` where it is known. Joined here, too many labels to broadcast shuffle no text."""
+    if labels is None:
+        return ballots.withColumn("toxic", F.lit(None).cast("boolean"))
+    return materialize(look_up(ballots, labels, "doc_id", "left", salt_by="key"))
 
 
 def _vote(rows: DataFrame, voters: Voters) -> DataFrame:
@@ -176,9 +196,9 @@ def _vote(rows: DataFrame, voters: Voters) -> DataFrame:
             reading = Reading(batch["text"])
             hits = voters.knowing(batch[ENTRIES]).hits(reading)
             figures = {"ballot": voters.ballots(hits, reading.n_words), "size": reading.n_words + hits.shape[1]}
-            yield pa.record_batch({"key": batch["key"], "toxic": batch["toxic"], **figures})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["key"], **figures})
 
-    return map_batches(rows.drop("doc_id"), vote, "key bigint, toxic boolean, ballot bigint, size bigint")
+    return map_batches(rows, vote, "doc_id bigint, key bigint, ballot bigint, size bigint")
 
 
 def _known(voted: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -213,7 +233,7 @@ def _collect_features(sample: DataFrame, voters: Voters, hash_bits: int) -> tupl
     def describe(batches: Batches) -> Batches:
         for batch in in_pieces(batches):
             features = _Features.of(batch["text"], voters.knowing(batch[ENTRIES]), hash_bits)
-            buckets = as_lists(offsets_of(features.n_words), features.buckets.astype(np.int32))
+            buckets = as_lists(offsets_of(features.n_words), features.buckets)
             columns = {"key": batch["key"], "target": batch["target"]}
             yield pa.record_batch(columns | {"buckets": buckets, "hits": to_lists(features.hits)})
 
@@ -221,7 +241,7 @@ def _collect_features(sample: DataFrame, voters: Voters, hash_bits: int) -> tupl
     table = map_batches(sample.select("key", "target", "text", ENTRIES), describe, schema).toArrow().sort_by("key")
     buckets, hits = table["buckets"].combine_chunks(), table["hits"].combine_chunks().flatten().to_numpy()
     hits = hits.reshape(-1, len(voters.lexicons) + len(voters.patterns))
-    features = _Features(buckets.flatten().to_numpy().astype(np.intp), np.diff(list_offsets(buckets)), hits, hash_bits)
+    features = _Features(buckets.flatten().to_numpy(), np.diff(list_offsets(buckets)), hits, hash_bits)
     return features, table["target"].to_numpy()
 
 

@@ -19,8 +19,8 @@ SCHEMAS = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING = """_salt code digest error first_id host kept key length n_words node position queue row rule score segment
-    size start trees vector verdict whitened words""".split()
+CLASHING = """_lexicon_entries _range _salt _text_key code digest error first_id host kept key length n_words node
+    position queue row rule score segment size start trees vector verdict weights whitened words""".split()
 
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu é ñi".split()
 
