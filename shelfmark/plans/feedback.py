@@ -41,8 +41,8 @@ def ingest_feedback(
     A post is a duplicate if its product has feedback for the configured ``model_version``, whichever version
     it names, or with ``by_posted_version`` for its own. Calls that the output has seen before are skipped.
     """
-    table = FeedbackTable.starting_from(read_feedback(spark, input_dir), Output.at(spark, output_dir))
-    posts = materialize(feedback.distinct_posts(table.unhandled(_calls(spark, input_dir, POST)), model_version))
+    all_posts = feedback.distinct_posts(_calls(spark, input_dir, POST), model_version)
+    table, posts = _table_and_unhandled(all_posts, input_dir, output_dir)
     added, refused = feedback.ingest(
         posts, table.pairs_of(posts), table.layout.next_id, model_version, by_posted_version=by_posted_version
     )
@@ -55,8 +55,8 @@ def merge_feedback_changes(spark: SparkSession, input_dir: str, output_dir: str
 
     Only the ranges of ids in which a row changes are rewritten. Calls that the output has seen before are skipped.
     """
-    table = FeedbackTable.starting_from(read_feedback(spark, input_dir), Output.at(spark, output_dir))
-    parsed = materialize(feedback.distinct_changes(table.unhandled(_calls(spark, input_dir, *CHANGES))))
+    all_changes = feedback.distinct_changes(_calls(spark, input_dir, *CHANGES))
+    table, parsed = _table_and_unhandled(all_changes, input_dir, output_dir)
     before, accepted, refused = _settle(parsed, table.with_ids(parsed))
     after, applied = materialize(feedback.apply_changes(before, accepted)), accepted.select("call_id", "feedback_id")
     return table.changed(before, after, applied=applied, refused=refused).rows().drop("last_call_id")
@@ -150,6 +150,14 @@ def _calls(spark: SparkSession, input_dir: str, *operations: str) -> DataFrame:
     return spread(read_table(spark, input_dir, "api_calls").where(F.col("operation").isin(*operations)))
 
 
+def _table_and_unhandled(parsed: DataFrame, input_dir: str, output_dir: str | None) -> tuple[FeedbackTable, DataFrame]:
+    """The output's table, which is copied while the calls are parsed if it is new, and the calls that it lacks."""
+    spark = parsed.sparkSession
+    stored, output = read_feedback(spark, input_dir), Output.at(spark, output_dir)
+    table, calls = run_together(spark, lambda: FeedbackTable.starting_from(stored, output), lambda: materialize(parsed))
+    return table, table.unhandled(calls)
+
+
 def _settle(parsed: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Those of the named rows that the changes do change, the changes that are accepted, and the refused ones."""
     named = materialize(named)

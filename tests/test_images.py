@@ -182,6 +182,17 @@ def test_a_run_that_fails_midway_keeps_its_finished_chunks(spark, in_three_files
     assert before.items() < file_contents(output_dir).items()
 
 
+def test_resumed_preparation_gives_the_rows_worked_out_by_hand(spark, in_three_files):
+    # Codes 10 and 1940 have the ordinals 0 and 12, and 2060 and 60 have 13 and 26. Product 0's picture is cut off,
+    # product 3 takes the code of its first listing, product 4 has an unknown code and product 6 no picture.
+    coded = [(0, 10), (1, 1940), (2, 2060), (3, 60), (3, 10), (4, 9999), (5, None), (5, 10), (6, 10)]
+    rows = [{"row_id": at, "productid": of, "imageid": 1, "prdtypecode": code} for at, (of, code) in enumerate(coded)]
+    folder = write_tables(in_three_files, product_features=rows, product_targets=rows)
+    expected = {1: (1940, 1), 2: (2060, 2), 3: (60, 2), 5: (10, 1)}
+    named = [(f"image_1_product_{number}.jpg", code, run, 1) for number, (code, run) in expected.items()]
+    assert_rows(images.resume_image_preparation(spark, folder), named)
+
+
 def test_a_repaired_picture_is_prepared_by_the_next_run(spark, in_three_files, output_dir):
     assert prepare_run(spark, in_three_files, output_dir, 1) == [1] * 5
     write_part(in_three_files, 0)
