@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept. The filters return rows of their input with all its columns, and
 learn what they need from that input and from the ``labels`` and ``benchmark`` tables in ``sf_dir``. Null and empty
-texts go in the first stage, repeated rows in the third, and an empty table passes through every stage.
+texts go in the first stage, repeated rows in the third, and an empty table passes through every stage. Every
+stage takes a very long text as a whole, and the filters pass further columns on whatever their names.
 """
 
 from __future__ import annotations

@@ -104,6 +104,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, d
     Null is the empty text, which has no tokens. No special token is added, but one that is written out in a text
     gets its id. The ids are a list, or if ``packed`` the bytes of little-endian unsigned 32-bit numbers. With
     ``decoded``, a column of that name holds what the ids decode to.
+
+    Repeated rows are each encoded, and a very long text as a whole. An empty table gives no rows, and other columns
+    are ignored whatever their names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -21,6 +21,9 @@ def contamination(
     their ids, sorted as strings and joined by commas), ``contaminated`` (some words are hit, and at least
     ``percent`` of all) and the ``item_ids``. A null or empty text has no words and is clean, as is every document
     if the benchmark is empty. An item without an id hits words, but is neither listed nor counted.
+
+    Repeated rows are each judged, and a very long text as a whole. An empty corpus gives no rows, and other columns
+    of either table are ignored whatever their names.
     """
     spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
     hits = (

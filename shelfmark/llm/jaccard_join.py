@@ -64,6 +64,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     ``component_id`` is the smallest id that links lead to, the row's own included; null ids count only where there
     is no other. ``n_links`` is the number of other rows that are directly linked, copies among them.
+
+    A very long text is compared as a whole. An empty table gives no rows, and other columns are ignored whatever
+    their names.
     """
     texts = _distinct_texts(documents, similarity)
     grouped = _grouped(documents, texts, similarity, count_links=True)

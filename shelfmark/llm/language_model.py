@@ -140,6 +140,9 @@ class LanguageModel:
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under single tokens with one
         added to each count. ``n_known`` counts the tokens that were seen in training. Only the rare tokens of a
         text are shuffled, to fetch their counts and places.
+
+        Repeated rows are each scored, null as the empty text and a very long text as a whole. An empty table gives no
+        rows, and other columns are ignored whatever their names.
         """
         shared = documents.sparkSession.sparkContext.broadcast((self.common, self.cell_counts, self.tree, self.maxent))
         figures = "doc_id bigint, n_tokens bigint, n_common bigint, counted double, predicted double"

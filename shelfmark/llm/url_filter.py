@@ -87,6 +87,9 @@ def filter_urls(
 
     A host is a seed if ``seeds`` (host, verdict) lists it, else if a blocked word is part of its name, else if the
     rules give most of its pages one verdict.
+
+    Repeated rows each get their verdict, and very long addresses and pages are read whole. An empty table gives no
+    rows, and other columns are ignored whatever their names.
     """
     addresses = _with_rule(pages, rules)
     standing = host_standing(host_links(pages), _seeds(addresses, seeds, blocked_words), propagation)
