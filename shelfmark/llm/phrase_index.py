@@ -2,7 +2,8 @@
 
 The index is partitioned by document. A task cuts its texts into *segments* of a few megabytes and stores one row
 of postings for each segment and term. No list is therefore longer than a segment, however common its term, building
-the index needs no shuffle, and a search intersects lists within one segment at a time.
+the index needs no shuffle, and a search intersects lists within one segment at a time, in the task that reads it.
+Only a segment at the border between two splits of a file is shuffled, to bring its lists together.
 
 Terms are the runs of letters, digits and non-ASCII characters, with A-Z lower-cased. Null has none. Each row of
 the corpus is a document of its own, also where its id is null or repeats.
@@ -14,12 +15,15 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfmark.functions.arrow import Batches, list_offsets, map_batches
 from shelfmark.llm.corpus import id_and_text, whole_text
@@ -110,11 +114,44 @@ class PhraseIndex:
         def search_segment(lists: pa.Table) -> pa.Table:
             return _Segment(lists, shared.value.terms).matches(shared.value, slop)
 
+        schema = StructType().add("match", StructType.fromDDL(MATCHES)).add("posting", StructType.fromDDL(POSTINGS))
+        fields = to_arrow_schema(schema)
+
+        def search_in_place(batches: Batches) -> Batches:
+            for lists, is_whole in _segments_read(batches):
+                kind, rows = ("match", search_segment(lists)) if is_whole else ("posting", lists)
+                for batch in rows.to_batches():
+                    columns = {field.name: pa.nulls(len(batch), field.type) for field in fields}
+                    yield pa.record_batch(columns | {kind: batch.to_struct_array().cast(fields.field(kind).type)})
+
         terms = spark.createDataFrame(pa.table({"term": pa.chunked_array([phrases.terms, [_DOCUMENT_END]])}))
-        wanted = self.postings.join(F.broadcast(terms), "term", "semi")
-        matches = materialize(wanted.groupBy("segment").applyInArrow(search_segment, MATCHES))
+        split = "if(_metadata.file_block_start > 0, xxhash64(_metadata.file_path, _metadata.file_block_start), NULL)"
+        wanted = self.postings.withColumn("split", F.expr(split)).join(F.broadcast(terms), "term", "semi")
+        searched = materialize(map_batches(wanted.select(*self.postings.columns, "split"), search_in_place, schema))
+        at_borders = searched.where("posting IS NOT NULL").select("posting.*").groupBy("segment")
+        rest = materialize(at_borders.applyInArrow(search_segment, MATCHES))
         shared.unpersist()
-        return matches
+        return searched.where("match IS NOT NULL").select("match.*").union(rest)
+
+
+def _segments_read(batches: Batches) -> Iterator[tuple[pa.Table, bool]]:
+    """The postings that a task has of each segment, and whether they are sure to be all of them.
+
+    A segment's rows lie together in one file and close with its document ends. So only the last of a file's ``split``
+    can lack its end, and only the first can lack its start, unless the split opens the file and is then null.
+    """
+
+    def stretches() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            places = np.stack([batch["segment"].to_numpy(), batch["split"].fill_null(0).to_numpy()])
+            borders = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist(), len(batch)]
+            yield from (batch[start:stop] for start, stop in pairwise(borders))
+
+    last_split = None
+    for (split, _), parts in groupby(stretches(), lambda rows: (rows["split"][0].as_py(), rows["segment"][0].as_py())):
+        lists = pa.Table.from_batches(list(parts)).drop_columns("split").combine_chunks()
+        yield lists, split in (None, last_split) and lists["term"][-1].as_py() == _DOCUMENT_END
+        last_split = split
 
 
 def _segment_postings(documents: pa.RecordBatch) -> pa.RecordBatch:
