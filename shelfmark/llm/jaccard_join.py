@@ -8,7 +8,9 @@
 4. A tile first gets only hashed bitmaps, a few bits for each shingle, which bound every overlap from above.
 5. Just the texts that then have a possible partner are sent to it, and their sorted shingles are intersected.
 
-A large family of near copies becomes many tiles of bounded size. Its pairs are compared but never written out.
+To list or count the links of a large *family* of near copies, all its pairs are compared, in tiles of bounded size.
+Groups alone need far less. Texts with a widely shared prefix first meet in two random blocks each, which connects
+nearly all of a family. The join proper then makes no tile within a family, as no link there could change a group.
 
 Words are the runs of anything but ASCII white space, with A-Z lower-cased. A null text or one without words has
 the empty set, which is linked with nothing. Rows are compared by their texts alone, whatever their ids.
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress, groupby
 
 import numpy as np
@@ -31,12 +33,13 @@ from shelfmark.llm.components import connected_components
 from shelfmark.llm.corpus import commonest, id_and_text, whole_text
 from shelfmark.llm.shingles import Rarities, are_similar, bitmap, overlaps, promising_partners, shingle_sets
 from shelfmark.llm.words import as_lists, in_pieces, offsets_of
-from shelfmark.operators.skew import join_salted, look_up, with_group_figures
+from shelfmark.operators.skew import join_salted, look_up, task_count, with_group_figures
 from shelfmark.sources.storage import materialize, store
 
 _COUNTED_BYTES = 8 << 20
 _DESCRIBED_BYTES = 1 << 20
-_SEAT = ["low", "high", "block", "node"]
+_NO_FAMILY = -1
+_SEAT = ["low", "high", "block", "node", "family"]
 _SEATS_AT_ONCE = 1 << 14
 
 
@@ -58,26 +61,34 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
 
+    @property
+    def family_texts(self) -> int:
+        """So many connected texts are worth blocks of their own, and so many meet at a time to find them."""
+        return max(self.block_texts // 4, min(self.block_texts, 16))
 
-def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+
+def near_duplicate_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each row of ``documents`` (doc_id, text).
 
     ``component_id`` is the smallest id that links lead to, the row's own included; null ids count only where there
-    is no other. ``n_links`` is the number of other rows that are directly linked, copies among them.
+    is no other. ``n_links`` is the number of other rows that are directly linked, copies among them. Without
+    ``count_links`` it is left out, and a family of near copies costs in proportion to its size, not to its square.
 
     A very long text is compared as a whole. An empty table gives no rows, and other columns are ignored whatever
     their names.
     """
-    texts = _distinct_texts(documents, similarity)
-    grouped = _grouped(documents, texts, similarity, count_links=True)
+    grouped = _grouped(documents, _distinct_texts(documents, similarity), similarity, count_links)
     rows = materialize(id_and_text(documents).select("doc_id", _digest()))
     is_empty = F.col("n_shingles") == 0
-    return join_salted(rows, grouped, "digest", "inner", salt_by="doc_id").select(
+    found = join_salted(rows, grouped, "digest", "inner", salt_by="doc_id").select(
         "doc_id",
         "n_shingles",
         F.when(is_empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.when(is_empty, 0).otherwise(F.col("n_links")).alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -96,7 +107,8 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
         return pa.table({"a": ids.take(ones), "b": ids.take(others), "n_shared": n_shared, "n_union": n_union})
 
     schema = "a bigint, b bigint, n_shared bigint, n_union bigint"
-    found = _map_tiles(documents, _distinct_texts(documents, similarity), similarity, pairs, schema)
+    texts = _distinct_texts(documents, similarity)
+    found = _map_tiles(documents, texts, _all_seats(texts, _shared_prefixes(texts), similarity), pairs, schema)
     return found.selectExpr("least(a, b) AS doc_id", "if(a <=> least(a, b), b, a) AS other_id", "n_shared", "n_union")
 
 
@@ -178,29 +190,72 @@ def _shared_prefixes(texts: DataFrame) -> DataFrame:
     return store(counted.where("n_holders > 1"), "shared-prefixes")
 
 
-def _blocks(shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """The block of each text. Within a size band, the sizes alone rule no pair out."""
+def _dealt(rows: DataFrame, keys: list[str], similarity: Similarity, *draw: str) -> DataFrame:
+    """Stored rows (node, block, family): the texts that agree in ``keys``, dealt at random into bounded blocks."""
+    fill = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_shingles") / similarity.block_shingles)
+    sized = with_group_figures(rows, keys, F.ceil(fill).alias("n_parts"), salt_by="node")
+    block = F.xxhash64(*keys, F.pmod(F.xxhash64("node", *draw), "n_parts"))
+    blocks = sized.select("node", block.alias("block"), "family")
+    return materialize(blocks.distinct() if draw else blocks)
+
+
+def _blocks(shared: DataFrame, similarity: Similarity, families: DataFrame | None) -> DataFrame:
+    """The block of each text. Within a size band, the sizes alone rule no pair out. No block mixes families."""
     band_width = math.log(100 / min(similarity.percent, 90))
     anchored = shared.groupBy("node", "n_shingles").agg(F.max(F.struct("n_holders", "shingle")).shingle.alias("anchor"))
     banded = anchored.withColumn("band", F.floor(F.ln("n_shingles") / band_width))
-    fill = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_shingles") / similarity.block_shingles)
-    sized = with_group_figures(banded, ["anchor", "band"], F.ceil(fill).alias("n_parts"), salt_by="node")
-    block = F.xxhash64("anchor", "band", F.pmod(F.xxhash64("node"), "n_parts"))
-    return materialize(sized.select("node", block.alias("block")))
+    if families is None:
+        labelled = banded.withColumn("family", F.lit(_NO_FAMILY).cast("bigint"))
+    else:
+        labelled = banded.join(families, "node", "left").fillna(_NO_FAMILY, "family")
+    return _dealt(labelled, ["anchor", "band", "family"], similarity)
 
 
-def _tiles(shared: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs (low, high) of blocks, equal ones included, that can hold a similar pair of texts."""
-    holders = shared.join(blocks, "node").groupBy("shingle", "block")
+def _tiles(shared: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (low, high) of blocks, equal ones included, that can hold similar texts that are not of one family.
+
+    The blocks of a widely held shingle are paired over salts. Those of one family are never paired at all.
+    """
     sizes = [F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count("*").alias("n_texts")]
-    holders = store(holders.agg(*sizes), "prefix-blocks")
-    may_match = f"a.block < b.block AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least"
-    across = holders.alias("a").join(holders.alias("b"), "shingle").where(may_match).select("a.block", "b.block")
-    return across.union(holders.where("n_texts > 1").select("block", "block")).toDF("low", "high").distinct()
+    n_salts = F.least(F.ceil(F.max("n_holders") / similarity.block_texts), F.lit(task_count(shared.sparkSession)))
+    holders = shared.join(blocks, "node").groupBy("shingle", "block", "family").agg(*sizes, n_salts.alias("n_salts"))
+    holders, is_loose = store(holders, "prefix-blocks"), F.col("family") == _NO_FAMILY
+    loose, related = holders.where(is_loose), holders.where(~is_loose)
+
+    def paired(seekers: DataFrame, sought: DataFrame) -> DataFrame:
+        ones = seekers.withColumn("salt", F.pmod("block", "n_salts")).alias("a")
+        others = sought.withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))")).alias("b")
+        may_match = f"100 * a.most >= {similarity.percent} * b.least AND 100 * b.most >= {similarity.percent} * a.least"
+        met = ones.join(others, ["shingle", "family", "salt"]).where(may_match)
+        return met.selectExpr("a.block AS one", "b.block AS other")
+
+    later_families = related.selectExpr("shingle", "family AS later").distinct()
+    outsiders = holders.join(later_families, "shingle").where("family < later").withColumn("family", F.col("later"))
+    across = paired(loose, loose).where("one < other").union(paired(outsiders, related))
+    tiles = across.union(loose.where("n_texts > 1").select("block", "block"))
+    return tiles.selectExpr("least(one, other) AS low", "greatest(one, other) AS high").distinct()
+
+
+def _all_seats(
+    texts: DataFrame, shared: DataFrame, similarity: Similarity, families: DataFrame | None = None
+) -> DataFrame:
+    """Seats at which every similar pair meets once, unless ``families`` (node, family) has both in the same one."""
+    blocks = _blocks(shared, similarity, families)
+    return _seats(texts, blocks, _tiles(shared, blocks, similarity), similarity)
+
 
+def _trial_seats(texts: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two seats at most for each text: in a random block of each of the two most shared shingles of its prefix."""
+    widest = F.sort_array(F.collect_list(F.struct("n_holders", "shingle")), asc=False)["shingle"]
+    anchors = F.array(F.get(widest, 0), F.coalesce(F.get(widest, 1), F.get(widest, 0))).alias("anchors")
+    anchored = crowded.groupBy("node", "n_shingles").agg(anchors, F.lit(_NO_FAMILY).cast("bigint").alias("family"))
+    draws = anchored.select("node", "n_shingles", "family", F.posexplode("anchors").alias("draw", "anchor"))
+    blocks = _dealt(draws, ["anchor"], replace(similarity, block_texts=similarity.family_texts), "draw")
+    return _seats(texts, blocks, blocks.selectExpr("block AS low", "block AS high").distinct(), similarity)
 
-def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A stored row (low, high, block, node) for each text and each tile in which the bitmaps leave it a partner."""
+
+def _seats(texts: DataFrame, blocks: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored row (low, high, block, node, family) for each text and tile in which the bitmaps leave it a partner."""
 
     def screen(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -217,20 +272,16 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
         if seats:
             yield pa.record_batch(list(zip(*seats)), _SEAT)
 
-    shared = _shared_prefixes(texts)
-    blocks = _blocks(shared, similarity)
-    block = F.explode(F.array_distinct(F.array("low", "high")))
-    sides = _tiles(shared, blocks, similarity.percent).withColumn("block", block)
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     tiled = texts.join(blocks, "node").join(sides, "block").select(*_SEAT, "n_shingles", "bitmap")
     in_order = tiled.repartition("low", "high").sortWithinPartitions("low", "high", "block")
     return materialize(map_batches(in_order, screen, tiled.select(_SEAT).schema))
 
 
 def _map_tiles(
-    documents: DataFrame, texts: DataFrame, similarity: Similarity, work: Callable[[pa.Table], pa.Table], schema: str
+    documents: DataFrame, texts: DataFrame, seats: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Bring the texts that have a seat in each tile together, and apply ``work`` to them."""
-    seats = _seats(texts, similarity)
     wanted = materialize(texts.select("node", "digest", "first_id", "n_rows").join(seats, "node", "semi"))
     found = look_up(id_and_text(documents).select("*", _digest()), wanted, "digest", salt_by="doc_id")
     members = found.where("doc_id <=> first_id").dropDuplicates(["node"]).join(seats, "node")
@@ -246,8 +297,8 @@ def _grouped(documents: DataFrame, texts: DataFrame, similarity: Similarity, cou
 
     def connect(members: pa.Table) -> pa.Table:
         tile = _Tile(members, similarity)
-        nodes, n_rows = tile.members["node"].to_numpy(), tile.members["n_rows"].to_numpy()
-        roots, n_links = nodes.copy(), np.zeros_like(nodes)
+        nodes, n_rows, families = (tile.members[name].to_numpy() for name in ("node", "n_rows", "family"))
+        roots, n_links = np.where(families == _NO_FAMILY, nodes, families), np.zeros_like(nodes)
         for one, candidates in tile.candidates():
             partners, _ = tile.verified(one, candidates if count_links else candidates[roots[candidates] != roots[one]])
             n_links[one] += n_rows[partners].sum()
@@ -258,7 +309,19 @@ def _grouped(documents: DataFrame, texts: DataFrame, similarity: Similarity, cou
         linked = n_links > 0
         return pa.table({"node": nodes[linked], "other": roots[linked], "n_links": n_links[linked]})
 
-    edges = materialize(_map_tiles(documents, texts, similarity, connect, "node bigint, other bigint, n_links bigint"))
+    def edges_at(seats: DataFrame) -> DataFrame:
+        return materialize(_map_tiles(documents, texts, seats, connect, "node bigint, other bigint, n_links bigint"))
+
+    shared = _shared_prefixes(texts)
+    crowded = shared.where(F.col("n_holders") > similarity.block_texts)
+    if count_links or crowded.isEmpty():
+        edges = edges_at(_all_seats(texts, shared, similarity))
+    else:
+        known = connected_components(edges_at(_trial_seats(texts, crowded, similarity)).drop("n_links"))
+        sized = with_group_figures(known, ["root"], F.count("*").alias("n_texts"), salt_by="node")
+        families = sized.where(F.col("n_texts") >= similarity.family_texts).selectExpr("node", "root AS family")
+        edges = edges_at(_all_seats(texts, shared, similarity, materialize(families)))
+        edges = edges.union(known.selectExpr("node", "root", "0L"))
     links = edges.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(edges.drop("n_links"))
     linked = materialize(roots.join(links, "node").join(texts.select("node", "first_id", "digest"), "node"))

@@ -103,9 +103,11 @@ def shard_documents(
     return listed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "virtual_slot")
 
 
-def group_near_duplicates(spark: SparkSession, input_dir: str, similarity: Similarity = Similarity()) -> DataFrame:
-    """Give every document its group of exact and near copies, and its number of links."""
-    return near_duplicate_groups(read_corpus_table(spark, input_dir, "documents"), similarity)
+def group_near_duplicates(
+    spark: SparkSession, input_dir: str, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
+    """Give every document its group of exact and near copies, and on request its number of links."""
+    return near_duplicate_groups(read_corpus_table(spark, input_dir, "documents"), similarity, count_links)
 
 
 def rate_fluency(spark: SparkSession, input_dir: str, training: Training = Training()) -> DataFrame:

@@ -5,4 +5,5 @@ from importlib.resources import files
 _FOLDER = files("shelfmark.llm") / "sql"
 
 FIND_CONTAMINATION = (_FOLDER / "find_contamination.sql").read_text(encoding="utf-8")
-GROUP_NEAR_DUPLICATES = (_FOLDER / "group_near_duplicates.sql").read_text(encoding="utf-8")
+GROUPS_WITH_LINK_COUNTS = (_FOLDER / "group_near_duplicates.sql").read_text(encoding="utf-8")
+GROUP_NEAR_DUPLICATES = f"SELECT * EXCLUDE (n_links) FROM ({GROUPS_WITH_LINK_COUNTS})"

@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmark.llm import jobs, shingles
+from shelfmark.llm import jaccard_join, jobs, shingles
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
-from shelfmark.llm.sql_versions import GROUP_NEAR_DUPLICATES
+from shelfmark.llm.sql_versions import GROUP_NEAR_DUPLICATES, GROUPS_WITH_LINK_COUNTS
 from shelfmark.operators import skew
 from tests.llm import plain
 from tests.llm.rows import odd_documents, prose, table
@@ -59,8 +59,10 @@ def test_bitmaps_rule_out_unrelated_texts_of_any_length():
         assert not promising_partners(sets, 80)
 
 
-def test_supplied_documents_match_the_sql(spark, supplied_dir):
-    assert_matches_sql(jobs.group_near_duplicates(spark, supplied_dir).toArrow(), GROUP_NEAR_DUPLICATES, supplied_dir)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_supplied_documents_match_the_sql(spark, supplied_dir, count_links):
+    found = jobs.group_near_duplicates(spark, supplied_dir, count_links=count_links).toArrow()
+    assert_matches_sql(found, GROUPS_WITH_LINK_COUNTS if count_links else GROUP_NEAR_DUPLICATES, supplied_dir)
 
 
 def test_groups_with_tiny_tiles_no_common_shingles_and_no_broadcasts(spark, monkeypatch):
@@ -69,6 +71,27 @@ def test_groups_with_tiny_tiles_no_common_shingles_and_no_broadcasts(spark, monk
     assert_rows(found, plain.near_duplicate_groups(families()))
 
 
+def test_groups_are_the_same_when_families_are_connected_first(spark):
+    rows, similarity = table(spark, "documents", families()), Similarity(block_texts=4)
+    found = near_duplicate_groups(rows, similarity, count_links=False)
+    assert_rows(found, [row[:3] for row in plain.near_duplicate_groups(families())])
+
+
+def test_a_family_takes_a_few_seats_for_each_text_however_many_blocks_it_fills(spark, monkeypatch):
+    random, map_tiles, n_seats = Random(2), jaccard_join._map_tiles, []
+
+    def counted(documents, texts, seats, *work):
+        n_seats.append(seats.count())
+        return map_tiles(documents, texts, seats, *work)
+
+    monkeypatch.setattr(jaccard_join, "_map_tiles", counted)
+    original = prose(10, 200)
+    rows = table(spark, "documents", [(n, edited(original, 2, random)) for n in range(3000)])
+    found = near_duplicate_groups(rows, Similarity(block_texts=32), count_links=False)
+    assert_rows(found.groupBy("component_id").count(), [(0, 3000)])
+    assert 3000 <= sum(n_seats) <= 2 * 3000
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
 def test_each_link_between_different_texts_is_found_once(spark, width, percent):
     documents = list(enumerate({text for _, text in families()}))
