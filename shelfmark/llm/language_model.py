@@ -17,13 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrow import Batches, map_batches
 from shelfmark.llm.corpus import commonest, id_and_text
 from shelfmark.llm.maxent import N_CELLS, REACH, MaxEnt, WordTree, history_of
 from shelfmark.llm.words import AT_WHITE_SPACE, Words, as_lists, in_pieces, offsets_of, places_in, ranges, scramble
+from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.skew import join_salted, task_count
 from shelfmark.sources.storage import store
 
@@ -185,12 +186,17 @@ def _shared_cells(tokens: np.ndarray) -> np.ndarray:
 
 
 def _with_places(counts: DataFrame) -> DataFrame:
-    """Each token with its shared ``cell`` and its ``place`` there by count; that is -1 if it has a cell of its own."""
+    """Each token with its shared ``cell`` and its ``place`` there by count; that is -1 if it has a cell of its own.
+
+    All cells are numbered through in even ranges, because one of them, such as that of all urls, can be most tokens.
+    """
     (least_own,) = commonest(counts, _OWN_CELLS).agg(F.min("n")).first()
     is_own = F.lit(False) if least_own is None else F.col("n") >= least_own
-    cells = counts.withColumns({"cell": _OWN_CELLS + F.col("token").bitwiseAND(_SHARED_CELLS - 1), "is_own": is_own})
-    place = F.row_number().over(Window.partitionBy("cell", "is_own").orderBy(F.desc("n"), "token")) - 1
-    return store(cells.select("token", "n", "cell", F.when(is_own, -1).otherwise(place).alias("place")), "vocabulary")
+    cells = counts.withColumn("cell", _OWN_CELLS + F.col("token").bitwiseAND(_SHARED_CELLS - 1))
+    numbered = number_rows(cells.where(~is_own).withColumn("rarity", -F.col("n")), ["cell", "rarity", "token"], "number")
+    starts = F.broadcast(numbered.groupBy("cell").agg(F.min("number").alias("start")))
+    placed = numbered.join(starts, "cell").selectExpr("token", "n", "cell", "int(number - start) AS place")
+    return store(placed.unionByName(cells.where(is_own).withColumn("place", F.lit(-1))), "vocabulary")
 
 
 def _cell_counts(own_counts: np.ndarray, cells: np.ndarray, smoothed: np.ndarray) -> np.ndarray:

@@ -109,3 +109,16 @@ def test_pairs_of_uncommon_words_that_begin_alike_are_learnt_whether_broadcast_o
     assert len(joined.common.tokens) < len(held.common.tokens) == held.n_types
     assert np.array_equal(joined.maxent.weights, held.maxent.weights)
     assert all(row["score"] == pytest.approx(scored[row["doc_id"]]["score"]) for row in records(held.score(probes)))
+
+
+def test_places_go_by_count_within_each_cell_also_where_one_cell_has_most_tokens(spark):
+    random, n_shared = Random(0), N_CELLS // 2
+    tokens = {random.randrange(-(10**9), 10**9) * n_shared + random.choice([3, 3, 3, 4, 90]) for _ in range(4000)}
+    counts = [(token, random.randrange(1, 300)) for token in tokens]
+    placed = language_model._with_places(spark.createDataFrame(counts, "token bigint, n bigint")).collect()
+    assert sorted((row.token, row.n) for row in placed) == sorted(counts)
+    shared = sorted((row for row in placed if row.place >= 0), key=lambda row: (-row.n, row.token))
+    assert shared[0].n < min(row.n for row in placed if row.place < 0)
+    for cell in (3, 4, 90):
+        places = [row.place for row in shared if row.cell == n_shared + cell]
+        assert places and places == list(range(len(places)))
