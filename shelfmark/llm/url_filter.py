@@ -6,26 +6,27 @@ from blocked seeds, since a host answers for where it links to and not for who l
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.corpus import whole_text
-from shelfmark.operators.skew import look_up
-from shelfmark.sources.storage import materialize
+from shelfmark.operators import skew
+from shelfmark.sources.buckets import as_buckets, reading_buckets
+from shelfmark.sources.storage import materialize, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 
 # Parts of host names that mark gambling, adult, pill and spam sites.
 BLOCKED_HOST_WORDS = ("bets", "betting", "casino", "escort", "poker", "porn", "spam", "viagra", "warez", "xxx")
 
-_HOPS_HELD = 16
+_HOPS_PER_PLAN = 4
+_EDGES = "lane string, next string, next_lanes bigint, weight double"
 _ADDRESS = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)(?![^<>]*nofollow)[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -69,6 +70,8 @@ class Propagation:
     def __post_init__(self) -> None:
         if not (0 <= self.damping < 1 and self.tolerance > 0 and self.min_distrust > 0):
             raise ValueError("damping must be from 0 to below 1, and tolerance and min_distrust above 0")
+        if self.max_hops is not None and self.max_hops < 0:
+            raise ValueError("max_hops must be at least 0")
 
 
 def filter_urls(
@@ -93,7 +96,7 @@ def filter_urls(
     """
     addresses = _with_rule(pages, rules)
     standing = host_standing(host_links(pages), _seeds(addresses, seeds, blocked_words), propagation)
-    judged = look_up(addresses, materialize(standing), "host", "left", salt_by="page_id")
+    judged = skew.look_up(addresses, materialize(standing), "host", "left", salt_by="page_id")
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     by_graph = F.when((distrust >= propagation.min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("verdict", by_graph).alias("verdict")
@@ -114,36 +117,77 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
     rest out evenly over its links. What a host without links would deal out leaves the graph, which scales all
     ranks alike. The sum ends when all hosts together have less than ``tolerance * min_distrust`` of either kind
     still to come, however many seeds there are.
+
+    The links are weighed and put into buckets once, those of a hub in many *lanes*. A hop shuffles only hosts.
     """
     forward = links.select(_node(F.lit(ALLOW), "source").alias("node"), _node(F.lit(ALLOW), "target").alias("next"))
     backward = links.select(_node(F.lit(BLOCK), "target"), _node(F.lit(BLOCK), "source"))
     edges = materialize(forward.union(backward))
-    degrees = materialize(edges.groupBy("node").count())
-    verdict, host = F.substring("node", 1, len(ALLOW)), F.substr("node", F.lit(len(ALLOW) + 1))
-
-    def is_settled(moving: DataFrame) -> bool:
-        to_come = (propagation.damping * mass for _, mass in moving.groupBy(verdict).sum("mass").collect())
-        return max(to_come, default=0.0) < propagation.tolerance * propagation.min_distrust
-
-    hops = [materialize(seeds.select(_node(F.col("verdict"), "host").alias("node"), F.lit(1.0).alias("mass")))]
-    for n_hops in count():
-        if is_settled(hops[-1]):
-            break
+    n_tasks = skew.task_count(links.sparkSession)
+    n_lanes = F.least(F.ceil(F.count("*") / skew.ROWS_PER_SALT), F.lit(n_tasks))
+    degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree"), n_lanes.alias("n_lanes")))
+    seeded = seeds.select(_node(F.col("verdict"), "host").alias("node")).join(degrees, "node", "left")
+    arrived = materialize(seeded.selectExpr("node", "coalesce(n_lanes, 1) AS n_lanes", "1D AS moving", "1D AS total"))
+    if not edges.isEmpty():
+        path = f"{scratch_folder(links.sparkSession, 'host-edges')}/rows"
+        as_buckets(_weighed(edges, degrees, propagation.damping), "lane", n_tasks)(path)
+        with reading_buckets(links.sparkSession, [path], _EDGES, "lane", n_tasks) as in_buckets:
+            arrived = _spread(arrived, in_buckets, propagation)
+
+    def kept(verdict: str) -> Column:
+        return (1 - propagation.damping) * _sum_of(verdict, "total")
+
+    by_host = arrived.groupBy(F.substr("node", F.lit(len(ALLOW) + 1)).alias("host"))
+    return by_host.agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
+
+
+def _weighed(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """Each edge with its lane, the share that it carries, and the number of lanes that leave its far end."""
+    hubs = degrees.where("n_lanes > 1").selectExpr("node AS next", "n_lanes AS next_lanes")
+    known = skew.look_up(skew.look_up(edges, hubs, "next", "left", salt_by="node"), degrees, "node", salt_by="next")
+    lane, weight = _lane(F.pmod(F.xxhash64("next"), "n_lanes")), damping / F.col("degree")
+    return known.select(lane, "next", F.coalesce("next_lanes", F.lit(1)), weight).toDF(
+        "lane", "next", "next_lanes", "weight"
+    )
+
+
+def _spread(seeded: DataFrame, edges: DataFrame, propagation: Propagation) -> DataFrame:
+    """Each node with the ``total`` that has arrived, once too little is still ``moving`` to matter.
+
+    The hops between two checkpoints double up to a bound, so a shallow graph is done after a few.
+    """
+    state, n_hops, negligible = seeded, 0, propagation.tolerance * propagation.min_distrust
+    while True:
+        most = state.agg(F.greatest(_sum_of(ALLOW, "moving"), _sum_of(BLOCK, "moving"))).first()[0]
+        to_come = propagation.damping * (most or 0.0)
+        if to_come < negligible:
+            return state
         if n_hops == propagation.max_hops:
             raise ValueError(f"standing has not settled after {n_hops} hops; raise max_hops or leave it out")
-        if len(hops) > _HOPS_HELD:
-            earlier = reduce(DataFrame.union, hops[:-1]).groupBy("node").agg(F.sum("mass").alias("mass"))
-            hops = [materialize(earlier), hops[-1]]
-        share = propagation.damping * F.col("mass") / F.col("count")
-        shares = materialize(hops[-1].join(degrees, "node").select("node", share.alias("mass")))
-        arriving = look_up(edges, shares, "node", salt_by="next").groupBy(F.col("next").alias("node"))
-        hops.append(materialize(arriving.agg(F.sum("mass").alias("mass"))))
-
-    def kept(kind: str) -> Column:
-        return (1 - propagation.damping) * F.sum(F.when(verdict == kind, F.col("mass")).otherwise(0.0))
-
-    arrived = reduce(DataFrame.union, hops).groupBy(host.alias("host"))
-    return arrived.agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
+        enough = math.floor(math.log(negligible / to_come, propagation.damping)) + 1
+        allowed = enough if propagation.max_hops is None else propagation.max_hops - n_hops
+        for _ in range(min(n_hops + 2, _HOPS_PER_PLAN, enough, allowed)):
+            state, n_hops = _hop(state, seeded, edges), n_hops + 1
+        state = materialize(state)
+
+
+def _hop(state: DataFrame, seeded: DataFrame, edges: DataFrame) -> DataFrame:
+    """One step of the power iteration. It reads the state just once, so that a plan of several stays small."""
+    lanes = F.transform(F.sequence(F.lit(0), F.col("n_lanes") - 1), _lane)
+    leaving = state.select(F.explode(lanes).alias("lane"), "moving", "total")
+    arriving = edges.join(leaving.hint("merge"), "lane").selectExpr(
+        "next", "next_lanes", "weight * moving", "weight * total"
+    )
+    by_node = seeded.withColumn("moving", F.lit(0.0)).union(arriving).groupBy("node", "n_lanes")
+    return by_node.agg(F.sum("moving").alias("moving"), F.sum("total").alias("total"))
+
+
+def _lane(number: Column) -> Column:
+    return F.concat_ws(" ", number, "node")
+
+
+def _sum_of(verdict: str, column: str) -> Column:
+    return F.sum(F.when(F.col("node").startswith(verdict), F.col(column)).otherwise(0.0))
 
 
 def _node(verdict: Column, host: str) -> Column:
