@@ -20,6 +20,11 @@ def named_in(calls: DataFrame) -> DataFrame:
     return counted.agg(F.count_distinct("call_id").alias("n_calls"))
 
 
+def ids_of(wanted: DataFrame, kind: str) -> DataFrame:
+    """The wanted ids of one kind, under the name that its table has for them."""
+    return wanted.where(F.col("kind") == kind).select(F.col("record_id").alias(ID_COLUMNS[kind]))
+
+
 def fetch(wanted: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``is_found`` and the columns of all tables to distinct ids; those of the other kinds are null."""
 

@@ -9,8 +9,9 @@ from shelfmark.errors import SchemaError
 from shelfmark.operators import accounts, changes, records
 from shelfmark.sources.account_index import AccountIndex
 from shelfmark.sources.feedback_store import read_feedback
+from shelfmark.sources.feedback_table import FeedbackTable
 from shelfmark.sources.storage import Output, materialize
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import TABLES, read_table
 
 
 def create_users(
@@ -47,25 +48,45 @@ def user_page(
 
 
 def lookup_by_id(
-    spark: SparkSession, input_dir: str, kind: str | None = None, record_id: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    kind: str | None = None,
+    record_id: int | None = None,
+    index_dir: str | None = None,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Fetch every stored account and feedback row that the logged calls name, and tell which ids do not exist.
 
     With a ``kind``, 'user' or 'feedback', and a ``record_id``, just that one is looked up, named by a call or not.
+    ``index_dir`` names the output of ``index_accounts`` and ``table_dir`` a kept feedback table. Each stands in for
+    the input's own table, and is read only in the buckets or ranges that hold a wanted id.
     """
     calls = read_table(spark, input_dir, "api_calls")
-    tables = {"user": read_table(spark, input_dir, "api_users"), "feedback": read_feedback(spark, input_dir)}
     if kind is None and record_id is None:
-        return records.fetch(records.named_in(calls), tables)
-    if kind not in records.ID_COLUMNS or record_id is None:
+        wanted = records.named_in(calls)
+    elif kind not in records.ID_COLUMNS or record_id is None:
         raise SchemaError(f"a single lookup takes a record_id and a kind: {' or '.join(records.ID_COLUMNS)}")
-    wanted = calls.where(F.col(records.ID_COLUMNS[kind]) == record_id).agg(
-        F.lit(kind).alias("kind"),
-        F.lit(record_id).cast("bigint").alias("record_id"),
-        F.count_distinct("call_id").alias("n_calls"),
-    )
-    with_id = {name: table.where(F.col(records.ID_COLUMNS[name]) == record_id) for name, table in tables.items()}
-    return records.fetch(wanted, with_id)
+    else:
+        wanted = calls.where(F.col(records.ID_COLUMNS[kind]) == record_id).agg(
+            F.lit(kind).alias("kind"),
+            F.lit(record_id).cast("bigint").alias("record_id"),
+            F.count_distinct("call_id").alias("n_calls"),
+        )
+    if index_dir or table_dir:
+        wanted = materialize(wanted)
+    if index_dir:
+        users = AccountIndex.open(spark, index_dir).with_ids(records.ids_of(wanted, "user"))
+    else:
+        users = read_table(spark, input_dir, "api_users")
+    if table_dir:
+        kept = FeedbackTable.open(Output(spark, table_dir))
+        feedback = kept.with_ids(records.ids_of(wanted, "feedback")).select(*TABLES["prediction_feedback"])
+    else:
+        feedback = read_feedback(spark, input_dir)
+    tables = {"user": users, "feedback": feedback}
+    if record_id is not None:
+        tables = {name: table.where(F.col(records.ID_COLUMNS[name]) == record_id) for name, table in tables.items()}
+    return records.fetch(wanted, tables)
 
 
 def index_accounts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,6 +36,10 @@ class AccountIndex:
         """The account with this id, or no row."""
         return self.accounts.with_keys([user_id])
 
+    def with_ids(self, wanted: DataFrame) -> DataFrame:
+        """The accounts whose ``user_id`` is in a stored table, read from their buckets alone."""
+        return self.accounts.around(wanted).join(wanted, "user_id", "semi")
+
     def with_email(self, email: str) -> DataFrame:
         """The account with exactly this address, or no row. Should several have it, the first counts."""
         holders = self.addresses.with_keys([email]).orderBy("user_id").take(1)
@@ -43,5 +47,4 @@ class AccountIndex:
 
     def holders_of(self, wanted: DataFrame) -> DataFrame:
         """The accounts that have one of the distinct ``email`` values of a stored table."""
-        ids = materialize(self.addresses.around(wanted).join(wanted, "email", "semi").select("user_id"))
-        return self.accounts.around(ids).join(ids, "user_id", "semi")
+        return self.with_ids(materialize(self.addresses.around(wanted).join(wanted, "email", "semi").select("user_id")))

@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.errors import MissingDataError, SchemaError
-from shelfmark.plans.accounts import find_account
+from shelfmark.plans.accounts import find_account, lookup_by_id
 from shelfmark.sources import lookup_table
 from shelfmark.sources.account_index import AccountIndex
+from shelfmark.sources.feedback_table import FeedbackTable
 from shelfmark.sources.storage import Output
+from shelfmark.sources.tables import read_table
+from tests.support.compare import assert_rows
 from tests.support.scans import rows_scanned
 
 
@@ -29,6 +32,19 @@ def test_a_lookup_reads_one_row_group_of_one_file_and_none_for_an_absent_key(spa
     assert index.with_id(-10).count() == 1 and index.with_email("Ü2004@shop.example").isEmpty()
 
 
+def test_ids_are_fetched_from_the_indexes_as_from_the_plain_tables(spark, awkward_dir, tmp_path):
+    folders = {"index_dir": str(tmp_path / "accounts"), "table_dir": str(tmp_path / "feedback")}
+    AccountIndex.build(read_table(spark, awkward_dir, "api_users"), Output(spark, folders["index_dir"]))
+    stored = read_table(spark, awkward_dir, "prediction_feedback")
+    FeedbackTable.starting_from(stored, Output(spark, folders["table_dir"]))
+    expected = lookup_by_id(spark, awkward_dir).collect()
+    assert_rows(lookup_by_id(spark, awkward_dir, **folders), expected)
+    for kind in ("user", "feedback"):
+        row = next(row for row in expected if row.kind == kind and row.is_found)
+        found = lookup_by_id(spark, awkward_dir, kind, row.record_id, **folders)
+        assert found.collect() == [row] and len(found.inputFiles()) == 1
+
+
 def test_a_lookup_needs_one_key_and_an_index(spark, awkward_dir):
     with pytest.raises(SchemaError, match="either"):
         find_account(spark, awkward_dir)
