@@ -1,6 +1,6 @@
 """``python -m shelfmark.llm JOB ...``"""
 
 from shelfmark.cli import main
-from shelfmark.llm.jobs import JOBS
+from shelfmark.llm.jobs import COMMANDS
 
-raise SystemExit(main(jobs=JOBS))
+raise SystemExit(main(jobs=COMMANDS))

@@ -26,6 +26,7 @@ from shelfmark.llm.packing_plan import Packing
 from shelfmark.llm.page_archive import archive_pages, list_archived_pages
 from shelfmark.llm.phrase_index import PhraseIndex
 from shelfmark.llm.quality import LikelihoodRatio, QualityRules, judge_quality
+from shelfmark.llm.shard_store import ShardStore
 from shelfmark.llm.toxicity import Supervision, ToxicityModel, score_toxicity
 from shelfmark.llm.url_filter import ALLOW, BLOCK, Propagation, Rule, filter_urls
 from shelfmark.llm.vector_codes import Quantization, compress
@@ -91,7 +92,8 @@ def shard_documents(
     """Write the documents into shards of near equal bytes, and list what each shard holds.
 
     ``slot`` is a document's place in its shard. Run again on the same output folder, the job edits the stored
-    slot map and writes the shards of that new version beside the earlier ones.
+    slot map and writes the shards of that new version beside the earlier ones. If only the number of shards changes
+    and not the documents, ``reshard_documents`` writes far less.
     """
     folder = output_dir or scratch_folder(spark, "shards")
     documents = read_corpus_table(spark, input_dir, "documents")
@@ -103,6 +105,16 @@ def shard_documents(
     return listed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "virtual_slot")
 
 
+def reshard_documents(spark: SparkSession, shards_dir: str, n_shards: int = 24) -> DataFrame:
+    """Give the output of ``shard_documents`` another number of shards, writing only the documents that move.
+
+    Lists the documents and bytes of each shard that holds any. ``ShardStore.read`` gives the documents themselves.
+    """
+    shards = ShardStore(spark, shards_dir)
+    stored = shards.read(shards.reshard(n_shards).version)
+    return stored.groupBy("shard").agg(F.count("*").alias("n_documents"), F.sum(sharding.record_size()).alias("size"))
+
+
 def group_near_duplicates(
     spark: SparkSession, input_dir: str, similarity: Similarity = Similarity(), count_links: bool = False
 ) -> DataFrame:
@@ -232,3 +244,5 @@ JOBS = {
         whiten_embeddings,
     )
 }
+# The jobs, and what works on a job's output instead of the tables.
+COMMANDS = {**JOBS, reshard_documents.__name__: reshard_documents}
