@@ -33,7 +33,7 @@ def read_csv(
     """Read files or folders of parts, failing on a header or a cell that does not fit the declared schema.
 
     Where cells may span lines, Spark gives each file to one task. A file that is more than a task's share is
-    therefore cut into spans of whole records first. One with stray quotes cannot be, and is left to that one task.
+    therefore cut into spans of whole records first. One with broken quoting cannot be, and is left to that one task.
     """
     if spans_lines and _has_oversized_file(spark, path):
         spans = CsvSpans.find(spark, path, csv_spans.STRETCH_BYTES)

@@ -1,22 +1,27 @@
 """Reading one large CSV file with many tasks, although its quoted cells hold line breaks.
 
-A line feed ends a record exactly if an even number of quotes precede it in the file, and no task can tell that from
-its own bytes: quoted text may look just like records. So the file is read twice (Ge et al., 2019).
+A line feed ends a record unless it lies in a quoted cell, and no task can tell that from its own bytes: quoted text may
+look just like records. So the file is read twice (Ge et al., 2019).
 
-1. Each task surveys stretches of bytes. It counts their quotes and line feeds, and notes the last end of a record for
-   both cases, that the stretch starts outside quotes and that it starts inside.
-2. A prefix sum over those counts tells which case holds. That cuts the file into *spans* of whole records.
+1. Each task surveys stretches of bytes. For each of the three states that a reader can be in at a stretch's start, it
+   notes the state at its end and the last end of a record within it.
+2. A prefix scan chains those notes, which tells the state that holds. That cuts the file into *spans* of whole records.
 3. Any span can then be read by itself.
 
-This needs a *regular* file, in which quotes stand only around whole cells or doubled within them, and a carriage
-return outside them only before a line feed. The survey checks that too.
+A quote opens a cell only as its first byte. Elsewhere in an unquoted cell, as in ``27" screen``, it is plain text.
+
+This needs a *regular* file, in which every quoted cell is closed and ends with its closing quote, and a carriage
+return outside such cells stands only before a line feed. The survey checks that too.
 """
 
 from __future__ import annotations
 
 import codecs
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfmark.functions.arrow import Batches, map_batches
-from shelfmark.operators.ranges import fold_earlier
 from shelfmark.sources import storage
 from shelfmark.sources.byte_ranges import bytes_between, list_files, stretches
 
@@ -37,10 +41,29 @@ PLACE = ("start_byte", "n_bytes", "first_line", "n_lines")
 _STRETCHES_PER_PERIOD = 1 << 14
 _QUOTE, _COMMA, _RETURN, _FEED = b'",\r\n'
 _SPANS = "path string, start bigint, stop bigint, n_feeds_before bigint, is_regular boolean"
-_SURVEY = (
-    "path string, start bigint, n_quotes bigint, n_feeds bigint, "
-    "cases array<struct<n_bytes:bigint,n_feeds:bigint,is_regular:boolean>>"
-)
+_CURSOR = "struct<state:int,n_feeds:bigint,end:bigint,n_feeds_to_end:bigint,is_regular:boolean>"
+_SURVEY = f"path string, start bigint, cases array<{_CURSOR}>"
+# A reader is outside a quoted cell, inside one, or just after a quote that was plain text.
+_STATES = _OUTSIDE, _INSIDE, _AFTER_PLAIN_QUOTE = range(3)
+_LOOK_BACK = len(codecs.BOM_UTF8)
+
+_Row = dict[str, Any]
+
+
+class _Cursor(NamedTuple):
+    """A reader after some bytes. ``end`` is where in the file the last record among them ends, or 0 if none does."""
+
+    state: int = _OUTSIDE
+    n_feeds: int = 0
+    end: int = 0
+    n_feeds_to_end: int = 0
+    is_regular: bool = True
+
+    def past(self, surveyed: _Row) -> _Cursor:
+        """The reader after the next surveyed bytes too."""
+        own = _Cursor(**surveyed["cases"][self.state])
+        end = (own.end, self.n_feeds + own.n_feeds_to_end) if own.end else (self.end, self.n_feeds_to_end)
+        return _Cursor(own.state, self.n_feeds + own.n_feeds, *end, self.is_regular and own.is_regular)
 
 
 @dataclass(frozen=True)
@@ -101,56 +124,113 @@ def _dealt(ranges: DataFrame) -> DataFrame:
 
 
 def _spans(listed: DataFrame, stretch_bytes: int) -> DataFrame:
-    """A span goes from the last end of a record before a stretch to the last one within it."""
+    """A span goes from the last end of a record before a stretch to the last one within it.
+
+    The scan has two levels, so that a task holds either the stretches of one period or one row for each period.
+    """
     schema = to_arrow_schema(StructType.fromDDL(_SURVEY))
 
     def survey(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([_survey(**row.as_py()) for row in batch.to_struct_array()], schema)
 
-    first, last = F.greatest(F.col("start") - 1, F.lit(0)), F.least(F.col("stop") + 1, "length")
+    first, last = F.greatest(F.col("start") - _LOOK_BACK, F.lit(0)), F.least(F.col("stop") + 1, "length")
     window = bytes_between(listed.sparkSession, F.col("path"), first, last)
     windows = _dealt(stretches(listed, stretch_bytes)).withColumn("window", window)
-    surveyed = storage.materialize(map_batches(windows, survey, _SURVEY))
-    along = "path", "start", F.expr(f"start div {stretch_bytes * _STRETCHES_PER_PERIOD}")
-    counted = fold_earlier(surveyed, *along, F.sum, quotes_before=F.col("n_quotes"), feeds_before=F.col("n_feeds"))
-    decided = counted.withColumn("own", F.expr("cases[int(zeroifnull(quotes_before) % 2)]"))
-    end = F.expr("named_struct('byte', start + own.n_bytes, 'n_feeds', zeroifnull(feeds_before) + own.n_feeds)")
-    ending = decided.where("own.n_bytes > 0 OR NOT own.is_regular").select("path", "start", "own", end.alias("end"))
-    return fold_earlier(ending, *along, F.max, before=F.col("end")).selectExpr(
-        "path",
-        "zeroifnull(before.byte) AS start",
-        "end.byte AS stop",
-        "zeroifnull(before.n_feeds) AS n_feeds_before",
-        "own.is_regular",
-    )
-
-
-def _survey(path: str, length: int, start: int, stop: int, window: bytes) -> dict[str, object]:
-    """Count a stretch, which comes with the byte before it and the one after it where the file has those."""
-    if start <= 1 and window.startswith(codecs.BOM_UTF8):
-        window = window.replace(codecs.BOM_UTF8, b",,,", 1)
+    period = F.expr(f"start div {stretch_bytes * _STRETCHES_PER_PERIOD}")
+    surveyed = storage.materialize(map_batches(windows, survey, _SURVEY)).withColumn("period", period)
+    periods = _in_order(surveyed, ["path", "period"], _as_one_stretch, _SURVEY)
+    entered = _in_order(periods, ["path"], _entries, f"path string, start bigint, entry {_CURSOR}")
+    placed = surveyed.join(entered.select("path", period.alias("period"), "entry"), ["path", "period"])
+    return _in_order(placed, ["path", "period"], _spans_of_period, _SPANS)
+
+
+def _in_order(rows: DataFrame, keys: list[str], scan: Callable[[list[_Row]], Iterable[_Row]], schema: str) -> DataFrame:
+    """Apply ``scan`` to the rows of each key, by ascending ``start``."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def scanned(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(scan(group.sort_by("start").to_pylist())), fields)
+
+    return rows.groupBy(*keys).applyInArrow(scanned, schema)
+
+
+def _as_one_stretch(surveyed: list[_Row]) -> Iterator[_Row]:
+    yield surveyed[0] | {"cases": [reduce(_Cursor.past, surveyed, _Cursor(state))._asdict() for state in _STATES]}
+
+
+def _entries(periods: list[_Row]) -> Iterator[_Row]:
+    cursor = _Cursor()
+    for period in periods:
+        yield period | {"entry": cursor._asdict()}
+        cursor = cursor.past(period)
+
+
+def _spans_of_period(surveyed: list[_Row]) -> Iterator[_Row]:
+    after = _Cursor(**surveyed[0]["entry"])
+    for stretch in surveyed:
+        before, after = after, after.past(stretch)
+        if after.end > before.end:
+            span = {"start": before.end, "stop": after.end, "n_feeds_before": before.n_feeds_to_end}
+            yield {"path": stretch["path"], **span, "is_regular": after.is_regular}
+
+
+def _survey(path: str, length: int, start: int, stop: int, window: bytes) -> _Row:
+    """Read a stretch from each state. It comes with a few bytes before it and one after it where the file has those."""
+    window = (_with_blank_mark(window) if start <= _LOOK_BACK else window)[max(min(start, _LOOK_BACK) - 1, 0) :]
     around = np.frombuffer(b"\n" * (start == 0) + window + b"\n" * (stop == length), np.uint8)
-    before, data, after = around[:-2], around[1:-1], around[2:]
-    quotes, feeds, returns = (np.flatnonzero(data == byte) for byte in (_QUOTE, _FEED, _RETURN))
-    may_open = np.isin(before[quotes], (_COMMA, _FEED, _QUOTE))
-    may_close = np.isin(after[quotes], (_COMMA, _FEED, _QUOTE, _RETURN))
-    feed_sides, return_sides = (np.searchsorted(quotes, at) % 2 for at in (feeds, returns[after[returns] != _FEED]))
-    lacks_header, cases = start == 0 and data[0] in (_RETURN, _FEED), []
-    for inside in (0, 1):
-        is_regular = may_open[inside::2].all() and may_close[1 - inside :: 2].all() and (return_sides != inside).all()
-        n_feeds = np.flatnonzero(feed_sides == inside).max(initial=-1) + 1
-        n_bytes = feeds[n_feeds - 1] + 1 if n_feeds else 0
+    data, after = around[1:-1], around[2:]
+    feeds, returns = (np.flatnonzero(data == byte) for byte in (_FEED, _RETURN))
+    runs, lone_returns = _QuoteRuns(around[:-1]), returns[after[returns] != _FEED]
+    lacks_header = start == 0 and data[0] in (_RETURN, _FEED)
+
+    def read_from(state: int) -> _Cursor:
+        quotes, inside = runs.quoting(state), int(state == _INSIDE)
+        is_regular = np.isin(after[quotes[1 - inside :: 2]], (_COMMA, _FEED, _QUOTE, _RETURN)).all()
+        is_regular = bool(is_regular and (quotes.searchsorted(lone_returns) % 2 != inside).all() and not lacks_header)
+        is_plain = data[-1] == _QUOTE and len(data) - 1 not in quotes[-1:]
+        last_state = _AFTER_PLAIN_QUOTE if is_plain else _OUTSIDE if len(quotes) % 2 == inside else _INSIDE
         if stop == length:
-            n_bytes, n_feeds, is_regular = len(data), len(feeds), is_regular and len(quotes) % 2 == inside
-        cases.append({"n_bytes": n_bytes, "n_feeds": n_feeds, "is_regular": bool(is_regular and not lacks_header)})
-    return {"path": path, "start": start, "n_quotes": len(quotes), "n_feeds": len(feeds), "cases": cases}
+            return _Cursor(last_state, len(feeds), stop, len(feeds), is_regular and last_state != _INSIDE)
+        n_feeds = int(np.flatnonzero(quotes.searchsorted(feeds) % 2 == inside).max(initial=-1)) + 1
+        end = start + int(feeds[n_feeds - 1]) + 1 if n_feeds else 0
+        return _Cursor(last_state, len(feeds), end, n_feeds, is_regular)
+
+    return {"path": path, "start": start, "cases": [read_from(state)._asdict() for state in _STATES]}
+
+
+def _with_blank_mark(opening: bytes) -> bytes:
+    """A file's first bytes with commas in place of a byte order mark, so that a cell starts after it."""
+    return opening.replace(codecs.BOM_UTF8, b",,,", 1) if opening.startswith(codecs.BOM_UTF8) else opening
+
+
+class _QuoteRuns:
+    """The unbroken runs of quotes in some bytes, which are given after the one byte before them."""
+
+    def __init__(self, led: np.ndarray) -> None:
+        self._quotes = np.flatnonzero(led[1:] == _QUOTE)
+        firsts = np.flatnonzero(np.diff(self._quotes, prepend=-2) > 1)
+        self._lengths, self._before = np.diff(firsts, append=len(self._quotes)), led[self._quotes[firsts]]
+
+    def quoting(self, state: int) -> np.ndarray:
+        """The places of the quotes that are not plain text, for a reader that starts in ``state``.
+
+        A run of even length leaves the reader on its side. An odd one changes the side where a cell could start, and
+        anywhere else ends outside: it either closes a cell or is plain text. So the side at each run is the parity of
+        the odd runs since the last one of that second kind.
+        """
+        may_open = np.isin(self._before, (_COMMA, _FEED) if state == _AFTER_PLAIN_QUOTE else (_COMMA, _FEED, _QUOTE))
+        is_odd, inside = self._lengths % 2 == 1, int(state == _INSIDE)
+        changes = inside + np.cumsum(is_odd)
+        sides = (changes - np.maximum.accumulate(np.where(is_odd & ~may_open, changes, 0))) % 2
+        return self._quotes[np.repeat(may_open | (np.append(inside, sides)[:-1] == 1), self._lengths)]
 
 
 def _records(content: bytes, start: int, n_feeds_before: int) -> pa.RecordBatch:
     """Cut a span at the commas and line feeds outside quotes, and take the quoting off its cells."""
     data = np.frombuffer(content if content.endswith(b"\n") else content + b"\n", np.uint8)
-    quotes = np.flatnonzero(data == _QUOTE)
+    led = b"\n" + (content if start else _with_blank_mark(content))
+    quotes = _QuoteRuns(np.frombuffer(led, np.uint8)).quoting(_OUTSIDE)
     marks = np.flatnonzero((data == _COMMA) | (data == _FEED) | (data == _RETURN))
     feeds, marks = marks[data[marks] == _FEED], marks[np.searchsorted(quotes, marks) % 2 == 0]
     is_text = np.ones(len(data), bool)

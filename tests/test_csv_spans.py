@@ -81,17 +81,52 @@ def test_a_large_file_is_read_by_many_tasks_and_equals_what_one_task_reads(spark
     assert one == 1 and many >= 4
 
 
-@pytest.mark.parametrize("record", ['1,27" by 20" screen,b,1,2', '1,"a"b,c,1,2', '1,a,"unclosed,1,2', "1,a\rb,c,1,2"])
+@pytest.mark.parametrize("record", ['1,"27" screen",b,1,2', '1,"a"b,c,1,2', '1,a,"unclosed,1,2', "1,a\rb,c,1,2"])
 def test_irregular_files_are_noticed(spark, tmp_path, record):
     (tmp_path / "X.csv").write_bytes(f"{HEADER}\n{record}\n2,a,b,1,2\n".encode())
     assert not CsvSpans.find(spark, str(tmp_path / "X.csv"), 3).are_regular()
 
 
-def test_a_file_with_a_stray_quote_is_left_to_one_task_and_cannot_be_located(spark, tmp_path, monkeypatch):
+def test_quotes_within_unquoted_cells_are_text_for_many_tasks_as_for_one(spark, tmp_path, monkeypatch, rows):
+    random, pieces = Random(1), ['"', '""', '"""', " ", "x"]
+    titles = [random.choice("7 ") + "".join(random.choices(pieces, k=random.randrange(5))) for _ in rows]
+    lines = [f"{row[0]},{title},".encode() + as_line(row[2:], "\n") for row, title in zip(rows, titles)]
+    (tmp_path / "X.csv").write_bytes(f"{HEADER}\n".encode() + b"".join(lines).replace(b"\r", b"").replace(b"\0", b""))
+    whole = [tuple(row.values()) for row in records(Dataset.open(spark, str(tmp_path)).features)]
+    monkeypatch.setattr(csv_spans, "STRETCH_BYTES", 3)
+    monkeypatch.setattr(csv_spans, "TASK_BYTES", 1000)
+    monkeypatch.setattr(csv_spans, "_STRETCHES_PER_PERIOD", 50)
+    split = Dataset.open(spark, str(tmp_path)).features
+    assert [row[1] for row in whole] == titles
+    assert_rows(split, whole)
+    assert split.select(F.spark_partition_id()).distinct().count() >= 4
+
+
+@pytest.mark.parametrize("n_bytes", [1, 2, 3, 5, 64])
+def test_any_regular_bytes_are_cut_as_the_csv_module_cuts_them(n_bytes):
+    random, n_regular = Random(n_bytes), 0
+    for _ in range(150):
+        text = '"h\n"\n' + "".join(random.choices(['"', '"', ",", "\n", "\r\n", "a"], k=random.randrange(16)))
+        content = (random.choice(["", "\ufeff"]) + text).encode()
+        borders = itertools.pairwise([*range(0, len(content), n_bytes), len(content)])
+        surveyed = [csv_spans._survey("", len(content), a, b, content[max(a - 3, 0) : b + 1]) for a, b in borders]
+        spans = list(csv_spans._spans_of_period(list(csv_spans._entries(surveyed))))
+        try:
+            expected = [[cell.encode() for cell in row] for row in csv.reader(io.StringIO(text, ""), strict=True) if row]
+        except csv.Error:
+            assert not spans[-1]["is_regular"], text
+            continue
+        cut = [csv_spans._records(content[span["start"] : span["stop"]], span["start"], 0) for span in spans]
+        assert spans[-1]["is_regular"] and [row for batch in cut for row in batch["cells"].to_pylist()] == expected, text
+        n_regular += 1
+    assert n_regular > 50
+
+
+def test_a_file_with_broken_quoting_is_left_to_one_task_and_cannot_be_located(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_spans, "STRETCH_BYTES", 4)
     monkeypatch.setattr(csv_spans, "TASK_BYTES", 16)
-    (tmp_path / "X.csv").write_text(f'{HEADER}\n1,27" screen,b,1,2\n2,"a\nb",c,1,2\n')
-    assert_rows(Dataset.open(spark, str(tmp_path)).features, [(1, '27" screen', "b", 1, 2), (2, "a\nb", "c", 1, 2)])
+    (tmp_path / "X.csv").write_text(f'{HEADER}\n1,"27"x screen,b,1,2\n2,"a\nb",c,1,2\n')
+    assert_rows(Dataset.open(spark, str(tmp_path)).features, [(1, '"27"x screen', "b", 1, 2), (2, "a\nb", "c", 1, 2)])
     with pytest.raises(SchemaError, match="stray quotes"):
         locate_records(spark, str(tmp_path / "X.csv"))
 
