@@ -12,6 +12,7 @@ from shelfmark.llm import jobs, language_model
 from shelfmark.llm.language_model import LanguageModel, Training
 from shelfmark.llm.maxent import N_CELLS, WIDTH, MaxEnt, history_of
 from tests.llm import plain
+from tests.llm.plain_language_model import PlainModel, tokens_of
 from tests.llm.rows import load, odd_documents, prose, table
 from tests.support.compare import assert_rows, by_key, records
 from tests.support.failures import losing_tasks
@@ -75,6 +76,15 @@ def test_odd_rows_and_tokens_beyond_the_broadcast(spark, model):
     assert all(-np.inf < row["score"] < 0 for row in records(scored))
 
 
+def test_scores_equal_the_product_of_every_choice_made_one_by_one(spark, model):
+    expected = PlainModel([text for _, text in TRAINING_ROWS], model.common.n_own, model.maxent.weights)
+    texts = [pairs(3), pairs(999), prose(99, 300), "Never seen OPENA", "", None]
+    used = {token for text in texts for token in tokens_of(text)}
+    assert used & {*expected.counts} - {*model.common.tokens.tolist()} and used - {*expected.counts}
+    scored = dict(model.score(table(spark, "documents", enumerate(texts))).select("doc_id", "score").collect())
+    assert scored == pytest.approx(dict(enumerate(map(expected.score, texts))), abs=1e-3)
+
+
 def test_first_words_of_the_whole_vocabulary_and_unseen_ones_share_all_probability(spark, model):
     words = sorted({word for _, text in TRAINING_ROWS for word in plain.words(plain.lower(text))})
     scored = by_key(model.score(table(spark, "documents", enumerate([*words, ""]))), "doc_id")

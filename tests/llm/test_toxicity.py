@@ -69,6 +69,40 @@ def test_label_model_finds_accuracies_and_an_echo_without_any_label():
     assert echoed == pytest.approx(alone, abs=0.02)
 
 
+def test_scores_equal_a_dense_regression_on_the_posteriors_of_plain_votes(spark):
+    random, lexicons = Random(0), {"rude": ["snarf", "plonk"], "mean": ["grubnoz"]}
+    vocabulary = [*INVENTED_INSULTS, *(f"word{n}" for n in range(25))]
+    texts = [random.choices(vocabulary[5 if n % 4 else 0 :], k=random.randrange(30)) for n in range(160)]
+    texts += texts[:20]
+
+    def hits(words):
+        return [*(sum(word in listed for word in words) for listed in lexicons.values()), int("grubwick" in words)]
+
+    def ballot(words):
+        votes = [*(n > 0 for n in hits(words)), *(n > 1 for n in hits(words)[:2])]
+        return sum(vote << place for place, vote in enumerate(votes))
+
+    def features(words):
+        counts = np.array([*map(words.count, vocabulary), *(4 * n for n in hits(words))])
+        return [*counts / max(len(words), 1) ** 0.5, *np.log1p(hits(words)), 1]
+
+    ballots, counts = np.unique(list(map(ballot, texts)), return_counts=True)
+    label_model, distinct = LabelModel.fit(ballots, counts, np.full(len(ballots), np.nan), 5), {*map(tuple, texts)}
+    matrix, targets = np.array(list(map(features, distinct))), label_model.posterior(np.array([*map(ballot, distinct)]))
+    weights = harmless = np.append(np.zeros(matrix.shape[1] - 1), -5)
+    # The curvature is nowhere above this, so every step goes downhill.
+    bound = np.linalg.inv(matrix.T @ matrix / 4 + 0.1 * np.eye(len(weights)))
+    for _ in range(5000):
+        errors = targets - 1 / (1 + np.exp(-matrix @ weights))
+        weights = weights + bound @ (errors @ matrix - 0.1 * (weights - harmless))
+    expected = {n: 1 / (1 + np.exp(-weights @ features(words))) for n, words in enumerate(texts)}
+
+    rows = table(spark, "documents", [(n, " ".join(words)) for n, words in enumerate(texts)])
+    scored = score_toxicity(rows, ToxicityModel.fit(rows, voters=Voters(lexicons, {"name": r"\bgrubwick\b"})))
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected, abs=0.005)
+    assert min(expected.values()) < 0.1 and max(expected.values()) > 0.9
+
+
 def test_held_out_accuracy_and_held_out_labels_have_no_effect(spark, supplied_dir, tmp_path):
     scored, labels = by_key(jobs.rate_toxicity(spark, supplied_dir), "doc_id"), load(supplied_dir, "labels")
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
