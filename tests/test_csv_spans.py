@@ -112,12 +112,13 @@ def test_any_regular_bytes_are_cut_as_the_csv_module_cuts_them(n_bytes):
         surveyed = [csv_spans._survey("", len(content), a, b, content[max(a - 3, 0) : b + 1]) for a, b in borders]
         spans = list(csv_spans._spans_of_period(list(csv_spans._entries(surveyed))))
         try:
-            expected = [[cell.encode() for cell in row] for row in csv.reader(io.StringIO(text, ""), strict=True) if row]
+            expected = [[*map(str.encode, row)] for row in csv.reader(io.StringIO(text, ""), strict=True) if row]
         except csv.Error:
             assert not spans[-1]["is_regular"], text
             continue
         cut = [csv_spans._records(content[span["start"] : span["stop"]], span["start"], 0) for span in spans]
-        assert spans[-1]["is_regular"] and [row for batch in cut for row in batch["cells"].to_pylist()] == expected, text
+        assert spans[-1]["is_regular"], text
+        assert [row for batch in cut for row in batch["cells"].to_pylist()] == expected, text
         n_regular += 1
     assert n_regular > 50
 
