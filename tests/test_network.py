@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfmark.functions import pixels
 from shelfmark.models import network
 from shelfmark.models.inputs import PictureInputs, TermInputs
 from shelfmark.operators.pictures import Preparation
@@ -65,3 +66,13 @@ def test_prepared_pictures_are_cut_into_square_patches_and_varied_only_on_reques
 def test_the_last_channels_are_what_is_pooled():
     identity, less_one = np.array([[1.0], [0.0]]), np.array([[1.0], [-1.0]])
     assert network.hidden_values([identity, less_one], np.array([[[0.0], [2.0]]])).tolist() == [[0.5]]
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (23, 24), (224, 223), (300, 301)])
+def test_resizing_into_tiles_gives_the_resized_picture(shape):
+    picture = np.random.default_rng(0).integers(0, 256, (*shape, 3), np.uint8)
+    tiles = np.empty((7, 7, 32, 96), np.float32)
+    pixels.resize_into_tiles(picture, tiles)
+    # The order in which a processor adds up a product may tip a value that lies on a half.
+    difference = np.abs(tiles.swapaxes(1, 2).reshape(224, 224, 3) - pixels.resize_bicubic(picture, 224, 224))
+    assert difference.max() <= 1 and difference.mean() < 1e-4
