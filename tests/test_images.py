@@ -11,6 +11,7 @@ from shelfmark.functions import pixels
 from shelfmark.operators.pictures import Preparation
 from shelfmark.plans import datasets, images
 from shelfmark.sources.datasets import Dataset
+from shelfmark.sources.pictures import write_pictures
 from shelfmark.sources.storage import Output
 from tests.support import plain
 from tests.support.compare import assert_rows, by_key, records
@@ -205,3 +206,20 @@ def test_a_repaired_picture_is_prepared_by_the_next_run(spark, in_three_files, o
 def test_a_dataset_is_built_chunk_by_chunk(spark, in_three_files):
     built = datasets.create_datasets(spark, str(in_three_files), preparation=Preparation(8, 8), chunk_bytes=1)
     assert_rows(built, [(10, 6, 4, 2, 5, 1, 0)])
+
+
+def test_pictures_go_into_their_folders_without_being_sorted(spark, output_dir):
+    # The pixels are made up for the test, and any sort of them is made to spill.
+    rows = spark.range(540, numPartitions=1).selectExpr("id % 27 AS code", "binary(repeat(string(id), 99)) AS pixels")
+    context, spills = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark.SpillListener()
+    settings, threshold = context.env().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    context.addSparkListener(spills)
+    settings.set(threshold, "50")
+    try:
+        write_pictures([rows], output_dir, by=["code"])
+        context.listenerBus().waitUntilEmpty()
+        assert spills.numSpilledStages() == 0
+    finally:
+        settings.remove(threshold)
+        context.removeSparkListener(spills)
+    assert sorted(spark.read.parquet(f"{output_dir}/images").select(rows.columns).collect()) == sorted(rows.collect())
