@@ -141,3 +141,10 @@ def test_heavy_columns_are_not_read_where_they_are_not_needed(spark, awkward_dir
 
 def test_version_filter_reaches_the_scan(spark, awkward_dir):
     assert "EqualTo(model_version,1.0)" in plan_of(all_jobs()["feedback_page"](spark, awkward_dir))
+
+
+def test_a_task_answers_its_requests_with_one_python_worker(spark, awkward_dir):
+    model = load_model(spark, awkward_dir)
+    screened = materialize(requests.screen(read_table(spark, awkward_dir, "predict_requests"), model))
+    plan = plan_of(requests.answer(screened, model, DEFAULT_CATEGORIES))
+    assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == 1
